@@ -13,7 +13,8 @@ _TIMESTAMP = (
     rf"\A{PADDING}((?!0000)\d{{4}}-\d\d-\d\d[ T]{_CLOCK}:[0-5]\d(?:\.\d{{1,6}})?)"
     rf"(?:Z|([+-]{_CLOCK}))?{PADDING}\z"
 )
-_MICROS_PER_HOUR = 3_600_000_000
+_USUAL_TIMESTAMP = r"\A[12]\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\+00:00\z"
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -21,14 +22,13 @@ def parse_timestamp(text: Column) -> Column:
 
     Any other form, and an impossible date or time, gives null.
     """
-    wall_clock = F.regexp_extract(text, _TIMESTAMP, 1).try_cast("timestamp_ntz")
-    # Nearly all devices write UTC, and testing for that is far cheaper than a second match.
-    offset = F.when(text.endswith("+00:00"), F.expr("INTERVAL '0:0' HOUR TO MINUTE")).otherwise(
-        F.coalesce(F.nullif(F.regexp_extract(text, _TIMESTAMP, 2), F.lit("")), F.lit("0:0")).cast(
-            "interval hour to minute"
-        )
-    )
-    since_epoch = wall_clock - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") - offset
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    wall_clock, offset = (F.regexp_extract(text, _TIMESTAMP, group) for group in (1, 2))
+    ahead_of_utc = F.rpad(offset, len("+00:00"), "+00:00").cast("interval hour to minute")
+    # Nearly all devices write one form, and testing for it is far cheaper than the full pattern.
+    since_epoch = F.when(
+        text.rlike(_USUAL_TIMESTAMP), F.substring(text, 1, 19).try_cast("timestamp_ntz") - epoch
+    ).when(text.rlike(_TIMESTAMP), wall_clock.try_cast("timestamp_ntz") - epoch - ahead_of_utc)
     return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
 
 
@@ -74,4 +74,4 @@ def local_date(instant: Column) -> Column:
 
 def hours_between(start: Column, end: Column) -> Column:
     """Fractional hours from `start` to `end`."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / _MICROS_PER_HOUR
+    return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_HOUR

@@ -4,12 +4,15 @@ MLlib's boosted trees have no Poisson loss, no patience when stopping and no lea
 result depends on how rows are partitioned. Here each pass over the rows sums gradients by leaf, feature
 and bin, and trees are grown from those sums alone (Friedman 2001).
 
-A pass can only deepen a tree by one level, so several trees are kept growing at once, each one level
-ahead of the next. Every pass then finishes one tree, whose leaf values come from up-to-date gradients.
+Passes are what costs time, and one pass can deepen a tree by only one level. Trees are therefore
+planted in small generations, and several generations grow at once, each a level ahead of the next.
+Every pass finishes one generation, whose leaf values come from up-to-date gradients.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 import pickle
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -29,7 +32,11 @@ from kerbflow.settings import BoostSettings
 _EDGE_SAMPLE_ROWS = 20_000
 _MIN_BLOCK_ROWS = 30_000
 _MAX_BLOCK_ROWS = 2_000_000
-_TREES_PER_CHECKPOINT = 20
+_TREES_PER_CHECKPOINT = 64
+_BLOCKS_PER_REDUCER = 64
+# The trees of a generation step from the same gradients, so their learning rates add up.
+_MAX_GENERATION_RATE = 0.5
+_MAX_GENERATION_TREES = 16
 _MAX_STEP = 2.0
 # Multiples of a power of two add up without rounding, in any order, so every run gives the same trees.
 _QUANTUM = 2.0**-16
@@ -39,6 +46,7 @@ class _Block(NamedTuple):
     """The rows of one partition, those that fit the trees before those that decide when to stop."""
 
     fit_rows: int
+    bin_count: int
     bins: np.ndarray
     label: np.ndarray
     weight: np.ndarray
@@ -50,6 +58,7 @@ class _Sapling(NamedTuple):
     """A tree that is still growing, with the features and, through `salt`, the rows that it may use."""
 
     features: list[int]
+    row_fraction: float
     salt: int
     splits: list[Split]
 
@@ -111,6 +120,7 @@ def _pack(
         rows = pd.concat(parts).sort_values("_stopping", kind="stable")
         block = _Block(
             fit_rows=int((~rows["_stopping"]).sum()),
+            bin_count=max(map(len, edges)) + 1,
             bins=to_bins(rows[list(features)], edges),
             label=rows["_label"].to_numpy(np.float32),
             weight=rows["_weight"].to_numpy(np.float32),
@@ -121,49 +131,60 @@ def _pack(
 
 
 def _boost(blocks: RDD, feature_count: int, loss: Loss, settings: BoostSettings) -> list[Tree]:
-    random = np.random.default_rng(settings.seed)
-    features_per_tree = max(1, round(settings.feature_fraction * feature_count))
+    generations = _generations(feature_count, settings)
+    reduce_depth = math.ceil(math.log(blocks.getNumPartitions() + 1, _BLOCKS_PER_REDUCER))
     trees: list[Tree] = []
-    growing: list[_Sapling] = []
+    growing: list[list[_Sapling]] = []
     in_margins, best_count, best_loss = 0, 0, np.inf
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    stored = [blocks]
+    stored = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
     try:
-        while len(trees) - best_count <= settings.patience:
-            if len(trees) - in_margins == _TREES_PER_CHECKPOINT:
-                blocks = blocks.map(partial(_advance, trees[in_margins:])).persist(StorageLevel.MEMORY_AND_DISK)
+        for passes in itertools.count(1):
+            if len(trees) - in_margins >= _TREES_PER_CHECKPOINT:
+                blocks = blocks.map(partial(_advance, trees[in_margins:]))
+                stored.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
                 blocks.checkpoint()
-                stored.append(blocks)
                 in_margins = len(trees)
-            if len(trees) + len(growing) < settings.max_trees:
-                chosen = sorted(random.choice(feature_count, features_per_tree, replace=False).tolist())
-                growing.append(_Sapling(chosen, int(random.integers(2**31)) * 2 + 1, []))
-
-            sums = blocks.map(partial(_survey, trees[in_margins:], growing, loss, settings))
-            stopping_loss, *histograms = sums.treeReduce(_add, depth=3)
+            growing += itertools.islice(generations, 1)
+            saplings = list(itertools.chain(*growing))
+            sums = blocks.map(partial(_survey, trees[in_margins:], saplings, loss))
+            stopping_loss, *histograms = sums.treeReduce(_add, reduce_depth)
             while len(stored) > 1:
                 stored.pop(0).unpersist()
 
-            if stopping_loss < best_loss * (1 - settings.min_gain):
+            if stopping_loss <= best_loss * (1 - settings.min_gain):
                 best_count, best_loss = len(trees), stopping_loss
-            if not growing:
+            if not growing or len(trees) - best_count >= settings.patience:
                 break
-            totals = [_deepen(sapling, histogram, settings) for sapling, histogram in zip(growing, histograms)]
-            if trees or len(growing) == min(settings.max_depth, settings.max_trees):
-                trees.append(_finish(growing.pop(0).splits, totals[0], settings))
+            totals = [_deepen(sapling, histogram, settings) for sapling, histogram in zip(saplings, histograms)]
+            if passes >= settings.max_depth:
+                trees += [_finish(sapling.splits, sums, settings) for sapling, sums in zip(growing.pop(0), totals)]
     finally:
         for kept in stored:
             kept.unpersist()
     return trees[:best_count]
 
 
+def _generations(feature_count: int, settings: BoostSettings) -> Iterator[list[_Sapling]]:
+    random = np.random.default_rng(settings.seed)
+    features_per_tree = max(1, round(settings.feature_fraction * feature_count))
+    size = min(max(1, int(_MAX_GENERATION_RATE / settings.learning_rate)), _MAX_GENERATION_TREES)
+    for planted in range(0, settings.max_trees, size):
+        yield [
+            _Sapling(
+                features=sorted(random.choice(feature_count, features_per_tree, replace=False).tolist()),
+                row_fraction=settings.row_fraction,
+                salt=int(random.integers(2**31)) * 2 + 1,
+                splits=[],
+            )
+            for _ in range(min(size, settings.max_trees - planted))
+        ]
+
+
 def _advance(trees: Sequence[Tree], block: _Block) -> _Block:
     return block._replace(margin=add_trees(block.margin, trees, block.bins))
 
 
-def _survey(
-    new_trees: Sequence[Tree], growing: Sequence[_Sapling], loss: Loss, settings: BoostSettings, block: _Block
-) -> list:
+def _survey(new_trees: Sequence[Tree], growing: Sequence[_Sapling], loss: Loss, block: _Block) -> list:
     """A block's stopping loss and, per growing tree, its (gradient, curvature, rows) by feature, leaf and bin."""
     margin = add_trees(block.margin, new_trees, block.bins)
     fit, stop = slice(block.fit_rows), slice(block.fit_rows, None)
@@ -172,10 +193,10 @@ def _survey(
     gradient = _quantized(block.weight[fit] * (mean - block.label[fit]))
     curvature = _quantized(block.weight[fit] * loss.curvature(mean))
     for sapling in growing:
-        drawn = block.draw[fit] * np.uint32(sapling.salt) <= settings.row_fraction * 2**32
+        drawn = block.draw[fit] * np.uint32(sapling.salt) <= sapling.row_fraction * 2**32
         rows = fit if drawn.all() else np.flatnonzero(drawn)
-        first_cell = leaves_of(sapling.splits, block.bins)[rows].astype(np.intp) * settings.max_bins
-        shape = (3, len(sapling.features), len(sapling.splits) + 1, settings.max_bins)
+        first_cell = leaves_of(sapling.splits, block.bins)[rows].astype(np.intp) * block.bin_count
+        shape = (3, len(sapling.features), len(sapling.splits) + 1, block.bin_count)
         histogram = np.zeros((*shape[:2], shape[2] * shape[3]))
         measures = (gradient[rows], curvature[rows], None)
         for index, feature in enumerate(sapling.features):
@@ -209,7 +230,7 @@ def _deepen(sapling: _Sapling, histogram: np.ndarray, settings: BoostSettings) -
     totals = list(whole[:, 0, :, 0].T)
     for leaf in np.argsort(-best_gain, kind="stable")[: settings.max_leaves - len(totals)]:
         if best_gain[leaf] > 0:
-            index, edge = divmod(int(gain[:, leaf].argmax()), settings.max_bins)
+            index, edge = divmod(int(gain[:, leaf].argmax()), gain.shape[2])
             sapling.splits.append(Split(int(leaf), sapling.features[index], edge))
             totals[leaf] = below[:, index, leaf, edge]
             totals.append(above[:, index, leaf, edge])

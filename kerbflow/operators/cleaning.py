@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.text import is_affirmative, parse_list, strip
 from kerbflow.functions.times import parse_timestamp
-from kerbflow.settings import NO_JUNCTION, UNKNOWN_VEHICLE
+from kerbflow.settings import NO_JUNCTION, UNKNOWN_VEHICLE, VEHICLE_WEIGHTS
 
 
 def clean(raw: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def clean(raw: DataFrame) -> DataFrame:
     return raw.withColumns(
         {
             "junction_name": F.coalesce("junction_name", F.lit(NO_JUNCTION)),
-            "vehicle_type": F.coalesce(strip(F.upper("vehicle_type")), F.lit(UNKNOWN_VEHICLE)),
+            "vehicle_type": _vehicle_type(F.col("vehicle_type")),
             "latitude": _coordinate("latitude", 90),
             "longitude": _coordinate("longitude", 180),
             "violation_types": parse_list(F.col("violation_type")),
@@ -49,6 +49,12 @@ def is_located() -> Column:
     return F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
 
 
+def _vehicle_type(given: Column) -> Column:
+    """Most rows spell a known type exactly, and looking that up is much cheaper than normalising it."""
+    normalised = F.coalesce(strip(F.upper(given)), F.lit(UNKNOWN_VEHICLE))
+    return F.when(given.isin(*VEHICLE_WEIGHTS), given).otherwise(normalised)
+
+
 def _coordinate(name: str, limit: int) -> Column:
     """Null beyond the limit. That covers NaN, which Spark orders above every number."""
     return F.when(F.abs(name) <= limit, F.col(name))

@@ -1,20 +1,23 @@
-"""Centrality and clusters of the spillover graph, as joins over its edge table."""
+"""Centrality and clusters of the spillover graph."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.operators.spatial import spillover_edges
-from kerbflow.runtime import materialize
+from kerbflow.functions.numeric import number_array
+from kerbflow.operators.spatial import placed, spillover_edges
+from kerbflow.runtime import materialize, materialize_as_table
 from kerbflow.settings import DEFAULTS, SpatialSettings
 
+_ITERATIONS_PER_QUERY = 16
+
 
 def spillover_graph(
     junctions: DataFrame, settings: SpatialSettings = DEFAULTS.spatial
 ) -> tuple[DataFrame, DataFrame]:
     """From junctions with a centroid and stress: the same rows with their centrality, and the edges."""
-    junctions = materialize(junctions)
+    junctions = placed(junctions, settings)
     edges = materialize(spillover_edges(junctions, settings))
     return with_centrality(junctions, pagerank(junctions, edges)), edges
 
@@ -31,44 +34,84 @@ def pagerank(
     Edges run from more to less stressed junctions, so rank gathers where congestion spills *to*. A
     junction without outgoing edges spreads its rank over all. The result is the first iteration whose
     summed change is below `tolerance` per junction.
+
+    Each iteration gives all junctions one even amount, which depends on a sum over the whole graph.
+    Waiting for that sum would cost a query per iteration. As the update is linear, `flows[k]` instead
+    records how much of a unit placed on every junction is here k steps later. Many steps run in one
+    query, and the rank after any iteration is the flows weighted by the amounts given so far.
     """
-    out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    links = materialize(
-        edges.join(out_weights, "source").select(
-            F.col("source").alias("junction_name"),
-            "target",
-            (F.col("weight") / F.col("out_weight")).alias("share"),
+    share = damping * F.col("weight") / F.sum("weight").over(Window.partitionBy("source"))
+    state = (
+        edges.select(F.col("source").alias("node"), "target", share.alias("share"))
+        .unionByName(
+            nodes.select(F.col("junction_name").alias("node"), F.array(F.lit(1.0)).alias("flows")),
+            allowMissingColumns=True,
         )
+        .withColumns({"held": F.lit(1.0), "sends": F.count("target").over(Window.partitionBy("node")) > 0})
     )
-    senders = links.select("junction_name", F.lit(True).alias("sends")).distinct()
-    ranks = materialize(nodes.select("junction_name").join(senders, "junction_name", "left"))
-    count, sending = ranks.agg(F.count("*"), F.count("sends")).first()
-    ranks = ranks.withColumn("rank", F.try_divide(F.lit(1.0), F.lit(count)))
-    stranded = 1 - sending / max(count, 1)
-
-    passed_on = (F.col("target").alias("junction_name"), (F.col("share") * F.col("rank")).alias("received"))
-    inflow = damping * F.coalesce(F.sum("received"), F.lit(0.0))
-    carried = (F.max("rank").alias("previous"), F.max("sends").alias("sends"))
-    totals = (
-        F.sum(F.abs(F.col("rank") - F.col("previous"))).alias("change"),
-        F.sum(F.when(F.col("sends"), 0.0).otherwise(F.col("rank"))).alias("stranded"),
+    state, done, settled = materialize(state), 0, []
+    while done < max_iterations and not settled:
+        steps = min(_ITERATIONS_PER_QUERY, max_iterations - done)
+        state = materialize(_propagate(state, steps))
+        done += steps
+        junctions = state.filter(F.col("target").isNull())
+        count, amounts = _even_amounts(junctions, damping, done)
+        settled = _settled_iterations(junctions, amounts, count * tolerance) if count else [0]
+    rank = _weighted_flows(amounts, F.lit(min(settled, default=done)))
+    return junctions.select(F.col("node").alias("junction_name"), rank.alias("spillover_centrality"))
+
+
+def _propagate(state: DataFrame, steps: int) -> DataFrame:
+    """Move what each junction holds along its edges `steps` times, at one shuffle per step.
+
+    `state` has a row per junction and per edge, each with what its `node` holds. No junction can be
+    a hot key: neighbours of one are mostly neighbours of each other, so edges grow as its degree squared.
+    """
+    send = F.expr(
+        """inline(array(
+            struct(node, target, share, sends, flows, 0D AS received),
+            struct(coalesce(target, node) AS node, NULL AS target, NULL AS share, NULL AS sends, NULL AS flows,
+                share * held AS received)))"""
     )
-    for _ in range(max_iterations if count else 0):
-        even_share = (1 - damping + damping * stranded) / count
-        observed = Observation()
-        ranks = materialize(
-            links.join(ranks.hint("shuffle_hash"), "junction_name")
-            .select(*passed_on)
-            .unionByName(ranks, allowMissingColumns=True)
-            .groupBy("junction_name")
-            .agg((inflow + even_share).alias("rank"), *carried)
-            .observe(observed, *totals)
-            .drop("previous")
-        )
-        stranded = observed.get["stranded"]
-        if observed.get["change"] < count * tolerance:
-            break
-    return ranks.select("junction_name", F.col("rank").alias("spillover_centrality"))
+    held = F.sum("received").over(Window.partitionBy("node"))
+    record = F.array_append("flows", F.col("held"))
+    for _ in range(steps):
+        state = state.select(send).withColumn("held", held).filter("sends IS NOT NULL").withColumn("flows", record)
+    return state
+
+
+def _even_amounts(junctions: DataFrame, damping: float, iterations: int) -> tuple[int, list[float]]:
+    """The number of junctions, and what each is given at the start and in every iteration."""
+    totals = sorted(
+        junctions.select("sends", F.posexplode("flows").alias("step", "flow"))
+        .groupBy("step")
+        .agg(F.sum(F.when(F.col("sends"), 0.0).otherwise(F.col("flow"))).alias("stranded"), F.count("*"))
+        .collect()
+    )
+    count = totals[0][-1] if totals else 0
+    amounts = [1 / max(count, 1)]
+    for _ in range(iterations):
+        stranded = sum(amount * step.stranded for amount, step in zip(reversed(amounts), totals))
+        amounts.append((1 - damping + damping * stranded) * amounts[0])
+    return count, amounts
+
+
+def _weighted_flows(amounts: list[float], iteration: Column) -> Column:
+    """The sum, over this and all earlier iterations, of the amount given then times the flow since."""
+    given = F.reverse(F.slice(number_array(amounts, "double"), 1, iteration + 1))
+    parts = F.zip_with(F.slice("flows", 1, iteration + 1), given, lambda flow, amount: flow * amount)
+    return F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
+
+
+def _settled_iterations(junctions: DataFrame, amounts: list[float], limit: float) -> list[int]:
+    """The iterations that change the ranks by less than `limit` in all."""
+    increments = [now - before for now, before in zip(amounts, [0.0, *amounts])]
+    changes = (
+        junctions.withColumn("iteration", F.explode(F.sequence(F.lit(1), F.lit(len(amounts) - 1))))
+        .groupBy("iteration")
+        .agg(F.sum(F.abs(_weighted_flows(increments, F.col("iteration")))))
+    )
+    return [iteration for iteration, change in changes.collect() if change < limit]
 
 
 def with_centrality(junctions: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -97,6 +140,12 @@ def graph_summary(nodes: DataFrame) -> DataFrame:
     )
 
 
+def spillover_clusters(junctions: DataFrame, settings: SpatialSettings = DEFAULTS.spatial) -> DataFrame:
+    """The `clusters` of the spillover graph. Stress only sets the direction of edges, so none is needed."""
+    junctions = placed(junctions.withColumn("stress", F.lit(0.0)), settings)
+    return clusters(junctions, spillover_edges(junctions, settings))
+
+
 def clusters(junctions: DataFrame, edges: DataFrame) -> DataFrame:
     """Each junction's connected group, named after its first member, with the group's size and volume."""
     roots = _component_roots(edges).toDF("junction_name", "root")
@@ -115,13 +164,14 @@ def _component_roots(edges: DataFrame) -> DataFrame:
     Alternating large-star and small-star steps shrink even a long chain in logarithmically many
     passes (Kiveris et al. 2014, "Connected Components in MapReduce and Beyond").
     """
-    links = materialize(
+    links = materialize_as_table(
         edges.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
         .filter(F.col("high") != F.col("low"))
         .distinct()
     )
     while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        # Size estimates of self-joins would square with every pass if checkpoints handed them on.
+        links = materialize_as_table(_small_star(_large_star(links)))
     return links
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.numeric import SCORE_PLACES, add_up, round_even
-from kerbflow.functions.times import hours_between
+from kerbflow.functions.times import MICROS_PER_HOUR
 from kerbflow.operators.graph import spillover_graph
 from kerbflow.operators.junctions import junction_profiles, with_stress
 from kerbflow.operators.ranking import with_position
-from kerbflow.operators.statistics import overall, with_min_max_scaled
+from kerbflow.operators.statistics import with_min_max_scaled
 from kerbflow.operators.stress import hourly_counts, smoothed_stress
 from kerbflow.runtime import materialize
 from kerbflow.settings import DEFAULTS, PriorityWeights, Settings
@@ -33,17 +33,15 @@ def rank_priorities(junctions: DataFrame, weights: PriorityWeights = DEFAULTS.pr
     Each signal is scaled over all junctions and kept as `scaled_<signal>`. Recency is measured from
     the newest violation, not from now. A junction without a dated record has no score and ranks last.
     """
-    period = overall(junctions, oldest=F.min("latest_at"), newest=F.max("latest_at"))
-    age = hours_between(F.col("latest_at"), F.col("_period.newest"))
-    largest_age = hours_between(F.col("_period.oldest"), F.col("_period.newest"))
-    signals = junctions.withColumn("_period", period).select(
-        *junctions.columns,
-        (1 - age / (largest_age + 1)).alias("recency_score"),
-        (QUALITY_BONUS * F.col("validated_pct")).alias("quality_bonus"),
+    latest = F.unix_micros("latest_at")
+    oldest, newest = (micros or 0 for micros in junctions.agg(F.min(latest), F.max(latest)).first())
+    age, largest_age = (newest - latest) / MICROS_PER_HOUR, (newest - oldest) / MICROS_PER_HOUR
+    signals = junctions.withColumns(
+        {"recency_score": 1 - age / (largest_age + 1), "quality_bonus": QUALITY_BONUS * F.col("validated_pct")}
     )
     shares = asdict(weights)
     blend = add_up(share * F.col(f"scaled_{signal}") for signal, share in shares.items())
-    scored = with_min_max_scaled(materialize(signals), list(shares)).withColumn(
+    scored = with_min_max_scaled(signals, list(shares)).withColumn(
         "priority_score", round_even(blend, SCORE_PLACES)
     )
     return with_position(scored, [F.desc_nulls_last("priority_score"), "junction_name"], "priority_rank")

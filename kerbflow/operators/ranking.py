@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.numeric import number_array
-from kerbflow.runtime import materialize
+from kerbflow.runtime import materialize, partition_count
 
 Order = Sequence[Column | str]
 
@@ -75,6 +75,8 @@ def _slice() -> Column:
 
 def _sums_before_slice(slices: DataFrame, values: Sequence[Column | str]) -> list[Column]:
     """The sum of each value over all earlier partitions, worked out from one row per partition."""
+    if partition_count(slices) <= 1:
+        return [F.lit(0)] * len(values)
     totals = dict(slices.groupBy(_slice()).agg(F.array(*map(F.sum, values))).collect())
     rows = [totals.get(index, [0] * len(values)) for index in range(max(totals, default=0) + 1)]
     return [F.get(number_array(accumulate(sizes, initial=0), "bigint"), _slice()) for sizes in zip(*rows)]

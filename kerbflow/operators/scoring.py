@@ -82,7 +82,7 @@ def largest_impact(factored: DataFrame, settings: ImpactSettings = DEFAULTS.impa
     heaviest = max([settings.default_weight, *settings.vehicle_weights.values()])
     worst_case = AT_JUNCTION_AND_CROSSING * heaviest * PEAK
     impacts = factored.select(raw_impact().alias("impact"))
-    if not impacts.filter(F.col("impact") >= worst_case).isEmpty():
+    if impacts.filter(F.col("impact") >= worst_case).head():
         return worst_case
     return impacts.agg(F.max("impact")).first()[0] or worst_case
 

@@ -9,7 +9,7 @@ from kerbflow.functions.geo import conformal_angles, grid_metres
 from kerbflow.functions.numeric import SCORE_PLACES, round_even
 from kerbflow.operators.cleaning import is_named
 from kerbflow.operators.junctions import junction_sites
-from kerbflow.runtime import materialize
+from kerbflow.runtime import concurrently, materialize
 from kerbflow.settings import DEFAULTS, SpatialSettings
 
 
@@ -54,23 +54,18 @@ def within_radius(points: DataFrame, sites: DataFrame, radius_m: float) -> DataF
     )
 
 
-def neighbours(junctions: DataFrame, settings: SpatialSettings = DEFAULTS.spatial) -> DataFrame:
-    """Ordered pairs of junctions within the spillover radius, with their `distance`.
-
-    `source` and `target` are their names; `source_row` and `target_row` hold their other columns.
-    """
-    rows = junctions.select("junction_name", F.struct("*").alias("row"), "lat", "lon")
-    placed = materialize(with_projection(rows, "lat", "lon", settings.utm_zone).drop("lat", "lon"))
-    sources, targets = (placed.toDF(end, f"{end}_row", "easting", "northing") for end in ("source", "target"))
-    return within_radius(sources, targets, settings.spillover_radius_m).filter(F.col("source") != F.col("target"))
+def placed(junctions: DataFrame, settings: SpatialSettings = DEFAULTS.spatial) -> DataFrame:
+    """Junctions with their centroids projected, materialized for use on both sides of a join."""
+    return materialize(with_projection(junctions, "lat", "lon", settings.utm_zone))
 
 
 def spillover_edges(junctions: DataFrame, settings: SpatialSettings = DEFAULTS.spatial) -> DataFrame:
-    """Link each junction to every nearby one that is no more stressed; closer links weigh more."""
-    level = round_even(F.col("stress"), SCORE_PLACES).alias("level")
+    """Link each `placed` junction to every nearby one that is no more stressed; closer links weigh more."""
+    levels = junctions.select("junction_name", round_even(F.col("stress"), SCORE_PLACES), "easting", "northing")
+    sources, targets = (levels.toDF(end, f"{end}_level", "easting", "northing") for end in ("source", "target"))
     return (
-        neighbours(junctions.select("junction_name", "lat", "lon", level), settings)
-        .filter(F.col("source_row.level") >= F.col("target_row.level"))
+        within_radius(sources, targets, settings.spillover_radius_m)
+        .filter((F.col("source") != F.col("target")) & (F.col("source_level") >= F.col("target_level")))
         .select(
             "source",
             "target",
@@ -82,12 +77,14 @@ def spillover_edges(junctions: DataFrame, settings: SpatialSettings = DEFAULTS.s
 
 def snap_unnamed(records: DataFrame, settings: SpatialSettings = DEFAULTS.spatial) -> DataFrame:
     """For each record without a junction, the nearest junction centroid in reach, or null."""
-
-    def placed(points: DataFrame, key: str, lat: str, lon: str) -> DataFrame:
-        return materialize(with_projection(points, lat, lon, settings.utm_zone).select(key, "easting", "northing"))
-
-    unnamed = placed(records.filter(~is_named()), "row_id", "latitude", "longitude")
-    sites = placed(junction_sites(records), "junction_name", "lat", "lon")
+    projected = with_projection(records.filter(~is_named()), "latitude", "longitude", settings.utm_zone)
+    unnamed, sites = concurrently(
+        records.sparkSession,
+        [
+            lambda: materialize(projected.select("row_id", "easting", "northing")),
+            lambda: placed(junction_sites(records), settings),
+        ],
+    )
     candidates = within_radius(unnamed, sites, settings.snap_radius_m)
     return (
         candidates.select("row_id", F.struct("distance", "junction_name").alias("candidate"))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.jobs import stages
 from kerbflow.operators import graph, junctions, spatial, stress
 from kerbflow.plans import inputs
-from kerbflow.runtime import materialize
 
 
 def hourly_junction_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def snap_unnamed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spillover_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links from each junction to the nearby junctions that are no more stressed than it."""
-    return spatial.spillover_edges(_stressed_sites(inputs.records(spark, data_dir)))
+    return spatial.spillover_edges(spatial.placed(_stressed_sites(inputs.records(spark, data_dir))))
 
 
 def build_spillover_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +69,7 @@ def spillover_graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spillover_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of junctions joined by chains of spillover, which can be enforced as one."""
-    sites = materialize(junctions.junction_sites(inputs.records(spark, data_dir)))
-    return graph.clusters(sites, spatial.neighbours(sites))
+    return graph.spillover_clusters(junctions.junction_sites(inputs.records(spark, data_dir)))
 
 
 def _smoothed(records: DataFrame) -> DataFrame:

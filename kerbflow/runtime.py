@@ -51,7 +51,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, so that it is cheap to reuse and outlives executors."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    # A checkpoint forgets its layout. Restating that a small result is in one piece spares the steps
+    # after it their shuffles.
+    return stored.coalesce(1) if partition_count(stored) == 1 else stored
+
+
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that the planner goes on with the result's true size."""
+    path = scratch_path(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def partition_count(frame: DataFrame) -> int:
+    """The number of partitions of a materialized frame."""
+    return frame.rdd.getNumPartitions()
 
 
 def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -108,7 +108,7 @@ class BoostSettings:
     relative amount `min_gain`.
     """
 
-    learning_rate: float = 0.2
+    learning_rate: float = 0.1
     max_depth: int = 5
     max_leaves: int = 32
     min_leaf_rows: int = 50
@@ -142,7 +142,7 @@ class ValidationSettings:
     pending_months: tuple[int, ...] = (4,)
     backtest_months: tuple[int, ...] = (3,)
     smoothing: float = 20.0
-    boost: BoostSettings = BoostSettings(max_leaves=24, max_bins=256)
+    boost: BoostSettings = BoostSettings(max_leaves=24, max_bins=64)
 
 
 @dataclass(frozen=True)
