@@ -66,7 +66,7 @@ def last_training_day(
     """The last date that is not after the interpolated `share` quantile of the rows dated `up_to`."""
     days = {day: rows for day, rows in days.items() if day <= up_to}
     place = math.floor(share * (sum(days.values()) - 1))
-    return next((day for day, reached in zip(days, accumulate(days.values())) if reached > place), date.min)
+    return next((day for day, reached in zip(days, accumulate(days.values())) if reached > place), up_to)
 
 
 def with_seasonal_means(hours: DataFrame, cutoff: date) -> DataFrame:

@@ -14,11 +14,6 @@ from kerbflow.plans import inputs
 MAP_SAMPLE_ROWS = 6000
 
 
-def flagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All scored records with their anomaly score and flag."""
-    return isolation.detect_anomalies(inputs.scored(spark, data_dir))[1]
-
-
 def standardize_anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each violation's anomaly features as z-scores."""
     standardized = with_z_scores(inputs.scored(spark, data_dir), isolation.FEATURES)
@@ -34,26 +29,26 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly page's headline figures."""
-    return dashboard.anomaly_summary(flagged(spark, data_dir))
+    return dashboard.anomaly_summary(inputs.flagged(spark, data_dir))
 
 
 def anomalies_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and anomalies for each reported hour of the day."""
-    return dashboard.anomaly_summary(flagged(spark, data_dir), by=["hour_ist"])
+    return dashboard.anomaly_summary(inputs.flagged(spark, data_dir), by=["hour_ist"])
 
 
 def top_anomalous_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty junctions with the most anomalous violations."""
-    return dashboard.top_anomalous_junctions(flagged(spark, data_dir))
+    return dashboard.top_anomalous_junctions(inputs.flagged(spark, data_dir))
 
 
 def top_anomalous_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty most anomalous violations."""
-    return dashboard.top_anomalous_records(flagged(spark, data_dir))
+    return dashboard.top_anomalous_records(inputs.flagged(spark, data_dir))
 
 
 def anomaly_map_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of violations with their anomaly scores, for the map and the scatter plot."""
-    return sample_rows(flagged(spark, data_dir), "row_id", MAP_SAMPLE_ROWS).select(
+    return sample_rows(inputs.flagged(spark, data_dir), "row_id", MAP_SAMPLE_ROWS).select(
         "row_id", "latitude", "longitude", "vehicle_type", "hour_ist", "cis", "anomaly_score", "is_anomaly"
     )

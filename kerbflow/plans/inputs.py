@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.jobs.outputs import OutputFolder
+from kerbflow.models.isolation import detect_anomalies
 from kerbflow.operators.cleaning import clean
 from kerbflow.operators.scoring import score, with_impact_factors
 from kerbflow.runtime import scratch_path
@@ -31,6 +32,11 @@ def scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(records(spark, data_dir))
 
 
+def flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored violations with their anomaly score and flag."""
+    return detect_anomalies(scored(spark, data_dir))[1]
+
+
 def new_folder(spark: SparkSession) -> OutputFolder:
     """An empty output folder in the shared checkpoint folder, for queries that run a writing job."""
     return OutputFolder(spark, scratch_path(spark, "outputs"))
