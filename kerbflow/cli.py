@@ -12,10 +12,9 @@ from pyspark.errors import AnalysisException
 
 from kerbflow.jobs import evaluation, intake, refresh
 from kerbflow.jobs.outputs import OutputFolder
-from kerbflow.operators.dashboard import overview
 from kerbflow.runtime import session_builder
 from kerbflow.settings import DEFAULTS, Settings, override
-from kerbflow.sources.schemas import EXPORT_LINES, RAW_VIOLATIONS, TICKET_REVIEWS
+from kerbflow.sources.schemas import RAW_VIOLATIONS, TICKET_REVIEWS
 from kerbflow.sources.tables import read_table
 from kerbflow.streaming import events, live_tables
 from kerbflow.streaming.feeds import Feed, await_all
@@ -44,10 +43,10 @@ def _ingest(args: argparse.Namespace, folder: OutputFolder, settings: Settings)
 
 
 def _merge_exports(args: argparse.Namespace, folder: OutputFolder, settings: Settings) -> None:
-    """Upsert a table of export lines into the ticket table."""
+    """Upsert a folder of follow-up CSV exports into the ticket table."""
     if args.start_from:
         intake.start_tickets(read_table(folder.spark, args.start_from, RAW_VIOLATIONS), folder)
-    intake.merge_exports(read_table(folder.spark, args.input, EXPORT_LINES), folder, args.batch)
+    intake.merge_export_folder(args.input, folder, args.batch)
 
 
 def _merge_reviews(args: argparse.Namespace, folder: OutputFolder, settings: Settings) -> None:
@@ -72,7 +71,7 @@ def _evaluate(args: argparse.Namespace, folder: OutputFolder, settings: Settings
 
 def _overview(args: argparse.Namespace, folder: OutputFolder, settings: Settings) -> None:
     """Show the headline figures of a refreshed folder."""
-    overview(*map(folder.read, ("scored", "stress", "anomalies", "hotspots"))).show(vertical=True)
+    refresh.overview(folder).show(vertical=True)
 
 
 def _stream(args: argparse.Namespace, folder: OutputFolder, settings: Settings) -> None:
@@ -113,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     command("overview", _overview)
 
     for name, run, source in (
-        ("merge-exports", _merge_exports, "export lines in Parquet"),
+        ("merge-exports", _merge_exports, "a folder of CSV files"),
         ("merge-reviews", _merge_reviews, "reviews in Parquet"),
         ("add-upload", _add_upload, "raw violations in Parquet"),
     ):

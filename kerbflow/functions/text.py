@@ -27,8 +27,15 @@ def parse_list(text: Column) -> Column:
 
     Null gives an empty array, and text that is no such list becomes its own single item.
     """
+
+    def lone_item(margin: int) -> Column:
+        return F.array(text.substr(F.lit(margin + 1), F.length(text) - 2 * margin))
+
+    # Most lists hold one item, which can be cut out without the full pattern.
     return (
         F.when(text.isNull(), F.array().cast("array<string>"))
+        .when(text.startswith("['") & text.rlike(r"\A\['[^']*+'\]\z"), lone_item(margin=2))
+        .when(text.rlike(r"\A\[\d++\]\z"), lone_item(margin=1))
         .when(text.rlike(_LIST), F.regexp_extract_all(text, F.lit(_ITEM_TEXT), 2))
         .otherwise(F.array(text))
     )

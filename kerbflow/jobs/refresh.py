@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.jobs import stages
 from kerbflow.jobs.outputs import OUTPUTS, MissingOutputError, OutputFolder
+from kerbflow.operators import dashboard
 from kerbflow.settings import DEFAULTS, Settings
 from kerbflow.sources import files
 from kerbflow.sources.exports import read_violations_csv
@@ -127,6 +128,11 @@ def inventory(folder: OutputFolder) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def overview(folder: OutputFolder) -> DataFrame:
+    """The dashboard's headline figures from written outputs; it stops if one of them is missing."""
+    return dashboard.overview(*map(folder.read, ("scored", "stress", "anomalies", "hotspots")))
+
+
 def _stamp_path(folder: OutputFolder, stage: str) -> str:
     return folder.path(f"_stamps/{stage}")
 

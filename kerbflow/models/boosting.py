@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 
 from kerbflow.models.trees import Booster, Loss, Split, Tree, add_trees, feature_vector, leaves_of, to_bins
 from kerbflow.operators.sampling import sample_rows
-from kerbflow.runtime import partitions_for, shared_folder
+from kerbflow.runtime import concurrently, shared_folder
 from kerbflow.settings import BoostSettings
 
 _EDGE_SAMPLE_ROWS = 20_000
-_MIN_BLOCK_ROWS = 30_000
-_MAX_BLOCK_ROWS = 2_000_000
+_MIN_TASK_ROWS = 10_000
+_MAX_TASK_ROWS = 2_000_000
+_BATCHES_PER_BLOCK = 8
 _TREES_PER_CHECKPOINT = 64
 _BLOCKS_PER_REDUCER = 64
 # The trees of a generation step from the same gradients, so their learning rates add up.
@@ -43,7 +44,7 @@ _QUANTUM = 2.0**-16
 
 
 class _Block(NamedTuple):
-    """The rows of one partition, those that fit the trees before those that decide when to stop."""
+    """A run of one partition's rows, those that fit the trees before those that decide when to stop."""
 
     fit_rows: int
     bin_count: int
@@ -63,18 +64,23 @@ class _Sapling(NamedTuple):
     splits: list[Split]
 
 
-def fit_booster(
+def fit_boosters(
     rows: DataFrame,
     features: Sequence[str],
     loss: Loss,
-    settings: BoostSettings,
+    candidates: Sequence[BoostSettings],
     *,
     label: Column,
     key: Sequence[str],
     stopping: Column,
     weight: Column | None = None,
-) -> Booster:
-    """Fit trees on the materialized `rows` outside `stopping`, and keep as many as help on those inside."""
+) -> list[Booster]:
+    """Fit one model per candidate on the materialized `rows` outside `stopping`.
+
+    Each keeps as many trees as help on the rows inside `stopping`. The rows are binned once, as finely
+    as any candidate asks, and the models train side by side.
+    """
+    spark = rows.sparkSession
     examples = rows.select(
         label.cast("double").alias("_label"),
         (F.lit(1.0) if weight is None else weight).alias("_weight"),
@@ -84,20 +90,27 @@ def fit_booster(
     ).select("_label", "_weight", "_draw", "_stopping", "_features.*")
     fitting = examples.filter(~F.col("_stopping"))
     count, mean = fitting.agg(F.count("*"), F.sum(F.col("_label") * F.col("_weight")) / F.sum("_weight")).first()
-    if count == 0:
-        return Booster(loss, features, [np.empty(0)] * len(features), 0.0, [])
+    if count == 0 or not candidates:
+        return [Booster(loss, features, [np.empty(0)] * len(features), 0.0, [])] * len(candidates)
 
-    edges = _bin_edges(sample_rows(fitting, "_draw", _EDGE_SAMPLE_ROWS).select(*features), settings.max_bins)
+    sample = sample_rows(fitting, "_draw", _EDGE_SAMPLE_ROWS, total=count).select(*features)
+    edges = _bin_edges(sample, max(settings.max_bins for settings in candidates))
     base_margin = loss.margin(round(mean, 9))
-    # The passes reuse NumPy state per partition hundreds of times, which only an RDD can keep.
+    cores_each = math.ceil(spark.sparkContext.defaultParallelism / math.sqrt(len(candidates)))
+    tasks = max(min(cores_each, count // _MIN_TASK_ROWS), math.ceil(count / _MAX_TASK_ROWS))
+    # The passes reuse NumPy state per partition many times, which only an RDD can keep.
     blocks = (
-        examples.repartition(partitions_for(rows.sparkSession, count, _MIN_BLOCK_ROWS, _MAX_BLOCK_ROWS), "_draw")
+        examples.coalesce(tasks)
         .mapInPandas(partial(_pack, features, edges, base_margin), "block binary")
-        .rdd.map(lambda row: pickle.loads(row.block))
-        .map(_Block._make)
+        .rdd.map(lambda row: _Block(*pickle.loads(row.block)))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    shared_folder(rows.sparkSession)
-    return Booster(loss, features, edges, base_margin, _boost(blocks, len(features), loss, settings))
+    shared_folder(spark)
+    try:
+        forests = concurrently(spark, [partial(_boost, blocks, len(features), loss, each) for each in candidates])
+    finally:
+        blocks.unpersist()
+    return [Booster(loss, features, edges, base_margin, trees) for trees in forests]
 
 
 def _bin_edges(sample: DataFrame, max_bins: int) -> list[np.ndarray]:
@@ -115,8 +128,7 @@ def _bin_edges(sample: DataFrame, max_bins: int) -> list[np.ndarray]:
 def _pack(
     features: Sequence[str], edges: Sequence[np.ndarray], base_margin: float, batches: Iterator[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
-    parts = list(batches)
-    if parts:
+    while parts := list(itertools.islice(batches, _BATCHES_PER_BLOCK)):
         rows = pd.concat(parts).sort_values("_stopping", kind="stable")
         block = _Block(
             fit_rows=int((~rows["_stopping"]).sum()),
@@ -136,7 +148,7 @@ def _boost(blocks: RDD, feature_count: int, loss: Loss, settings: BoostSettings)
     trees: list[Tree] = []
     growing: list[list[_Sapling]] = []
     in_margins, best_count, best_loss = 0, 0, np.inf
-    stored = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+    stored: list[RDD] = []
     try:
         for passes in itertools.count(1):
             if len(trees) - in_margins >= _TREES_PER_CHECKPOINT:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import IsotonicRegression
+from dataclasses import dataclass
+
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,20 +12,32 @@ from kerbflow.operators.classification_metrics import score_counts
 from kerbflow.runtime import materialize
 
 
-def calibrate(rows: DataFrame, fitted: DataFrame, score: str, name: str) -> DataFrame:
-    """Add the best never-decreasing map from `score` to the validated share of the `fitted` rows.
+@dataclass(frozen=True)
+class Calibration:
+    """The best never-decreasing map from the column `score` to the validated share.
 
-    The map is linear between fitted scores and level beyond them. It is null without a score or
-    without fitted rows. MLlib is given one weighted point per distinct score, not one per record.
+    It is linear between fitted scores and level beyond them.
     """
-    records = F.col("positives") + F.col("negatives")
-    points = materialize(
-        score_counts(fitted, score).select(
-            F.col("score").alias("_score"), (F.col("positives") / records).alias("share"), records.alias("records")
+
+    score: str
+    model: IsotonicRegressionModel | None
+
+    @classmethod
+    def fit(cls, rows: DataFrame, score: str) -> Calibration:
+        """Fit on labelled rows. MLlib is given one weighted point per distinct score, not one per row."""
+        records = F.col("positives") + F.col("negatives")
+        points = materialize(
+            score_counts(rows, score).select("score", F.col("positives") / records, records)
+        ).toDF("_score", "share", "records")
+        regression = IsotonicRegression(
+            featuresCol="_score", labelCol="share", weightCol="records", predictionCol="_calibrated"
         )
-    )
-    if points.isEmpty():
-        return rows.withColumn(name, F.lit(None).cast("double"))
-    regression = IsotonicRegression(featuresCol="_score", labelCol="share", weightCol="records", predictionCol=name)
-    calibrated = regression.fit(points).transform(rows.withColumn("_score", F.coalesce(score, F.lit(0.0))))
-    return calibrated.select(*rows.columns, F.when(F.col(score).isNotNull(), F.col(name)).alias(name))
+        return cls(score, None if points.isEmpty() else regression.fit(points))
+
+    def apply(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the calibrated score. It is null without a score, or if there were no rows to fit on."""
+        if self.model is None:
+            return rows.withColumn(name, F.lit(None).cast("double"))
+        calibrated = self.model.transform(rows.withColumn("_score", F.coalesce(self.score, F.lit(0.0))))
+        value = F.when(F.col(self.score).isNotNull(), F.col("_calibrated"))
+        return calibrated.select(*rows.columns, value.alias(name))

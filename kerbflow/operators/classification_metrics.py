@@ -17,10 +17,17 @@ CONFUSION = ("tp", "fp", "fn", "tn")
 
 def score_counts(rows: DataFrame, score: str, label: str = "validated") -> DataFrame:
     """The number of `positives` and `negatives` at each distinct non-null `score`."""
+    # Null scores are dropped after counting, as an earlier filter would evaluate a model twice.
     return (
-        rows.dropna(subset=score)
-        .groupBy(F.col(score).alias("score"))
-        .agg(F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives"))
+        rows.select(F.col(score).alias("score"), label)
+        .groupBy("score")
+        .agg(
+            F.count_if(label).alias("positives"),
+            F.count_if(~F.col(label)).alias("negatives"),
+            F.count("score").alias("scored"),
+        )
+        .filter(F.col("scored") > 0)
+        .drop("scored")
     )
 
 

@@ -14,6 +14,7 @@ from kerbflow.operators.junctions import most_frequent
 from kerbflow.operators.ranking import top_per_group
 from kerbflow.settings import DAY_NAMES
 from kerbflow.sources.schemas import SHIFT_TEMPLATES, ddl
+from kerbflow.sources.tables import small_table
 
 SHIFT_COLUMNS = ("slot_id", "plan_name", "day_name", "shift_name", "shift_hours", "officer_count", "is_peak")
 
@@ -44,7 +45,7 @@ def standard_template(spark: SparkSession) -> DataFrame:
             officers = shift.weekday_officers if is_weekday else shift.weekend_officers
             is_peak = shift.weekday_peak and is_weekday
             rows.append((len(rows) + 1, "standard", day, shift.name, shift.hours, officers, shift.zones, is_peak))
-    return spark.createDataFrame(rows, ddl(SHIFT_TEMPLATES))
+    return small_table(spark, rows, ddl(SHIFT_TEMPLATES))
 
 
 def area_roster(ranked: DataFrame, template: DataFrame) -> DataFrame:

@@ -16,14 +16,15 @@ def random_order(key: str, seed: int = SEED) -> Column:
     return F.xxhash64(key, F.lit(seed))
 
 
-def sample_rows(frame: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
+def sample_rows(frame: DataFrame, key: str, size: int, seed: int = SEED, total: int | None = None) -> DataFrame:
     """Exactly `size` rows, or all if there are fewer, drawn uniformly without replacement.
 
     The sample is the rows with the lowest draws. A cut that about twice as many pass is applied first,
-    so the final sort sees the same few rows however many partitions the table has.
+    so the final sort sees the same few rows however many partitions the table has. A caller that
+    knows the `total` number of rows saves counting them.
     """
     draw = random_order(key, seed)
-    passing_share = (2 * size + 100) / max(frame.count(), 1)
+    passing_share = (2 * size + 100) / max(frame.count() if total is None else total, 1)
     if passing_share < 1:
         frame = frame.filter(draw < int((passing_share - 0.5) * 2**64))
     return frame.orderBy(draw, key).limit(size)

@@ -6,6 +6,9 @@ scored like any other ticket but never teach anything.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from kerbflow.functions.times import utc_date
 from kerbflow.operators.cleaning import is_dated, is_named
 from kerbflow.operators.ranking import with_position
 from kerbflow.operators.sampling import with_shuffled_places
-from kerbflow.runtime import broadcast_if_small, materialize
+from kerbflow.runtime import broadcast_if_small, concurrently, materialize
 from kerbflow.settings import DEFAULTS, ValidationSettings
 
 FOLDS = 5
@@ -31,8 +34,12 @@ CATEGORIES = {
 NUMBERS = ("latitude", "longitude", "hour_ist", "weekday_num", "weekend")
 FEATURES = (*CATEGORIES, *NUMBERS, "violation_richness", "station_hour_te")
 
+_STATION_HOUR = ["police_station", "hour_ist"]
+
 
-def tickets(records: DataFrame, settings: ValidationSettings = DEFAULTS.validation) -> DataFrame:
+def tickets(
+    records: DataFrame, settings: ValidationSettings = DEFAULTS.validation, carried: Sequence[Column] = ()
+) -> DataFrame:
     """The dated records with their label, whether it `is_mature`, and the raw material of the features."""
     return (
         records.filter(is_dated())
@@ -44,6 +51,7 @@ def tickets(records: DataFrame, settings: ValidationSettings = DEFAULTS.validati
             *CATEGORIES.values(),
             *(F.coalesce(name, F.lit(0)).alias(name) for name in NUMBERS),
             F.size("violation_types").alias("violation_richness"),
+            *carried,
         )
     )
 
@@ -94,45 +102,60 @@ def holdout_summary(assigned: DataFrame) -> DataFrame:
     )
 
 
-def with_category_codes(rows: DataFrame, fitted_on: Column) -> DataFrame:
-    """Add the `CATEGORIES` codes: a value's place in text order among the `fitted_on` rows, 0 if unseen."""
-    texts = [F.coalesce(column, F.lit(MISSING_CATEGORY)) for column in CATEGORIES.values()]
-    values = rows.filter(fitted_on).select(F.posexplode(F.array(*texts)).alias("_category", "_text"))
-    numbered = with_position(values.distinct(), ["_category", "_text"], "_place")
-    starts = dict(numbered.groupBy("_category").agg(F.min("_place")).collect())
-    lookup = broadcast_if_small(numbered)
-    for index, (name, text) in enumerate(zip(CATEGORIES, texts)):
-        codes = lookup.filter(F.col("_category") == index)
-        code = F.coalesce(F.col("_place") - starts.get(index, 0), F.lit(0))
-        rows = rows.join(codes, text == F.col("_text"), "left").select(*rows.columns, code.alias(name))
-    return rows
-
+@dataclass(frozen=True)
+class StationHourRates:
+    """The validated share of each station and hour, pulled towards the overall share, `prior`."""
 
-def with_station_hour_rate(
-    rows: DataFrame, fitted: DataFrame, name: str, smoothing: float = DEFAULTS.validation.smoothing
-) -> DataFrame:
-    """Add the validated share that the `fitted` rows of the same station and hour have.
-
-    It is pulled towards their overall share as if by `smoothing` more tickets. A missing station and
-    an unseen pair get the overall share.
-    """
-    keys = ["police_station", "hour_ist"]
-    groups = materialize(
-        fitted.groupBy(*keys).agg(F.count("*").alias("_seen"), F.count_if("validated").alias("_validated"))
-    )
-    prior = F.lit(groups.agg(F.sum("_validated") / F.sum("_seen")).first()[0]).cast("double")
-    smoothed = (F.col("_validated") + smoothing * prior) / (F.col("_seen") + smoothing)
-    return rows.join(broadcast_if_small(groups), keys, "left").select(
-        *rows.columns, F.coalesce(smoothed, prior).alias(name)
-    )
+    groups: DataFrame
+    prior: float | None
+    smoothing: float
 
+    @classmethod
+    def fit(cls, rows: DataFrame, smoothing: float = DEFAULTS.validation.smoothing) -> StationHourRates:
+        """Count the labels of `rows`. The prior weighs as much as `smoothing` tickets."""
+        groups = materialize(
+            rows.groupBy(*_STATION_HOUR).agg(F.count("*").alias("_seen"), F.count_if("validated").alias("_validated"))
+        )
+        prior = groups.agg(F.sum("_validated") / F.sum("_seen")).first()[0]
+        return cls(broadcast_if_small(groups), prior, smoothing)
+
+    def apply(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's rate. A missing station and an unseen pair get the prior."""
+        prior = F.lit(self.prior).cast("double")
+        smoothed = (F.col("_validated") + self.smoothing * prior) / (F.col("_seen") + self.smoothing)
+        joined = rows.join(self.groups, _STATION_HOUR, "left")
+        return joined.select(*rows.columns, F.coalesce(smoothed, prior).alias(name))
+
+
+@dataclass(frozen=True)
+class TicketEncoder:
+    """The fitted lookups that complete the `FEATURES` of `tickets`."""
+
+    texts: DataFrame
+    first_places: dict[int, int]
+    rates: StationHourRates
+
+    @classmethod
+    def fit(cls, rows: DataFrame, settings: ValidationSettings = DEFAULTS.validation) -> TicketEncoder:
+        """Learn from materialized tickets. All categories are numbered in one sort."""
+        values = rows.select(F.posexplode(F.array(*_category_texts())).alias("_category", "_text")).distinct()
+        texts, rates = concurrently(
+            rows.sparkSession,
+            [
+                lambda: with_position(values, ["_category", "_text"], "_place"),
+                lambda: StationHourRates.fit(rows, settings.smoothing),
+            ],
+        )
+        first_places = dict(texts.groupBy("_category").agg(F.min("_place")).collect())
+        return cls(broadcast_if_small(texts), first_places, rates)
 
-def with_features(
-    rows: DataFrame, fitted_on: Column, settings: ValidationSettings = DEFAULTS.validation
-) -> DataFrame:
-    """Complete the `FEATURES` of materialized `tickets`, with encodings from the `fitted_on` rows only."""
-    coded = with_category_codes(rows, fitted_on)
-    return with_station_hour_rate(coded, rows.filter(fitted_on), "station_hour_te", settings.smoothing)
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add the rate and the codes. A code is a value's place in text order, and 0 if it is unseen."""
+        for index, (name, text) in enumerate(zip(CATEGORIES, _category_texts())):
+            known = self.texts.filter(F.col("_category") == index)
+            code = F.coalesce(F.col("_place") - self.first_places.get(index, 0), F.lit(0))
+            rows = rows.join(known, text == F.col("_text"), "left").select(*rows.columns, code.alias(name))
+        return self.rates.apply(rows, "station_hour_te")
 
 
 def backtest_rates(records: DataFrame, settings: ValidationSettings = DEFAULTS.validation) -> DataFrame:
@@ -143,8 +166,12 @@ def backtest_rates(records: DataFrame, settings: ValidationSettings = DEFAULTS.v
         .otherwise("fit")
     )
     rows = records.filter(is_dated()).fillna(0, subset="hour_ist").withColumn("period", period)
-    rated = with_station_hour_rate(rows, rows.filter(F.col("period") == "fit"), "rate", settings.smoothing)
-    return rated.select("row_id", "period", "validated", "rate")
+    rates = StationHourRates.fit(rows.filter(F.col("period") == "fit"), settings.smoothing)
+    return rates.apply(rows, "rate").select("row_id", "period", "validated", "rate")
+
+
+def _category_texts() -> list[Column]:
+    return [F.coalesce(column, F.lit(MISSING_CATEGORY)) for column in CATEGORIES.values()]
 
 
 def _is_mature(settings: ValidationSettings) -> Column:

@@ -15,8 +15,10 @@ WITH checks AS (
             AS repeated_ticket,
         epoch_us(v.received_at) > epoch_us(created_at + INTERVAL 24 HOUR) AS late_upload
     FROM violations v JOIN records r USING (row_id)
+    UNION ALL BY NAME
+    SELECT NULL::BIGINT AS row_id
 )
-SELECT rule, count(*) FILTER (broken) AS failing_rows, failing_rows / count(*) AS failing_share,
+SELECT rule, count(*) FILTER (broken) AS failing_rows, failing_rows / nullif(count(row_id), 0) AS failing_share,
     min(row_id) FILTER (broken) AS first_row_id
 FROM checks UNPIVOT INCLUDE NULLS (broken FOR rule IN (COLUMNS(* EXCLUDE (row_id))))
 GROUP BY rule

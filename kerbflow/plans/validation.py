@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.jobs.evaluation import evaluate_classifier
-from kerbflow.models.calibration import calibrate
+from kerbflow.models.calibration import Calibration
 from kerbflow.models.validation_classifier import ValidationClassifier
 from kerbflow.operators import classification_metrics as metrics
 from kerbflow.operators import validation_features as features
@@ -27,7 +27,8 @@ def station_hour_validation_rates(spark: SparkSession, data_dir: str) -> DataFra
 def calibrate_validation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-hour rates calibrated on the held-out month, for that month and the unreviewed one."""
     rates = materialize(station_hour_validation_rates(spark, data_dir).filter(F.col("period") != "fit"))
-    return calibrate(rates, rates.filter(F.col("period") == "holdout"), "rate", "calibrated").drop("validated")
+    calibration = Calibration.fit(rates.filter(F.col("period") == "holdout"), "rate")
+    return calibration.apply(rates, "calibrated").drop("validated")
 
 
 def validation_probability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,8 @@ def validation_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated ticket as the classifier's features, with encodings fitted on the reviewed months."""
-    encoded = features.with_features(materialize(_tickets(spark, data_dir)), F.col("is_mature"))
+    tickets = materialize(_tickets(spark, data_dir))
+    encoded = features.TicketEncoder.fit(tickets.filter("is_mature")).apply(tickets)
     return encoded.select("row_id", "is_mature", "validated", *features.FEATURES)
 
 
@@ -64,8 +66,9 @@ def validation_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_ticket_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned, calibrated probability that each ticket is validated, unreviewed ones included."""
-    scores = _classifier(spark, data_dir).fit()
-    return scores.rows.select("row_id", "validated", "split", "raw_score", "validation_proba")
+    classifier = _classifier(spark, data_dir)
+    scored = classifier.fit().score(classifier.assigned)
+    return scored.select("row_id", "validated", "split", "raw_score", "validation_proba")
 
 
 def tune_validation_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,16 +58,15 @@ class UpsertTable:
         snapshot = self.spark.read.parquet(snapshot_path)
         if not change_paths:
             return snapshot
-        versions = [
-            self.spark.read.schema(snapshot.schema).parquet(path).withColumn("_version", F.lit(version))
-            for version, path in enumerate(change_paths)
-        ]
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-        changes = (
-            reduce(DataFrame.unionByName, versions)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .filter(F.col("_age") == 1)
-        )
+        changes = self.spark.read.schema(snapshot.schema).parquet(*change_paths)
+        if len(change_paths) > 1:
+            folder = F.substring_index("_metadata.file_path", "/", -2)
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_number"))
+            changes = (
+                changes.withColumn("_number", F.substring_index(folder, ".", 1))
+                .withColumn("_age", F.row_number().over(newest_first))
+                .filter(F.col("_age") == 1)
+            )
         return self._overlay(snapshot, changes)
 
     def upsert(self, rows: DataFrame, batch: str) -> None:

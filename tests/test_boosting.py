@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from kerbflow.models.boosting import fit_booster
+from kerbflow.models.boosting import fit_boosters
 from kerbflow.models.explain import gain_importance, shapley_importance, shapley_values
 from kerbflow.models.search import draw_trials
 from kerbflow.models.trees import Logistic, Poisson, to_bins
@@ -27,7 +27,8 @@ def rows(spark):
 
 
 def fit(rows, settings=SETTINGS, loss=Poisson, label="count", stopping="id % 4 = 0"):
-    return fit_booster(rows, FEATURES, loss, settings, label=F.expr(label), key=["id"], stopping=F.expr(stopping))
+    label, stopping = F.expr(label), F.expr(stopping)
+    return fit_boosters(rows, FEATURES, loss, [settings], label=label, key=["id"], stopping=stopping)[0]
 
 
 @pytest.fixture(scope="module")
@@ -52,9 +53,9 @@ def test_trees_keep_to_their_settings_and_stop_early(booster):
 
 
 def test_the_model_is_the_same_however_rows_are_partitioned(rows, booster, monkeypatch):
-    monkeypatch.setattr("kerbflow.models.boosting._MAX_BLOCK_ROWS", 700)
+    monkeypatch.setattr("kerbflow.models.boosting._MAX_TASK_ROWS", 700)
     monkeypatch.setattr("kerbflow.models.boosting._BLOCKS_PER_REDUCER", 3)
-    again = fit(rows.repartition(5))
+    again = fit(rows.repartition(7))
     assert [(tree.splits, tree.values.tolist()) for tree in again.trees] == [
         (tree.splits, tree.values.tolist()) for tree in booster.trees
     ]

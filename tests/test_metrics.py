@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from kerbflow.models.calibration import calibrate
+from kerbflow.models.calibration import Calibration
 from kerbflow.operators import classification_metrics as metrics
 from kerbflow.operators.cleaning import clean
 from kerbflow.operators.validation_features import backtest_rates
@@ -52,9 +52,9 @@ def test_rates_are_smoothed_and_blind_to_later_labels(spark):
 
 def test_calibration_interpolates_and_levels_off(spark):
     fresh = labelled(spark, [(p, None) for p in (None, 0.0, 0.4, 0.6, 2.0)])
-    calibrated = values(calibrate(fresh, labelled(spark, EXAMPLE), "p", "q"), "q", "p")
+    calibrated = values(Calibration.fit(labelled(spark, EXAMPLE), "p").apply(fresh, "q"), "q", "p")
     assert calibrated == [None, 0.0, 0.5, pytest.approx(0.75), 1.0]
-    assert values(calibrate(fresh, labelled(spark, []), "p", "q"), "q", "p") == [None] * 5
+    assert values(Calibration.fit(labelled(spark, []), "p").apply(fresh, "q"), "q", "p") == [None] * 5
 
 
 def test_calibrated_rates_equal_the_minimax_solution(spark, data_root, many_partitions):
