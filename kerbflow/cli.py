@@ -12,10 +12,11 @@ from pyspark.errors import AnalysisException
 
 from kerbflow.jobs import evaluation, intake, refresh
 from kerbflow.jobs.outputs import OutputFolder
+from kerbflow.plans.catalog import ready_made_queries
 from kerbflow.runtime import session_builder
 from kerbflow.settings import DEFAULTS, Settings, override
 from kerbflow.sources.schemas import RAW_VIOLATIONS, TICKET_REVIEWS
-from kerbflow.sources.tables import read_table
+from kerbflow.sources.tables import read_table, write_table
 from kerbflow.streaming import events, live_tables
 from kerbflow.streaming.feeds import Feed, await_all
 
@@ -74,6 +75,14 @@ def _overview(args: argparse.Namespace, folder: OutputFolder, settings: Settings
     refresh.overview(folder).show(vertical=True)
 
 
+def _query(args: argparse.Namespace, folder: OutputFolder, settings: Settings) -> None:
+    """Run a ready-made query, with the default settings, and write its result as Parquet."""
+    if settings != DEFAULTS:
+        raise ValueError("Ready-made queries use the default settings; call their jobs to change them")
+    result = ready_made_queries()[args.name](folder.spark, args.input)
+    write_table(result, folder.path(f"queries/{args.name}")).show()
+
+
 def _stream(args: argparse.Namespace, folder: OutputFolder, settings: Settings) -> None:
     """Run a streaming job on a folder of arriving uploads."""
     if args.job == "review-delays" and not args.reviews:
@@ -126,6 +135,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--search", action="store_true", help="add the search over settings")
     sub.add_argument("--cross-validate", action="store_true", help="add cross-validation")
 
+    sub = command("query", _query, "the folder of input tables")
+    sub.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of: %(choices)s")
+
     sub = command("stream", _stream, "the folder in which Parquet uploads arrive")
     sub.add_argument("job", choices=_STREAMS)
     sub.add_argument("--reviews", help="the folder in which reviews arrive")

@@ -14,7 +14,7 @@ from __future__ import annotations
 import itertools
 import math
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -55,12 +55,18 @@ class _Block(NamedTuple):
     margin: np.ndarray
 
 
+class _Bag(NamedTuple):
+    """A random share of the rows, named by the odd number that scrambles their draws."""
+
+    fraction: float
+    salt: int
+
+
 class _Sapling(NamedTuple):
-    """A tree that is still growing, with the features and, through `salt`, the rows that it may use."""
+    """A tree that is still growing, with the features and rows that it may use."""
 
     features: list[int]
-    row_fraction: float
-    salt: int
+    bag: _Bag
     splits: list[Split]
 
 
@@ -96,11 +102,11 @@ def fit_boosters(
     sample = sample_rows(fitting, "_draw", _EDGE_SAMPLE_ROWS, total=count).select(*features)
     edges = _bin_edges(sample, max(settings.max_bins for settings in candidates))
     base_margin = loss.margin(round(mean, 9))
-    cores_each = math.ceil(spark.sparkContext.defaultParallelism / math.sqrt(len(candidates)))
+    cores_each = math.ceil(spark.sparkContext.defaultParallelism / max(len(candidates) / 2, 1))
     tasks = max(min(cores_each, count // _MIN_TASK_ROWS), math.ceil(count / _MAX_TASK_ROWS))
     # The passes reuse NumPy state per partition many times, which only an RDD can keep.
     blocks = (
-        examples.coalesce(tasks)
+        examples.repartition(tasks, "_draw")
         .mapInPandas(partial(_pack, features, edges, base_margin), "block binary")
         .rdd.map(lambda row: _Block(*pickle.loads(row.block)))
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -181,13 +187,10 @@ def _generations(feature_count: int, settings: BoostSettings) -> Iterator[list[_
     features_per_tree = max(1, round(settings.feature_fraction * feature_count))
     size = min(max(1, int(_MAX_GENERATION_RATE / settings.learning_rate)), _MAX_GENERATION_TREES)
     for planted in range(0, settings.max_trees, size):
+        salt = int(random.integers(2**31)) * 2 + 1 if settings.row_fraction < 1 else 1
+        bag = _Bag(settings.row_fraction, salt)
         yield [
-            _Sapling(
-                features=sorted(random.choice(feature_count, features_per_tree, replace=False).tolist()),
-                row_fraction=settings.row_fraction,
-                salt=int(random.integers(2**31)) * 2 + 1,
-                splits=[],
-            )
+            _Sapling(sorted(random.choice(feature_count, features_per_tree, replace=False).tolist()), bag, [])
             for _ in range(min(size, settings.max_trees - planted))
         ]
 
@@ -204,20 +207,36 @@ def _survey(new_trees: Sequence[Tree], growing: Sequence[_Sapling], loss: Loss,
     mean = loss.mean(margin[fit])
     gradient = _quantized(block.weight[fit] * (mean - block.label[fit]))
     curvature = _quantized(block.weight[fit] * loss.curvature(mean))
-    for sapling in growing:
-        drawn = block.draw[fit] * np.uint32(sapling.salt) <= sapling.row_fraction * 2**32
-        rows = fit if drawn.all() else np.flatnonzero(drawn)
-        first_cell = leaves_of(sapling.splits, block.bins)[rows].astype(np.intp) * block.bin_count
-        shape = (3, len(sapling.features), len(sapling.splits) + 1, block.bin_count)
-        histogram = np.zeros((*shape[:2], shape[2] * shape[3]))
-        measures = (gradient[rows], curvature[rows], None)
-        for index, feature in enumerate(sapling.features):
-            cells = first_cell + block.bins[feature][rows]
-            histogram[:, index] = [np.bincount(cells, measure, histogram.shape[2]) for measure in measures]
-        sums.append(histogram.reshape(shape))
+    for bag, saplings in itertools.groupby(growing, lambda sapling: sapling.bag):
+        drawn = np.flatnonzero(block.draw[fit] * np.uint32(bag.salt) <= bag.fraction * 2**32)
+        bins = block.bins.take(drawn, axis=1)
+        sums += _histograms(saplings, bins, gradient[drawn], curvature[drawn], block.bin_count)
     return sums
 
 
+def _histograms(
+    saplings: Iterable[_Sapling], bins: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, bin_count: int
+) -> Iterator[np.ndarray]:
+    """Each tree's sums. Its largest leaf is never counted: that is what the other leaves leave of the whole."""
+
+    def tally(features: Sequence[int], rows: np.ndarray, leaves: np.ndarray, leaf_count: int) -> np.ndarray:
+        first_cell, measures = leaves.astype(np.intp) * bin_count, (gradient[rows], curvature[rows], None)
+        sums = np.empty((3, len(features), leaf_count * bin_count))
+        for index, feature in enumerate(features):
+            cells = first_cell + bins[feature].take(rows)
+            sums[:, index] = [np.bincount(cells, measure, sums.shape[2]) for measure in measures]
+        return sums.reshape(3, len(features), leaf_count, bin_count)
+
+    whole = tally(range(len(bins)), np.arange(len(gradient)), np.zeros(len(gradient)), 1)[:, :, 0]
+    for sapling in saplings:
+        leaves = leaves_of(sapling.splits, bins)
+        largest = max(range(len(sapling.splits) + 1), key=lambda leaf: np.count_nonzero(leaves == leaf))
+        others = np.flatnonzero(leaves != largest)
+        histogram = tally(sapling.features, others, leaves[others], len(sapling.splits) + 1)
+        histogram[:, :, largest] = whole[:, sapling.features] - histogram.sum(axis=2)
+        yield histogram
+
+
 def _add(left: list, right: list) -> list:
     return [one + other for one, other in zip(left, right)]
 
@@ -246,6 +265,9 @@ def _deepen(sapling: _Sapling, histogram: np.ndarray, settings: BoostSettings) -
             sapling.splits.append(Split(int(leaf), sapling.features[index], edge))
             totals[leaf] = below[:, index, leaf, edge]
             totals.append(above[:, index, leaf, edge])
+    if len(totals) == settings.max_leaves:
+        # A full tree needs only its leaves' totals from now on, and one feature gives those.
+        del sapling.features[1:]
     return np.array(totals)
 
 

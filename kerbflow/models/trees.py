@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
 class Poisson:
     """Loss for counts. The trees add up to the logarithm of the expected count."""
 

@@ -143,7 +143,14 @@ def town(count, days=100, seed=7):
 # Deliberately dirty values, made up for the tests.
 _DIRT = {
     "ticket_id": [None, 5, 5, 6],
-    "created_datetime": [None, "", "junk", "2026-02-30 10:00:00", "\t2026-01-06T01:02:03.5Z", "2026-01-04 23:00:00-03:30"],
+    "created_datetime": [
+        None,
+        "",
+        "junk",
+        "2026-02-30 10:00:00",
+        "\t2026-01-06T01:02:03.5Z",
+        "2026-01-04 23:00:00-03:30",
+    ],
     "latitude": [None, float("nan"), 999.0],
     "longitude": [None, float("inf"), -181.0],
     "junction_name": [None, "No Junction", "no junction", "", " J00", "nan", 'Say "hi", \\', "two\r\nlines", "ಮಾರ್ಗ"],
@@ -181,12 +188,17 @@ def awkward_tables(folder):
     reordered = sorted(TICKET_FIELDS)
     files = {
         "a.csv": [HEADER, export_line(ticket_id=5), export_line(ticket_id=None), "", HEADER, '1,"open'],
-        "b.csv": ["﻿" + ",".join(reordered), *(export_line(reordered, ticket_id=n) for n in (5, 9000, "7.0"))],
+        "b.csv": ["\ufeff" + ",".join(reordered), *(export_line(reordered, ticket_id=n) for n in (5, 9000, "7.0"))],
         "c.csv": ["ticket_id,latitude", "8,15.2"],
     }
     outcomes = ["True", "0", "1", "yes", None]
     reviews = [
-        review(n, [None, 5, 99999, n, n // 2][n % 5], None if n % 11 == 0 else 400 * (n % 7), outcomes[n % 4 + n % 3 // 2])
+        review(
+            review_id=n,
+            ticket_id=[None, 5, 99999, n, n // 2][n % 5],
+            hours=None if n % 11 == 0 else 400 * (n % 7),
+            outcome=outcomes[n % 4 + n % 3 // 2],
+        )
         for n in range(120)
     ]
     scenario_values = [("J00", 0.5), ("J00", 0.5), ("No Junction", 1.0), (None, 0.1), ("j00", 0.2), ("Undated", 0.0)]

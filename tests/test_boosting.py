@@ -20,7 +20,7 @@ SETTINGS = BoostSettings(max_depth=3, max_leaves=6, min_leaf_rows=40, row_fracti
 @pytest.fixture(scope="module")
 def rows(spark):
     random = np.random.default_rng(0)
-    data = pd.DataFrame({"step": random.integers(0, 6, 6000), "slope": random.random(6000), "noise": random.random(6000)})
+    data = pd.DataFrame(dict(zip(FEATURES, (random.integers(0, 6, 6000), random.random(6000), random.random(6000)))))
     data["truth"] = np.where(data["step"] >= 4, 6.0, 0.5) * (0.5 + data["slope"])
     data["count"] = random.poisson(data["truth"])
     return spark.createDataFrame(data.reset_index(names="id"))
@@ -83,9 +83,9 @@ def expected_value(tree, row_bins, known):
 
 
 def test_shapley_values_equal_the_average_over_all_feature_orders(rows, booster):
-    explained = rows.limit(8).select(*FEATURES, shapley_values(booster).alias("phi"), booster.prediction().alias("mean"))
-    sample = explained.toPandas()
-    for row_bins, phi, mean in zip(to_bins(sample[FEATURES].astype("f4"), booster.edges).T, sample["phi"], sample["mean"]):
+    sample = rows.limit(8).withColumns({"phi": shapley_values(booster), "mean": booster.prediction()}).toPandas()
+    bins = to_bins(sample[FEATURES].astype("f4"), booster.edges)
+    for row_bins, phi, mean in zip(bins.T, sample["phi"], sample["mean"]):
         expected = np.zeros(len(FEATURES))
         for order in permutations(range(len(FEATURES))):
             margins = [sum(expected_value(tree, row_bins, order[:n]) for tree in booster.trees) for n in range(4)]

@@ -68,7 +68,7 @@ def test_other_and_impossible_times_are_null(spark):
 
 
 def test_names_flags_and_coordinates(spark):
-    assert cleaned(spark, "vehicle_type", [None, "\t bus　", "CAR"], "vehicle_type") == ["UNKNOWN", "BUS", "CAR"]
+    assert cleaned(spark, "vehicle_type", [None, "\t bus\u3000", "CAR"], "vehicle_type") == ["UNKNOWN", "BUS", "CAR"]
     assert cleaned(spark, "junction_name", [None, " a "], "junction_name") == ["No Junction", " a "]
     assert cleaned(spark, "latitude", [-90.0, 90.1, float("nan")], "latitude") == [-90.0, None, None]
     flags = ["tRue", "1", "1.0", " True", "yes", None]

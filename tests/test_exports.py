@@ -26,7 +26,7 @@ def test_layout_and_quoting_do_not_matter(spark):
         {
             "plain": [HEADER, export_line()],
             "reordered": [",".join(reordered), export_line(reordered, extra="x")],
-            "quoted": ["﻿" + ",".join(f'"{name}"' for name in TICKET_FIELDS), export_line(**quoted)],
+            "quoted": ["\ufeff" + ",".join(f'"{name}"' for name in TICKET_FIELDS), export_line(**quoted)],
         },
     )
     assert [{name: row[name] for name in TICKET_FIELDS} for row in rows] == [ticket()] * 3

@@ -62,7 +62,7 @@ def test_snapping_takes_the_first_name_on_a_tie(spark):
 
 
 def graph_frames(spark, count, edges):
-    nodes = spark.createDataFrame([(f"{n:03d}", 1) for n in range(count)], "junction_name string, violation_count bigint")
+    nodes = spark.createDataFrame([(f"{n:03d}", 1) for n in range(count)], ["junction_name", "violation_count"])
     links = [(f"{source:03d}", f"{target:03d}", weight) for source, target, weight in edges]
     return nodes, spark.createDataFrame(links, "source string, target string, weight double")
 

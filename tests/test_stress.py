@@ -21,8 +21,8 @@ def hourly(spark, **counts):
 
 
 def test_smoothing_skips_empty_hours(spark):
-    stress = mapping(smoothed_stress(hourly(spark, varied=[2, 4, 1], level=[3] * 40, once=[2])), "junction_name", "stress")
-    assert stress == {"varied": pytest.approx(0.53), "level": 1.0, "once": 1.0}
+    stress = smoothed_stress(hourly(spark, varied=[2, 4, 1], level=[3] * 40, once=[2]))
+    assert mapping(stress, "junction_name", "stress") == {"varied": pytest.approx(0.53), "level": 1.0, "once": 1.0}
 
 
 def test_tiers_hold_their_upper_bound(spark):
