@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.stress import LOOK_BACK, smoothed_stress, training_windows, with_load
-from kerbflow.runtime import materialize, shuffle_partitions
+from kerbflow.runtime import materialize
 from kerbflow.settings import SEED
 
 MIN_HOURS = LOOK_BACK + 2
@@ -23,12 +23,15 @@ EPOCHS = 15
 BATCH_ROWS = 64
 LEARNING_RATE = 0.005
 
+_HOURS_PER_TASK = 4000
+_MAX_TASKS = 100_000
+
 
 def forecast_stress(hourly: DataFrame, seed: int = SEED) -> DataFrame:
     """Predict the load of each junction's next active hour. Short series fall back on smoothing."""
     hourly = materialize(hourly)
-    # Training time varies a lot between junctions, so there are several tasks per core.
-    spread = hourly.repartition(4 * shuffle_partitions(hourly.sparkSession), "junction_name")
+    # Training dwarfs the size of the rows, so tasks are kept far smaller than Spark would make them.
+    spread = hourly.repartition(min(hourly.count() // _HOURS_PER_TASK + 1, _MAX_TASKS), "junction_name")
     learned = (
         training_windows(with_load(spread))
         .groupBy("junction_name")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from kerbflow.settings import BoostSettings
 
 TRIALS = 10
-SEARCH_PATIENCE = 30
 
 SearchSpace = Mapping[str, tuple[int, int] | tuple[float, float]]
 
@@ -29,10 +28,7 @@ def draw_trials(base: BoostSettings, space: SearchSpace, trials: int = TRIALS) -
             choices[name] = (low * (high / low) ** places).round(4)
         else:
             choices[name] = (low + places * (high - low)).round(3)
-    return [
-        replace(base, patience=SEARCH_PATIENCE, **{name: values[trial].item() for name, values in choices.items()})
-        for trial in range(trials)
-    ]
+    return [replace(base, **{name: values[n].item() for name, values in choices.items()}) for n in range(trials)]
 
 
 def with_best_trial(trials: DataFrame, best_first: Column) -> DataFrame:

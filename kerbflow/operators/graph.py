@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.numeric import number_array
 from kerbflow.operators.spatial import placed, spillover_edges
-from kerbflow.runtime import materialize, materialize_as_table
+from kerbflow.runtime import as_lookup, materialize, materialize_as_table
 from kerbflow.settings import DEFAULTS, SpatialSettings
 
 _ITERATIONS_PER_QUERY = 16
@@ -44,7 +44,7 @@ def pagerank(
     state = (
         edges.select(F.col("source").alias("node"), "target", share.alias("share"))
         .unionByName(
-            nodes.select(F.col("junction_name").alias("node"), F.array(F.lit(1.0)).alias("flows")),
+            nodes.select(F.col("junction_name").alias("node"), F.array().cast("array<double>").alias("flows")),
             allowMissingColumns=True,
         )
         .withColumns({"held": F.lit(1.0), "sends": F.count("target").over(Window.partitionBy("node")) > 0})
@@ -54,7 +54,7 @@ def pagerank(
         steps = min(_ITERATIONS_PER_QUERY, max_iterations - done)
         state = materialize(_propagate(state, steps))
         done += steps
-        junctions = state.filter(F.col("target").isNull())
+        junctions = state.filter(F.col("target").isNull()).withColumn("flows", F.array_append("flows", F.col("held")))
         count, amounts = _even_amounts(junctions, damping, done)
         settled = _settled_iterations(junctions, amounts, count * tolerance) if count else [0]
     rank = _weighted_flows(amounts, F.lit(min(settled, default=done)))
@@ -67,17 +67,15 @@ def _propagate(state: DataFrame, steps: int) -> DataFrame:
     `state` has a row per junction and per edge, each with what its `node` holds. No junction can be
     a hot key: neighbours of one are mostly neighbours of each other, so edges grow as its degree squared.
     """
-    send = F.expr(
-        """inline(array(
-            struct(node, target, share, sends, flows, 0D AS received),
+    keep_and_send = F.expr(
+        """inline(CASE WHEN sends IS NOT NULL THEN array(
+            struct(node, target, share, sends, array_append(flows, held) AS flows, 0D AS received),
             struct(coalesce(target, node) AS node, NULL AS target, NULL AS share, NULL AS sends, NULL AS flows,
-                share * held AS received)))"""
+                share * held AS received)) END)"""
     )
-    held = F.sum("received").over(Window.partitionBy("node"))
-    record = F.array_append("flows", F.col("held"))
     for _ in range(steps):
-        state = state.select(send).withColumn("held", held).filter("sends IS NOT NULL").withColumn("flows", record)
-    return state
+        state = state.select(keep_and_send).selectExpr("*", "sum(received) OVER (PARTITION BY node) AS held")
+    return state.dropna(subset="sends")
 
 
 def _even_amounts(junctions: DataFrame, damping: float, iterations: int) -> tuple[int, list[float]]:
@@ -155,7 +153,7 @@ def clusters(junctions: DataFrame, edges: DataFrame) -> DataFrame:
     totals = members.groupBy("cluster_name").agg(
         F.count("*").alias("cluster_size"), F.sum("violation_count").alias("cluster_violations")
     )
-    return members.join(totals, "cluster_name").select("junction_name", *totals.columns)
+    return members.join(as_lookup(totals), "cluster_name").select("junction_name", *totals.columns)
 
 
 def _component_roots(edges: DataFrame) -> DataFrame:
@@ -178,7 +176,7 @@ def _component_roots(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest one."""
     lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return links.join(as_lookup(lowest), "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

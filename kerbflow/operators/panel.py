@@ -76,14 +76,18 @@ class HourlyPanel:
         ).first()
         return cls(observed, (first or 0) // 24 * 24, (last or 0) // 24 * 24 + 23, junctions)
 
+    @property
+    def partitions(self) -> int:
+        """A partition count that suits the dense panel, which may be far larger than the observed hours."""
+        rows = self.junctions * (self.last_slot - self.first_slot + 1)
+        return partitions_for(self.observed.sparkSession, rows, min_rows=10_000, max_rows=2_000_000)
+
     def dense(self) -> DataFrame:
         """One row per junction and hour. Empty hours count 0 and inherit the `DESCRIPTIVE` values.
 
         Each observed hour is stretched over the gap that follows it, and a junction's first also back
         to the start, which needs no join with a calendar.
         """
-        rows = self.junctions * (self.last_slot - self.first_slot + 1)
-        partitions = partitions_for(self.observed.sparkSession, rows, min_rows=10_000, max_rows=2_000_000)
         in_time = _by_junction()
         whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         filled = [
@@ -91,7 +95,7 @@ class HourlyPanel:
             for name in DESCRIPTIVE
         ]
         slot = F.col("slot")
-        stretches = self.observed.repartition(partitions, "junction_name").select(
+        stretches = self.observed.repartition(self.partitions, "junction_name").select(
             "junction_name",
             "violations",
             *filled,

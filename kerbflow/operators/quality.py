@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.times import hour_of, hours_between, local_epoch_hour
 from kerbflow.operators.cleaning import clean, is_dated, is_located
+from kerbflow.runtime import as_lookup
 
 LATE_UPLOAD_HOURS = 24
 CALENDAR_COLUMNS = ("hour_ist", "weekday_num", "month", "day_of_week", "weekend", "peak_hour")
@@ -37,7 +38,7 @@ def rule_failures(raw: DataFrame) -> DataFrame:
         .agg(F.min("row_id").alias("first_copy"), F.count("*").alias("copies"))
         .filter(F.col("copies") > 1)
     )
-    records = clean(raw.withColumn("raw", F.struct("*"))).join(resent, "ticket_id", "left")
+    records = clean(raw.withColumn("raw", F.struct("*"))).join(as_lookup(resent), "ticket_id", "left")
     broken = F.array(*(F.when(condition, name) for name, condition in _rules().items()))
     return records.select(F.explode(broken).alias("rule"), "raw.*").dropna(subset="rule")
 

@@ -19,7 +19,7 @@ from kerbflow.functions.times import utc_week_start
 from kerbflow.operators.cleaning import is_named
 from kerbflow.operators.junctions import on_map
 from kerbflow.operators.ranking import top_per_group
-from kerbflow.runtime import shuffle_partitions
+from kerbflow.runtime import in_small_tasks
 from kerbflow.settings import DEFAULTS, PatrolSettings
 
 TERRITORY_WEEK = ("police_station", "week_start")
@@ -64,10 +64,10 @@ def plan_routes(
     zones: DataFrame, by: Sequence[str] = (), settings: PatrolSettings = DEFAULTS.patrol
 ) -> DataFrame:
     """Order each group of `patrol_zones` into a short tour and cut it into one piece per officer."""
-    zone = F.struct("zone_rank", "junction_name", "lat", "lon", "stress")
+    zones = zones.select(*by, F.struct("zone_rank", "junction_name", "lat", "lon", "stress").alias("zone"))
     if by:
-        zones = zones.repartition(shuffle_partitions(zones.sparkSession), *by)
-    tours = zones.groupBy(*by).agg(F.sort_array(F.collect_list(zone)).alias("zones"))
+        zones = in_small_tasks(zones, by, min_rows=2000, max_rows=1_000_000)
+    tours = zones.groupBy(*by).agg(F.sort_array(F.collect_list("zone")).alias("zones"))
     visiting_order = F.pandas_udf(_visiting_orders, "array<int>")("zones.lat", "zones.lon")
     piece = F.ceil(F.size("zones") / settings.officers)
     stops = tours.select(*by, "zones", F.posexplode(visiting_order).alias("place", "index")).select(

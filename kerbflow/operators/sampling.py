@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.runtime import materialize, shuffle_partitions
+from kerbflow.runtime import materialize
 from kerbflow.settings import SEED
 
+_RANGES_PER_PARTITION = 32
 _MAX_RANGE_BITS = 17
 
 
@@ -36,7 +37,8 @@ def with_shuffled_places(frame: DataFrame, stratum: Column, key: str, seed: int
     Draws are uniform, so their leading bits cut even a dominant class into ranges of equal size. Rows
     are numbered within a range, and the ranges' sizes give the offsets. The result is materialized.
     """
-    bits = min((16 * shuffle_partitions(frame.sparkSession)).bit_length(), _MAX_RANGE_BITS)
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = min((_RANGES_PER_PARTITION * partitions).bit_length(), _MAX_RANGE_BITS)
     draw = random_order(key, seed)
     in_range = Window.partitionBy("_class", "_range").orderBy(draw, key)
     numbered = materialize(

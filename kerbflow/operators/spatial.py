@@ -85,7 +85,8 @@ def snap_unnamed(records: DataFrame, settings: SpatialSettings = DEFAULTS.spatia
             lambda: placed(junction_sites(records), settings),
         ],
     )
-    candidates = within_radius(unnamed, sites, settings.snap_radius_m)
+    first_names = sites.groupBy("easting", "northing").agg(F.min("junction_name").alias("junction_name"))
+    candidates = within_radius(unnamed, first_names, settings.snap_radius_m)
     return (
         candidates.select("row_id", F.struct("distance", "junction_name").alias("candidate"))
         .unionByName(unnamed.select("row_id"), allowMissingColumns=True)

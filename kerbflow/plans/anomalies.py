@@ -22,7 +22,7 @@ def standardize_anomaly_features(spark: SparkSession, data_dir: str) -> DataFram
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each violation's mix of vehicle, place and time is, read back from the anomaly table."""
-    return stages.write_anomalies(inputs.scored(spark, data_dir), inputs.new_folder(spark)).select(
+    return stages.write_anomalies(inputs.scored_in_full(spark, data_dir), inputs.new_folder(spark)).select(
         "row_id", "junction_name", "vehicle_type", "hour_ist", "cis", "anomaly_score", "is_anomaly"
     )
 

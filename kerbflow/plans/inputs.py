@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.jobs.outputs import OutputFolder
 from kerbflow.models.isolation import detect_anomalies
 from kerbflow.operators.cleaning import clean
-from kerbflow.operators.scoring import score, with_impact_factors
-from kerbflow.runtime import scratch_path
+from kerbflow.operators.scoring import largest_impact, score, with_cis, with_impact_factors
+from kerbflow.runtime import scratch_path, spread
 from kerbflow.sources.tables import read_input
 
 
@@ -32,6 +32,13 @@ def scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(records(spark, data_dir))
 
 
+def scored_in_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows as `scored`, on all cores, for queries that parse and write every column."""
+    violations = raw(spark, data_dir)
+    largest = largest_impact(with_impact_factors(clean(violations)))
+    return with_cis(with_impact_factors(clean(spread(violations, "row_id"))), largest)
+
+
 def flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored violations with their anomaly score and flag."""
     return detect_anomalies(scored(spark, data_dir))[1]

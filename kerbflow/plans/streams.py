@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.models.isolation import detect_anomalies
 from kerbflow.plans import inputs
-from kerbflow.sources.tables import input_path
+from kerbflow.runtime import partitions_for
+from kerbflow.sources.tables import input_path, read_input
 from kerbflow.streaming import events, live_tables
 from kerbflow.streaming.feeds import Feed, await_all
 
@@ -14,35 +15,36 @@ from kerbflow.streaming.feeds import Feed, await_all
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live violation, heavy vehicle and fine totals per junction and hour."""
     folder = inputs.new_folder(spark)
-    await_all(live_tables.start_hourly_counts(_feed(data_dir, "violations"), folder))
+    await_all(live_tables.start_hourly_counts(_feed(spark, data_dir, "violations"), folder))
     return live_tables.hourly_table(folder).read()
 
 
 def stream_junction_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live smoothed stress and tier of every junction."""
     folder = inputs.new_folder(spark)
-    await_all(live_tables.start_junction_stress(_feed(data_dir, "violations"), folder))
+    await_all(live_tables.start_junction_stress(_feed(spark, data_dir, "violations"), folder))
     return live_tables.stress_table(folder).read()
 
 
 def stream_hotspot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live count of violations and active weeks in every grid cell."""
     folder = inputs.new_folder(spark)
-    await_all(live_tables.start_hotspot_cells(_feed(data_dir, "violations"), folder))
+    await_all(live_tables.start_hotspot_cells(_feed(spark, data_dir, "violations"), folder))
     return live_tables.cell_table(folder).read()
 
 
 def stream_distinct_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upload stream without resent tickets; corrections stay."""
     folder = inputs.new_folder(spark)
-    await_all(events.start_distinct_tickets(_feed(data_dir, "violations"), folder))
+    await_all(events.start_distinct_tickets(_feed(spark, data_dir, "violations"), folder))
     return spark.read.parquet(folder.path(events.DISTINCT_TICKETS))
 
 
 def stream_review_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each verdict took, from a join of the ticket and review streams."""
     folder = inputs.new_folder(spark)
-    await_all(events.start_review_delays(_feed(data_dir, "violations"), _feed(data_dir, "ticket_reviews"), folder))
+    uploads, reviews = (_feed(spark, data_dir, table) for table in ("violations", "ticket_reviews"))
+    await_all(events.start_review_delays(uploads, reviews, folder))
     return spark.read.parquet(folder.path(events.REVIEW_DELAYS))
 
 
@@ -51,10 +53,12 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = inputs.new_folder(spark)
     model, _ = detect_anomalies(inputs.scored(spark, data_dir))
     model.save(spark, folder.path("anomaly_model"))
-    await_all(events.start_anomaly_alerts(_feed(data_dir, "violations"), folder))
+    await_all(events.start_anomaly_alerts(_feed(spark, data_dir, "violations"), folder))
     return spark.read.parquet(folder.path(events.ALERTS)).select(*events.ALERT_COLUMNS)
 
 
-def _feed(data_dir: str, table: str) -> Feed:
-    """A file stream takes a folder or a glob. Braces make a glob that fits a single-file table too."""
-    return Feed(input_path(data_dir, "{" + table + "}"))
+def _feed(spark: SparkSession, data_dir: str, table: str) -> Feed:
+    """An input table as a feed, with state sized for its rows."""
+    partitions = partitions_for(spark, read_input(spark, data_dir, table).count(), 10_000, 20_000_000)
+    # A file stream takes a folder or a glob. Braces make a glob that fits a single-file table too.
+    return Feed(input_path(data_dir, "{" + table + "}"), state_partitions=partitions)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -65,7 +65,7 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
 
 
 def partition_count(frame: DataFrame) -> int:
-    """The number of partitions of a materialized frame."""
+    """The number of partitions of a file scan or a materialized frame."""
     return frame.rdd.getNumPartitions()
 
 
@@ -78,9 +78,22 @@ def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     return F.broadcast(frame) if (size or 0) <= limit_bytes else frame
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Task count for steps whose cost lies in computing, where merging small partitions would hurt."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def as_lookup(frame: DataFrame) -> DataFrame:
+    """Prepare the one-row-per-key side of a join whose other side may have a hot key.
+
+    Materializing matters even when it is too large to broadcast: adaptive execution cannot split a hot
+    key while the other side of the join is an aggregate or window on that same key.
+    """
+    return broadcast_if_small(materialize(frame))
+
+
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Deal a table that has fewer file splits than there are cores over all of them, ahead of costly work.
+
+    Any larger table is returned as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, key) if 2 * partition_count(table) <= cores else table
 
 
 def partitions_for(spark: SparkSession, rows: int, min_rows: int, max_rows: int) -> int:
@@ -89,6 +102,15 @@ def partitions_for(spark: SparkSession, rows: int, min_rows: int, max_rows: int)
     return max(1, worth_spreading, math.ceil(rows / max_rows))
 
 
+def in_small_tasks(frame: DataFrame, by: Sequence[str], min_rows: int, max_rows: int) -> DataFrame:
+    """Materialize rows that are cheap to hold but costly to process, and partition them by their number.
+
+    Spark sizes tasks by bytes, and would leave such rows to a single one.
+    """
+    stored = materialize(frame)
+    return stored.repartition(partitions_for(frame.sparkSession, stored.count(), min_rows, max_rows), *by)
+
+
 def concurrently(
     spark: SparkSession, steps: Iterable[Callable[[], _Result]], at_once: int = 10
 ) -> list[_Result]:

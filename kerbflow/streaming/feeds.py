@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from kerbflow.jobs.outputs import OutputFolder
 from kerbflow.sources.schemas import Layout, ddl
 
 # No record is ever too late, so state is never dropped and must not be held on the heap.
-_STATE_OPTIONS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -26,12 +27,14 @@ class Feed:
     """A folder, or a glob, in which files arrive.
 
     With an `interval`, such as `"1 minute"`, queries keep following it. Without one they work through
-    what is there and stop, and the next start goes on from that point.
+    what is there and stop, and the next start goes on from that point. `state_partitions` counts only
+    at a query's first start, and defaults to the session's shuffle partitions.
     """
 
     path: str
     interval: str | None = None
     files_per_batch: int = 1000
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, layout: Layout) -> DataFrame:
         """The feed as a stream with a declared schema."""
@@ -43,15 +46,11 @@ class Feed:
         """Start a query whose progress and state are kept under `name` in the output folder."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", folder.path(f"_progress/{name}"))
-        conf = folder.spark.conf
-        unset = [key for key in _STATE_OPTIONS if conf.get(key, None) is None]
-        for key in unset:
-            conf.set(key, _STATE_OPTIONS[key])
-        try:
+        options = {key: folder.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            options["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _session_options(folder.spark, options):
             return writer.start()
-        finally:
-            for key in unset:
-                conf.unset(key)
 
     def append(self, rows: DataFrame, folder: OutputFolder, name: str) -> StreamingQuery:
         """Start appending a stream to the Parquet table `name`, each row exactly once."""
@@ -67,3 +66,19 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+@contextmanager
+def _session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session when it starts, so options need to be set only for that moment."""
+    before = {key: spark.conf.get(key, None) for key in options}
+    try:
+        for key, value in options.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
