@@ -34,7 +34,7 @@ _MIN_TASK_ROWS = 10_000
 _MAX_TASK_ROWS = 2_000_000
 _BATCHES_PER_BLOCK = 8
 _TREES_PER_CHECKPOINT = 64
-_BLOCKS_PER_REDUCER = 64
+_TASKS_PER_REDUCER = 64
 # The trees of a generation step from the same gradients, so their learning rates add up.
 _MAX_GENERATION_RATE = 0.5
 _MAX_GENERATION_TREES = 16
@@ -70,6 +70,17 @@ class _Sapling(NamedTuple):
     splits: list[Split]
 
 
+class _Sums(NamedTuple):
+    """What a pass learns from the rows. A histogram holds (gradient, curvature, rows) by feature, leaf and bin."""
+
+    stopping_loss: float
+    histograms: list[np.ndarray]
+
+    def plus(self, other: _Sums) -> _Sums:
+        histograms = [mine + theirs for mine, theirs in zip(self.histograms, other.histograms)]
+        return _Sums(self.stopping_loss + other.stopping_loss, histograms)
+
+
 def fit_boosters(
     rows: DataFrame,
     features: Sequence[str],
@@ -149,8 +160,9 @@ def _pack(
 
 
 def _boost(blocks: RDD, feature_count: int, loss: Loss, settings: BoostSettings) -> list[Tree]:
+    """Pass over the blocks until the stopping loss stalls. Without stopping rows, all trees are kept."""
     generations = _generations(feature_count, settings)
-    reduce_depth = math.ceil(math.log(blocks.getNumPartitions() + 1, _BLOCKS_PER_REDUCER))
+    reduce_depth = math.ceil(math.log(blocks.getNumPartitions() + 1, _TASKS_PER_REDUCER))
     trees: list[Tree] = []
     growing: list[list[_Sapling]] = []
     in_margins, best_count, best_loss = 0, 0, np.inf
@@ -164,8 +176,8 @@ def _boost(blocks: RDD, feature_count: int, loss: Loss, settings: BoostSettings)
                 in_margins = len(trees)
             growing += itertools.islice(generations, 1)
             saplings = list(itertools.chain(*growing))
-            sums = blocks.map(partial(_survey, trees[in_margins:], saplings, loss))
-            stopping_loss, *histograms = sums.treeReduce(_add, reduce_depth)
+            block_sums = blocks.map(partial(_sum_block, trees[in_margins:], saplings, loss))
+            stopping_loss, histograms = block_sums.treeReduce(_Sums.plus, reduce_depth)
             while len(stored) > 1:
                 stored.pop(0).unpersist()
 
@@ -199,19 +211,19 @@ def _advance(trees: Sequence[Tree], block: _Block) -> _Block:
     return block._replace(margin=add_trees(block.margin, trees, block.bins))
 
 
-def _survey(new_trees: Sequence[Tree], growing: Sequence[_Sapling], loss: Loss, block: _Block) -> list:
-    """A block's stopping loss and, per growing tree, its (gradient, curvature, rows) by feature, leaf and bin."""
+def _sum_block(new_trees: Sequence[Tree], growing: Sequence[_Sapling], loss: Loss, block: _Block) -> _Sums:
     margin = add_trees(block.margin, new_trees, block.bins)
     fit, stop = slice(block.fit_rows), slice(block.fit_rows, None)
-    sums = [_quantized(block.weight[stop] * loss.deviance(block.label[stop], margin[stop])).sum()]
+    stopping_loss = _quantized(block.weight[stop] * loss.deviance(block.label[stop], margin[stop])).sum()
     mean = loss.mean(margin[fit])
     gradient = _quantized(block.weight[fit] * (mean - block.label[fit]))
     curvature = _quantized(block.weight[fit] * loss.curvature(mean))
+    histograms = []
     for bag, saplings in itertools.groupby(growing, lambda sapling: sapling.bag):
         drawn = np.flatnonzero(block.draw[fit] * np.uint32(bag.salt) <= bag.fraction * 2**32)
         bins = block.bins.take(drawn, axis=1)
-        sums += _histograms(saplings, bins, gradient[drawn], curvature[drawn], block.bin_count)
-    return sums
+        histograms += _histograms(saplings, bins, gradient[drawn], curvature[drawn], block.bin_count)
+    return _Sums(stopping_loss, histograms)
 
 
 def _histograms(
@@ -237,10 +249,6 @@ def _histograms(
         yield histogram
 
 
-def _add(left: list, right: list) -> list:
-    return [one + other for one, other in zip(left, right)]
-
-
 def _quantized(values: np.ndarray) -> np.ndarray:
     return np.rint(values / _QUANTUM) * _QUANTUM
 
@@ -272,6 +280,7 @@ def _deepen(sapling: _Sapling, histogram: np.ndarray, settings: BoostSettings) -
 
 
 def _finish(splits: Sequence[Split], totals: np.ndarray, settings: BoostSettings) -> Tree:
+    """Give each leaf its capped Newton step, and each split the gain that it has under the same gradients."""
     gradient, curvature, rows = totals.T
     values = settings.learning_rate * np.clip(-gradient / (curvature + settings.l2 + _QUANTUM), -_MAX_STEP, _MAX_STEP)
     merged, gains = totals.copy(), np.zeros(len(splits))

@@ -35,7 +35,7 @@ def overview(scored: DataFrame, stress: DataFrame, anomalies: DataFrame, hotspot
 
 def violations_by_hour(records: DataFrame) -> DataFrame:
     """Violations for each hour of the day that the devices reported."""
-    return records.dropna(subset="hour_ist").groupBy("hour_ist").agg(F.count("*").alias("violations"))
+    return records.filter(F.isnotnull("hour_ist")).groupBy("hour_ist").agg(F.count("*").alias("violations"))
 
 
 def impact_heatmap(scored: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def impact_heatmap(scored: DataFrame) -> DataFrame:
 
 def busiest(records: DataFrame, by: str, count: int, *figures: Column) -> DataFrame:
     """The `count` non-null values of `by` with the most violations, with any further aggregates."""
-    groups = records.dropna(subset=by).groupBy(by).agg(F.count("*").alias("violations"), *figures)
+    groups = records.filter(F.isnotnull(by)).groupBy(by).agg(F.count("*").alias("violations"), *figures)
     return top(groups, [F.desc("violations"), by], count).select(by, "position", *groups.columns[1:])
 
 
@@ -132,7 +132,7 @@ def leaderboard(junctions: DataFrame, board: str, score: str, count: int) -> Dat
 def highest_means(records: DataFrame, board: str, by: str, value: str, count: int) -> DataFrame:
     """The `count` non-null groups with the highest mean of a rounded `value`."""
     groups = (
-        records.dropna(subset=by)
+        records.filter(F.isnotnull(by))
         .groupBy(F.col(by).alias("group_name"))
         .agg(F.count("*").alias("records"), exact_mean(value).alias("mean_value"))
     )

@@ -2,116 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.numeric import number_array
+from kerbflow.operators.pagerank import pagerank
 from kerbflow.operators.spatial import placed, spillover_edges
 from kerbflow.runtime import as_lookup, materialize, materialize_as_table
 from kerbflow.settings import DEFAULTS, SpatialSettings
 
-_ITERATIONS_PER_QUERY = 16
-
 
 def spillover_graph(
     junctions: DataFrame, settings: SpatialSettings = DEFAULTS.spatial
 ) -> tuple[DataFrame, DataFrame]:
-    """From junctions with a centroid and stress: the same rows with their centrality, and the edges."""
+    """From junctions with a centroid and stress: the same rows with their centrality, and the edges.
+
+    Edges run from more to less stressed junctions, so centrality gathers where congestion spills *to*.
+    """
     junctions = placed(junctions, settings)
     edges = materialize(spillover_edges(junctions, settings))
     return with_centrality(junctions, pagerank(junctions, edges)), edges
 
 
-def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-6,
-    max_iterations: int = 100,
-) -> DataFrame:
-    """Weighted PageRank of each junction in a materialized graph, as `spillover_centrality`.
-
-    Edges run from more to less stressed junctions, so rank gathers where congestion spills *to*. A
-    junction without outgoing edges spreads its rank over all. The result is the first iteration whose
-    summed change is below `tolerance` per junction.
-
-    Each iteration gives all junctions one even amount, which depends on a sum over the whole graph.
-    Waiting for that sum would cost a query per iteration. As the update is linear, `flows[k]` instead
-    records how much of a unit placed on every junction is here k steps later. Many steps run in one
-    query, and the rank after any iteration is the flows weighted by the amounts given so far.
-    """
-    share = damping * F.col("weight") / F.sum("weight").over(Window.partitionBy("source"))
-    state = (
-        edges.select(F.col("source").alias("node"), "target", share.alias("share"))
-        .unionByName(
-            nodes.select(F.col("junction_name").alias("node"), F.array().cast("array<double>").alias("flows")),
-            allowMissingColumns=True,
-        )
-        .withColumns({"held": F.lit(1.0), "sends": F.count("target").over(Window.partitionBy("node")) > 0})
-    )
-    state, done, settled = materialize(state), 0, []
-    while done < max_iterations and not settled:
-        steps = min(_ITERATIONS_PER_QUERY, max_iterations - done)
-        state = materialize(_propagate(state, steps))
-        done += steps
-        junctions = state.filter(F.col("target").isNull()).withColumn("flows", F.array_append("flows", F.col("held")))
-        count, amounts = _even_amounts(junctions, damping, done)
-        settled = _settled_iterations(junctions, amounts, count * tolerance) if count else [0]
-    rank = _weighted_flows(amounts, F.lit(min(settled, default=done)))
-    return junctions.select(F.col("node").alias("junction_name"), rank.alias("spillover_centrality"))
-
-
-def _propagate(state: DataFrame, steps: int) -> DataFrame:
-    """Move what each junction holds along its edges `steps` times, at one shuffle per step.
-
-    `state` has a row per junction and per edge, each with what its `node` holds. No junction can be
-    a hot key: neighbours of one are mostly neighbours of each other, so edges grow as its degree squared.
-    """
-    keep_and_send = F.expr(
-        """inline(CASE WHEN sends IS NOT NULL THEN array(
-            struct(node, target, share, sends, array_append(flows, held) AS flows, 0D AS received),
-            struct(coalesce(target, node) AS node, NULL AS target, NULL AS share, NULL AS sends, NULL AS flows,
-                share * held AS received)) END)"""
-    )
-    for _ in range(steps):
-        state = state.select(keep_and_send).selectExpr("*", "sum(received) OVER (PARTITION BY node) AS held")
-    return state.dropna(subset="sends")
-
-
-def _even_amounts(junctions: DataFrame, damping: float, iterations: int) -> tuple[int, list[float]]:
-    """The number of junctions, and what each is given at the start and in every iteration."""
-    totals = sorted(
-        junctions.select("sends", F.posexplode("flows").alias("step", "flow"))
-        .groupBy("step")
-        .agg(F.sum(F.when(F.col("sends"), 0.0).otherwise(F.col("flow"))).alias("stranded"), F.count("*"))
-        .collect()
-    )
-    count = totals[0][-1] if totals else 0
-    amounts = [1 / max(count, 1)]
-    for _ in range(iterations):
-        stranded = sum(amount * step.stranded for amount, step in zip(reversed(amounts), totals))
-        amounts.append((1 - damping + damping * stranded) * amounts[0])
-    return count, amounts
-
-
-def _weighted_flows(amounts: list[float], iteration: Column) -> Column:
-    """The sum, over this and all earlier iterations, of the amount given then times the flow since."""
-    given = F.reverse(F.slice(number_array(amounts, "double"), 1, iteration + 1))
-    parts = F.zip_with(F.slice("flows", 1, iteration + 1), given, lambda flow, amount: flow * amount)
-    return F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
-
-
-def _settled_iterations(junctions: DataFrame, amounts: list[float], limit: float) -> list[int]:
-    """The iterations that change the ranks by less than `limit` in all."""
-    increments = [now - before for now, before in zip(amounts, [0.0, *amounts])]
-    changes = (
-        junctions.withColumn("iteration", F.explode(F.sequence(F.lit(1), F.lit(len(amounts) - 1))))
-        .groupBy("iteration")
-        .agg(F.sum(F.abs(_weighted_flows(increments, F.col("iteration")))))
-    )
-    return [iteration for iteration, change in changes.collect() if change < limit]
-
-
 def with_centrality(junctions: DataFrame, ranks: DataFrame) -> DataFrame:
     """Look up `spillover_centrality`; a junction that is not in the graph gets 0."""
     joined = junctions.join(ranks.select("junction_name", "spillover_centrality"), "junction_name", "left")

@@ -33,7 +33,7 @@ def _rules() -> dict[str, Column]:
 def rule_failures(raw: DataFrame) -> DataFrame:
     """The raw rows that break a rule, once for each `rule` that they break."""
     resent = (
-        raw.dropna(subset="ticket_id")
+        raw.filter(F.isnotnull("ticket_id"))
         .groupBy("ticket_id")
         .agg(F.min("row_id").alias("first_copy"), F.count("*").alias("copies"))
         .filter(F.col("copies") > 1)

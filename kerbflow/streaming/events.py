@@ -39,7 +39,7 @@ ALERT_COLUMNS = ("row_id", "junction_name", "vehicle_type", "cis", "anomaly_scor
 def start_distinct_tickets(uploads: Feed, folder: OutputFolder) -> list[StreamingQuery]:
     """Append each new version of a ticket to `distinct_tickets`; quarantine rows without a number."""
     raw = uploads.read(folder.spark, RAW_VIOLATIONS)
-    versions = _first_copies(raw.dropna(subset="ticket_id").select(*TICKET_VERSION))
+    versions = _first_copies(raw.filter(F.isnotnull("ticket_id")).select(*TICKET_VERSION))
     return [
         uploads.append(versions, folder, DISTINCT_TICKETS),
         uploads.append(raw.filter(F.col("ticket_id").isNull()), folder, "quarantine/unnumbered_uploads"),

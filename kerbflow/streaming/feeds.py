@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ class Feed:
         options = {key: folder.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         if self.state_partitions:
             options["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _session_options(folder.spark, options):
+        with _STARTING, _session_options(folder.spark, options):
             return writer.start()
 
     def append(self, rows: DataFrame, folder: OutputFolder, name: str) -> StreamingQuery:

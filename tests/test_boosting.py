@@ -54,7 +54,7 @@ def test_trees_keep_to_their_settings_and_stop_early(booster):
 
 def test_the_model_is_the_same_however_rows_are_partitioned(rows, booster, monkeypatch):
     monkeypatch.setattr("kerbflow.models.boosting._MAX_TASK_ROWS", 700)
-    monkeypatch.setattr("kerbflow.models.boosting._BLOCKS_PER_REDUCER", 3)
+    monkeypatch.setattr("kerbflow.models.boosting._TASKS_PER_REDUCER", 3)
     again = fit(rows.repartition(7))
     assert [(tree.splits, tree.values.tolist()) for tree in again.trees] == [
         (tree.splits, tree.values.tolist()) for tree in booster.trees

@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 
 from kerbflow.operators.cleaning import clean
-from kerbflow.operators.graph import clusters, pagerank
+from kerbflow.operators.graph import clusters
+from kerbflow.operators.pagerank import pagerank
 from kerbflow.operators.spatial import snap_unnamed, spillover_edges, with_projection, within_radius
 from tests.samples import mapping, raw, values
 
