@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 
 from kerbflow.jobs import evaluation, intake, refresh
 from kerbflow.jobs.outputs import OutputFolder
@@ -152,7 +153,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         settings = override(DEFAULTS, json.loads(args.settings.read_text())) if args.settings else DEFAULTS
-        args.run(args, OutputFolder(session_builder().getOrCreate(), args.output), settings)
+        spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+        args.run(args, OutputFolder(spark, args.output), settings)
     except (ValueError, FileNotFoundError, AnalysisException) as error:
         log.error("%s", error)
         return 1

@@ -139,7 +139,12 @@ def write_roi(
     scored: DataFrame, priorities: DataFrame, folder: OutputFolder, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank junctions by their return on enforcement."""
-    ranked = economics.rank_returns(economics.junction_returns(scored, settings.economics), priorities)
+    return write_returns(economics.junction_returns(scored, settings.economics), priorities, folder)
+
+
+def write_returns(returns: DataFrame, priorities: DataFrame, folder: OutputFolder) -> DataFrame:
+    """The second half of `write_roi`, for returns that are worked out already."""
+    ranked = economics.rank_returns(returns, priorities)
     write_csv(ranked, folder.path("roi"), outputs.ROI, "roi_rank")
     log_summary("Returns", economics.total_returns(ranked))
     return folder.read("roi")

@@ -71,9 +71,9 @@ def centroid() -> list[Column]:
     return [F.try_divide(F.sum(f"{axis}_sum"), F.sum(f"{axis}_count")).alias(axis) for axis in ("lat", "lon")]
 
 
-def with_stress(junctions: DataFrame, stress: DataFrame) -> DataFrame:
-    """Add `stress` and `total_violations`, which are 0 for a junction without dated records."""
-    joined = junctions.join(stress_levels(stress), "junction_name", "left")
+def with_stress(junctions: DataFrame, stress: DataFrame, *also: str) -> DataFrame:
+    """Add `stress` and `total_violations`, 0 for a junction without dated records, and the `also` columns."""
+    joined = junctions.join(stress_levels(stress, *also), "junction_name", "left")
     return joined.fillna(0, subset=["stress", "total_violations"])
 
 

@@ -22,7 +22,10 @@ QUALITY_BONUS = 0.05
 
 def prioritize(scored: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank junctions straight from scored records, using smoothed stress."""
-    junctions = with_stress(junction_profiles(scored), smoothed_stress(hourly_counts(scored)))
+    # The latest time comes along with the hourly counts, so that only one of the two scans parses times.
+    hourly = hourly_counts(scored, F.max("created_at").alias("latest_at"))
+    timeline = smoothed_stress(hourly, F.max("latest_at").alias("latest_at"))
+    junctions = with_stress(junction_profiles(scored).drop("latest_at"), timeline, "latest_at")
     nodes, _ = spillover_graph(junctions, settings.spatial)
     return rank_priorities(materialize(nodes), settings.priority)
 

@@ -33,14 +33,18 @@ def patrol_zones(ranked: DataFrame, by: Sequence[str] = (), count: int = DEFAULT
     return top_per_group(eligible, by, ["priority_rank"], count, "zone_rank")
 
 
-def weekly_zones(records: DataFrame, ranked: DataFrame, count: int = DEFAULTS.patrol.zones) -> DataFrame:
-    """Each station's zones for each UTC week, among its junctions that had a violation in that week."""
-    activity = (
+def weekly_activity(records: DataFrame) -> DataFrame:
+    """Violations per named junction and UTC week; quiet weeks get no row."""
+    return (
         records.filter(is_named())
         .groupBy("junction_name", utc_week_start(F.col("created_at")).alias("week_start"))
         .agg(F.count("created_at").alias("week_violations"))
         .filter(F.col("week_violations") > 0)
     )
+
+
+def weekly_zones(activity: DataFrame, ranked: DataFrame, count: int = DEFAULTS.patrol.zones) -> DataFrame:
+    """Each station's zones for each week, among its junctions that have `weekly_activity` in that week."""
     return patrol_zones(activity.join(ranked, "junction_name"), TERRITORY_WEEK, count)
 
 

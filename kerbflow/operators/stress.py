@@ -20,13 +20,13 @@ LOOK_BACK = 8
 STRESS_TIERS = {"Low": 0.25, "Medium": 0.5, "High": 0.75, "Critical": 1.0}
 
 
-def hourly_counts(records: DataFrame) -> DataFrame:
-    """Violations per named junction and UTC hour; empty hours get no row."""
+def hourly_counts(records: DataFrame, *figures: Column) -> DataFrame:
+    """Violations, and any further aggregates, per named junction and UTC hour; empty hours get no row."""
     # Undated records are dropped after counting, as an earlier filter would parse each time twice.
     return (
         records.filter(is_named())
         .groupBy("junction_name", utc_hour_start(F.col("created_at")).alias("hour_start"))
-        .agg(F.count("created_at").alias("violations"))
+        .agg(F.count("created_at").alias("violations"), *figures)
         .filter(F.col("violations") > 0)
     )
 
@@ -48,8 +48,8 @@ def training_windows(loads: DataFrame, look_back: int = LOOK_BACK) -> DataFrame:
     ).filter(F.size("history") == look_back)
 
 
-def smoothed_stress(hourly: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
-    """Per junction: its exponentially smoothed load as `stress`, and its history in brief.
+def smoothed_stress(hourly: DataFrame, *figures: Column, smoothing: float = SMOOTHING) -> DataFrame:
+    """Per junction: its exponentially smoothed load as `stress`, its history in brief, and any further aggregates.
 
     The recurrence unrolls to a weighted sum. Weights fade with an hour's age in the series, and the
     oldest hour, which starts the recurrence, takes all the weight that is left.
@@ -71,6 +71,7 @@ def smoothed_stress(hourly: DataFrame, smoothing: float = SMOOTHING) -> DataFram
             F.count("*").alias("data_hours"),
             peak.alias("peak_count"),
             F.max("hour_start").alias("last_hour"),
+            *figures,
         )
     )
 
@@ -95,7 +96,7 @@ def tier_counts(stress: DataFrame) -> DataFrame:
     )
 
 
-def stress_levels(table: DataFrame) -> DataFrame:
+def stress_levels(table: DataFrame, *also: str) -> DataFrame:
     """The columns that later jobs need from a stress table, whether it is smoothed or learned."""
     column = "predicted_stress_next_h" if "predicted_stress_next_h" in table.columns else "stress"
-    return table.select("junction_name", F.col(column).alias("stress"), "total_violations")
+    return table.select("junction_name", F.col(column).alias("stress"), "total_violations", *also)

@@ -102,8 +102,8 @@ def scenario_impacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def junction_roi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written report of junctions by how well enforcement repays its cost."""
-    scored = inputs.scored(spark, data_dir)
-    report = stages.write_roi(scored, priority.prioritize(scored), inputs.new_folder(spark))
+    ranked, returns = _ranked_and_returns(spark, data_dir)
+    report = stages.write_returns(returns, ranked, inputs.new_folder(spark))
     return report.drop("avg_cis", "lat", "lon", "validated_pct")
 
 
@@ -153,7 +153,8 @@ def _ranked_and_returns(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def _weekly_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = inputs.scored(spark, data_dir)
-    return routes.weekly_zones(scored, priority.prioritize(scored))
+    steps = [lambda: materialize(routes.weekly_activity(scored)), lambda: priority.prioritize(scored)]
+    return routes.weekly_zones(*concurrently(spark, steps))
 
 
 def _station_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Fetching a long listing entry by entry is slow, so it comes over as one text: "{path,path}".
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    _, *entries = listing.split(f"{file_system.makeQualified(location).toString()}/")
+    return sorted(entry[:-1] for entry in entries)
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.functions.times import utc_hour_start, utc_week_start
+from kerbflow.functions.times import utc_week_start
 from kerbflow.jobs.outputs import OutputFolder
-from kerbflow.operators.cleaning import clean, is_dated, is_named
+from kerbflow.operators.cleaning import clean, is_dated
 from kerbflow.operators.economics import with_fines
 from kerbflow.operators.hotspots import CELL, in_cells
 from kerbflow.operators.scoring import is_heavy, with_impact_factors
@@ -43,15 +43,10 @@ def cell_table(folder: OutputFolder) -> UpsertTable:
 def start_hourly_counts(uploads: Feed, folder: OutputFolder, settings: Settings = DEFAULTS) -> list[StreamingQuery]:
     """Maintain the `hourly_table`, and quarantine rows that have no readable time."""
     records = clean(uploads.read(folder.spark, RAW_VIOLATIONS))
-    hours = (
-        with_fines(with_impact_factors(records.filter(is_named()), settings.impact), settings.economics)
-        .groupBy("junction_name", utc_hour_start(F.col("created_at")).alias("hour_start"))
-        .agg(
-            F.count("created_at").alias("violations"),
-            F.count_if(is_heavy(settings.impact)).alias("heavy_vehicles"),
-            F.sum("fine_amount").alias("fine_total"),
-        )
-        .filter(F.col("violations") > 0)
+    hours = hourly_counts(
+        with_fines(with_impact_factors(records, settings.impact), settings.economics),
+        F.count_if(is_heavy(settings.impact)).alias("heavy_vehicles"),
+        F.sum("fine_amount").alias("fine_total"),
     )
     return [
         _start_upserts(uploads, hours, hourly_table(folder), folder, "live_hourly_counts"),

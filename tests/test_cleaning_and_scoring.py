@@ -1,4 +1,5 @@
 from datetime import datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +34,20 @@ def test_lists_are_parsed_and_other_text_is_kept_whole(spark):
     assert cleaned(spark, "violation_type", cases, "violation_types") == list(cases.values())
 
 
+def test_random_lists_survive_a_round_trip(spark):
+    random = Random(0)
+
+    def item():
+        quote = random.choice(["'", '"', ""])
+        text = "".join(random.choices("A1 ,[]'\"\n", k=random.randrange(5))).replace(quote, "")
+        return (quote, text) if quote else ("", str(random.randrange(-9, 500)))
+
+    lists = [[item() for _ in range(random.randrange(4))] for _ in range(2000)]
+    texts = [f"[{random.choice([',', ', ', ' ,']).join(q + text + q for q, text in items)}]" for items in lists]
+    expected = [[text for _, text in items] for items in lists]
+    assert cleaned(spark, "violation_type", texts, "violation_types") == expected
+
+
 def test_a_very_long_list_is_parsed_whole(spark):
     items = [f"OFFENCE {n}" for n in range(20_000)]
     assert cleaned(spark, "violation_type", [str(items)], "violation_types") == [items]

@@ -1,6 +1,7 @@
 """The broken CSV lines in this file are made up for the tests."""
 
 import gzip
+from itertools import product
 
 import pytest
 
@@ -40,6 +41,15 @@ def test_text_is_kept_exactly(spark):
     assert [row.junction_name for row in rows] == list(cases.values())
 
 
+def test_every_short_field_is_accepted_exactly_if_a_csv_writer_could_have_written_it(spark):
+    texts = ["".join(letters) for size in range(7) for letters in product('a",', repeat=size)]
+    written = {'"' + text.replace('"', '""') + '"': text for text in texts}
+    written |= {text: text for text in texts if set(text) <= {"a"}}
+    rows = parsed(spark, {"f": [HEADER, *(export_line(junction_name=text) for text in texts)]})
+    expected = [("ok", written[text] or None) if text in written else ("bad_line", None) for text in texts]
+    assert [(row.status, row.junction_name) for row in rows] == expected
+
+
 def test_only_plain_decimals_are_numbers(spark):
     whole = {"8.0": 8, "-007": -7, "8.5": None, "+8": None, " 8": None, "2147483648": None, "eight": None}
     decimal = {"-15.25": -15.25, "15": 15.0, "1e3": None, "nan": None, "9" * 400: None}

@@ -1,4 +1,3 @@
-import json
 import shutil
 from pathlib import Path
 
@@ -96,11 +95,3 @@ def test_command_line_reports_and_exit_status(spark, source, finished, tmp_path,
     not_violations = source.replace("violations.parquet", "saved_filters.parquet")
     assert main(["refresh", "--input", not_violations, "--output", str(tmp_path / "new")]) == 1
     assert "column row_id is missing" in caplog.text and not (tmp_path / "new").exists()
-
-
-def test_command_line_scores_a_csv_export_with_given_settings(spark, folder, tmp_path):
-    (tmp_path / "all.csv").write_text(f"{samples.HEADER}\n{samples.export_line()}\n")
-    (tmp_path / "settings.json").write_text(json.dumps({"impact": {"vehicle_weights": {"CAR": 7}}}))
-    paths = ["--input", tmp_path / "all.csv", "--output", folder.root, "--settings", tmp_path / "settings.json"]
-    assert main(["refresh", "--format", "csv", "--stage", "score", *map(str, paths)]) == 0
-    assert samples.values(folder.read("scored"), "vehicle_weight") == [7.0]

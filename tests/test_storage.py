@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.jobs.outputs import MissingOutputError
+from kerbflow.sources import files
 from kerbflow.sources.graphs import NODE_ATTRIBUTES, read_node_link, write_node_link
 from kerbflow.sources.reports import read_csv, write_csv
 from kerbflow.sources.schemas import ddl
@@ -50,8 +51,17 @@ def test_graph_export_reads_back_to_the_same_graph(spark, tmp_path, elements_per
 
 def test_partitioned_table_is_pruned_on_reading(spark, tmp_path):
     stored = write_table(spark.range(9).withColumn("day", F.col("id") % 3), str(tmp_path / "table"), ["day"])
-    files = stored.filter("day = 1").select(F.input_file_name()).collect()
-    assert len(files) == 3 and all("day=1" in name for (name,) in files)
+    sources = stored.filter("day = 1").select(F.input_file_name()).collect()
+    assert len(sources) == 3 and all("day=1" in name for (name,) in sources)
+
+
+def test_folder_listing_copes_with_odd_paths(spark, tmp_path):
+    place = f"{tmp_path}/a, b%/../c, d}}%/"
+    assert files.list_names(spark, place) == []
+    for name in ("two", "one,}"):
+        files.write_marker(spark, place + name, name)
+    assert files.list_names(spark, place) == ["one,}", "two"]
+    assert (files.read_marker(spark, place + "two"), files.read_marker(spark, place + "three")) == ("two", None)
 
 
 def test_a_half_written_output_is_not_read(spark, folder):
