@@ -44,7 +44,8 @@ def with_dense_ids(frame: DataFrame, key: str, name: str) -> DataFrame:
     Wide tables are shuffled once and never range-sorted or checkpointed: keys fall into blocks that
     cannot outgrow their width, and only the block sizes are summed in order.
     """
-    blocks = frame.withColumn("_block", F.shiftright(key, _ID_BLOCK_BITS))
+    block = F.coalesce(F.shiftright(key, _ID_BLOCK_BITS), F.raise_error(f"{key} must not be null"))
+    blocks = frame.withColumn("_block", block)
     sizes = blocks.groupBy("_block").agg(F.count("*").alias("_rows"))
     offsets = with_sum_before(sizes, ["_block"], _offset="_rows").select("_block", "_offset")
     within_block = F.row_number().over(Window.partitionBy("_block").orderBy(key)) - 1

@@ -5,6 +5,7 @@ from itertools import permutations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from kerbflow.models.boosting import fit_boosters
@@ -31,6 +32,10 @@ def fit(rows, settings=SETTINGS, loss=Poisson, label="count", stopping="id % 4 =
     return fit_boosters(rows, FEATURES, loss, [settings], label=label, key=["id"], stopping=stopping)[0]
 
 
+def structure(booster):
+    return [(tree.splits, tree.values.tolist()) for tree in booster.trees]
+
+
 @pytest.fixture(scope="module")
 def booster(rows):
     return fit(rows)
@@ -55,10 +60,20 @@ def test_trees_keep_to_their_settings_and_stop_early(booster):
 def test_the_model_is_the_same_however_rows_are_partitioned(rows, booster, monkeypatch):
     monkeypatch.setattr("kerbflow.models.boosting._MAX_TASK_ROWS", 700)
     monkeypatch.setattr("kerbflow.models.boosting._TASKS_PER_REDUCER", 3)
-    again = fit(rows.repartition(7))
-    assert [(tree.splits, tree.values.tolist()) for tree in again.trees] == [
-        (tree.splits, tree.values.tolist()) for tree in booster.trees
-    ]
+    assert structure(fit(rows.repartition(7))) == structure(booster)
+
+
+def test_training_survives_the_loss_of_all_cached_blocks(spark, rows, booster, monkeypatch):
+    reduce = RDD.treeReduce
+
+    def reduce_after_loss(sums, *arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return reduce(sums, *arguments)
+
+    monkeypatch.setattr(RDD, "treeReduce", reduce_after_loss)
+    monkeypatch.setattr("kerbflow.models.boosting._TREES_PER_CHECKPOINT", 10)
+    assert structure(fit(rows)) == structure(booster)
 
 
 def test_degenerate_training_sets(rows):
