@@ -17,7 +17,7 @@ from kerbflow.functions.times import utc_date
 from kerbflow.operators.cleaning import is_dated, is_named
 from kerbflow.operators.ranking import with_position
 from kerbflow.operators.sampling import with_shuffled_places
-from kerbflow.runtime import broadcast_if_small, concurrently, materialize
+from kerbflow.runtime import as_lookup, broadcast_if_small, concurrently, materialize_as_table
 from kerbflow.settings import DEFAULTS, ValidationSettings
 
 FOLDS = 5
@@ -113,7 +113,7 @@ class StationHourRates:
     @classmethod
     def fit(cls, rows: DataFrame, smoothing: float = DEFAULTS.validation.smoothing) -> StationHourRates:
         """Count the labels of `rows`. The prior weighs as much as `smoothing` tickets."""
-        groups = materialize(
+        groups = materialize_as_table(
             rows.groupBy(*_STATION_HOUR).agg(F.count("*").alias("_seen"), F.count_if("validated").alias("_validated"))
         )
         prior = groups.agg(F.sum("_validated") / F.sum("_seen")).first()[0]
@@ -147,7 +147,7 @@ class TicketEncoder:
             ],
         )
         first_places = dict(texts.groupBy("_category").agg(F.min("_place")).collect())
-        return cls(broadcast_if_small(texts), first_places, rates)
+        return cls(as_lookup(texts), first_places, rates)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the rate and the codes. A code is a value's place in text order, and 0 if it is unseen."""

@@ -5,15 +5,19 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+# Of compressed files; the rows take several times as much in memory.
+BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _Result = TypeVar("_Result")
 
@@ -51,17 +55,32 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, so that it is cheap to reuse and outlives executors."""
     shared_folder(frame.sparkSession)
-    stored = frame.checkpoint()
-    # A checkpoint forgets its layout. Restating that a small result is in one piece spares the steps
-    # after it their shuffles.
-    return stored.coalesce(1) if partition_count(stored) == 1 else stored
+    return frame.checkpoint()
 
 
 def materialize_as_table(frame: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet, so that the planner goes on with the result's true size."""
-    path = scratch_path(frame.sparkSession, "table")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """Like `materialize`, but as compressed Parquet, so that the planner goes on with the result's true size.
+
+    The shuffle files behind the table are released at once, so a long job holds those of one step only.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, "table")
+    with _releasing_shuffles(spark):
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def partition_count(frame: DataFrame) -> int:
@@ -69,13 +88,22 @@ def partition_count(frame: DataFrame) -> int:
     return frame.rdd.getNumPartitions()
 
 
-def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure a materialized lookup table and mark it for broadcast only if it is small.
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files behind a table that was read from storage. No job runs for it."""
+    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
+def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark a stored lookup table for broadcast only if its files are small.
 
     A larger one is left to a shuffle join, in which adaptive execution splits hot keys.
     """
-    size = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(frame) if (size or 0) <= limit_bytes else frame
+    return F.broadcast(table) if stored_bytes(table) <= limit_bytes else table
 
 
 def as_lookup(frame: DataFrame) -> DataFrame:
@@ -84,7 +112,7 @@ def as_lookup(frame: DataFrame) -> DataFrame:
     Materializing matters even when it is too large to broadcast: adaptive execution cannot split a hot
     key while the other side of the join is an aggregate or window on that same key.
     """
-    return broadcast_if_small(materialize(frame))
+    return broadcast_if_small(materialize_as_table(frame))
 
 
 def spread(table: DataFrame, key: str) -> DataFrame:

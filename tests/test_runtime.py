@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators.ranking import top_per_group
 from kerbflow.plans import dashboard, junctions
-from kerbflow.runtime import broadcast_if_small, concurrently, materialize, scratch_path, shared_folder
+from kerbflow.runtime import broadcast_if_small, concurrently, materialize_as_table, scratch_path, shared_folder
 
 
 @pytest.fixture
@@ -33,7 +33,7 @@ def test_hot_groups_are_trimmed_before_the_shuffle(spark, plan_of):
 
 
 def test_only_a_small_lookup_is_broadcast(spark, many_partitions, plan_of):
-    lookup = materialize(spark.range(1000))
+    lookup = materialize_as_table(spark.range(1000))
     assert "BroadcastHashJoin" in plan_of(spark.range(10).join(broadcast_if_small(lookup), "id"))
     assert "Broadcast" not in plan_of(spark.range(10).join(broadcast_if_small(lookup, limit_bytes=100), "id"))
 
