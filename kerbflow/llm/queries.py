@@ -7,17 +7,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbflow.llm import (
     capture_index,
     decontamination,
     exact_copies,
     mixing,
+    quality,
     repeated_passages,
     simhash,
     similar_lines,
     token_files,
+    toxicity,
     warc,
 )
 from kerbflow.runtime import scratch_path
@@ -26,6 +29,8 @@ from kerbflow.sources.tables import input_path
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
+QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.3
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Two of the results in DuckDB SQL, which the tests compare with. The second covers exact matches only.
@@ -85,6 +90,17 @@ def standard_mix(documents: DataFrame) -> mixing.MixPlan:
     return mixing.plan_mix(documents, mixing.cyclic_weights(documents, SOURCE_WEIGHTS), [MIX_BUDGET], MAX_EPOCHS)
 
 
+def held_out() -> Column:
+    """Whether a row is in the fixed quarter of the documents that no model learns from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model, fitted on the labels that are not held out."""
+    labels = read(spark, data_dir, "labels").filter(~held_out())
+    return toxicity.ToxicityModel.fit(read(spark, data_dir, "documents"), labels)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
     return standard_mix(read(spark, data_dir, "documents")).allocation().drop("budget")
@@ -121,6 +137,21 @@ def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learned from the documents labelled as good and from unlabelled text alone."""
+    signals = quality.with_signals(read(spark, data_dir, "documents"))
+    unlabelled = signals.filter(~held_out())
+    good = read(spark, data_dir, "labels").filter(F.col("quality") == 1).select("doc_id")
+    model = quality.QualityModel.fit(unlabelled.join(good, "doc_id", "semi"), unlabelled)
+    return _predictions(signals, model.score_signals(), QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic."""
+    score = toxicity_model(spark, data_dir).score()
+    return _predictions(read(spark, data_dir, "documents"), score, TOXICITY_THRESHOLD)
+
+
 def documents_without_similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that small edits connect to an earlier one, with the class of each."""
     return similar_lines.remove_similar_lines(read(spark, data_dir, "documents")).select(*_CUT_COLUMNS)
@@ -140,3 +171,8 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     documents = read(spark, data_dir, "documents")
     manifest = token_files.write_token_files(documents, scratch_path(spark, "tokens"), vocabulary)
     return token_files.count_tokens(manifest, vocabulary).select("doc_id", "n_tokens")
+
+
+def _predictions(rows: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = rows.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
