@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -72,14 +73,17 @@ def materialize_as_table(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
-    was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
-    if was_off:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection.
+
+    The option holds for the whole session, so steps that run side by side leave it alone.
+    """
+    switched = threading.current_thread() is threading.main_thread() and spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+    if switched:
         spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        if was_off:
+        if switched:
             spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 

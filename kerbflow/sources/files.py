@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in full, with the file system that Spark would take it to be on."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
@@ -17,9 +23,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of a folder's entries; a missing folder has none."""
+    """Sorted names of a folder's entries; a file or a missing folder has none."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
+    if not file_system.isDirectory(location):
         return []
     # Fetching a long listing entry by entry is slow, so it comes over as one text: "{path,path}".
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
