@@ -1,21 +1,11 @@
-"""Weighted PageRank (Page et al. 1999), many iterations to a query.
-
-Each iteration gives all nodes one even amount: the restart share, plus the rank stranded on nodes without
-outgoing edges. That takes a sum over the whole graph, and waiting for it would cost a query per iteration.
-As the update is linear, a node instead records its `flows`: `flows[k]` is how much of a unit placed on
-every node is here k steps later. The amounts follow from the flows' totals, and the rank after any
-iteration is the flows weighted by the amounts given so far.
-"""
+"""Weighted PageRank (Page et al. 1999)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kerbflow.functions.numeric import number_array
-from kerbflow.runtime import materialize
-
-_ITERATIONS_PER_QUERY = 16
+from kerbflow.runtime import materialize, materialize_as_table, partitions_for
 
 
 def pagerank(
@@ -27,91 +17,50 @@ def pagerank(
 ) -> DataFrame:
     """The rank of each `junction_name`, as `spillover_centrality`.
 
-    The result is that of the first iteration whose summed change is below `tolerance` per node.
-    """
-    state, done = _starting_state(nodes, edges, damping), 0
-    while True:
-        steps = min(_ITERATIONS_PER_QUERY, max_iterations - done)
-        state, done = materialize(_propagate(state, steps)), done + steps
-        node_rows = state.dropna(subset="flows").withColumn("flows", F.array_append("flows", F.col("held")))
-        count, amounts = _even_amounts(node_rows, damping, done)
-        settled = _settled_iterations(node_rows, amounts, count * tolerance)
-        if settled or done == max_iterations or not count:
-            rank = _weighted_flows(amounts, F.lit(min(settled, default=done)))
-            return node_rows.select(F.col("node").alias("junction_name"), rank.alias("spillover_centrality"))
-
+    Nodes without outgoing edges pass their rank to all nodes evenly. The result is that of the first
+    iteration whose summed change is below `tolerance` per node.
 
-def _starting_state(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """One row per edge, with the `share` that it carries, and one per node, with its earlier `flows`.
-
-    Every row knows how much its `node` has `held` since the last step. A node's row points to itself.
+    The edges stay partitioned by source. An iteration moves only the ranks, and what they send is summed
+    within each task before the shuffle, so a node that many others point to is no hot key.
     """
-    own_rows = nodes.select(
-        F.col("junction_name").alias("source"),
-        F.col("junction_name").alias("target"),
-        F.array().cast("array<double>").alias("flows"),
+    ends = nodes.select(F.col("junction_name").alias("node")).unionByName(
+        edges.select(F.col("source").alias("node"), "weight"), allowMissingColumns=True
     )
-    out_weight = F.sum("weight").over(Window.partitionBy("source"))
-    return edges.unionByName(own_rows, allowMissingColumns=True).select(
-        F.col("source").alias("node"),
-        "target",
-        F.coalesce(F.try_divide(damping * F.col("weight"), out_weight), F.lit(0.0)).alias("share"),
-        F.coalesce(out_weight > 0, F.lit(False)).alias("sends"),
-        "flows",
-        F.lit(1.0).alias("held"),
+    out_weight = F.nullif(F.sum("weight"), F.lit(0.0)).alias("out_weight")
+    senders = materialize_as_table(ends.groupBy("node").agg(out_weight, F.count("weight").alias("edges")))
+    count, sending, edge_count = senders.agg(F.count("*"), F.count("out_weight"), F.sum("edges")).first()
+    ranks = senders.select("node", "out_weight", F.lit(1 / max(count, 1)).alias("rank"))
+    stranded = 1 - sending / max(count, 1)
+
+    tasks = partitions_for(nodes.sparkSession, count + (edge_count or 0), min_rows=50_000, max_rows=5_000_000)
+    links = edges.select(F.col("source").alias("node"), "target", "weight").repartition(tasks, "node").persist()
+    try:
+        for _ in range(max_iterations if count else 0):
+            updated = _iteration(ranks, links, damping, (1 - damping + damping * stranded) / count)
+            totals = Observation()
+            change = F.sum(F.abs(F.col("rank") - F.col("previous"))).alias("change")
+            unsent = F.sum(F.when(F.col("out_weight").isNull(), F.col("rank")).otherwise(0.0)).alias("stranded")
+            ranks = materialize(updated.observe(totals, change, unsent).drop("previous"))
+            stranded = totals.get["stranded"]
+            if totals.get["change"] < count * tolerance:
+                break
+    finally:
+        links.unpersist()
+    return ranks.select(F.col("node").alias("junction_name"), F.col("rank").alias("spillover_centrality"))
+
+
+def _iteration(ranks: DataFrame, links: DataFrame, damping: float, even_share: float) -> DataFrame:
+    """Each node's next `rank`, beside its `previous` one."""
+    sent = links.join(ranks.hint("shuffle_hash"), "node").select(
+        F.col("target").alias("node"), (F.col("rank") * F.col("weight") / F.col("out_weight")).alias("received")
     )
-
-
-def _propagate(state: DataFrame, steps: int) -> DataFrame:
-    """Move what each node holds along its edges, at one shuffle per step.
-
-    Each row stays at its node and sends a copy to its target. No junction can be a hot key here: its
-    neighbours are largely neighbours of each other, so the edges grow as the square of its degree.
-    """
-    fixed = ("node", "target", "share", "sends")
-    for _ in range(steps):
-        state = (
-            state.selectExpr(*fixed, "flows", "held", "posexplode(array(node, target)) AS (is_copy, place)")
-            .selectExpr(
-                *fixed,
-                "array_append(flows, held) AS flows",
-                "sum(is_copy * share * held) OVER (PARTITION BY place) AS held",
-                "is_copy",
-            )
-            .filter("is_copy = 0")
+    kept = ranks.withColumnRenamed("rank", "previous").withColumn("received", F.lit(0.0))
+    return (
+        sent.unionByName(kept, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.max("out_weight").alias("out_weight"),
+            (even_share + damping * F.sum("received")).alias("rank"),
+            F.max("previous").alias("previous"),
         )
-    return state
-
-
-def _even_amounts(nodes: DataFrame, damping: float, iterations: int) -> tuple[int, list[float]]:
-    """The number of nodes, and what each is given at the start and in every iteration."""
-    totals = sorted(
-        nodes.select("sends", F.posexplode("flows").alias("step", "flow"))
-        .groupBy("step")
-        .agg(F.sum(F.when(F.col("sends"), 0.0).otherwise(F.col("flow"))).alias("stranded"), F.count("*"))
-        .collect()
-    )
-    count = totals[0][-1] if totals else 0
-    amounts = [1 / max(count, 1)]
-    for _ in range(iterations):
-        stranded = sum(amount * step.stranded for amount, step in zip(reversed(amounts), totals))
-        amounts.append((1 - damping + damping * stranded) * amounts[0])
-    return count, amounts
-
-
-def _weighted_flows(amounts: list[float], iteration: Column) -> Column:
-    """The sum, over this and all earlier iterations, of the amount given then times the flow since."""
-    given = F.reverse(F.slice(number_array(amounts, "double"), 1, iteration + 1))
-    parts = F.zip_with(F.slice("flows", 1, iteration + 1), given, lambda flow, amount: flow * amount)
-    return F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
-
-
-def _settled_iterations(nodes: DataFrame, amounts: list[float], limit: float) -> list[int]:
-    """The iterations that change the ranks by less than `limit` in all."""
-    increments = [now - before for now, before in zip(amounts, [0.0, *amounts])]
-    changes = (
-        nodes.withColumn("iteration", F.explode(F.sequence(F.lit(1), F.lit(len(amounts) - 1))))
-        .groupBy("iteration")
-        .agg(F.sum(F.abs(_weighted_flows(increments, F.col("iteration")))))
     )
-    return [iteration for iteration, change in changes.collect() if change < limit]

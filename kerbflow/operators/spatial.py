@@ -9,9 +9,11 @@ from kerbflow.functions.geo import conformal_angles, grid_metres
 from kerbflow.functions.numeric import SCORE_PLACES, round_even
 from kerbflow.operators.cleaning import is_named
 from kerbflow.operators.junctions import junction_sites
-from kerbflow.runtime import concurrently, materialize
+from kerbflow.runtime import as_lookup, concurrently, materialize, partitions_for
 from kerbflow.settings import DEFAULTS, SpatialSettings
 
+_POINTS_PER_LANE = 256
+
 
 def with_projection(
     points: DataFrame, lat: str, lon: str, zone: int = DEFAULTS.spatial.utm_zone
@@ -30,7 +32,9 @@ def within_radius(points: DataFrame, sites: DataFrame, radius_m: float) -> DataF
     """Pair each projected point with the projected sites at most `radius_m` away, adding `distance`.
 
     Sites, the smaller side, are copied to the nine grid squares around them, which turns the search
-    into an equi-join. The two sides may share no column but `easting` and `northing`.
+    into an equi-join. A crowded square's points are dealt into several lanes, each with its own copy of
+    the sites, so that the pairs are made by many tasks. `points` is read twice, and the two sides may share
+    no column but `easting` and `northing`.
     """
 
     def square(axis: str) -> Column:
@@ -39,18 +43,27 @@ def within_radius(points: DataFrame, sites: DataFrame, radius_m: float) -> DataF
     def around(axis: str) -> Column:
         return F.explode(F.sequence(square(axis) - 1, square(axis) + 1))
 
+    grid = ["_column", "_row"]
+    located = points.withColumns({"_column": square("easting"), "_row": square("northing")}).dropna(subset=grid)
+    squares = as_lookup(located.groupBy(*grid).agg(F.count("*").alias("_points")))
+    lanes = F.ceil(F.col("_points") / _POINTS_PER_LANE)
+    count = squares.agg(F.sum("_points")).first()[0] or 0
+    tasks = partitions_for(points.sparkSession, count, min_rows=_POINTS_PER_LANE, max_rows=500_000)
+    dealt = located.join(squares, grid).withColumn("_lane", F.pmod(F.xxhash64(*points.columns), lanes))
     spread = (
         sites.withColumn("_column", around("easting"))
         .withColumn("_row", around("northing"))
+        .join(squares, grid)
+        .withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         .withColumnsRenamed({"easting": "_easting", "northing": "_northing"})
     )
     distance = F.hypot(F.col("easting") - F.col("_easting"), F.col("northing") - F.col("_northing"))
     return (
-        points.withColumns({"_column": square("easting"), "_row": square("northing")})
-        .join(spread, ["_column", "_row"])
+        dealt.repartition(tasks, *grid, "_lane")
+        .join(spread.repartition(tasks, *grid, "_lane"), [*grid, "_lane"])
         .withColumn("distance", distance)
         .filter(F.col("distance") <= radius_m)
-        .drop("_column", "_row", "_easting", "_northing")
+        .drop(*grid, "_lane", "_points", "_easting", "_northing")
     )
 
 

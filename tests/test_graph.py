@@ -3,11 +3,13 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kerbflow.operators.cleaning import clean
 from kerbflow.operators.graph import clusters
 from kerbflow.operators.pagerank import pagerank
 from kerbflow.operators.spatial import snap_unnamed, spillover_edges, with_projection, within_radius
+from kerbflow.runtime import materialize
 from tests.samples import mapping, raw, values
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -98,6 +100,20 @@ def test_pagerank_equals_plain_power_iteration(spark, count, edges, max_iteratio
     assert sum(centralities) == pytest.approx(1)
 
 
+def test_every_pagerank_round_sums_within_tasks_before_its_shuffle(spark, monkeypatch, capsys):
+    monkeypatch.setattr("kerbflow.operators.pagerank.materialize", lambda frame: frame.explain() or materialize(frame))
+    pagerank(*graph_frames(spark, 200, [(spoke, 0, 1.0) for spoke in range(1, 200)]), max_iterations=3)
+    rounds = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert len(rounds) == 3 and all("partial_sum(received" in plan and "Window" not in plan for plan in rounds)
+
+
+def test_the_pairs_of_a_crowded_place_are_made_by_several_tasks(spark):
+    crowd = spark.range(0, 1200, 1, 1).selectExpr("id AS junction_name", "id / 1200 AS stress", "id / 9 AS easting")
+    edges = spillover_edges(materialize(crowd.withColumn("northing", F.lit(0.0))))
+    per_task = values(edges.groupBy(F.spark_partition_id()).count(), "count", "count")
+    assert sum(per_task) == 1200 * 1199 / 2 and max(per_task) < 0.7 * sum(per_task)
+
+
 def test_clusters_follow_long_chains_in_both_directions(spark):
     order = np.random.default_rng(2).permutation(150).tolist()
     chains = (order[:100], order[100:149], order[149:])
