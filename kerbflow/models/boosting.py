@@ -4,17 +4,19 @@ MLlib's boosted trees have no Poisson loss, no patience when stopping and no lea
 result depends on how rows are partitioned. Here each pass over the rows sums gradients by leaf, feature
 and bin, and trees are grown from those sums alone (Friedman 2001).
 
-Passes are what costs time, and one pass can deepen a tree by only one level. Trees are therefore
-planted in small generations, and several generations grow at once, each a level ahead of the next.
-Every pass finishes one generation, whose leaf values come from up-to-date gradients.
+Passes are what costs time, and one pass can deepen a tree by only one level. So every pass plants one
+tree and deepens the few that are still growing, each a level ahead of the next. It finishes exactly one,
+whose leaf values come from the gradients after all earlier trees: a round is one tree and one update.
 """
 
 from __future__ import annotations
 
+import gc
 import itertools
 import math
+import operator
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -24,23 +26,20 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.models.binning import bin_edges
 from kerbflow.models.trees import Booster, Loss, Split, Tree, add_trees, feature_vector, leaves_of, to_bins
-from kerbflow.operators.sampling import sample_rows
 from kerbflow.runtime import concurrently, shared_folder
 from kerbflow.settings import BoostSettings
 
-_EDGE_SAMPLE_ROWS = 20_000
-_MIN_TASK_ROWS = 10_000
+_MIN_TASK_ROWS = 50_000
 _MAX_TASK_ROWS = 2_000_000
-_BATCHES_PER_BLOCK = 8
-_TREES_PER_CHECKPOINT = 64
-_TASKS_PER_REDUCER = 64
-# The trees of a generation step from the same gradients, so their learning rates add up.
-_MAX_GENERATION_RATE = 0.5
-_MAX_GENERATION_TREES = 16
+_BATCHES_PER_BLOCK = 16
+_TREES_PER_CHECKPOINT = 16
 _MAX_STEP = 2.0
 # Multiples of a power of two add up without rounding, in any order, so every run gives the same trees.
 _QUANTUM = 2.0**-16
+# A pass's sums are keyed by the number of the growing tree, and the stopping rows' loss by this.
+_LOSS = -1
 
 
 class _Block(NamedTuple):
@@ -55,30 +54,16 @@ class _Block(NamedTuple):
     margin: np.ndarray
 
 
-class _Bag(NamedTuple):
-    """A random share of the rows, named by the odd number that scrambles their draws."""
-
-    fraction: float
-    salt: int
-
-
 class _Sapling(NamedTuple):
-    """A tree that is still growing, with the features and rows that it may use."""
-
-    features: list[int]
-    bag: _Bag
-    splits: list[Split]
+    """A tree that is still growing, with the features that it may use and the sums of its leaves.
 
+    Its share of the rows is named by `salt`, an odd number that scrambles their draws.
+    """
 
-class _Sums(NamedTuple):
-    """What a pass learns from the rows. A histogram holds (gradient, curvature, rows) by feature, leaf and bin."""
-
-    stopping_loss: float
-    histograms: list[np.ndarray]
-
-    def plus(self, other: _Sums) -> _Sums:
-        histograms = [mine + theirs for mine, theirs in zip(self.histograms, other.histograms)]
-        return _Sums(self.stopping_loss + other.stopping_loss, histograms)
+    features: tuple[int, ...]
+    salt: int
+    splits: tuple[Split, ...] = ()
+    totals: np.ndarray | None = None
 
 
 def fit_boosters(
@@ -110,8 +95,7 @@ def fit_boosters(
     if count == 0 or not candidates:
         return [Booster(loss, features, [np.empty(0)] * len(features), 0.0, [])] * len(candidates)
 
-    sample = sample_rows(fitting, "_draw", _EDGE_SAMPLE_ROWS, total=count).select(*features)
-    edges = _bin_edges(sample, max(settings.max_bins for settings in candidates))
+    edges = bin_edges(fitting.select(*features), max(settings.max_bins for settings in candidates))
     base_margin = loss.margin(round(mean, 9))
     cores_each = math.ceil(spark.sparkContext.defaultParallelism / max(len(candidates) / 2, 1))
     tasks = max(min(cores_each, count // _MIN_TASK_ROWS), math.ceil(count / _MAX_TASK_ROWS))
@@ -130,18 +114,6 @@ def fit_boosters(
     return [Booster(loss, features, edges, base_margin, trees) for trees in forests]
 
 
-def _bin_edges(sample: DataFrame, max_bins: int) -> list[np.ndarray]:
-    """Per feature: each value but the largest if there are few, otherwise evenly spaced quantiles."""
-    edges = []
-    for column in sample.toArrow().columns:
-        values = column.to_numpy()
-        cuts = np.unique(values)
-        if len(cuts) > max_bins:
-            cuts = np.unique(np.quantile(values, np.arange(1, max_bins + 1) / max_bins, method="lower"))
-        edges.append(cuts[:-1])
-    return edges
-
-
 def _pack(
     features: Sequence[str], edges: Sequence[np.ndarray], base_margin: float, batches: Iterator[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
@@ -160,11 +132,10 @@ def _pack(
 
 
 def _boost(blocks: RDD, feature_count: int, loss: Loss, settings: BoostSettings) -> list[Tree]:
-    """Pass over the blocks until the stopping loss stalls. Without stopping rows, all trees are kept."""
-    generations = _generations(feature_count, settings)
-    reduce_depth = math.ceil(math.log(blocks.getNumPartitions() + 1, _TASKS_PER_REDUCER))
+    """Add trees until `patience` of them have not lowered the stopping loss. Without stopping rows, all are kept."""
+    unplanted = _saplings(feature_count, settings)
     trees: list[Tree] = []
-    growing: list[list[_Sapling]] = []
+    growing: list[_Sapling] = []
     in_margins, best_count, best_loss = 0, 0, np.inf
     stored: list[RDD] = []
     try:
@@ -174,79 +145,92 @@ def _boost(blocks: RDD, feature_count: int, loss: Loss, settings: BoostSettings)
                 stored.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
                 blocks.checkpoint()
                 in_margins = len(trees)
-            growing += itertools.islice(generations, 1)
-            saplings = list(itertools.chain(*growing))
-            block_sums = blocks.map(partial(_sum_block, trees[in_margins:], saplings, loss))
-            stopping_loss, histograms = block_sums.treeReduce(_Sums.plus, reduce_depth)
+            growing += itertools.islice(unplanted, 1)
+            (stopping_loss, stopping_rows), *growing = _one_pass(blocks, trees[in_margins:], growing, loss, settings)
             while len(stored) > 1:
                 stored.pop(0).unpersist()
 
-            if stopping_loss <= best_loss * (1 - settings.min_gain):
+            if stopping_loss < best_loss or not stopping_rows:
                 best_count, best_loss = len(trees), stopping_loss
             if not growing or len(trees) - best_count >= settings.patience:
                 break
-            totals = [_deepen(sapling, histogram, settings) for sapling, histogram in zip(saplings, histograms)]
             if passes >= settings.max_depth:
-                trees += [_finish(sapling.splits, sums, settings) for sapling, sums in zip(growing.pop(0), totals)]
+                trees.append(_finish(growing.pop(0), loss, settings))
     finally:
         for kept in stored:
             kept.unpersist()
     return trees[:best_count]
 
 
-def _generations(feature_count: int, settings: BoostSettings) -> Iterator[list[_Sapling]]:
+def _one_pass(
+    blocks: RDD, new_trees: Sequence[Tree], growing: Sequence[_Sapling], loss: Loss, settings: BoostSettings
+) -> list:
+    """The stopping rows' loss and number, followed by each growing tree one level deeper.
+
+    Histograms are added up by tree, and splits chosen, on the executors. Only the chosen splits are collected.
+    """
+
+    def sum_blocks(partition: Iterator[_Block]) -> Iterator[tuple[int, np.ndarray]]:
+        # Workers collect all garbage after every task, which takes longer than a small pass unless the
+        # imported libraries are exempt.
+        if not gc.get_freeze_count():
+            gc.freeze()
+        totals: dict[int, np.ndarray] = {}
+        for block in partition:
+            for key, sums in enumerate(_sum_block(block, new_trees, growing, loss, settings), start=_LOSS):
+                totals[key] = totals[key] + sums if key in totals else sums
+        return iter(totals.items())
+
+    def decide(entry: tuple[int, np.ndarray]) -> tuple:
+        key, sums = entry
+        return entry if key == _LOSS else (key, _deepen(growing[key], sums, settings))
+
+    sums, tasks = blocks.mapPartitions(sum_blocks), blocks.getNumPartitions()
+    if tasks > 1:
+        sums = sums.reduceByKey(operator.add, min(math.ceil(tasks / 8), len(growing) + 1))
+    decided = sums.map(decide)
+    results = dict(decided.collect())
+    decided.cleanShuffleDependencies()
+    return [results[key] for key in sorted(results)]
+
+
+def _saplings(feature_count: int, settings: BoostSettings) -> Iterator[_Sapling]:
     random = np.random.default_rng(settings.seed)
     features_per_tree = max(1, round(settings.feature_fraction * feature_count))
-    size = min(max(1, int(_MAX_GENERATION_RATE / settings.learning_rate)), _MAX_GENERATION_TREES)
-    for planted in range(0, settings.max_trees, size):
-        salt = int(random.integers(2**31)) * 2 + 1 if settings.row_fraction < 1 else 1
-        bag = _Bag(settings.row_fraction, salt)
-        yield [
-            _Sapling(sorted(random.choice(feature_count, features_per_tree, replace=False).tolist()), bag, [])
-            for _ in range(min(size, settings.max_trees - planted))
-        ]
+    for _ in range(settings.max_trees):
+        features = np.sort(random.choice(feature_count, features_per_tree, replace=False))
+        yield _Sapling(tuple(features.tolist()), salt=int(random.integers(2**31)) * 2 + 1)
 
 
 def _advance(trees: Sequence[Tree], block: _Block) -> _Block:
     return block._replace(margin=add_trees(block.margin, trees, block.bins))
 
 
-def _sum_block(new_trees: Sequence[Tree], growing: Sequence[_Sapling], loss: Loss, block: _Block) -> _Sums:
+def _sum_block(
+    block: _Block, new_trees: Sequence[Tree], growing: Sequence[_Sapling], loss: Loss, settings: BoostSettings
+) -> Iterator[np.ndarray]:
+    """The stopping rows' loss and number, then each tree's (gradient, curvature, rows) by feature, leaf and bin."""
     margin = add_trees(block.margin, new_trees, block.bins)
     fit, stop = slice(block.fit_rows), slice(block.fit_rows, None)
-    stopping_loss = _quantized(block.weight[stop] * loss.deviance(block.label[stop], margin[stop])).sum()
+    losses = _quantized(block.weight[stop] * loss.deviance(block.label[stop], margin[stop]))
+    yield np.array([losses.sum(), len(losses)])
+
     mean = loss.mean(margin[fit])
-    gradient = _quantized(block.weight[fit] * (mean - block.label[fit]))
-    curvature = _quantized(block.weight[fit] * loss.curvature(mean))
-    histograms = []
-    for bag, saplings in itertools.groupby(growing, lambda sapling: sapling.bag):
-        drawn = np.flatnonzero(block.draw[fit] * np.uint32(bag.salt) <= bag.fraction * 2**32)
-        bins = block.bins.take(drawn, axis=1)
-        histograms += _histograms(saplings, bins, gradient[drawn], curvature[drawn], block.bin_count)
-    return _Sums(stopping_loss, histograms)
-
-
-def _histograms(
-    saplings: Iterable[_Sapling], bins: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, bin_count: int
-) -> Iterator[np.ndarray]:
-    """Each tree's sums. Its largest leaf is never counted: that is what the other leaves leave of the whole."""
-
-    def tally(features: Sequence[int], rows: np.ndarray, leaves: np.ndarray, leaf_count: int) -> np.ndarray:
-        first_cell, measures = leaves.astype(np.intp) * bin_count, (gradient[rows], curvature[rows], None)
-        sums = np.empty((3, len(features), leaf_count * bin_count))
-        for index, feature in enumerate(features):
-            cells = first_cell + bins[feature].take(rows)
-            sums[:, index] = [np.bincount(cells, measure, sums.shape[2]) for measure in measures]
-        return sums.reshape(3, len(features), leaf_count, bin_count)
-
-    whole = tally(range(len(bins)), np.arange(len(gradient)), np.zeros(len(gradient)), 1)[:, :, 0]
-    for sapling in saplings:
-        leaves = leaves_of(sapling.splits, bins)
-        largest = max(range(len(sapling.splits) + 1), key=lambda leaf: np.count_nonzero(leaves == leaf))
-        others = np.flatnonzero(leaves != largest)
-        histogram = tally(sapling.features, others, leaves[others], len(sapling.splits) + 1)
-        histogram[:, :, largest] = whole[:, sapling.features] - histogram.sum(axis=2)
-        yield histogram
+    # One complex number carries both the gradient and the curvature, which halves the work of tallying them.
+    slopes = _quantized(block.weight[fit] * (mean - block.label[fit] + 1j * loss.curvature(mean)))
+    for sapling in growing:
+        leaf_count = len(sapling.splits) + 1
+        drawn = block.draw[fit] * np.uint32(sapling.salt) <= settings.row_fraction * 2**32
+        # Rows that were not drawn fall into a spare leaf.
+        first_cell = np.where(drawn, leaves_of(sapling.splits, block.bins[:, fit]), leaf_count).astype(np.intp)
+        first_cell *= block.bin_count
+        sums = np.zeros((len(sapling.features), (leaf_count + 1) * block.bin_count), complex)
+        rows = np.empty(sums.shape)
+        for index, feature in enumerate(sapling.features):
+            cells = first_cell + block.bins[feature, fit]
+            np.add.at(sums[index], cells, slopes)
+            rows[index] = np.bincount(cells, minlength=sums.shape[1])
+        yield np.stack([sums.real, sums.imag, rows]).reshape(3, len(sums), -1, block.bin_count)[:, :, :-1]
 
 
 def _quantized(values: np.ndarray) -> np.ndarray:
@@ -258,31 +242,32 @@ def _strength(sums: np.ndarray, settings: BoostSettings) -> np.ndarray:
     return sums[0] ** 2 / (sums[1] + settings.l2 + _QUANTUM) / 2
 
 
-def _deepen(sapling: _Sapling, histogram: np.ndarray, settings: BoostSettings) -> np.ndarray:
-    """Split the leaves that gain most, within the leaf budget, and return the sums of all leaves."""
+def _deepen(sapling: _Sapling, histogram: np.ndarray, settings: BoostSettings) -> _Sapling:
+    """Split the leaves that gain most, within the leaf budget."""
     below = histogram.cumsum(axis=3)
     whole = below[..., -1:]
     above = whole - below
     gain = _strength(below, settings) + _strength(above, settings) - _strength(whole, settings)
     gain[np.minimum(below[2], above[2]) < max(settings.min_leaf_rows, 1)] = 0.0
     best_gain = gain.max(axis=(0, 2))
-    totals = list(whole[:, 0, :, 0].T)
+    splits, totals = list(sapling.splits), list(whole[:, 0, :, 0].T)
     for leaf in np.argsort(-best_gain, kind="stable")[: settings.max_leaves - len(totals)]:
         if best_gain[leaf] > 0:
             index, edge = divmod(int(gain[:, leaf].argmax()), gain.shape[2])
-            sapling.splits.append(Split(int(leaf), sapling.features[index], edge))
+            splits.append(Split(int(leaf), sapling.features[index], edge))
             totals[leaf] = below[:, index, leaf, edge]
             totals.append(above[:, index, leaf, edge])
-    if len(totals) == settings.max_leaves:
-        # A full tree needs only its leaves' totals from now on, and one feature gives those.
-        del sapling.features[1:]
-    return np.array(totals)
+    # A full tree needs only its leaves' totals from now on, and one feature gives those.
+    features = sapling.features[:1] if len(totals) == settings.max_leaves else sapling.features
+    return _Sapling(features, sapling.salt, tuple(splits), np.array(totals))
 
 
-def _finish(splits: Sequence[Split], totals: np.ndarray, settings: BoostSettings) -> Tree:
-    """Give each leaf its capped Newton step, and each split the gain that it has under the same gradients."""
+def _finish(sapling: _Sapling, loss: Loss, settings: BoostSettings) -> Tree:
+    """Give each leaf its capped step, and each split the gain that it has under the same gradients."""
+    splits, totals = sapling.splits, sapling.totals
     gradient, curvature, rows = totals.T
-    values = settings.learning_rate * np.clip(-gradient / (curvature + settings.l2 + _QUANTUM), -_MAX_STEP, _MAX_STEP)
+    steps = loss.step(gradient, curvature + settings.l2 + _QUANTUM)
+    values = settings.learning_rate * np.clip(steps, -_MAX_STEP, _MAX_STEP)
     merged, gains = totals.copy(), np.zeros(len(splits))
     for index, split in reversed(list(enumerate(splits))):
         apart = _strength(merged[split.leaf], settings) + _strength(merged[index + 1], settings)

@@ -27,6 +27,11 @@ class Poisson:
     def curvature(mean: np.ndarray) -> np.ndarray:
         return mean
 
+    @staticmethod
+    def step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        """The logarithm of actual over expected counts. A Newton step overshoots busy hours and lags on quiet ones."""
+        return np.log(np.maximum(1 - gradient / curvature, 1e-6))
+
     @classmethod
     def deviance(cls, label: np.ndarray, margin: np.ndarray) -> np.ndarray:
         return label * (np.log(np.maximum(label, 1.0)) - margin - 1) + cls.mean(margin)
@@ -47,6 +52,10 @@ class Logistic:
     def curvature(mean: np.ndarray) -> np.ndarray:
         return mean * (1 - mean)
 
+    @staticmethod
+    def step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        return -gradient / curvature
+
     @staticmethod
     def deviance(label: np.ndarray, margin: np.ndarray) -> np.ndarray:
         return np.logaddexp(0.0, margin) - label * margin
@@ -54,6 +63,8 @@ class Logistic:
 
 Loss = type[Poisson] | type[Logistic]
 
+_LOSSES = {loss.__name__: loss for loss in (Poisson, Logistic)}
+
 
 class Split(NamedTuple):
     """Rows of `leaf` whose `feature` lies above `bin` move to a new leaf, numbered after the last."""
@@ -116,3 +127,23 @@ class Booster:
             return pd.Series(self.loss.mean(margin))
 
         return F.pandas_udf(predict, "double")(feature_vector(self.features))
+
+    def as_document(self) -> dict:
+        """The model as plain values, which JSON holds without loss."""
+        return {
+            "loss": self.loss.__name__,
+            "features": list(self.features),
+            "edges": [cuts.tolist() for cuts in self.edges],
+            "base_margin": self.base_margin,
+            "trees": [{name: np.array(part).tolist() for name, part in tree._asdict().items()} for tree in self.trees],
+        }
+
+    @classmethod
+    def from_document(cls, document: dict) -> Booster:
+        """The inverse of `as_document`."""
+        trees = [
+            Tree(tuple(Split(*split) for split in tree["splits"]), *(np.array(tree[name]) for name in Tree._fields[1:]))
+            for tree in document["trees"]
+        ]
+        edges = [np.array(cuts, float) for cuts in document["edges"]]
+        return cls(_LOSSES[document["loss"]], document["features"], edges, document["base_margin"], trees)

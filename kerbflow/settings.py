@@ -104,8 +104,7 @@ class EconomicSettings:
 class BoostSettings:
     """Size, pace and stopping rule of a boosted-tree model.
 
-    Training ends after `patience` trees that fail to lower the stopping rows' loss by the
-    relative amount `min_gain`.
+    Training ends after `patience` trees in a row that fail to bring the stopping rows' loss to a new low.
     """
 
     learning_rate: float = 0.1
@@ -115,10 +114,9 @@ class BoostSettings:
     feature_fraction: float = 0.8
     row_fraction: float = 1.0
     l2: float = 5.0
-    max_bins: int = 32
+    max_bins: int = 64
     max_trees: int = 400
     patience: int = 50
-    min_gain: float = 1e-3
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -142,7 +140,7 @@ class ValidationSettings:
     pending_months: tuple[int, ...] = (4,)
     backtest_months: tuple[int, ...] = (3,)
     smoothing: float = 20.0
-    boost: BoostSettings = BoostSettings(max_leaves=24, max_bins=64)
+    boost: BoostSettings = BoostSettings(max_leaves=24)
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,7 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         # An odd offset with daylight saving shows up any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

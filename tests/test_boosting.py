@@ -1,4 +1,6 @@
+import json
 import math
+import pickle
 from dataclasses import replace
 from itertools import permutations
 
@@ -8,10 +10,12 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
+from kerbflow.models import boosting
+from kerbflow.models.binning import bin_edges
 from kerbflow.models.boosting import fit_boosters
 from kerbflow.models.explain import gain_importance, shapley_importance, shapley_values
 from kerbflow.models.search import draw_trials
-from kerbflow.models.trees import Logistic, Poisson, to_bins
+from kerbflow.models.trees import Booster, Logistic, Poisson, to_bins
 from kerbflow.settings import BoostSettings
 
 FEATURES = ["step", "slope", "noise"]
@@ -59,23 +63,67 @@ def test_trees_keep_to_their_settings_and_stop_early(booster):
 
 def test_the_model_is_the_same_however_rows_are_partitioned(rows, booster, monkeypatch):
     monkeypatch.setattr("kerbflow.models.boosting._MAX_TASK_ROWS", 700)
-    monkeypatch.setattr("kerbflow.models.boosting._TASKS_PER_REDUCER", 3)
     assert structure(fit(rows.repartition(7))) == structure(booster)
 
 
 def test_training_survives_the_loss_of_all_cached_blocks(spark, rows, booster, monkeypatch):
-    reduce = RDD.treeReduce
+    one_pass = boosting._one_pass
 
-    def reduce_after_loss(sums, *arguments):
+    def pass_after_loss(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        return reduce(sums, *arguments)
+        return one_pass(*arguments)
 
-    monkeypatch.setattr(RDD, "treeReduce", reduce_after_loss)
-    monkeypatch.setattr("kerbflow.models.boosting._TREES_PER_CHECKPOINT", 10)
+    monkeypatch.setattr(boosting, "_one_pass", pass_after_loss)
     assert structure(fit(rows)) == structure(booster)
 
 
+def test_training_goes_on_for_fifty_updates_after_the_lowest_loss(rows, monkeypatch):
+    losses, one_pass = [], boosting._one_pass
+
+    def watched_pass(*arguments):
+        results = one_pass(*arguments)
+        losses.append(results[0][0])
+        return results
+
+    monkeypatch.setattr(boosting, "_one_pass", watched_pass)
+    kept = len(fit(rows, replace(SETTINGS, learning_rate=0.5)).trees)
+    after_each_tree = losses[SETTINGS.max_depth - 1 :]
+    assert np.argmin(after_each_tree) == kept and len(set(after_each_tree)) == len(after_each_tree) == kept + 51
+
+
+def test_what_a_pass_collects_does_not_grow_with_the_partitions(rows, monkeypatch):
+    def collected_bytes(task_rows):
+        results, collect = [], RDD.collect
+        with monkeypatch.context() as patch:
+            patch.setattr(boosting, "_MAX_TASK_ROWS", task_rows)
+            patch.setattr(RDD, "collect", lambda sums: results.append(collect(sums)) or results[-1])
+            fit(rows, replace(SETTINGS, max_trees=4))
+        return max(sum(len(pickle.dumps(entry)) for entry in result) for result in results)
+
+    assert collected_bytes(task_rows=300) == collected_bytes(task_rows=3000) < 3000
+
+
+def test_a_rare_value_among_many_rows_can_be_split_on(spark):
+    rare = F.col("id") == 123_457
+    many = spark.range(200_000).select("id", F.when(rare, 2.5).otherwise(F.col("id") % 6).alias("step"))
+    many = many.withColumns({"slope": F.lit(0), "noise": F.lit(0), "count": F.when(rare, 5000).otherwise(1)})
+    model = fit(many, replace(SETTINGS, max_trees=3, min_leaf_rows=1, row_fraction=1.0), stopping="false")
+    assert model.edges[0].tolist() == [0.5, 1.5, 2.25, 2.75, 3.5, 4.5] and model.trees[0].rows.min() == 1
+
+
+def test_a_count_that_is_mostly_zero_keeps_bins_for_its_tail(spark):
+    counts = spark.range(100_000).select(F.greatest(F.col("id") - 99_800, F.lit(0)))
+    (edges,) = bin_edges(counts, 32)
+    assert edges[0] == 0.5 and edges[-1] > 190 and np.diff(edges).max() <= 10 and len(edges) < 32
+
+
+def test_a_model_comes_back_from_json_unchanged(rows, booster):
+    loaded = Booster.from_document(json.loads(json.dumps(booster.as_document())))
+    assert structure(loaded) == structure(booster)
+    assert rows.filter(loaded.prediction() != booster.prediction()).isEmpty()
+
+
 def test_degenerate_training_sets(rows):
     few = replace(SETTINGS, max_trees=7)
     assert len(fit(rows, few, stopping="false").trees) == 7
