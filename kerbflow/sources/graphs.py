@@ -1,16 +1,16 @@
-"""The spillover graph as node-link JSON, the exchange format of common graph libraries."""
+"""The spillover graph as node-link JSON, the exchange format of common graph libraries.
 
-from __future__ import annotations
+An export is one JSON document, whatever the graph's size: its part files, joined in name order. Every node
+and link is on a line of its own, which lets many tasks write the document and many read it.
+"""
 
-import math
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.sources.reports import read_json, write_json
 from kerbflow.sources.schemas import Layout, ddl
-
-ELEMENTS_PER_DOCUMENT = 100_000
+from kerbflow.sources.tables import small_table
 
 NODE_ATTRIBUTES: Layout = {
     "lat": "double",
@@ -23,41 +23,34 @@ NODE_ATTRIBUTES: Layout = {
 }
 _NODE: Layout = {"id": "string", **NODE_ATTRIBUTES}
 _LINK: Layout = {"source": "string", "target": "string", "distance_m": "double", "weight": "double"}
-_DOCUMENT: Layout = {"nodes": f"array<struct<{ddl(_NODE)}>>", "links": f"array<struct<{ddl(_LINK)}>>"}
+# The lines around the nodes, which are section 1, and the links, which are section 3.
+_FRAME = {0: '{"directed":true,"multigraph":false,"graph":{},"nodes":[', 2: '],"links":[', 4: "]}"}
 
 
-def write_node_link(
-    nodes: DataFrame, edges: DataFrame, path: str, elements_per_document: int = ELEMENTS_PER_DOCUMENT
-) -> None:
-    """Export stored node and edge tables.
-
-    A city's graph fits one document. A larger one is dealt over several of bounded size, and the
-    union of their nodes and links is the graph.
-    """
-    elements = (
-        nodes.withColumnRenamed("junction_name", "id")
-        .select(F.struct(*_NODE).alias("node"))
-        .unionByName(edges.select(F.struct(*_LINK).alias("link")), allowMissingColumns=True)
-    )
-    count = elements.count()
-    document = F.pmod(
-        F.xxhash64("node.id", "link.source", "link.target"), F.lit(math.ceil(count / elements_per_document))
+def write_node_link(nodes: DataFrame, edges: DataFrame, path: str) -> None:
+    """Export stored node and edge tables, in which no row is repeated."""
+    lines = (
+        small_table(nodes.sparkSession, _FRAME.items(), "section int, line string")
+        .union(_list_items(nodes.withColumnRenamed("junction_name", "id"), _NODE, section=1))
+        .union(_list_items(edges, _LINK, section=3))
     )
-    groups = elements.groupBy(document) if count > elements_per_document else elements.groupBy()
-    documents = groups.agg(
-        F.sort_array(F.collect_list("node")).alias("nodes"),
-        F.sort_array(F.collect_list("link")).alias("links"),
-    ).select(
-        F.lit(True).alias("directed"),
-        F.lit(False).alias("multigraph"),
-        F.create_map().cast("map<string,string>").alias("graph"),
-        *_DOCUMENT,
-    )
-    write_json(documents, path)
+    in_order = lines.orderBy("section", F.col("line").startswith(","), "line")
+    in_order.select("line").write.mode("overwrite").text(path)
 
 
 def read_node_link(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The nodes and edges of an export."""
-    documents = read_json(spark, path, _DOCUMENT)
-    nodes = documents.select(F.inline("nodes")).withColumnRenamed("id", "junction_name")
-    return nodes, documents.select(F.inline("links"))
+    item = F.regexp_replace("value", "^,", "")
+
+    def rows_of(layout: Layout) -> DataFrame:
+        lines = spark.read.text(path).filter(item.startswith(f'{{"{next(iter(layout))}":'))
+        return lines.select(F.from_json(item, ddl(layout), {"mode": "FAILFAST"}).alias("row")).select("row.*")
+
+    return rows_of(_NODE).withColumnRenamed("id", "junction_name"), rows_of(_LINK)
+
+
+def _list_items(rows: DataFrame, layout: Layout, section: int) -> DataFrame:
+    """Each row as JSON; all but the lowest, which comes first, are led by a comma."""
+    items = rows.select(F.to_json(F.struct(*layout), {"ignoreNullFields": "false"}).alias("item"))
+    comma = F.when(F.col("item") == items.agg(F.min("item")).scalar(), "").otherwise(",")
+    return items.select(F.lit(section), F.concat(comma, "item"))

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.sources import files
+from kerbflow.sources.schemas import Layout, ddl
+from kerbflow.sources.tables import small_table
 
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_-]+")
+_PART = "table_part"
+_MIN_PARTS = 16
 
 
 def check_batch_name(batch: str) -> str:
@@ -22,76 +27,120 @@ def check_batch_name(batch: str) -> str:
     return batch
 
 
+@dataclass(frozen=True)
+class _Contents:
+    """A table after some batch: for each part that has rows, the data folders that hold them, oldest first."""
+
+    layout: Layout
+    parts: int
+    folders: dict[str, list[str]]
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with non-null `keys`, kept by one writer at a time.
 
-    A batch writes only its changed rows, to a new folder, and then records the folder's name under
-    `applied`. Readers go by that record, so a stopped batch is invisible and can be run again.
-    Every `snapshot_every`-th batch writes the whole table instead, which bounds the work of reading.
+    Rows are hashed into parts by `part_by`, which defaults to the keys and must never change for a row. A
+    batch writes only its changed rows, to a new folder, and then records the folder's name under `applied`.
+    Readers go by that record, so a stopped batch is invisible and can be run again. A part that has
+    gathered over `max_folders` folders is rewritten as one, and no other part is touched.
+
+    The number of `parts` is fixed by the first batch; by default it follows the cluster's cores.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
-    snapshot_every: int = 16
+    part_by: Sequence[str] = ()
+    parts: int | None = None
+    max_folders: int = 16
 
     def applied_batches(self) -> list[str]:
         """Names of the finished batches, oldest first."""
-        return [folder.split(".")[1] for folder in self._folders()]
+        return [folder.split(".")[1] for folder in self._applied()]
 
     def superseded_paths(self) -> list[str]:
-        """Data folders older than the last snapshot, which a retention policy may remove."""
-        folders = self._folders()
-        return [self._data_path(folder) for folder in folders[: self._last_snapshot(folders)]]
+        """The data of finished batches that has since been rewritten, which a retention policy may remove."""
+        current, applied = self._contents().folders, set(self._applied())
+        return [
+            self._data_path(folder, part)
+            for folder in files.list_names(self.spark, f"{self.path}/data")
+            if folder.removesuffix(".whole") in applied
+            for part in self._parts_in(folder)
+            if folder not in current[part]
+        ]
 
     def written_by(self, batch: str) -> DataFrame:
-        """The rows that an applied batch wrote: its changes, or the whole table if it made a snapshot."""
-        return self.spark.read.parquet(self._data_path(self._folders()[self.applied_batches().index(batch)]))
+        """The rows that an applied batch added or replaced."""
+        folder = self._applied()[self.applied_batches().index(batch)]
+        return self._scan(self._contents(), [self._data_path(folder, part) for part in self._parts_in(folder)])
 
     def read(self) -> DataFrame:
         """The newest version of every row."""
-        folders = self._folders()
-        if not folders:
-            raise FileNotFoundError(f"No batch has been applied to the table at {self.path}")
-        snapshot_path, *change_paths = map(self._data_path, folders[self._last_snapshot(folders) :])
-        snapshot = self.spark.read.parquet(snapshot_path)
-        if not change_paths:
-            return snapshot
-        changes = self.spark.read.schema(snapshot.schema).parquet(*change_paths)
-        if len(change_paths) > 1:
-            folder = F.substring_index("_metadata.file_path", "/", -2)
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_number"))
-            changes = (
-                changes.withColumn("_number", F.substring_index(folder, ".", 1))
-                .withColumn("_age", F.row_number().over(newest_first))
-                .filter(F.col("_age") == 1)
-            )
-        return self._overlay(snapshot, changes)
+        contents = self._contents()
+        return self._newest(contents, list(contents.folders))
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """Like `read`, but only the parts into which `rows` fall by their `part_by` columns."""
+        contents = self._contents()
+        touched = [f"{_PART}={part}" for (part,) in rows.select(self._part(contents)).distinct().collect()]
+        return self._newest(contents, [part for part in touched if part in contents.folders])
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
         """Add or replace `rows`, which hold each key once. A batch already applied changes nothing."""
         applied = self.applied_batches()
         if check_batch_name(batch) in applied:
             return
-        if applied and len(applied) % self.snapshot_every == 0:
-            rows, kind = self._overlay(self.read(), rows), "snapshot"
-        else:
-            kind = "changes" if applied else "snapshot"
-        folder = f"{len(applied):010d}.{batch}.{uuid.uuid4().hex[:8]}.{kind}"
-        rows.write.parquet(self._data_path(folder))
+        parts = self.parts or max(_MIN_PARTS, self.spark.sparkContext.defaultParallelism)
+        contents = self._contents() if applied else _Contents(dict(rows.dtypes), parts, {})
+        folder = f"{len(applied):010d}.{batch}.{uuid.uuid4().hex[:8]}"
+        self._write(rows, contents, folder)
+        for part in self._parts_in(folder):
+            contents.folders.setdefault(part, []).append(folder)
+        if scattered := [part for part, held in contents.folders.items() if len(held) > self.max_folders]:
+            self._write(self._newest(contents, scattered), contents, f"{folder}.whole")
+            contents.folders.update({part: [f"{folder}.whole"] for part in scattered})
+        files.write_marker(self.spark, f"{self.path}/contents/{folder}", json.dumps(asdict(contents)))
         files.write_marker(self.spark, f"{self.path}/applied/{folder}")
 
-    def _folders(self) -> list[str]:
+    def _applied(self) -> list[str]:
         return files.list_names(self.spark, f"{self.path}/applied")
 
-    def _data_path(self, folder: str) -> str:
-        return f"{self.path}/data/{folder}"
-
-    def _overlay(self, table: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = table.join(changes, list(self.keys), "left_anti")
-        return kept.select(*table.columns).unionByName(changes.select(*table.columns))
-
-    @staticmethod
-    def _last_snapshot(folders: Sequence[str]) -> int:
-        return max((index for index, name in enumerate(folders) if name.endswith(".snapshot")), default=0)
+    def _contents(self) -> _Contents:
+        applied = self._applied()
+        if not applied:
+            raise FileNotFoundError(f"No batch has been applied to the table at {self.path}")
+        return _Contents(**json.loads(files.read_marker(self.spark, f"{self.path}/contents/{applied[-1]}")))
+
+    def _data_path(self, *names: str) -> str:
+        return "/".join([self.path, "data", *names])
+
+    def _parts_in(self, folder: str) -> list[str]:
+        return [name for name in files.list_names(self.spark, self._data_path(folder)) if name.startswith(_PART)]
+
+    def _part(self, contents: _Contents) -> Column:
+        values = (F.col(name).cast(contents.layout[name]) for name in self.part_by or self.keys)
+        return F.pmod(F.xxhash64(*values), F.lit(contents.parts)).alias(_PART)
+
+    def _write(self, rows: DataFrame, contents: _Contents, folder: str) -> None:
+        by_part = rows.select(*contents.layout, self._part(contents)).hint("rebalance", _PART)
+        by_part.write.partitionBy(_PART).parquet(self._data_path(folder))
+
+    def _scan(self, contents: _Contents, paths: Sequence[str]) -> DataFrame:
+        schema = ddl(contents.layout)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+
+    def _newest(self, contents: _Contents, parts: Sequence[str]) -> DataFrame:
+        oldest = self._scan(contents, [self._data_path(contents.folders[part][0], part) for part in parts])
+        later = [self._data_path(folder, part) for part in parts for folder in contents.folders[part][1:]]
+        if not later:
+            return oldest
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_folder"))
+        changes = (
+            self._scan(contents, later)
+            .withColumn("_folder", F.substring_index("_metadata.file_path", "/", -3))
+            .withColumn("_age", F.row_number().over(newest_first))
+            .filter(F.col("_age") == 1)
+            .select(*contents.layout)
+        )
+        return oldest.join(changes, list(self.keys), "left_anti").select(*contents.layout).union(changes)

@@ -27,7 +27,7 @@ _JUNCTION_HOUR = ("junction_name", "hour_start")
 
 def hourly_table(folder: OutputFolder) -> UpsertTable:
     """Violations, heavy vehicles and fines per junction and UTC hour."""
-    return UpsertTable(folder.spark, folder.path("live_hourly_counts"), _JUNCTION_HOUR)
+    return UpsertTable(folder.spark, folder.path("live_hourly_counts"), _JUNCTION_HOUR, part_by=["hour_start"])
 
 
 def stress_table(folder: OutputFolder) -> UpsertTable:
@@ -60,13 +60,13 @@ def start_junction_stress(uploads: Feed, folder: OutputFolder) -> list[Streaming
     A late record can add an hour in mid-series or raise the peak, which changes every weight after it.
     The hourly series are therefore stored too, and a batch recomputes the junctions that it touched.
     """
-    series = UpsertTable(folder.spark, folder.path("live_stress_hours"), _JUNCTION_HOUR)
+    series = UpsertTable(folder.spark, folder.path("live_stress_hours"), _JUNCTION_HOUR, part_by=["junction_name"])
 
     def update(changed_hours: DataFrame, batch_id: int) -> None:
         batch = str(batch_id)
         _upsert_batch(series, changed_hours, batch)
         touched = series.written_by(batch).select("junction_name").distinct()
-        stress = smoothed_stress(series.read().join(touched, "junction_name", "left_semi")).select(
+        stress = smoothed_stress(series.read_around(touched).join(touched, "junction_name", "left_semi")).select(
             "junction_name",
             "stress",
             stress_tier(F.col("stress")).alias("tier"),

@@ -17,7 +17,8 @@ from tests.samples import mapping
 
 def test_csv_report_reads_back_unchanged(spark, tmp_path, many_partitions):
     layout = {"name": "string", "rank": "bigint", "score": "double"}
-    names = ["a,b", 'say "hi"', " padded\t", "", None, "two\nlines", "cr\r\nlf", "cr\r", "ಮಾರ್ಗ", "\\", '""', "#1", "null"]
+    names = ["a,b", 'say "hi"', " padded\t", "", None, "two\nlines", "cr\r\nlf", "cr\r"]
+    names += ["ಮಾರ್ಗ", "\\", '""', "#1", "null"]
     rows = [(name, rank, rank / 3 if rank % 2 else None) for rank, name in enumerate(names)]
     write_csv(spark.createDataFrame(rows, ddl(layout)), str(tmp_path / "report"), layout, "rank")
     assert read_csv(spark, str(tmp_path / "report"), layout).orderBy("rank").collect() == rows
@@ -32,19 +33,21 @@ def test_csv_parts_are_headed_and_in_rank_order(spark, tmp_path, many_partitions
     assert [line for part in parts for line in part[1:]] == [f"{n}," for n in range(50)]
 
 
-@pytest.mark.parametrize(("elements_per_document", "documents"), [(1000, 1), (20, 3)])
-def test_graph_export_reads_back_to_the_same_graph(spark, tmp_path, elements_per_document, documents):
+@pytest.mark.parametrize("count", [0, 1, 30])
+def test_the_parts_of_a_graph_export_are_one_document_that_reads_back(spark, tmp_path, many_partitions, count):
     nodes = spark.createDataFrame(
-        [(f'J "{n}"', n / 7 if n else None, 74.0, 0.5, n, 1, 1, 1 / 30) for n in range(30)],
+        [(f'J\n"{n}"', n / 7 if n else None, 74.0, 0.5, n, 1, 1, 1 / 30) for n in range(count)],
         ddl({"junction_name": "string", **NODE_ATTRIBUTES}),
     )
     edges = spark.createDataFrame(
-        [(f'J "{n}"', f'J "{n + 1}"', 10.5, 0.086957) for n in range(29)],
+        [(f'J\n"{n}"', f'J\n"{n + 1}"', 10.5, 0.086957) for n in range(count - 1)],
         "source string, target string, distance_m double, weight double",
     )
-    write_node_link(nodes, edges, str(tmp_path / "graph"), elements_per_document)
-    written = [json.loads(line) for part in (tmp_path / "graph").glob("*.json") for line in part.open()]
-    assert [document["directed"] for document in written] == [True] * documents
+    write_node_link(nodes, edges, str(tmp_path / "graph"))
+    parts = sorted((tmp_path / "graph").glob("part-*"))
+    document = json.loads("".join(part.read_text() for part in parts))
+    assert len(parts) > 1 and document["directed"]
+    assert (len(document["nodes"]), len(document["links"])) == (count, edges.count())
     for read, original in zip(read_node_link(spark, str(tmp_path / "graph")), (nodes, edges)):
         assert_same_rows(read, original)
 
@@ -76,13 +79,25 @@ def pairs(spark, **entries):
 
 
 def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path):
-    stored = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=3)
+    stored = UpsertTable(spark, str(tmp_path), ["key"], parts=1, max_folders=3)
     expected = {}
     for batch, changes in enumerate([{"a": 1, "b": 1}, {"b": 2}, {"b": None, "c": 3}, {"a": 4}, {}, {"c": 6}]):
         stored.upsert(pairs(spark, **changes), str(batch))
         expected |= changes
         assert mapping(stored.read(), "key", "value") == expected
-    assert len(stored.superseded_paths()) == 3
+    assert len(stored.superseded_paths()) == 4
+
+
+def test_a_one_key_batch_reads_and_rewrites_only_its_own_part(spark, tmp_path):
+    stored = UpsertTable(spark, str(tmp_path), ["key"], parts=8, max_folders=2)
+    stored.upsert(pairs(spark, **{f"k{n}": 0 for n in range(400)}), "start")
+    before = set(stored.read().inputFiles())
+    own = set(stored.read_around(pairs(spark, k7=1)).inputFiles())
+    for value in (1, 2):
+        stored.upsert(pairs(spark, k7=value), str(value))
+    after = set(stored.read().inputFiles())
+    assert (len(before), len(own), len(after)) == (8, 1, 8) and before - after == own
+    assert mapping(stored.read(), "key", "value") == {f"k{n}": 2 * (n == 7) for n in range(400)}
 
 
 def test_a_repeated_batch_changes_nothing(spark, tmp_path):
