@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +32,8 @@ TICKET_VERSION = (
 )
 ALERT_COLUMNS = ("row_id", "junction_name", "vehicle_type", "cis", "anomaly_score")
 
+_LANES = 64
+
 
 def start_distinct_tickets(uploads: Feed, folder: OutputFolder) -> list[StreamingQuery]:
     """Append each new version of a ticket to `distinct_tickets`; quarantine rows without a number."""
@@ -95,13 +94,8 @@ def start_anomaly_alerts(uploads: Feed, folder: OutputFolder, settings: Settings
 def _first_copies(rows: DataFrame) -> DataFrame:
     """Drop rows seen before.
 
-    Streaming de-duplication shuffles every copy to one task, so copies are first thinned out within
-    each Arrow batch.
+    Streaming de-duplication sends every copy of a row to one task. Copies are therefore first thinned out in
+    several lanes, chosen by the input partition, and only each lane's first copy goes on.
     """
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(thinned, rows.schema).dropDuplicates()
+    in_lanes = rows.withColumn("_lane", F.spark_partition_id() % _LANES).dropDuplicates()
+    return in_lanes.drop("_lane").dropDuplicates()
