@@ -1,7 +1,7 @@
 """Refresh every output from raw violations, and pick up again after a stop.
 
-A finished stage leaves a stamp: a digest of the settings and of the stamps of the stages it read,
-which go back to a fingerprint of the input files. A stage is skipped only while its stamp still holds.
+A finished stage leaves a stamp: a digest of the settings that it uses, of the files that it read and of
+the files that it wrote. A stage is skipped only while all three are unchanged.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.jobs import stages
+from kerbflow.jobs.intake import quarantine_lines
 from kerbflow.jobs.outputs import OUTPUTS, MissingOutputError, OutputFolder
-from kerbflow.operators import dashboard
 from kerbflow.settings import DEFAULTS, Settings
 from kerbflow.sources import files
 from kerbflow.sources.exports import read_violations_csv
@@ -28,53 +28,67 @@ log = logging.getLogger(__name__)
 
 
 class Stage(NamedTuple):
-    """A step of the refresh, the earlier stages that it reads, and the outputs that it publishes."""
+    """A step of the refresh, with the earlier stages and the sections of the settings that it reads.
+
+    It `publishes` outputs for users, and `keeps` others for later stages and jobs.
+    """
 
     name: str
+    run: Callable[..., object]
     needs: tuple[str, ...]
+    sections: tuple[str, ...]
     publishes: tuple[str, ...]
-    run: Callable[[DataFrame, OutputFolder, Settings], object]
+    keeps: tuple[str, ...] = ()
+
+
+def _score(input_path: str, input_format: str, folder: OutputFolder, settings: Settings) -> None:
+    if input_format == "csv":
+        raw, set_aside = read_violations_csv(folder.spark, input_path)
+        quarantine_lines(set_aside, folder)
+    else:
+        raw = require_columns(folder.spark.read.parquet(input_path), RAW_VIOLATIONS, input_path)
+    stages.write_scored(raw, folder, settings)
 
 
-def _stress(raw: DataFrame, folder: OutputFolder, settings: Settings) -> None:
+def _stress(folder: OutputFolder, settings: Settings) -> None:
     stages.write_stress(folder.read("scored"), folder)
 
 
-def _graph(raw: DataFrame, folder: OutputFolder, settings: Settings) -> None:
+def _graph(folder: OutputFolder, settings: Settings) -> None:
     stages.write_graph(folder.read("scored"), folder.read("stress"), folder, settings)
 
 
-def _priorities(raw: DataFrame, folder: OutputFolder, settings: Settings) -> None:
+def _priorities(folder: OutputFolder, settings: Settings) -> None:
     stages.write_priorities(*map(folder.read, ("scored", "stress", "graph_nodes")), folder, settings)
 
 
-def _attribution(raw: DataFrame, folder: OutputFolder, settings: Settings) -> None:
+def _attribution(folder: OutputFolder, settings: Settings) -> None:
     stages.write_attribution(folder.read("scored"), folder, settings)
 
 
-def _scenarios(raw: DataFrame, folder: OutputFolder, settings: Settings) -> None:
+def _scenarios(folder: OutputFolder, settings: Settings) -> None:
     stages.write_scenarios(folder.read("scored"), folder.read("priorities"), folder)
 
 
-def _anomalies(raw: DataFrame, folder: OutputFolder, settings: Settings) -> None:
+def _anomalies(folder: OutputFolder, settings: Settings) -> None:
     stages.write_anomalies(folder.read("scored"), folder, settings)
     stages.write_hotspots(folder.read("scored"), folder)
 
 
-def _returns(raw: DataFrame, folder: OutputFolder, settings: Settings) -> None:
+def _returns(folder: OutputFolder, settings: Settings) -> None:
     stages.write_roi(folder.read("scored"), folder.read("priorities"), folder, settings)
     stages.write_roster(folder.read("priorities"), folder)
 
 
 STAGES = (
-    Stage("score", (), ("scored",), stages.write_scored),
-    Stage("stress", ("score",), ("stress",), _stress),
-    Stage("graph", ("score", "stress"), ("graph",), _graph),
-    Stage("priorities", ("score", "stress", "graph"), ("priorities",), _priorities),
-    Stage("attribution", ("score",), ("attribution",), _attribution),
-    Stage("scenarios", ("score", "priorities"), ("scenarios",), _scenarios),
-    Stage("anomalies", ("score",), ("anomalies", "hotspots"), _anomalies),
-    Stage("returns", ("score", "priorities"), ("roi", "roster"), _returns),
+    Stage("score", _score, (), ("impact",), ("scored",)),
+    Stage("stress", _stress, ("score",), (), ("stress",)),
+    Stage("graph", _graph, ("score", "stress"), ("spatial",), ("graph",), ("graph_nodes", "graph_edges")),
+    Stage("priorities", _priorities, ("score", "stress", "graph"), ("priority", "patrol"), ("priorities",)),
+    Stage("attribution", _attribution, ("score",), ("impact", "forecast", "validation"), ("attribution",)),
+    Stage("scenarios", _scenarios, ("score", "priorities"), (), ("scenarios",)),
+    Stage("anomalies", _anomalies, ("score",), ("anomaly",), ("anomalies", "hotspots"), ("anomaly_model",)),
+    Stage("returns", _returns, ("score", "priorities"), ("economics",), ("roi", "roster")),
 )
 STAGE_NAMES = tuple(stage.name for stage in STAGES)
 
@@ -92,22 +106,20 @@ def refresh(
     """
     if unknown := set(only) - set(STAGE_NAMES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {', '.join(STAGE_NAMES)}")
-    spark = folder.spark
-    raw = read_violations_csv(spark, input_path) if input_format == "csv" else spark.read.parquet(input_path)
-    require_columns(raw, RAW_VIOLATIONS, input_path)
-
     durations = {}
     for stage in (stage for stage in STAGES if stage.name in only):
-        sources = [_stamp_of(folder, name, stage) for name in stage.needs] or [_fingerprint(spark, input_path)]
-        stamp = hashlib.sha256(repr((sources, settings)).encode()).hexdigest()
-        stamp_path = _stamp_path(folder, stage.name)
-        if files.read_marker(spark, stamp_path) == stamp and all(map(folder.is_written, stage.publishes)):
+        if stage.needs:
+            source, read = (), [_finished_files(folder, needed, stage) for needed in stage.needs]
+        else:
+            source, read = (input_path, input_format), _fingerprint(folder.spark, input_path)
+        basis = (read, [getattr(settings, section) for section in stage.sections])
+        stamp_path = folder.path(f"_stamps/{stage.name}")
+        if files.read_marker(folder.spark, stamp_path) == _digest(basis, _written_files(folder, stage)):
             log.info("Stage %s is up to date", stage.name)
             continue
         started = time.monotonic()
-        files.write_marker(spark, stamp_path, "")
-        stage.run(raw, folder, settings)
-        files.write_marker(spark, stamp_path, stamp)
+        stage.run(*source, folder, settings)
+        files.write_marker(folder.spark, stamp_path, _digest(basis, _written_files(folder, stage)))
         durations[stage.name] = time.monotonic() - started
         log.info("Stage %s took %.1f s", stage.name, durations[stage.name])
     return durations
@@ -128,20 +140,20 @@ def inventory(folder: OutputFolder) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def overview(folder: OutputFolder) -> DataFrame:
-    """The dashboard's headline figures from written outputs; it stops if one of them is missing."""
-    return dashboard.overview(*map(folder.read, ("scored", "stress", "anomalies", "hotspots")))
+def _written_files(folder: OutputFolder, stage: Stage) -> list[list[str]]:
+    """The file names of each of a stage's outputs. Spark names the files of every write differently."""
+    return [files.list_names(folder.spark, folder.path(name)) for name in (*stage.publishes, *stage.keeps)]
 
 
-def _stamp_path(folder: OutputFolder, stage: str) -> str:
-    return folder.path(f"_stamps/{stage}")
+def _finished_files(folder: OutputFolder, needed: str, stage: Stage) -> list[list[str]]:
+    written = _written_files(folder, STAGES[STAGE_NAMES.index(needed)])
+    if not all("_SUCCESS" in names for names in written):
+        raise MissingOutputError(f"Stage '{stage.name}' needs stage '{needed}' to finish in {folder.root} first")
+    return written
 
 
-def _stamp_of(folder: OutputFolder, needed: str, stage: Stage) -> str:
-    stamp = files.read_marker(folder.spark, _stamp_path(folder, needed))
-    if not stamp:
-        raise MissingOutputError(f"Stage '{stage.name}' needs stage '{needed}' to finish in {folder.root} first")
-    return stamp
+def _digest(*values: object) -> str:
+    return hashlib.sha256(repr(values).encode()).hexdigest()
 
 
 def _fingerprint(spark: SparkSession, path: str) -> str:

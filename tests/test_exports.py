@@ -1,14 +1,18 @@
 """The broken CSV lines in this file are made up for the tests."""
 
+import csv
 import gzip
 from itertools import product
 
 import pytest
 
 from kerbflow.jobs.intake import ingest_folder
+from kerbflow.jobs.refresh import refresh
 from kerbflow.operators.cleaning import clean
 from kerbflow.operators.scoring import score
 from kerbflow.plans import intake
+from kerbflow.runtime import materialize, partition_count
+from kerbflow.sources import exports
 from kerbflow.sources.exports import parse_export_lines, read_export_lines, read_violations_csv
 from kerbflow.sources.schemas import TICKET_FIELDS, SchemaError
 from tests.comparison import assert_same_rows
@@ -116,8 +120,48 @@ def test_ingest_query_scores_exactly_the_usable_lines(spark, data_root):
 def test_full_export_may_hold_line_breaks(spark, tmp_path):
     path = tmp_path / "all.csv"
     path.write_text(f'remarks,{HEADER}\n"two\nlines",{export_line(hour_ist="8.0")}\n,{export_line(ticket_id=2)}\n')
-    rows = read_violations_csv(spark, str(path)).orderBy("row_id").select("remarks", "ticket_id", "hour_ist")
-    assert rows.collect() == [("two\nlines", 1, 8), (None, 2, 12)]
+    records, set_aside = read_violations_csv(spark, str(path))
+    rows = records.orderBy("row_id").select("remarks", "ticket_id", "hour_ist")
+    assert rows.collect() == [("two\nlines", 1, 8), (None, 2, 12)] and set_aside.isEmpty()
+    (tmp_path / "other.csv").write_text(f"{HEADER}\n{export_line()}")
+    with pytest.raises(SchemaError, match="other.csv: header differs"):
+        read_violations_csv(spark, str(tmp_path))
     path.write_text("ticket_id\n1\n")
-    with pytest.raises(SchemaError, match="latitude is missing"):
+    with pytest.raises(SchemaError, match="all.csv: header lacks .*latitude"):
         read_violations_csv(spark, str(path))
+
+
+def test_a_refresh_from_csv_scores_or_quarantines_every_line(spark, folder, tmp_path):
+    lines = [export_line(ticket_id=n) for n in range(104)]
+    broken = {3: export_line(junction_name='"never closed'), 50: lines[50][:30], 70: HEADER, 90: 'stray" quote'}
+    (tmp_path / "all.csv").write_text("\n".join([HEADER, *(broken.get(n, line) for n, line in enumerate(lines))]))
+    refresh(str(tmp_path / "all.csv"), folder, only=["score"], input_format="csv")
+    assert values(folder.read("scored"), "ticket_id") == [n for n in range(104) if n not in broken]
+    assert values(spark.read.parquet(folder.path("quarantine/export_lines")), "line", "line_id") == [*broken.values()]
+
+
+def test_one_large_export_is_read_in_several_tasks(spark, tmp_path, monkeypatch):
+    remarks = ["plain", "a\nb", "\n", 'ends "so"\n', "\nstarts so", 'x\n\n"",y\n,', "1\n2\n3\n4\n5"] * 60
+    with (tmp_path / "all.csv").open("w") as export:
+        rows = ([text, n, *ticket().values(), text] for n, text in enumerate(remarks))
+        csv.writer(export).writerows([["before", "row_id", *TICKET_FIELDS, "after"], *rows])
+    stored = []
+    monkeypatch.setattr(exports, "MAX_RECORD_LINES", 16)
+    monkeypatch.setattr(exports, "materialize", lambda lines: stored.append(materialize(lines)) or stored[-1])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        records, set_aside = read_violations_csv(spark, str(tmp_path / "all.csv"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert values(records, "before") == values(records, "after") == remarks and set_aside.isEmpty()
+    assert partition_count(stored[0]) > 4
+
+
+def test_upper_case_names_are_read_and_other_files_are_reported(spark, folder, tmp_path, caplog):
+    source = tmp_path / "exports"
+    (source / "older").mkdir(parents=True)
+    for number, name in enumerate(["a.csv", "B.CSV", "c.txt", "_d.csv", "older/e.csv"]):
+        (source / name).write_text(f"{HEADER}\n{export_line(ticket_id=number)}")
+    assert values(ingest_folder(str(source), folder), "ticket_id", "ticket_id") == [0, 1]
+    unread = spark.read.parquet(folder.path("quarantine/unread_files"))
+    assert values(unread, "file_name", "file_name") == ["_d.csv", "c.txt", "older"] and "c.txt" in caplog.text
