@@ -56,6 +56,12 @@ def junction_profiles(scored: DataFrame) -> DataFrame:
     )
 
 
+def home_stations(records: DataFrame) -> DataFrame:
+    """Only the `police_station` of `junction_profiles`: the one that writes most of each junction's tickets."""
+    by_station = records.filter(is_named()).groupBy("junction_name", "police_station").count()
+    return by_station.groupBy("junction_name").agg(most_frequent("police_station", "count").alias("police_station"))
+
+
 def coordinate_sums() -> list[Column]:
     """Aggregates over records from which `centroid` can later average any union of groups."""
     return [

@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.numeric import round_even
-from kerbflow.operators.cleaning import is_named
-from kerbflow.operators.junctions import most_frequent
+from kerbflow.operators.junctions import home_stations
 from kerbflow.operators.ranking import top_per_group
 from kerbflow.settings import DAY_NAMES
 from kerbflow.sources.schemas import SHIFT_TEMPLATES, ddl
 from kerbflow.sources.tables import small_table
 
 SHIFT_COLUMNS = ("slot_id", "plan_name", "day_name", "shift_name", "shift_hours", "officer_count", "is_peak")
+MAX_BROADCAST_SHIFTS = 10_000
 
 
 class Shift(NamedTuple):
@@ -63,33 +63,19 @@ def territory_rosters(ranked: DataFrame, template: DataFrame) -> DataFrame:
 
 def stations(records: DataFrame) -> DataFrame:
     """The stations that have a territory: those that write the most tickets of some junction."""
-    return (
-        records.filter(is_named())
-        .groupBy("junction_name", "police_station")
-        .count()
-        .groupBy("junction_name")
-        .agg(most_frequent("police_station", "count").alias("police_station"))
-        .select("police_station")
-        .dropna()
-        .distinct()
-    )
+    return home_stations(records).select("police_station").dropna().distinct()
 
 
-def with_shifts(territories: DataFrame, template: DataFrame, shifts_per_page: int = 1000) -> DataFrame:
-    """Repeat each territory's row for every shift of `template`.
+def with_shifts(territories: DataFrame, template: DataFrame) -> DataFrame:
+    """The product of the territories and the shifts of `template`, which is what a roster is.
 
-    The template is packed into pages of bounded size, normally one, and each territory is joined to
-    the pages by number.
+    A template of the usual few rows goes to every task as one value.
     """
-    pages = template.count() // shifts_per_page + 1
-    packed = template.groupBy(F.pmod(F.hash("slot_id"), F.lit(pages)).alias("_page")).agg(
-        F.collect_list(F.struct(*SHIFT_COLUMNS, "zone_count")).alias("_shifts")
-    )
-    return (
-        territories.withColumn("_page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
-        .join(packed, "_page")
-        .select(*territories.columns, F.inline("_shifts"))
-    )
+    shifts = template.select(*SHIFT_COLUMNS, "zone_count")
+    if shifts.count() > MAX_BROADCAST_SHIFTS:
+        return territories.crossJoin(shifts)
+    packed = shifts.agg(F.collect_list(F.struct("*"))).scalar()
+    return territories.withColumn("_shifts", packed).select(*territories.columns, F.inline("_shifts"))
 
 
 def summary_figures() -> list[Column]:

@@ -122,9 +122,11 @@ def test_roster_document(spark, folder):
     assert values(stages.write_roster(priorities(spark), folder), "zones_assigned", "day_name") == [[]] * 21
 
 
-def test_a_template_of_several_pages_reaches_every_station(spark):
+@pytest.mark.parametrize("broadcast_shifts", [4, 1000])
+def test_a_template_of_any_size_reaches_every_station(spark, monkeypatch, broadcast_shifts):
+    monkeypatch.setattr(rosters, "MAX_BROADCAST_SHIFTS", broadcast_shifts)
     stations = spark.createDataFrame([("North",), ("South",)], ["police_station"])
-    shifts = rosters.with_shifts(stations, rosters.standard_template(spark), shifts_per_page=4)
+    shifts = rosters.with_shifts(stations, rosters.standard_template(spark))
     expected = [(station, slot) for station in ("North", "South") for slot in range(1, 22)]
     assert sorted(shifts.select("police_station", "slot_id").collect()) == expected
 
