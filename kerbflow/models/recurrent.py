@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.stress import LOOK_BACK, smoothed_stress, training_windows, with_load
+from kerbflow.operators.stress import LOOK_BACK, SMOOTHING, smoothed_stress, training_windows, with_load
 from kerbflow.runtime import materialize
 from kerbflow.settings import SEED
 
@@ -22,6 +22,7 @@ UNITS = 16
 EPOCHS = 15
 BATCH_ROWS = 64
 LEARNING_RATE = 0.005
+BACKTEST_FORECASTS = ("model", "smoothing", "last_hour", "train_mean")
 
 _HOURS_PER_TASK = 4000
 _MAX_TASKS = 100_000
@@ -30,10 +31,8 @@ _MAX_TASKS = 100_000
 def forecast_stress(hourly: DataFrame, seed: int = SEED) -> DataFrame:
     """Predict the load of each junction's next active hour. Short series fall back on smoothing."""
     hourly = materialize(hourly)
-    # Training dwarfs the size of the rows, so tasks are kept far smaller than Spark would make them.
-    spread = hourly.repartition(min(hourly.count() // _HOURS_PER_TASK + 1, _MAX_TASKS), "junction_name")
     learned = (
-        training_windows(with_load(spread))
+        training_windows(with_load(_in_training_tasks(hourly)))
         .groupBy("junction_name")
         .applyInPandas(lambda windows: _forecast_junction(windows, seed), "junction_name string, learned double")
     )
@@ -53,12 +52,52 @@ def forecast_stress(hourly: DataFrame, seed: int = SEED) -> DataFrame:
     )
 
 
+def backtest_stress(hourly: DataFrame, seed: int = SEED) -> DataFrame:
+    """Each junction's errors on the last fifth of its hours: of a network trained on the others, and of naive rules.
+
+    Loads are relative to the busiest training hour. Junctions with too few training hours get no row.
+    """
+    errors = ", ".join(f"{forecast}_rmse double" for forecast in BACKTEST_FORECASTS)
+    schema = f"junction_name string, train_hours bigint, test_hours bigint, {errors}"
+    by_junction = _in_training_tasks(materialize(hourly)).groupBy("junction_name")
+    return by_junction.applyInPandas(lambda hours: _backtest_junction(hours, seed), schema)
+
+
+def _in_training_tasks(hourly: DataFrame) -> DataFrame:
+    """Training dwarfs the size of the rows, so tasks are kept far smaller than Spark would make them.
+
+    Hours become numbers, as pandas would get local times, in which one hour a year can occur twice.
+    """
+    tasks = min(hourly.count() // _HOURS_PER_TASK + 1, _MAX_TASKS)
+    return hourly.withColumn("hour_start", F.unix_seconds("hour_start")).repartition(tasks, "junction_name")
+
+
+def _trained_network(name: str, histories: np.ndarray, targets: np.ndarray, seed: int) -> GatedNetwork:
+    network = GatedNetwork(np.random.default_rng([seed, zlib.crc32(name.encode())]))
+    network.fit(histories, targets)
+    return network
+
+
+def _backtest_junction(hours: pd.DataFrame, seed: int) -> pd.DataFrame:
+    name, counts = hours["junction_name"].iloc[0], hours.sort_values("hour_start")["violations"].to_numpy()
+    known = len(counts) - len(counts) // 5
+    if known < MIN_HOURS:
+        return pd.DataFrame()
+    loads = counts / counts[:known].max()
+    histories = np.lib.stride_tricks.sliding_window_view(loads[:-1], LOOK_BACK)
+    network = _trained_network(name, histories[: known - LOOK_BACK], loads[LOOK_BACK:known], seed)
+    smoothed = pd.Series(loads).ewm(alpha=SMOOTHING, adjust=False).mean().clip(0, 1).to_numpy()
+    before = slice(known - 1, -1)
+    forecasts = network.predict(histories[known - LOOK_BACK :]), smoothed[before], loads[before], loads[:known].mean()
+    errors = (np.sqrt(np.mean((loads[known:] - forecast) ** 2)) for forecast in forecasts)
+    return pd.DataFrame([[name, known, len(counts) - known, *errors]])
+
+
 def _forecast_junction(windows: pd.DataFrame, seed: int) -> pd.DataFrame:
     windows = windows.sort_values("hour_start")
     name = windows["junction_name"].iloc[0]
     histories, targets = np.stack(windows["history"]), windows["target"].to_numpy()
-    network = GatedNetwork(np.random.default_rng([seed, zlib.crc32(name.encode())]))
-    network.fit(histories, targets)
+    network = _trained_network(name, histories, targets, seed)
     latest = np.append(histories[-1, 1:], targets[-1])
     return pd.DataFrame({"junction_name": [name], "learned": network.predict(latest[None, :])})
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.jobs import stages
+from kerbflow.models.recurrent import backtest_stress
 from kerbflow.operators import graph, junctions, spatial, stress
 from kerbflow.plans import inputs
 
@@ -34,6 +35,11 @@ def forecast_junction_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.write_stress(inputs.records(spark, data_dir), inputs.new_folder(spark))
 
 
+def backtest_junction_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each junction's network predicts its latest hours, against smoothing and two naive forecasts."""
+    return backtest_stress(stress.hourly_counts(inputs.records(spark, data_dir)))
+
+
 def junction_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each junction's volume, mean impact, centroid, latest violation, validated share and station."""
     return junctions.junction_profiles(inputs.scored(spark, data_dir))

@@ -2,10 +2,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbflow.models.recurrent import GatedNetwork, forecast_stress
+from kerbflow.models.recurrent import GatedNetwork, backtest_stress, forecast_stress
 from kerbflow.operators.cleaning import clean
 from kerbflow.operators.stress import hourly_counts, smoothed_stress, stress_tier
-from kerbflow.plans.junctions import forecast_junction_stress
+from kerbflow.plans.junctions import backtest_junction_stress, forecast_junction_stress
 from tests.samples import at, mapping, raw, values
 
 
@@ -63,3 +63,16 @@ def test_forecasts_of_long_series_stay_near_their_means(spark, data_root):
     long_series = forecast_junction_stress(spark, str(data_root / "sf0.01")).filter("data_hours >= 300").collect()
     gaps = [abs(row.predicted_stress_next_h - row.historical_mean_stress) for row in long_series]
     assert 0.001 < np.mean(gaps) < 0.05
+
+
+def test_the_backtest_scores_the_last_fifth_against_the_training_peak(spark):
+    rows = backtest_stress(hourly(spark, level=[2] * 10 + [4, 1], short=[1] * 11, rhythm=[5, 1] * 200)).collect()
+    level, rhythm = sorted(rows)
+    assert level[:3] == ("level", 10, 2)
+    assert level[4:] == pytest.approx([np.sqrt(1.25 / 2), np.sqrt(3.25 / 2), np.sqrt(1.25 / 2)])
+    assert rhythm.model_rmse < 0.5 * rhythm.train_mean_rmse < rhythm.smoothing_rmse < rhythm.last_hour_rmse
+
+
+def test_backtested_networks_keep_up_with_the_training_mean(spark, data_root):
+    rows = backtest_junction_stress(spark, str(data_root / "sf0.01")).filter("train_hours >= 300").toPandas()
+    assert rows["train_mean_rmse"].mean() != rows["model_rmse"].mean() <= 1.1 * rows["train_mean_rmse"].mean()
