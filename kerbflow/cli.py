@@ -11,12 +11,12 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from kerbflow.jobs import evaluation, intake, refresh
+from kerbflow.jobs import evaluation, intake, predictions, refresh, route_maps, training, views
 from kerbflow.jobs.outputs import OutputFolder
 from kerbflow.plans.catalog import ready_made_queries
 from kerbflow.runtime import session_builder
 from kerbflow.settings import DEFAULTS, Settings, override
-from kerbflow.sources.schemas import RAW_VIOLATIONS, TICKET_REVIEWS
+from kerbflow.sources.schemas import RAW_VIOLATIONS, SAVED_FILTERS, TICKET_REVIEWS
 from kerbflow.sources.tables import read_table, write_table
 from kerbflow.streaming import events, live_tables
 from kerbflow.streaming.feeds import Feed, await_all
@@ -73,7 +73,43 @@ def _evaluate(args: argparse.Namespace, folder: OutputFolder, settings: Settings
 
 def _overview(args: argparse.Namespace, folder: OutputFolder, settings: Settings) -> None:
     """Show the headline figures of a refreshed folder."""
-    refresh.overview(folder).show(vertical=True)
+    views.compute("overview_kpis", folder).show(vertical=True)
+
+
+def _train(args: argparse.Namespace, folder: OutputFolder, settings: Settings) -> None:
+    """Train both tree models on the scored table and save them."""
+    if args.search:
+        training.train_tuned_models(folder.read("scored"), folder, settings).show(truncate=False)
+    else:
+        training.train_forecaster(folder.read("scored"), folder, settings)
+        training.train_classifier(folder.read("scored"), folder, settings)
+
+
+def _predict(args: argparse.Namespace, folder: OutputFolder, settings: Settings) -> None:
+    """Apply the saved validation classifier to a folder of CSV exports."""
+    predictions.predict_exports(args.model or folder.path(training.CLASSIFIER), args.input, folder)
+
+
+def _outlook(args: argparse.Namespace, folder: OutputFolder, settings: Settings) -> None:
+    """Forecast the hour after the scored table ends, with the saved forecaster."""
+    predictions.issue_outlook(args.model or folder.path(training.FORECASTER), folder.read("scored"), folder).show()
+
+
+def _review_queue(args: argparse.Namespace, folder: OutputFolder, settings: Settings) -> None:
+    """Queue each station's unreviewed tickets by their chance of validation."""
+    reviews = read_table(folder.spark, args.input, TICKET_REVIEWS)
+    predictions.write_review_queue(folder.read("scored"), folder.read("attribution"), reviews, folder, settings)
+
+
+def _route_maps(args: argparse.Namespace, folder: OutputFolder, settings: Settings) -> None:
+    """Export every station's weekly patrol routes, ready to draw."""
+    route_maps.export_route_maps(folder.read("scored"), folder.read("priorities"), folder, settings)
+
+
+def _publish(args: argparse.Namespace, folder: OutputFolder, settings: Settings) -> None:
+    """Store the dashboard's views of a refreshed folder, without training anything."""
+    filters = read_table(folder.spark, args.filters, SAVED_FILTERS) if args.filters else None
+    views.publish(folder, filters, args.target or folder.path("views"), args.view or views.VIEWS, settings)
 
 
 def _query(args: argparse.Namespace, folder: OutputFolder, settings: Settings) -> None:
@@ -111,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--input", required=True, help=source)
         sub.add_argument("--output", required=True, help="the output folder")
         sub.add_argument("--settings", type=Path, help="a JSON file of settings to override")
+        sub.add_argument("--tuned", action="store_true", help="use the model settings that `train --search` found")
         return sub
 
     sub = command("refresh", _refresh, "raw violations")
@@ -136,6 +173,17 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--search", action="store_true", help="add the search over settings")
     sub.add_argument("--cross-validate", action="store_true", help="add cross-validation")
 
+    command("train", _train).add_argument("--search", action="store_true", help="search for the best settings first")
+    for sub in (command("predict", _predict, "a folder of CSV files"), command("outlook", _outlook)):
+        sub.add_argument("--model", help="a saved model, if not the one in the output folder")
+    command("review-queue", _review_queue, "reviews in Parquet")
+    command("route-maps", _route_maps)
+
+    sub = command("publish", _publish)
+    sub.add_argument("--filters", help="saved filters in Parquet")
+    sub.add_argument("--target", help="where the views go, if not to `views` in the output folder")
+    sub.add_argument("--view", action="append", choices=views.VIEWS, metavar="name", help="any of: %(choices)s")
+
     sub = command("query", _query, "the folder of input tables")
     sub.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of: %(choices)s")
 
@@ -154,7 +202,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         settings = override(DEFAULTS, json.loads(args.settings.read_text())) if args.settings else DEFAULTS
         spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-        args.run(args, OutputFolder(spark, args.output), settings)
+        folder = OutputFolder(spark, args.output)
+        args.run(args, folder, training.tuned_settings(folder, settings) if args.tuned else settings)
     except (ValueError, FileNotFoundError, AnalysisException) as error:
         log.error("%s", error)
         return 1

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+import numpy as np
+import pandas as pd
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +18,12 @@ from kerbflow.runtime import materialize
 class Calibration:
     """The best never-decreasing map from the column `score` to the validated share.
 
-    It is linear between fitted scores and level beyond them.
+    It takes the `shares` at the `boundaries`, is linear between them and level beyond them.
     """
 
     score: str
-    model: IsotonicRegressionModel | None
+    boundaries: list[float]
+    shares: list[float]
 
     @classmethod
     def fit(cls, rows: DataFrame, score: str) -> Calibration:
@@ -28,16 +31,18 @@ class Calibration:
         records = F.col("positives") + F.col("negatives")
         points = materialize(
             score_counts(rows, score).select("score", F.col("positives") / records, records)
-        ).toDF("_score", "share", "records")
-        regression = IsotonicRegression(
-            featuresCol="_score", labelCol="share", weightCol="records", predictionCol="_calibrated"
-        )
-        return cls(score, None if points.isEmpty() else regression.fit(points))
+        ).toDF("score", "share", "records")
+        if points.isEmpty():
+            return cls(score, [], [])
+        model = IsotonicRegression(featuresCol="score", labelCol="share", weightCol="records").fit(points)
+        return cls(score, model.boundaries.toArray().tolist(), model.predictions.toArray().tolist())
 
     def apply(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the calibrated score. It is null without a score, or if there were no rows to fit on."""
-        if self.model is None:
+        if not self.boundaries:
             return rows.withColumn(name, F.lit(None).cast("double"))
-        calibrated = self.model.transform(rows.withColumn("_score", F.coalesce(self.score, F.lit(0.0))))
-        value = F.when(F.col(self.score).isNotNull(), F.col("_calibrated"))
-        return calibrated.select(*rows.columns, value.alias(name))
+
+        def interpolate(scores: pd.Series) -> pd.Series:
+            return pd.Series(np.interp(scores, self.boundaries, self.shares)).where(scores.notna())
+
+        return rows.withColumn(name, F.pandas_udf(interpolate, "double")(self.score))

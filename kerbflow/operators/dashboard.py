@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.numeric import SCORE_PLACES, exact_mean, in_units, round_even, share
-from kerbflow.operators.ranking import top, with_position
+from kerbflow.operators.junctions import on_map
+from kerbflow.operators.ranking import top, top_per_group, with_position
+from kerbflow.operators.sampling import generous_cut, random_order
+from kerbflow.operators.statistics import histogram
+from kerbflow.runtime import broadcast_if_small, materialize, materialize_as_table
 from kerbflow.settings import DAY_NAMES
 
 DEFAULT_VEHICLE_CHOICES = 6
 HOURS = range(24)
+HISTOGRAM_BINS = {"cis": 60, "validation_proba": 50, "anomaly_score": 60}
+MAP_SAMPLE_ROWS = 8000
+MAP_COLUMNS = ("row_id", "latitude", "longitude", "junction_name", "vehicle_type", "hour_ist", "cis")
+
+_FILTER_FIELDS = ["hour_ist", "weekend", "vehicle_type"]
 
 
 def overview(scored: DataFrame, stress: DataFrame, anomalies: DataFrame, hotspots: DataFrame) -> DataFrame:
@@ -57,6 +67,30 @@ def busiest(records: DataFrame, by: str, count: int, *figures: Column) -> DataFr
     return top(groups, [F.desc("violations"), by], count).select(by, "position", *groups.columns[1:])
 
 
+def top_vehicle_types(records: DataFrame) -> DataFrame:
+    """The ten vehicle types with the most violations."""
+    return busiest(records, "vehicle_type", 10)
+
+
+def top_stations(scored: DataFrame) -> DataFrame:
+    """The ten stations with the most violations, with their mean impact."""
+    return busiest(scored, "police_station", 10, exact_mean("cis").alias("avg_cis"))
+
+
+def impact_histogram(scored: DataFrame) -> DataFrame:
+    """The distribution of impact scores."""
+    return histogram(scored, "cis", HISTOGRAM_BINS["cis"])
+
+
+def score_histograms(**tables: DataFrame) -> DataFrame:
+    """For each `score=table`, the distribution of that score, under its `score_name`."""
+    parts = (
+        histogram(rows, score, HISTOGRAM_BINS[score]).select(F.lit(score).alias("score_name"), "*")
+        for score, rows in tables.items()
+    )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def vehicle_type_options(records: DataFrame) -> DataFrame:
     """All vehicle types in text order; the first few are the filter's default choice."""
     options = with_position(records.select("vehicle_type").distinct(), ["vehicle_type"], "position")
@@ -85,30 +119,9 @@ def slice_records(
 
 
 def filter_totals(scored: DataFrame, filters: DataFrame) -> DataFrame:
-    """Record count and mean impact under each saved filter.
-
-    Records are summed once by hour and day type, with and without the vehicle. A filter then joins to
-    the sums of the vehicles that it lists, or to those over all vehicles if it lists none.
-    """
-    detail = scored.groupBy("vehicle_type", "hour_ist", "weekend").agg(
-        F.count("*").alias("records"), F.sum(in_units(F.col("cis"))).alias("cis_units")
-    )
-    levels = [["hour_ist", "weekend", "vehicle_type"], ["hour_ist", "weekend"]]
-    sums = detail.groupingSets(levels, *levels[0]).agg(
-        F.sum("records").alias("records"), F.sum("cis_units").alias("cis_units")
-    )
-    choices = filters.withColumn("lists_none", F.coalesce(F.array_size("vehicle_types"), F.lit(0)) == 0)
-    matches = (
-        F.col("choice").eqNullSafe(F.col("vehicle_type"))
-        & (F.col("lists_none") | F.col("choice").isNotNull())
-        & F.col("hour_ist").between(
-            F.coalesce("hour_from", F.lit(HOURS[0])), F.coalesce("hour_to", F.lit(HOURS[-1]))
-        )
-        & _is_day_type(F.col("day_type"))
-    )
+    """Record count and mean impact under each saved filter."""
     return (
-        choices.withColumn("choice", F.explode_outer(F.array_distinct("vehicle_types")))
-        .join(sums, matches, "left")
+        _with_matching_sums(filters, scored)
         .groupBy("filter_id")
         .agg(
             F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
@@ -117,6 +130,35 @@ def filter_totals(scored: DataFrame, filters: DataFrame) -> DataFrame:
     )
 
 
+def filter_samples(scored: DataFrame, filters: DataFrame, size: int = MAP_SAMPLE_ROWS) -> DataFrame:
+    """Under each saved filter, the `MAP_COLUMNS` of the rows that `sample_rows` would draw from its matches.
+
+    The filters' totals give each a cut on the draws, so one pass pairs only a few records with any filter.
+    """
+    cells = materialize_as_table(
+        _with_matching_sums(filters, scored)
+        .dropna(subset="records")
+        .select(
+            "filter_id",
+            F.struct(*_FILTER_FIELDS).alias("cell"),
+            F.sum("records").over(Window.partitionBy("filter_id")).alias("eligible"),
+        )
+    )
+    any_vehicle = F.lit(None).cast("string").alias("vehicle_type")
+    own_cells = F.array(F.struct(*_FILTER_FIELDS), F.struct(*_FILTER_FIELDS[:-1], any_vehicle))
+    records = scored.select(*MAP_COLUMNS, random_order("row_id").alias("draw"), F.explode(own_cells).alias("cell"))
+    paired = records.join(broadcast_if_small(cells), "cell")
+    wanted = cells.dropDuplicates(["filter_id"]).agg(F.sum(F.least("eligible", F.lit(size)))).first()[0] or 0
+    cut_size = size
+    while True:
+        passing = paired.filter(F.col("draw") <= generous_cut(F.col("eligible"), cut_size))
+        drawn = top_per_group(passing, ["filter_id"], ["draw", "row_id"], size, "place")
+        samples = materialize(drawn.select("filter_id", *MAP_COLUMNS))
+        if samples.count() >= wanted:
+            return samples
+        cut_size *= 4
+
+
 def in_tiers(hotspots: DataFrame, tiers: Sequence[str] = ("Critical", "High", "Medium")) -> DataFrame:
     """The hotspots of the chosen tiers; choosing none shows all."""
     return hotspots.filter(F.col("tier").isin(*tiers)) if tiers else hotspots
@@ -129,6 +171,24 @@ def leaderboard(junctions: DataFrame, board: str, score: str, count: int) -> Dat
     return leaders.select(F.lit(board).alias("board"), "position", "junction_name", "score")
 
 
+def junction_leaderboards(stress: DataFrame, ranked: DataFrame, returns: DataFrame) -> DataFrame:
+    """The top junctions by stress, centrality, priority and return, for the tables and maps."""
+    boards = (
+        leaderboard(stress, "stress", "stress", 20),
+        leaderboard(ranked, "centrality", "spillover_centrality", 20),
+        leaderboard(ranked, "priority", "priority_score", 30),
+        leaderboard(on_map(ranked), "priority_map", "priority_score", 60),
+        leaderboard(returns, "roi", "roi_ratio", 20),
+    )
+    return reduce(DataFrame.unionByName, boards)
+
+
+def attribution_leaders(attributed: DataFrame) -> DataFrame:
+    """The stations whose tickets are likeliest to stand, and the vehicles met in the worst congestion."""
+    stations = highest_means(attributed, "station_validation", "police_station", "validation_proba", 15)
+    return stations.unionByName(highest_means(attributed, "vehicle_congestion", "vehicle_type", "congestion_pct", 12))
+
+
 def highest_means(records: DataFrame, board: str, by: str, value: str, count: int) -> DataFrame:
     """The `count` non-null groups with the highest mean of a rounded `value`."""
     groups = (
@@ -184,6 +244,30 @@ def top_anomalous_records(anomalies: DataFrame, count: int = 30) -> DataFrame:
     return top(rows, [F.desc("anomaly_score"), "row_id"], count).select("position", *rows.columns)
 
 
+def _with_matching_sums(filters: DataFrame, scored: DataFrame) -> DataFrame:
+    """Each filter with the sums of the records that it matches, by `_FILTER_FIELDS`; nulls if it matches none.
+
+    Records are summed once by hour and day type, with and without the vehicle. A filter then joins to
+    the sums of the vehicles that it lists, or to those over all vehicles if it lists none.
+    """
+    detail = scored.groupBy(*_FILTER_FIELDS).agg(
+        F.count("*").alias("records"), F.sum(in_units(F.col("cis"))).alias("cis_units")
+    )
+    sums = detail.groupingSets([_FILTER_FIELDS, _FILTER_FIELDS[:-1]], *_FILTER_FIELDS).agg(
+        F.sum("records").alias("records"), F.sum("cis_units").alias("cis_units")
+    )
+    choices = filters.withColumn("lists_none", F.coalesce(F.array_size("vehicle_types"), F.lit(0)) == 0)
+    matches = (
+        F.col("choice").eqNullSafe(F.col("vehicle_type"))
+        & (F.col("lists_none") | F.col("choice").isNotNull())
+        & F.col("hour_ist").between(
+            F.coalesce("hour_from", F.lit(HOURS[0])), F.coalesce("hour_to", F.lit(HOURS[-1]))
+        )
+        & _is_day_type(F.col("day_type"))
+    )
+    return choices.withColumn("choice", F.explode_outer(F.array_distinct("vehicle_types"))).join(sums, matches, "left")
+
+
 def _is_day_type(day_type: Column) -> Column:
     weekend = F.col("weekend")
     return F.when(day_type == "Weekday", weekend == 0).when(day_type == "Weekend", weekend == 1).otherwise(True)

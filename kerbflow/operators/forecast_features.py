@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.numeric import round_even
 from kerbflow.functions.times import date_of
 from kerbflow.operators.junctions import centroid
-from kerbflow.operators.panel import HISTORY_FEATURES, HourlyPanel, with_history
+from kerbflow.operators.panel import ACTIVE_HOURS, HISTORY_FEATURES, HourlyPanel, with_history
 from kerbflow.operators.ranking import with_position
 from kerbflow.settings import DEFAULTS, ImpactSettings
 
@@ -43,15 +43,16 @@ FEATURES = (
 
 def active_hours(panel: HourlyPanel) -> DataFrame:
     """The hours to forecast, with their history: those that follow a violation within a day."""
-    return with_history(panel.dense()).filter(F.col("roll24") > 0)
+    return with_history(panel.recent(), panel.first_slot).filter(F.col("roll24") > 0)
 
 
 def active_hours_per_day(panel: HourlyPanel) -> dict[date, int]:
     """How many `active_hours` each date has, in date order. It holds one entry per day of the period."""
     slot = F.col("slot")
     following = F.lead(slot).over(Window.partitionBy("junction_name").orderBy(slot))
+    active_until = F.least(following, slot + ACTIVE_HOURS, F.lit(panel.last_slot))
     days = (
-        panel.observed.select(slot, F.least(following, slot + 24, F.lit(panel.last_slot)).alias("active_until"))
+        panel.observed.select(slot, active_until.alias("active_until"))
         .filter(F.col("active_until") > slot)
         .select(F.explode(F.sequence(slot + 1, "active_until")).alias("slot"))
         .groupBy(date_of(slot))

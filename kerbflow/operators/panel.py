@@ -1,7 +1,7 @@
 """The gap-free hourly series of every junction that is busy enough to forecast, and its history.
 
-Hours are numbered by `slot`, local hours since the epoch. Records are counted per hour first, so every
-junction has the same number of rows, and all windows share one shuffle by junction.
+Hours are numbered by `slot`, local hours since the epoch. Records are counted per hour first, so no
+junction has more rows than the period has hours, and all windows share one shuffle by junction.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ HISTORY_FEATURES = (
     "ewm6",
     "lag168_roll3",
 )
+ACTIVE_HOURS = 24
 
 _WEEK = 168
 _DECAY = 5 / 7
@@ -45,6 +46,7 @@ class HourlyPanel:
     first_slot: int
     last_slot: int
     junctions: int
+    observed_hours: int
 
     @classmethod
     def of(cls, records: DataFrame, settings: Settings = DEFAULTS) -> HourlyPanel:
@@ -71,16 +73,20 @@ class HourlyPanel:
             .filter(F.col("_total") >= settings.forecast.min_records)
             .drop("_total")
         )
-        first, last, junctions = observed.agg(
-            F.min("slot"), F.max("slot"), F.count_distinct("junction_name")
+        first, last, *sizes = observed.agg(
+            F.min("slot"), F.max("slot"), F.count_distinct("junction_name"), F.count("*")
         ).first()
-        return cls(observed, (first or 0) // 24 * 24, (last or 0) // 24 * 24 + 23, junctions)
+        return cls(observed, (first or 0) // 24 * 24, (last or 0) // 24 * 24 + 23, *sizes)
 
     @property
-    def partitions(self) -> int:
-        """A partition count that suits the dense panel, which may be far larger than the observed hours."""
-        rows = self.junctions * (self.last_slot - self.first_slot + 1)
-        return partitions_for(self.observed.sparkSession, rows, min_rows=10_000, max_rows=2_000_000)
+    def dense_rows(self) -> int:
+        """The size of the `dense` panel, which may be far larger than the observed hours."""
+        return self.junctions * (self.last_slot - self.first_slot + 1)
+
+    @property
+    def recent_partitions(self) -> int:
+        """A partition count that suits the `recent` hours."""
+        return self._partitions(min(self.dense_rows, self.observed_hours * (ACTIVE_HOURS + 1)))
 
     def dense(self) -> DataFrame:
         """One row per junction and hour. Empty hours count 0 and inherit the `DESCRIPTIVE` values.
@@ -88,6 +94,29 @@ class HourlyPanel:
         Each observed hour is stretched over the gap that follows it, and a junction's first also back
         to the start, which needs no join with a calendar.
         """
+        start = F.when(F.row_number().over(_by_junction()) == 1, self.first_slot).otherwise(F.col("slot"))
+        return self._stretched(start, self._end_of_gap(), self._partitions(self.dense_rows))
+
+    def recent(self) -> DataFrame:
+        """The rows of `dense` with a violation in them or in the `ACTIVE_HOURS` before. Longer gaps cost nothing."""
+        end = F.least(self._end_of_gap(), F.col("slot") + ACTIVE_HOURS)
+        return self._stretched(F.col("slot"), end, self.recent_partitions)
+
+    def coming_hour(self) -> DataFrame:
+        """Each junction's row, `with_history`, for the hour after the last one that has any violation."""
+        slot = F.lit((self.observed.agg(F.max("slot")).first()[0] or 0) + 1).cast("long")
+        coming = self.observed.select("junction_name", slot.alias("slot")).distinct()
+        hours = with_history(self.observed.unionByName(coming, allowMissingColumns=True), self.first_slot)
+        return hours.filter(F.col("slot") == slot).withColumns(_calendar_place(slot))
+
+    def _partitions(self, rows: int) -> int:
+        return partitions_for(self.observed.sparkSession, rows, min_rows=10_000, max_rows=2_000_000)
+
+    def _end_of_gap(self) -> Column:
+        return F.lead("slot", 1, self.last_slot + 1).over(_by_junction()) - 1
+
+    def _stretched(self, start: Column, end: Column, partitions: int) -> DataFrame:
+        """Repeat each observed hour from `start` to `end`: by days first, so that no gap makes a huge array."""
         in_time = _by_junction()
         whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         filled = [
@@ -95,57 +124,52 @@ class HourlyPanel:
             for name in DESCRIPTIVE
         ]
         slot = F.col("slot")
-        stretches = self.observed.repartition(self.partitions, "junction_name").select(
-            "junction_name",
-            "violations",
-            *filled,
-            slot.alias("observed_slot"),
-            F.when(F.row_number().over(in_time) == 1, self.first_slot).otherwise(slot).alias("start"),
-            (F.lead("slot", 1, self.last_slot + 1).over(in_time) - 1).alias("end"),
+        stretches = self.observed.repartition(partitions, "junction_name").select(
+            "junction_name", "violations", *filled, slot.alias("observed_slot"), start.alias("start"), end.alias("end")
         )
-        return stretches.withColumn("slot", F.explode(F.sequence("start", "end"))).select(
+        days = stretches.withColumn("day", F.explode(F.sequence("start", "end", F.lit(24))))
+        return days.withColumn("slot", F.explode(F.sequence("day", F.least("end", F.col("day") + 23)))).select(
             "junction_name",
             "slot",
-            date_of(slot).alias("local_date"),
-            hour_of(slot).alias("local_hour"),
+            *(value.alias(name) for name, value in _calendar_place(slot).items()),
             F.when(slot == F.col("observed_slot"), F.col("violations")).otherwise(0).alias("violations"),
             *DESCRIPTIVE,
         )
 
 
-def with_history(dense: DataFrame) -> DataFrame:
+def with_history(hours: DataFrame, first_slot: int) -> DataFrame:
     """Add the `HISTORY_FEATURES` and the previous hour's vehicle mix, all from earlier hours only.
 
-    Rolling figures are differences of running sums, so a three-week frame costs no more than a
-    three-hour one. Near the panel's start they use the hours that exist.
+    Frames go by `slot`, so empty hours need no rows. Rolling figures are differences of running sums, so a
+    three-week frame costs no more than a three-hour one. Near `first_slot` they use the hours that exist.
     """
     in_time = _by_junction()
     count = F.col("violations")
-    running = _with_weighted_sum(dense).withColumns(
-        {
-            "_hours": F.row_number().over(in_time) - 1,
-            "_sum": F.coalesce(F.sum(count).over(_up_to(in_time, -1)), F.lit(0)),
-        }
-    )
+    elapsed = F.col("slot") - first_slot
 
-    def running_value(name: str, hours_ago: int) -> Column:
-        return F.lag(name, hours_ago, 0).over(in_time) if hours_ago else F.col(name)
+    def total_of(length: int, skipped: int = 0, value: Column = count) -> Column:
+        newest, oldest = (
+            F.coalesce(F.sum(value).over(in_time.rangeBetween(Window.unboundedPreceding, -back - 1)), F.lit(0))
+            for back in (skipped, skipped + length)
+        )
+        return newest - oldest
 
-    def mean_of(hours: int, skipped: int = 0) -> Column:
-        total = running_value("_sum", skipped) - running_value("_sum", skipped + hours)
-        return total / F.greatest(F.least(F.col("_hours") - skipped, F.lit(hours)), F.lit(1))
+    def mean_of(length: int, skipped: int = 0) -> Column:
+        return total_of(length, skipped) / F.greatest(F.least(elapsed - skipped, F.lit(length)), F.lit(1))
 
-    weighted_mean = ratio_or_zero(F.col("_weighted") * (1 - _DECAY), 1 - F.pow(F.lit(_DECAY), "_hours"))
+    known = F.least(elapsed, F.lit(6))
+    variance = ratio_or_zero(known * total_of(6, value=count * count) - total_of(6) * total_of(6), known * (known - 1))
+    weighted_mean = ratio_or_zero(F.col("_weighted") * (1 - _DECAY), 1 - F.pow(F.lit(_DECAY), elapsed))
     features = {
-        **{f"lag{hours}": running_value("violations", hours) for hours in LAGS},
-        **{f"roll{hours}": mean_of(hours) for hours in ROLLING_HOURS},
-        "roll_std6": F.coalesce(F.stddev_samp(count).over(in_time.rowsBetween(-6, -1)), F.lit(0.0)),
+        **{f"lag{back}": total_of(1, skipped=back - 1) for back in LAGS},
+        **{f"roll{length}": mean_of(length) for length in ROLLING_HOURS},
+        "roll_std6": F.sqrt(variance),
         "ewm6": F.when(weighted_mean >= _NEGLIGIBLE, weighted_mean).otherwise(0.0),
         "lag168_roll3": mean_of(3 * _WEEK, skipped=_WEEK - 1),
         "prev_heavy_pct": F.lag("heavy_pct").over(in_time),
         "prev_avg_weight": F.lag("avg_weight").over(in_time),
     }
-    return running.select(*dense.columns, *(value.alias(name) for name, value in features.items()))
+    return _with_weighted_sum(hours).select(*hours.columns, *(value.alias(name) for name, value in features.items()))
 
 
 def daily_ranks(dense: DataFrame) -> DataFrame:
@@ -170,25 +194,31 @@ def daily_ranks(dense: DataFrame) -> DataFrame:
     )
 
 
-def _with_weighted_sum(dense: DataFrame) -> DataFrame:
+def _with_weighted_sum(hours: DataFrame) -> DataFrame:
     """Add `_weighted`, the sum of earlier counts where each hour of age multiplies the weight by `_DECAY`.
 
     That is a plain running sum once counts are inflated by their age from a fixed origin. The origin
     moves every `_DECAY_BLOCK` hours to stay within range, and each block takes over the total of the
     one before; anything older has faded far below the precision of a double.
     """
-    age = F.pmod("slot", F.lit(_DECAY_BLOCK))
-    block = Window.partitionBy("junction_name", F.floor(F.col("slot") / _DECAY_BLOCK)).orderBy("slot")
+    number = F.floor(F.col("slot") / _DECAY_BLOCK)
+    block = Window.partitionBy("junction_name", number).orderBy("slot")
     inflated = F.col("violations") / F.col("_fade")
-    block_total = F.when(age == _DECAY_BLOCK - 1, F.col("_in_block") + inflated)
-    carried = F.coalesce(F.last(block_total, True).over(_up_to(_by_junction(), -1)), F.lit(0.0))
+    blocks_ago = number - F.lag(number).over(_by_junction())
+    handed_over = F.when(blocks_ago == 1, F.lag(F.col("_in_block") + inflated).over(_by_junction()))
+    carried = F.coalesce(F.last("_handed_over", True).over(_up_to(_by_junction(), 0)), F.lit(0.0))
     return (
-        dense.withColumn("_fade", F.pow(F.lit(_DECAY), age))
+        hours.withColumn("_fade", F.pow(F.lit(_DECAY), F.pmod("slot", F.lit(_DECAY_BLOCK))))
         .withColumn("_in_block", F.coalesce(F.sum(inflated).over(_up_to(block, -1)), F.lit(0.0)))
+        .withColumn("_handed_over", handed_over.when(blocks_ago > 1, 0.0))
         .withColumn("_weighted", (F.col("_in_block") + carried * _DECAY**_DECAY_BLOCK) * F.col("_fade") / _DECAY)
     )
 
 
+def _calendar_place(slot: Column) -> dict[str, Column]:
+    return {"local_date": date_of(slot), "local_hour": hour_of(slot)}
+
+
 def _by_junction() -> WindowSpec:
     return Window.partitionBy("junction_name").orderBy("slot")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.runtime import materialize
+from kerbflow.runtime import materialize, shuffle_partitions
 from kerbflow.settings import SEED
 
 _RANGES_PER_PARTITION = 32
@@ -17,18 +17,20 @@ def random_order(key: str, seed: int = SEED) -> Column:
     return F.xxhash64(key, F.lit(seed))
 
 
-def sample_rows(frame: DataFrame, key: str, size: int, seed: int = SEED, total: int | None = None) -> DataFrame:
+def sample_rows(frame: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
     """Exactly `size` rows, or all if there are fewer, drawn uniformly without replacement.
 
-    The sample is the rows with the lowest draws. A cut that about twice as many pass is applied first,
-    so the final sort sees the same few rows however many partitions the table has. A caller that
-    knows the `total` number of rows saves counting them.
+    The sample is the rows with the lowest draws. The `generous_cut` is applied first, so the final sort
+    sees the same few rows however many partitions the table has; if too few pass it, it is lifted.
     """
-    draw = random_order(key, seed)
-    passing_share = (2 * size + 100) / max(frame.count() if total is None else total, 1)
-    if passing_share < 1:
-        frame = frame.filter(draw < int((passing_share - 0.5) * 2**64))
-    return frame.orderBy(draw, key).limit(size)
+    draw, total = random_order(key, seed), frame.count()
+    passing = materialize(frame.filter(draw <= generous_cut(F.lit(total), size)))
+    return (passing if passing.count() >= min(size, total) else frame).orderBy(draw, key).limit(size)
+
+
+def generous_cut(total: Column, size: int) -> Column:
+    """The draw below which about twice `size` of `total` rows fall."""
+    return ((2 * size + 100) / F.greatest(total, F.lit(1)) - 0.5) * 2.0**64
 
 
 def with_shuffled_places(frame: DataFrame, stratum: Column, key: str, seed: int = SEED) -> DataFrame:
@@ -37,8 +39,7 @@ def with_shuffled_places(frame: DataFrame, stratum: Column, key: str, seed: int
     Draws are uniform, so their leading bits cut even a dominant class into ranges of equal size. Rows
     are numbered within a range, and the ranges' sizes give the offsets. The result is materialized.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = min((_RANGES_PER_PARTITION * partitions).bit_length(), _MAX_RANGE_BITS)
+    bits = min((_RANGES_PER_PARTITION * shuffle_partitions(frame.sparkSession)).bit_length(), _MAX_RANGE_BITS)
     draw = random_order(key, seed)
     in_range = Window.partitionBy("_class", "_range").orderBy(draw, key)
     numbered = materialize(

@@ -37,6 +37,11 @@ FEATURES = (*CATEGORIES, *NUMBERS, "violation_richness", "station_hour_te")
 _STATION_HOUR = ["police_station", "hour_ist"]
 
 
+def is_mature(settings: ValidationSettings) -> Column:
+    """Whether a record's month has been reviewed, so that its label can be trusted."""
+    return F.col("month").isNull() | ~F.col("month").isin(*settings.pending_months)
+
+
 def tickets(
     records: DataFrame, settings: ValidationSettings = DEFAULTS.validation, carried: Sequence[Column] = ()
 ) -> DataFrame:
@@ -46,7 +51,7 @@ def tickets(
         .withColumn("offences", F.array_join("offence_codes", ","))
         .select(
             "row_id",
-            _is_mature(settings).alias("is_mature"),
+            is_mature(settings).alias("is_mature"),
             "validated",
             *CATEGORIES.values(),
             *(F.coalesce(name, F.lit(0)).alias(name) for name in NUMBERS),
@@ -58,7 +63,7 @@ def tickets(
 
 def maturity_profile(records: DataFrame, settings: ValidationSettings = DEFAULTS.validation) -> DataFrame:
     """One row that describes the dated records and how far the pending labels differ from the rest."""
-    mature, validated = _is_mature(settings), F.col("validated")
+    mature, validated = is_mature(settings), F.col("validated")
     return records.filter(is_dated()).agg(
         F.count("*").alias("records"),
         F.count_if(is_named()).alias("named_records"),
@@ -161,7 +166,7 @@ class TicketEncoder:
 def backtest_rates(records: DataFrame, settings: ValidationSettings = DEFAULTS.validation) -> DataFrame:
     """Each dated record's station-hour `rate`, fitted without the `holdout` and `pending` periods."""
     period = (
-        F.when(~_is_mature(settings), "pending")
+        F.when(~is_mature(settings), "pending")
         .when(F.col("month").isin(*settings.backtest_months), "holdout")
         .otherwise("fit")
     )
@@ -172,7 +177,3 @@ def backtest_rates(records: DataFrame, settings: ValidationSettings = DEFAULTS.v
 
 def _category_texts() -> list[Column]:
     return [F.coalesce(column, F.lit(MISSING_CATEGORY)) for column in CATEGORIES.values()]
-
-
-def _is_mature(settings: ValidationSettings) -> Column:
-    return F.col("month").isNull() | ~F.col("month").isin(*settings.pending_months)

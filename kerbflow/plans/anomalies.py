@@ -49,6 +49,7 @@ def top_anomalous_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_map_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of violations with their anomaly scores, for the map and the scatter plot."""
-    return sample_rows(inputs.flagged(spark, data_dir), "row_id", MAP_SAMPLE_ROWS).select(
+    shown = inputs.flagged(spark, data_dir).select(
         "row_id", "latitude", "longitude", "vehicle_type", "hour_ist", "cis", "anomaly_score", "is_anomaly"
     )
+    return sample_rows(shown, "row_id", MAP_SAMPLE_ROWS)

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.jobs import refresh, stages
-from kerbflow.operators import economics, priority, rosters, routes, scenarios
-from kerbflow.operators.dashboard import leaderboard
-from kerbflow.operators.junctions import on_map
+from kerbflow.jobs import refresh, route_maps, stages
+from kerbflow.operators import dashboard, economics, priority, rosters, routes, scenarios
 from kerbflow.plans import inputs
 from kerbflow.runtime import concurrently, materialize
 from kerbflow.sources.tables import input_path, read_input
@@ -68,6 +64,12 @@ def officer_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.officer_itineraries(territory_patrol_routes(spark, data_dir), routes.TERRITORY_WEEK)
 
 
+def export_patrol_route_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stop of every station's weekly routes, with its position and priority, read back from the map export."""
+    scored = inputs.scored(spark, data_dir)
+    return route_maps.export_route_maps(scored, priority.prioritize(scored), inputs.new_folder(spark))
+
+
 def weekly_shift_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written roster of the standard week: officers and junctions for each shift of each day."""
     return stages.write_roster(_ranked(spark, data_dir), inputs.new_folder(spark))
@@ -109,10 +111,8 @@ def junction_roi_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue, saving and cost of enforcement, the collection rate and the overall return."""
-    scored = inputs.scored(spark, data_dir)
-    totals = economics.total_returns(economics.junction_returns(scored))
-    rate = economics.collection_rate(scored).alias("collection_rate")
-    return totals.select(*totals.columns[:-1], rate, "overall_roi")
+    totals = economics.junction_totals(inputs.scored(spark, data_dir))
+    return economics.total_returns(economics.returns_of(totals), economics.collection_rate(totals))
 
 
 def priority_roi_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,14 +125,7 @@ def priority_roi_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
 def junction_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top junctions by stress, centrality, priority and return, for dashboard tables and maps."""
     ranked, returns = _ranked_and_returns(spark, data_dir)
-    boards = (
-        leaderboard(ranked.filter(F.col("total_violations") > 0), "stress", "stress", 20),
-        leaderboard(ranked, "centrality", "spillover_centrality", 20),
-        leaderboard(ranked, "priority", "priority_score", 30),
-        leaderboard(on_map(ranked), "priority_map", "priority_score", 60),
-        leaderboard(returns, "roi", "roi_ratio", 20),
-    )
-    return reduce(DataFrame.unionByName, boards)
+    return dashboard.junction_leaderboards(ranked.filter(F.col("total_violations") > 0), ranked, returns)
 
 
 def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:

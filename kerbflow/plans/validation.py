@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.jobs import predictions, training
 from kerbflow.jobs.evaluation import evaluate_classifier
 from kerbflow.models.calibration import Calibration
 from kerbflow.models.validation_classifier import ValidationClassifier
@@ -12,6 +13,7 @@ from kerbflow.operators import classification_metrics as metrics
 from kerbflow.operators import validation_features as features
 from kerbflow.plans import inputs
 from kerbflow.runtime import materialize
+from kerbflow.sources.tables import read_input
 
 
 def label_maturity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +88,20 @@ def evaluate_validation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_classifier(inputs.records(spark, data_dir), inputs.new_folder(spark))["scorecard"]
 
 
+def predict_export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each dated export line's ticket is validated, by a classifier that was saved beforehand."""
+    folder = inputs.new_folder(spark)
+    model_path = training.train_classifier(inputs.records(spark, data_dir), folder)
+    return predictions.predict_lines(model_path, read_input(spark, data_dir, "export_lines"), folder)
+
+
+def rank_pending_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's queue of tickets that await review, likeliest to stand first, with the fines to expect."""
+    records, reviews = inputs.records(spark, data_dir), read_input(spark, data_dir, "ticket_reviews")
+    probabilities = predict_ticket_validation(spark, data_dir)
+    return predictions.write_review_queue(records, probabilities, reviews, inputs.new_folder(spark))
+
+
 def _tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.tickets(inputs.records(spark, data_dir))
 

@@ -33,7 +33,8 @@ def test_gaps_are_filled_forwards_then_backwards_within_a_junction(spark):
 
 
 def test_history_equals_pandas_windows(spark, many_partitions):
-    history = with_history(panel_of(spark, town(900, days=50)).dense()).drop("local_date").toPandas()
+    panel = panel_of(spark, town(900, days=50))
+    history = with_history(panel.dense(), panel.first_slot).drop("local_date").toPandas()
     for _, rows in history.sort_values("slot").groupby("junction_name"):
         counts = rows["violations"]
         expected = {
@@ -47,6 +48,17 @@ def test_history_equals_pandas_windows(spark, many_partitions):
             np.testing.assert_allclose(rows[name], column.fillna(0), rtol=1e-9, atol=1e-6, err_msg=name)
 
 
+def test_active_hours_have_the_history_of_the_dense_panel(spark):
+    panel = panel_of(spark, town(300, days=90))
+    assert_same_rows(features.active_hours(panel), with_history(panel.dense(), panel.first_slot).filter("roll24 > 0"))
+
+
+def test_a_ticket_from_1970_adds_only_its_own_day_of_work(spark):
+    usual, with_old = (panel_of(spark, [{}, {}, *old]) for old in ([], [{"created_datetime": "1970-01-01 00:00:00"}]))
+    assert with_old.recent().count() == usual.recent().count() + 25
+    assert with_old.recent_partitions == usual.recent_partitions
+
+
 def test_features_ignore_the_target_hour_and_everything_after(spark):
     changes = town(600, days=12)
     cutoff, changed_hour = date(2026, 1, 12), LOCAL_MIDNIGHT + 9 * 24 + 18

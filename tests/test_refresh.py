@@ -1,12 +1,17 @@
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbflow.cli import main
-from kerbflow.jobs import refresh, stages
+from kerbflow.jobs import refresh, route_maps, stages, views
 from kerbflow.jobs.outputs import MissingOutputError, OutputFolder
+from kerbflow.plans.catalog import ready_made_queries
+from kerbflow.runtime import concurrently
 from kerbflow.settings import DEFAULTS, override
+from kerbflow.sources.tables import read_input
 from tests import samples
 from tests.comparison import assert_same_rows
 
@@ -15,7 +20,9 @@ ROWS = samples.tickets([*samples.town(1600, days=30), {"created_datetime": None,
 
 @pytest.fixture(scope="module")
 def source(tmp_path_factory):
-    return samples.write_tables(tmp_path_factory.mktemp("input"), violations=ROWS) + "/violations.parquet"
+    filters = [{"filter_id": 1, "vehicle_types": ["CAR"]}]
+    data_dir = samples.write_tables(tmp_path_factory.mktemp("input"), violations=ROWS, saved_filters=filters)
+    return f"{data_dir}/violations.parquet"
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +89,49 @@ def test_changed_input_or_settings_make_stages_run_again(source, finished, tmp_p
     assert sum(samples.values(finished.read("stress"), "total_violations", "junction_name")) == 50
 
 
+def test_only_the_stages_that_use_a_setting_run_again(source, finished):
+    assert list(refresh.refresh(source, finished, override(DEFAULTS, {"economics": {"base_fine": 1}}))) == ["returns"]
+
+
+def test_an_output_that_another_job_replaced_or_lost_is_made_again(spark, source, finished):
+    Path(finished.path("graph_edges"), "_SUCCESS").unlink()
+    assert list(refresh.refresh(source, finished, only=["score", "graph"])) == ["graph"]
+    stages.write_scored(samples.raw(spark, [{}]), finished)
+    assert list(refresh.refresh(source, finished, only=["score"])) == ["score"]
+    assert finished.read("scored").count() == len(ROWS)
+
+
+def test_published_views_equal_their_queries(spark, source, unbroken, tmp_path):
+    data_dir = str(Path(source).parent)
+    published = views.publish(unbroken, read_input(spark, data_dir, "saved_filters"), str(tmp_path))
+    learned = {"stress", "attribution", "priorities", "graph_nodes"}
+    names = [name for name, view in views.VIEWS.items() if not learned & set(view.reads) and "priority" not in name]
+    queries = [partial(ready_made_queries()[name], spark, data_dir) for name in names]
+    for name, expected in zip(names, concurrently(spark, queries)):
+        assert_same_rows(published[name], expected)
+
+    cells = {row[:3]: row[3:] for row in views.as_values(published).collect()}
+    assert {name for name, _, _ in cells} == set(views.VIEWS)
+    assert cells["overview_kpis", "", "total_violations"] == (len(ROWS), None)
+    most_stressed = unbroken.read("stress").orderBy(F.desc("predicted_stress_next_h"), "junction_name").first()
+    assert cells["junction_leaderboards", "stress|1", "junction_name"] == (None, most_stressed.junction_name)
+
+
+def test_a_view_is_published_alone_and_names_a_missing_output(spark, finished, caplog):
+    Path(finished.path("attribution"), "_SUCCESS").unlink()
+    assert main(["publish", "--output", finished.root]) == 1 and "no finished 'attribution' output" in caplog.text
+    for _ in range(2):
+        assert main(["publish", "--output", finished.root, "--view", "stress_tier_counts"]) == 0
+    assert spark.read.parquet(finished.path("views/*")).count() == 4
+
+
+def test_route_maps_and_review_queues_come_from_the_written_outputs(spark, source, finished):
+    reviews = source.replace("violations.parquet", "ticket_reviews.parquet")
+    assert main(["review-queue", "--input", reviews, "--output", finished.root]) == 0
+    assert main(["route-maps", "--output", finished.root]) == 0
+    assert finished.is_written("review_backlog") and not route_maps.read_stops(finished).isEmpty()
+
+
 def test_a_stage_alone_needs_its_inputs(source, folder):
     with pytest.raises(MissingOutputError, match="needs stage 'score'"):
         refresh.refresh(source, folder, only=["graph"])
