@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,7 +23,7 @@ _BYTES_PER_TASK = 128 << 20
 
 
 def create_file(folder: str, extension: str) -> tuple[str, pa.NativeFile]:
-    """Inside a task: the path of a new file in `folder`, and the stream that writes it."""
+    """Inside a task: the path of a new file in the `qualified` `folder`, and the stream that writes it."""
     path = f"{folder}/part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}{extension}"
     file_system, location = _locate(path)
     file_system.create_dir(location.rpartition("/")[0])
@@ -31,7 +31,7 @@ def create_file(folder: str, extension: str) -> tuple[str, pa.NativeFile]:
 
 
 def open_file(path: str) -> pa.NativeFile:
-    """A file opened for reading at any offset."""
+    """A file, named as in `list_files`, opened for reading at any offset."""
     file_system, location = _locate(path)
     return file_system.open_input_file(location)
 
@@ -66,6 +66,4 @@ def _manifest(folder: str) -> str:
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """Spark writes paths without URL escapes, and has a scheme of its own for S3."""
-    if not urlsplit(path).scheme:
-        return fs.LocalFileSystem(), path
     return fs.FileSystem.from_uri(quote(path, safe="/:@").replace("s3a://", "s3://", 1))

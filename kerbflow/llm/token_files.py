@@ -24,6 +24,7 @@ from kerbflow.llm.batches import as_lists
 from kerbflow.llm.spans import readable_text
 from kerbflow.llm.task_files import commit_files, create_file, deal_by_bytes, open_file
 from kerbflow.runtime import materialize_as_table
+from kerbflow.sources.files import qualified
 
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -74,6 +75,7 @@ def write_token_files(
 
     A null or empty text is a lone separator. A run of over half a million blanks is tokenised in parts.
     """
+    folder = qualified(documents.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch["doc_id"].to_pylist(), batch["text"]))

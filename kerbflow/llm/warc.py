@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbflow.llm.task_files import commit_files, create_file, deal_by_bytes, open_file
 from kerbflow.runtime import materialize_as_table
+from kerbflow.sources.files import qualified
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -62,6 +63,7 @@ def write_archives(
     dated 1970-01-01. Wholly repeated rows give equal records. Each record is a gzip member of its own, and a
     task starts another file after `file_bytes`. No pages give no files.
     """
+    folder = qualified(pages.sparkSession, folder)
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     micros = F.lit(0) if captured_at is None else F.coalesce(F.unix_micros(captured_at), F.lit(0))
     utc = F.timestamp_add("MICROSECOND", micros.cast("long"), F.lit("1970-01-01").cast("timestamp_ntz"))

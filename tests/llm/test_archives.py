@@ -74,7 +74,8 @@ def test_offsets_lead_to_records_and_stray_files_are_ignored(spark, tmp_path):
     assert len(records) == len(ODD_PAGES)
     for row in records:
         head = f"WARC/1.1\r\nWARC-Type: {row.record_type}\r\nWARC-Record-ID: {row.record_id}"
-        assert gzip.decompress(Path(row.file).read_bytes()[row.offset :]).startswith(head.encode())
+        archive = Path(row.file.removeprefix("file:")).read_bytes()
+        assert gzip.decompress(archive[row.offset :]).startswith(head.encode())
     with pytest.raises(AnalysisException, match="already exists"):
         warc.write_archives(pages_of(spark, ODD_PAGES), str(tmp_path))
 

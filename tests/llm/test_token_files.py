@@ -33,10 +33,8 @@ def test_odd_rows_decode_from_where_the_scan_finds_them(corpus, tmp_path, vocabu
     rows = [*ODD_ROWS, (20, "<|endoftext|> is only text"), (21, "a" + "\n" * 1_200_000 + "b")]
     manifest = token_files.write_token_files(corpus(rows), str(tmp_path), vocabulary, file_bytes=40)
     found = token_files.count_tokens(manifest, vocabulary, block_tokens=10_007).collect()
-    decoded = Counter(
-        (row.doc_id, encoding.decode(np.fromfile(row.file, "<u2")[row.start : row.start + row.n_tokens].tolist()))
-        for row in found
-    )
+    tokens = {path: np.fromfile(path.removeprefix("file:"), "<u2").tolist() for path in {row.file for row in found}}
+    decoded = Counter((row.doc_id, encoding.decode(tokens[row.file][row.start :][: row.n_tokens])) for row in found)
     assert decoded == Counter((row[0], row[1] or "") for row in rows) and all(row.terminated for row in found)
 
 
