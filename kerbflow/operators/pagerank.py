@@ -32,11 +32,13 @@ def pagerank(
     ranks = senders.select("node", "out_weight", F.lit(1 / max(count, 1)).alias("rank"))
     stranded = 1 - sending / max(count, 1)
 
-    tasks = partitions_for(nodes.sparkSession, count + (edge_count or 0), min_rows=50_000, max_rows=5_000_000)
+    # Spark does not take a lone partition as hashed by node, and would shuffle it in every iteration.
+    tasks = max(2, partitions_for(nodes.sparkSession, count + (edge_count or 0), min_rows=50_000, max_rows=5_000_000))
     links = edges.select(F.col("source").alias("node"), "target", "weight").repartition(tasks, "node").persist()
     try:
         for _ in range(max_iterations if count else 0):
-            updated = _iteration(ranks, links, damping, (1 - damping + damping * stranded) / count)
+            even_share = (1 - damping + damping * stranded) / count
+            updated = _iteration(ranks, links, tasks, damping, even_share)
             totals = Observation()
             change = F.sum(F.abs(F.col("rank") - F.col("previous"))).alias("change")
             unsent = F.sum(F.when(F.col("out_weight").isNull(), F.col("rank")).otherwise(0.0)).alias("stranded")
@@ -49,9 +51,9 @@ def pagerank(
     return ranks.select(F.col("node").alias("junction_name"), F.col("rank").alias("spillover_centrality"))
 
 
-def _iteration(ranks: DataFrame, links: DataFrame, damping: float, even_share: float) -> DataFrame:
+def _iteration(ranks: DataFrame, links: DataFrame, tasks: int, damping: float, even_share: float) -> DataFrame:
     """Each node's next `rank`, beside its `previous` one."""
-    sent = links.join(ranks.hint("shuffle_hash"), "node").select(
+    sent = links.join(ranks.repartition(tasks, "node").hint("shuffle_hash"), "node").select(
         F.col("target").alias("node"), (F.col("rank") * F.col("weight") / F.col("out_weight")).alias("received")
     )
     kept = ranks.withColumnRenamed("rank", "previous").withColumn("received", F.lit(0.0))

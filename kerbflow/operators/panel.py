@@ -146,19 +146,22 @@ def with_history(hours: DataFrame, first_slot: int) -> DataFrame:
     in_time = _by_junction()
     count = F.col("violations")
     elapsed = F.col("slot") - first_slot
+    # Named, so that a running sum that several features need is computed once.
+    running: dict[str, Column] = {}
 
-    def total_of(length: int, skipped: int = 0, value: Column = count) -> Column:
-        newest, oldest = (
-            F.coalesce(F.sum(value).over(in_time.rangeBetween(Window.unboundedPreceding, -back - 1)), F.lit(0))
-            for back in (skipped, skipped + length)
-        )
-        return newest - oldest
+    def total_of(length: int, skipped: int = 0, power: int = 1) -> Column:
+        names = []
+        for back in (skipped + 1, skipped + length + 1):
+            earlier = in_time.rangeBetween(Window.unboundedPreceding, -back)
+            names.append(f"_sum{power}_{back}")
+            running[names[-1]] = F.coalesce(F.sum(count if power == 1 else count * count).over(earlier), F.lit(0))
+        return F.col(names[0]) - F.col(names[1])
 
     def mean_of(length: int, skipped: int = 0) -> Column:
         return total_of(length, skipped) / F.greatest(F.least(elapsed - skipped, F.lit(length)), F.lit(1))
 
     known = F.least(elapsed, F.lit(6))
-    variance = ratio_or_zero(known * total_of(6, value=count * count) - total_of(6) * total_of(6), known * (known - 1))
+    variance = ratio_or_zero(known * total_of(6, power=2) - total_of(6) * total_of(6), known * (known - 1))
     weighted_mean = ratio_or_zero(F.col("_weighted") * (1 - _DECAY), 1 - F.pow(F.lit(_DECAY), elapsed))
     features = {
         **{f"lag{back}": total_of(1, skipped=back - 1) for back in LAGS},
@@ -169,7 +172,8 @@ def with_history(hours: DataFrame, first_slot: int) -> DataFrame:
         "prev_heavy_pct": F.lag("heavy_pct").over(in_time),
         "prev_avg_weight": F.lag("avg_weight").over(in_time),
     }
-    return _with_weighted_sum(hours).select(*hours.columns, *(value.alias(name) for name, value in features.items()))
+    summed = _with_weighted_sum(hours).withColumns(running)
+    return summed.select(*hours.columns, *(value.alias(name) for name, value in features.items()))
 
 
 def daily_ranks(dense: DataFrame) -> DataFrame:
