@@ -13,17 +13,16 @@ the same way again on what is left of its lines without the part that they share
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm import linking
-from kerbflow.llm.batches import as_lists, bounded_slices, expand_ranges, starts_of_runs
+from kerbflow.llm.batches import as_lists, boundaries, bounded_slices, expand_ranges, starts_of_runs, text_pieces
 from kerbflow.llm.corpus import KEY_TYPE, document_key
 from kerbflow.llm.edit_distance import MAX_EDITS, BandedVerifier
 from kerbflow.llm.spans import cut_repeats, place_in_corpus, readable_text, split_units
@@ -34,6 +33,8 @@ from kerbflow.runtime import materialize_as_table, shuffle_partitions
 _LINE_MASK = (1 << 12) - 1
 _HASHES_PER_SHARD = 1_000_000
 _PAIRS_AT_ONCE = 1 << 15
+_PIECE_BYTES = 1 << 19
+_BASE = 0x9E3779B97F4A7C15
 
 
 def remove_similar_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 10) -> DataFrame:
@@ -106,7 +107,7 @@ def _lines_that_meet(documents: DataFrame, max_edits: int, min_chars: int) -> Da
 
     def hash_substrings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, tags = _thin_out(*_substring_hashes(batch, max_edits, min_chars))
+            hashes, tags = _thin_out(*np.hstack(list(_substring_hashes(batch, max_edits, min_chars))))
             order = np.argsort(hashes % shards)
             numbers, sizes = np.unique(hashes % shards, return_counts=True)
             columns = {"hashes": as_lists(hashes[order], sizes), "tags": as_lists(tags[order], sizes)}
@@ -141,30 +142,38 @@ def _lines_that_meet(documents: DataFrame, max_edits: int, min_chars: int) -> Da
     return texts.join(wanted, "tag").mapInArrow(pick_lines, f"key {KEY_TYPE}, start int, end int, line string")
 
 
-def _substring_hashes(batch: pa.RecordBatch, max_edits: int, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every bucket that each line indexes or probes, and the line's tag. A short line has just one."""
-    plans: dict[int, list[tuple[slice, int]]] = {}
-    hashes, tags, counts = [], [], []
-    for tag, text in zip(batch["tag"].to_pylist(), batch["text"]):
-        for number, (_, _, line) in enumerate(split_units(text.as_py(), "line")):
-            if (length := len(line)) not in plans:
-                plans[length] = _substrings(length, max_edits) if length >= min_chars else [(slice(None), 0)]
-            hashes += [xxhash.xxh3_64_intdigest(line[part].encode(), bucket) for part, bucket in plans[length]]
-            tags.append(tag | number & _LINE_MASK)
-            counts.append(len(plans[length]))
-    return np.array(hashes, np.uint64).view(np.int64), np.repeat(np.array(tags, np.int64), counts)
-
-
-def _substrings(length: int, max_edits: int) -> list[tuple[slice, int]]:
-    """The parts of a line of this length that `_bucket_entries` looks up, each with the number of its index."""
+def _substring_hashes(batch: pa.RecordBatch, max_edits: int, min_chars: int) -> Iterator[np.ndarray]:
+    """Hashes of the buckets that each line indexes or probes, above the lines' tags. A short line has just one."""
     segments = max_edits + 1
-    found = []
-    for surplus in range(min(max_edits, length) + 1):
-        for segment, shift in probes(max_edits, surplus):
-            start, stop = ((length - surplus) * edge // segments + shift for edge in (segment, segment + 1))
-            if start >= 0 and stop <= length:
-                found.append((slice(start, stop), (length - surplus) * segments + segment))
-    return found
+    for rows, texts in text_pieces(batch["text"], _PIECE_BYTES):
+        tagged = [
+            (tag | number & _LINE_MASK, line)
+            for tag, text in zip(batch["tag"][rows].to_pylist(), texts)
+            for number, (_, _, line) in enumerate(split_units(text.decode(), "line"))
+        ]
+        tags, lengths = np.array([(tag, len(line)) for tag, line in tagged], np.int64).reshape(-1, 2).T
+        offsets, hash_of = boundaries(lengths)[:-1], _range_hasher("".join(line for _, line in tagged))
+        short = lengths < min_chars
+        yield np.stack([hash_of(offsets[short], (offsets + lengths)[short]), tags[short]])
+        for surplus in range(segments):
+            for segment, shift in probes(max_edits, surplus):
+                start, stop = ((lengths - surplus) * edge // segments + shift for edge in (segment, segment + 1))
+                fits = ~short & (lengths >= surplus) & (start >= 0) & (stop <= lengths)
+                index = (lengths[fits] - surplus) * segments + segment
+                yield np.stack([hash_of((offsets + start)[fits], (offsets + stop)[fits]) + index, tags[fits]])
+
+
+def _range_hasher(text: str) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Gives the polynomial hash of any ranges of a text's characters, from one pass of prefix sums."""
+    codes = np.frombuffer(f"\0{text}".encode("utf-32-le"), "<u4")
+    powers, inverses = (np.full(len(codes), base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+    sums = (codes * powers).cumsum()
+
+    def hash_of(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        hashes = (sums[stops] - sums[starts]) * inverses[starts]
+        return (hashes ^ hashes >> 32).view(np.int64)
+
+    return hash_of
 
 
 def _tags_that_meet(hashes: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
