@@ -32,6 +32,7 @@ from kerbflow.runtime import materialize_as_table, shuffle_partitions
 # only sends a few more lines on to the exact join.
 _LINE_MASK = (1 << 12) - 1
 _HASHES_PER_SHARD = 1_000_000
+_SHARDS_PER_TASK = 16
 _PAIRS_AT_ONCE = 1 << 15
 _PIECE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
@@ -135,7 +136,8 @@ def _lines_that_meet(documents: DataFrame, max_edits: int, min_chars: int) -> Da
     texts = texts.withColumn("tag", F.xxhash64("key").bitwiseAND(~_LINE_MASK))
     lines = documents.agg(F.sum(F.array_size(F.split(F.col("text").cast("string"), "\n")))).first()[0] or 0
     hashes = lines * sum(len(probes(max_edits, surplus)) for surplus in range(max_edits + 1))
-    shards = max(4 * shuffle_partitions(documents.sparkSession), math.ceil(hashes / _HASHES_PER_SHARD))
+    even_load = _SHARDS_PER_TASK * shuffle_partitions(documents.sparkSession)
+    shards = max(even_load, math.ceil(hashes / _HASHES_PER_SHARD))
     packed = texts.drop("key").mapInArrow(hash_substrings, "shard long, hashes array<bigint>, tags array<bigint>")
     met = packed.groupBy("shard").applyInArrow(shared_hashes, "tag long, number long").distinct()
     wanted = materialize_as_table(met.groupBy("tag").agg(F.collect_list("number").alias("numbers")))
