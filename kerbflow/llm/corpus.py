@@ -15,7 +15,7 @@ def whole_text() -> Column:
 
 def document_key() -> Column:
     """A join key that is never null and tells apart different texts under one id."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(KEY_TYPE)
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
@@ -40,8 +40,8 @@ def without_keys(documents: DataFrame, keys: DataFrame) -> DataFrame:
 def one_row_per_key(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of `documents` for each key in the `key` column of `keys`, even where rows are repeated."""
     key = unused_name(documents, "_key")
-    chosen = documents.withColumn(key, document_key()).join(keys.select(F.col("key").alias(key)), key, "semi")
-    return first_rows(chosen, key).drop(key)
+    distinct = first_rows(documents.withColumn(key, document_key()), key)
+    return distinct.join(keys.select(F.col("key").alias(key)), key, "semi").drop(key)
 
 
 def first_rows(frame: DataFrame, group: str, *order: Column) -> DataFrame:
