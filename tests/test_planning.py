@@ -5,6 +5,7 @@ from itertools import combinations, pairwise
 from pathlib import Path
 
 import numpy as np
+import pytest
 
 from kerbflow.jobs import stages
 from kerbflow.operators import economics, rosters, routes
