@@ -66,7 +66,7 @@ def links_within_groups(
 def connected_classes(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each linked `node` but the lowest of its class, with that lowest one as its `root`.
 
-    Tasks first contract their own share of the links, which spares most rounds of the distributed search.
+    Tasks first contract their own share of the links, which spares most passes of the distributed search.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,7 +33,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 class ToxicitySettings:
     """The model's shape and training.
 
-    It is fitted on at most `max_rows` labelled documents, which reach the Spark driver only as counts of at
+    It is fitted on at most `max_rows` labelled documents, which are collected only as counts of at
     most `max_subwords` n-grams each. To get a vector, an n-gram needs a chi-squared statistic (the number of texts
     times its squared correlation with the label) of `min_evidence`. Every bag also holds `padding` neutral
     subwords, so that one chance n-gram cannot decide a tiny text. `ngram_sizes` count the marks around a word;
