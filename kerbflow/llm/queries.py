@@ -29,6 +29,7 @@ from kerbflow.sources.tables import input_path
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
+PASSAGE_WORDS = 50
 QUALITY_THRESHOLD = 0.7
 TOXICITY_THRESHOLD = 0.3
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -117,8 +118,9 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that occur earlier in the corpus, with the offsets of what went and stayed."""
-    return repeated_passages.remove_repeated_passages(read(spark, data_dir, "documents")).select(*_CUT_COLUMNS)
+    """Each document without the lines and long passages that occur earlier, with the offsets of all cuts."""
+    documents = read(spark, data_dir, "documents")
+    return repeated_passages.remove_repeated_passages(documents, run_words=PASSAGE_WORDS).select(*_CUT_COLUMNS)
 
 
 def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:

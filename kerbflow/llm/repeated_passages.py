@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,12 +10,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.corpus import KEY_TYPE, document_key
-from kerbflow.llm.spans import BREAKS, cut_repeats, place_in_corpus, readable_text, split_units
+from kerbflow.llm.spans import (
+    BREAKS,
+    cut_repeats,
+    merge_overlaps,
+    normalize,
+    place_in_corpus,
+    readable_text,
+    split_units,
+)
+from kerbflow.llm.word_runs import run_digests
 from kerbflow.runtime import materialize_as_table
 
 
 def remove_repeated_passages(
-    documents: DataFrame, unit: str = "line", rank: Column | None = None, min_chars: int = 1
+    documents: DataFrame,
+    unit: str = "line",
+    rank: Column | None = None,
+    min_chars: int = 1,
+    run_words: int | None = None,
 ) -> DataFrame:
     """Keep the earliest occurrence of every `line` or `paragraph` and cut out the others.
 
@@ -24,26 +36,38 @@ def remove_repeated_passages(
     sortable expression over `documents`, null last), then the lowest `doc_id`, then the lowest offset, so
     repeats within a document go as well. Blank units, and those under `min_chars` when normalised, stay.
 
+    A passage that was pasted into the middle of a line is no such unit. With `run_words`, every run of that many
+    words that is not wholly cut already is a unit too, and goes from all documents but the earliest that has it.
+    Cuts that overlap are reported as one.
+
     Every row is returned, with the columns that `spans.cut_repeats` describes. Wholly repeated rows are one
     document and do not count as repeats of each other. Units are grouped as 128-bit digests, without text.
     """
     if unit not in BREAKS:
         raise ValueError(f"unit must be one of {', '.join(BREAKS)}")
-    units = materialize_as_table(_unit_digests(documents, unit, F.lit(0) if rank is None else rank, min_chars))
+    if run_words is not None and run_words < 1:
+        raise ValueError("run_words must be at least 1")
+    rank = F.lit(0) if rank is None else rank
+    texts = documents.select(document_key().alias("key"), rank.alias("rank"), readable_text().alias("text"))
+    repeats = _later_occurrences(_unit_digests(texts, unit, min_chars))
+    if run_words is not None:
+        repeats = materialize_as_table(repeats)
+        runs = _later_occurrences(run_digests(texts, repeats, run_words)).filter(F.col("key") != F.col("original.key"))
+        repeats = materialize_as_table(merge_overlaps(repeats.unionByName(runs)))
+    return cut_repeats(documents, repeats)
+
+
+def _later_occurrences(digests: DataFrame) -> DataFrame:
+    """The `key`, `start` and `end` of each unit but the earliest of its digest, with the place of that `original`."""
+    units = materialize_as_table(digests)
     place = place_in_corpus(F.col("rank").isNull().alias("unranked"), F.col("rank"))
     groups = units.groupBy("digest").agg(F.min(place).alias("original"), F.count("*").alias("occurrences"))
     # Both sides of the join are stored tables, which lets adaptive execution split a very common passage.
     originals = materialize_as_table(groups.filter(F.col("occurrences") > 1).drop("occurrences"))
-    repeats = units.join(originals, "digest").filter(place != F.col("original"))
-    return cut_repeats(documents, repeats)
-
+    return units.join(originals, "digest").filter(place != F.col("original")).select("key", "start", "end", "original")
 
-def normalize(passage: str) -> str:
-    """A passage in Unicode form NFKC, case-folded, with single blanks between its words."""
-    return " ".join(unicodedata.normalize("NFKC", passage).casefold().split())
 
-
-def _unit_digests(documents: DataFrame, unit: str, rank: Column, min_chars: int) -> DataFrame:
+def _unit_digests(texts: DataFrame, unit: str, min_chars: int) -> DataFrame:
     def digest_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
@@ -64,6 +88,5 @@ def _unit_digests(documents: DataFrame, unit: str, rank: Column, min_chars: int)
                     }
                 )
 
-    texts = documents.select(document_key().alias("key"), rank.alias("rank"), readable_text().alias("text"))
     rank_type = texts.schema["rank"].dataType.simpleString()
     return texts.mapInArrow(digest_units, f"key {KEY_TYPE}, rank {rank_type}, start int, end int, digest binary")

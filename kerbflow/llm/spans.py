@@ -6,10 +6,11 @@ Offsets count characters from 0 in the original text, and a span ends before its
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.llm.corpus import document_key, unused_name, whole_text
@@ -23,6 +24,11 @@ def readable_text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
+def normalize(passage: str) -> str:
+    """A passage in Unicode form NFKC, case-folded, with single blanks between its words."""
+    return " ".join(unicodedata.normalize("NFKC", passage).casefold().split())
+
+
 def split_units(text: str, unit: str) -> Iterator[tuple[int, int, str]]:
     """Each unit that is not blank: its span, which includes the break after it, and its trimmed content."""
     parts = [*BREAKS[unit].split(text), ""]
@@ -39,8 +45,22 @@ def place_in_corpus(*ranks: Column) -> Column:
     return F.struct(*ranks, F.col("key.doc_id").isNull().alias("unnamed"), "key", "start")
 
 
+def merge_overlaps(repeats: DataFrame) -> DataFrame:
+    """Join the spans of a document that overlap. A joined span has the earliest `original` of its beginning."""
+    spans = repeats.groupBy("key", "start").agg(F.max("end").alias("end"), F.min("original").alias("original"))
+    in_order = Window.partitionBy("key").orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("opens", F.col("start") >= F.coalesce(reached, F.lit(0)))
+    return (
+        marked.withColumn("number", F.count_if("opens").over(in_order))
+        .groupBy("key", "number")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("original", "start").alias("original"))
+        .drop("number")
+    )
+
+
 def cut_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
-    """Cut spans, given by `key`, `start`, `end` and the place of their `original`, out of the texts.
+    """Cut disjoint spans, given by `key`, `start`, `end` and the place of their `original`, out of the texts.
 
     Adds `n_removed`, `removed_chars`, `removed_spans` (each with the `keep_doc_id` and `keep_start` of the
     unit that stays for it) and `kept_spans`, which joined together are the new text. A null text stays null.

@@ -1,33 +1,95 @@
-"""Removing repeated lines and paragraphs."""
+"""Removing repeated lines, paragraphs and runs of words."""
 
+import re
 from collections import Counter
+from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.llm import queries
-from kerbflow.llm.repeated_passages import normalize, remove_repeated_passages
+from kerbflow.llm.repeated_passages import remove_repeated_passages
+from kerbflow.llm.spans import normalize
 from tests.llm.corpora import ODD_ROWS, assert_columns_pass_through, rows_of, stored_rows
 
 
-def test_the_query_equals_one_pass_in_order_and_its_spans_are_original_offsets(spark, data_root):
-    texts = dict(stored_rows(data_root / "sf0.01", "documents", "doc_id", "text"))
-    result = queries.documents_without_repeated_passages(spark, str(data_root / "sf0.01")).collect()
-    first = {}
-    for row in sorted(result):
-        text, start, removed = texts.pop(row.doc_id), 0, []
+def cuts_in_one_pass(texts, run_words):
+    """Each document's cuts as (start, end, keep_doc_id, keep_start), by looking up every line and every run."""
+    first_line, first_run, cuts = {}, {}, {}
+    for doc_id, text in sorted(texts.items()):
+        start, spans = 0, []
         for line in text.split("\n"):
             end = min(start + len(line) + 1, len(text))
-            if normalize(line) and first.setdefault(normalize(line), (row.doc_id, start)) != (row.doc_id, start):
-                removed.append((start, end, *first[normalize(line)]))
+            if normalize(line) and first_line.setdefault(normalize(line), (doc_id, start)) != (doc_id, start):
+                spans.append((start, first_line[normalize(line)], end))
             start = end
-        assert list(map(tuple, row.removed_spans)) == removed and row.n_removed == len(removed)
-        assert row.text == "".join(text[span.start : span.end] for span in row.kept_spans)
-        assert len(row.text) + row.removed_chars == len(text)
-    assert not texts and any(row.n_removed for row in result)
+        words = list(re.finditer(r"\S+[^\S\n]*", text))
+        normal = [normalize(word[0]) for word in words]
+        gone = [any(start <= word.start() < end for start, _, end in spans) for word in words]
+        for first in range(len(words) - run_words + 1) if run_words else ():
+            run = slice(first, first + run_words)
+            if not all(gone[run]):
+                original = first_run.setdefault(tuple(normal[run]), (doc_id, words[first].start()))
+                if original[0] != doc_id:
+                    spans.append((words[first].start(), original, words[run][-1].end()))
+        merged = cuts[doc_id] = []
+        for start, original, end in sorted(spans):
+            if merged and start < merged[-1][1]:
+                merged[-1] = (merged[-1][0], max(end, merged[-1][1]), *merged[-1][2:])
+            else:
+                merged.append((start, end, *original))
+    return cuts
+
+
+def assert_cut_as_in_one_pass(result, texts, run_words):
+    rows = result.collect()
+    assert {row.doc_id: list(map(tuple, row.removed_spans)) for row in rows} == cuts_in_one_pass(texts, run_words)
+    for row in rows:
+        assert row.text == "".join(texts[row.doc_id][span.start : span.end] for span in row.kept_spans)
+        assert len(row.text) + row.removed_chars == len(texts[row.doc_id])
+        assert row.n_removed == len(row.removed_spans)
+    assert len(rows) == len(texts) and any(row.n_removed for row in rows)
+
+
+def test_the_query_equals_one_pass_in_order_and_its_spans_are_original_offsets(spark, data_root):
+    texts = dict(stored_rows(data_root / "sf0.01", "documents", "doc_id", "text"))
+    result = queries.documents_without_repeated_passages(spark, str(data_root / "sf0.01"))
+    assert_cut_as_in_one_pass(result, texts, queries.PASSAGE_WORDS)
+
+
+def test_lines_alone_equal_one_pass_in_order(spark, data_root):
+    texts = dict(stored_rows(data_root / "sf0.01", "documents", "doc_id", "text"))
+    result = remove_repeated_passages(queries.read(spark, str(data_root / "sf0.01"), "documents"))
+    assert_cut_as_in_one_pass(result, texts, None)
+
+
+@pytest.mark.parametrize("run_words", [1, 7])
+def test_no_run_is_missed_in_texts_of_few_distinct_words(corpus, many_partitions, run_words):
+    random = Random(run_words)
+    # The last word becomes two when it is normalised.
+    words, gaps = ["ab", "AB", "ａｂ", "🌟", "cd", "x¨y"], [" "] * 6 + ["\n", "\t ", "\u00a0", " \n\n"]
+    texts = {n: "".join(random.choice(words) + random.choice(gaps) for _ in range(n % 40)) for n in range(150)}
+    result = remove_repeated_passages(corpus([(*row, "web") for row in texts.items()]), run_words=run_words)
+    assert_cut_as_in_one_pass(result, texts, run_words)
+
+
+def test_a_passage_inside_a_line_goes_only_if_it_is_long_enough(corpus):
+    passage = [f"w{n}" for n in range(50)]
+    texts = {
+        1: f"first {' '.join(passage)} end",
+        2: f"second {' '.join(passage[:20]).upper()}\n{' '.join(passage[20:])} finish",
+        3: f"third {' '.join(passage[:49])} close",
+    }
+    documents = corpus([(*row, "web") for row in texts.items()])
+    result = remove_repeated_passages(documents, run_words=50)
+    assert dict(result.select("doc_id", "text").collect()) == {**texts, 2: "second finish"}
+    result = remove_repeated_passages(documents, rank=-F.col("doc_id"), run_words=50)
+    assert dict(result.select("doc_id", "text").collect()) == {**texts, 1: "first end"}
 
 
-def test_odd_rows(odd_documents, many_partitions):
-    result = remove_repeated_passages(odd_documents)
+@pytest.mark.parametrize("run_words", [None, 50])
+def test_odd_rows(odd_documents, many_partitions, run_words):
+    result = remove_repeated_passages(odd_documents, run_words=run_words)
     emptied = {ODD_ROWS[1], ODD_ROWS[6], ODD_ROWS[11]}
     assert rows_of(result, "doc_id", "text") == Counter((row[0], "" if row in emptied else row[1]) for row in ODD_ROWS)
     assert_columns_pass_through(result, odd_documents)
@@ -44,5 +106,6 @@ def test_paragraphs_by_rank_with_short_ones_left_alone(corpus):
     }
 
 
-def test_no_documents(corpus):
-    assert remove_repeated_passages(corpus([])).isEmpty()
+@pytest.mark.parametrize("run_words", [None, 50])
+def test_no_documents(corpus, run_words):
+    assert remove_repeated_passages(corpus([]), run_words=run_words).isEmpty()
