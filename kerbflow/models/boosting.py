@@ -28,13 +28,15 @@ from pyspark.sql import functions as F
 
 from kerbflow.models.binning import bin_edges
 from kerbflow.models.trees import Booster, Loss, Split, Tree, add_trees, feature_vector, leaves_of, to_bins
-from kerbflow.runtime import concurrently, shared_folder
+from kerbflow.runtime import TaskCode, concurrently, shared_folder
 from kerbflow.settings import BoostSettings
 
 _MIN_TASK_ROWS = 50_000
 _MAX_TASK_ROWS = 2_000_000
 _BATCHES_PER_BLOCK = 16
 _TREES_PER_CHECKPOINT = 16
+_MAX_JOINT_CELLS = 16_384
+_MANY_OBJECTS = 10_000
 _MAX_STEP = 2.0
 # Multiples of a power of two add up without rounding, in any order, so every run gives the same trees.
 _QUANTUM = 2.0**-16
@@ -134,6 +136,7 @@ def _pack(
 def _boost(blocks: RDD, feature_count: int, loss: Loss, settings: BoostSettings) -> list[Tree]:
     """Add trees until `patience` of them have not lowered the stopping loss. Without stopping rows, all are kept."""
     unplanted = _saplings(feature_count, settings)
+    code = TaskCode(partial(_sum_partition, loss, settings)), TaskCode(partial(_decide, settings))
     trees: list[Tree] = []
     growing: list[_Sapling] = []
     in_margins, best_count, best_loss = 0, 0, np.inf
@@ -146,7 +149,7 @@ def _boost(blocks: RDD, feature_count: int, loss: Loss, settings: BoostSettings)
                 blocks.checkpoint()
                 in_margins = len(trees)
             growing += itertools.islice(unplanted, 1)
-            (stopping_loss, stopping_rows), *growing = _one_pass(blocks, trees[in_margins:], growing, loss, settings)
+            (stopping_loss, stopping_rows), *growing = _one_pass(blocks, trees[in_margins:], growing, *code)
             while len(stored) > 1:
                 stored.pop(0).unpersist()
 
@@ -163,35 +166,48 @@ def _boost(blocks: RDD, feature_count: int, loss: Loss, settings: BoostSettings)
 
 
 def _one_pass(
-    blocks: RDD, new_trees: Sequence[Tree], growing: Sequence[_Sapling], loss: Loss, settings: BoostSettings
+    blocks: RDD, new_trees: Sequence[Tree], growing: Sequence[_Sapling], sum_partition: TaskCode, decide: TaskCode
 ) -> list:
     """The stopping rows' loss and number, followed by each growing tree one level deeper.
 
     Histograms are added up by tree, and splits chosen, on the executors. Only the chosen splits are collected.
     """
-
-    def sum_blocks(partition: Iterator[_Block]) -> Iterator[tuple[int, np.ndarray]]:
-        # Workers collect all garbage after every task, which takes longer than a small pass unless the
-        # imported libraries are exempt.
-        if not gc.get_freeze_count():
-            gc.freeze()
-        totals: dict[int, np.ndarray] = {}
-        for block in partition:
-            for key, sums in enumerate(_sum_block(block, new_trees, growing, loss, settings), start=_LOSS):
-                totals[key] = totals[key] + sums if key in totals else sums
-        return iter(totals.items())
-
-    def decide(entry: tuple[int, np.ndarray]) -> tuple:
-        key, sums = entry
-        return entry if key == _LOSS else (key, _deepen(growing[key], sums, settings))
-
-    sums, tasks = blocks.mapPartitions(sum_blocks), blocks.getNumPartitions()
+    trees, saplings, tasks = _plain(new_trees), _plain(growing), blocks.getNumPartitions()
+    sums = blocks.mapPartitions(lambda partition: sum_partition(trees, saplings, partition))
     if tasks > 1:
         sums = sums.reduceByKey(operator.add, min(math.ceil(tasks / 8), len(growing) + 1))
-    decided = sums.map(decide)
+    decided = sums.mapPartitions(lambda entries: decide(saplings, entries))
     results = dict(decided.collect())
     decided.cleanShuffleDependencies()
-    return [results[key] for key in sorted(results)]
+    deepened = (_Sapling(*results[number]) for number in range(len(growing)))
+    return [results[_LOSS], *(tree._replace(splits=tuple(map(Split._make, tree.splits))) for tree in deepened)]
+
+
+def _plain(value: object) -> object:
+    """Named tuples as plain ones, which travel without their classes."""
+    return tuple(map(_plain, value)) if isinstance(value, tuple | list) else value
+
+
+def _sum_partition(
+    loss: Loss, settings: BoostSettings, trees: Sequence[tuple], saplings: Sequence[tuple], blocks: Iterator[_Block]
+) -> Iterator[tuple[int, np.ndarray]]:
+    # Workers collect all garbage after every task, which takes longer than a small pass unless the
+    # imported libraries are exempt.
+    if len(gc.get_objects(generation=2)) > _MANY_OBJECTS:
+        gc.freeze()
+    new_trees, growing = list(map(Tree._make, trees)), list(map(_Sapling._make, saplings))
+    totals: dict[int, np.ndarray] = {}
+    for block in blocks:
+        for key, sums in enumerate(_sum_block(block, new_trees, growing, loss, settings), start=_LOSS):
+            totals[key] = totals[key] + sums if key in totals else sums
+    return iter(totals.items())
+
+
+def _decide(
+    settings: BoostSettings, saplings: Sequence[tuple], entries: Iterator[tuple[int, np.ndarray]]
+) -> Iterator[tuple]:
+    for key, sums in entries:
+        yield key, sums if key == _LOSS else _plain(_deepen(_Sapling(*saplings[key]), sums, settings))
 
 
 def _saplings(feature_count: int, settings: BoostSettings) -> Iterator[_Sapling]:
@@ -218,19 +234,41 @@ def _sum_block(
     mean = loss.mean(margin[fit])
     # One complex number carries both the gradient and the curvature, which halves the work of tallying them.
     slopes = _quantized(block.weight[fit] * (mean - block.label[fit] + 1j * loss.curvature(mean)))
-    for sapling in growing:
-        leaf_count = len(sapling.splits) + 1
-        drawn = block.draw[fit] * np.uint32(sapling.salt) <= settings.row_fraction * 2**32
-        # Rows that were not drawn fall into a spare leaf.
-        first_cell = np.where(drawn, leaves_of(sapling.splits, block.bins[:, fit]), leaf_count).astype(np.intp)
-        first_cell *= block.bin_count
-        sums = np.zeros((len(sapling.features), (leaf_count + 1) * block.bin_count), complex)
-        rows = np.empty(sums.shape)
-        for index, feature in enumerate(sapling.features):
-            cells = first_cell + block.bins[feature, fit]
-            np.add.at(sums[index], cells, slopes)
-            rows[index] = np.bincount(cells, minlength=sums.shape[1])
-        yield np.stack([sums.real, sums.imag, rows]).reshape(3, len(sums), -1, block.bin_count)[:, :, :-1]
+    # Rows that were not drawn fall into a spare leaf.
+    sizes = [len(sapling.splits) + 1 + (settings.row_fraction < 1) for sapling in growing]
+    for group in _groups_within(sizes, min(_MAX_JOINT_CELLS, block.fit_rows // 3) // block.bin_count):
+        yield from _tally(block, slopes, growing[group], sizes[group], settings.row_fraction)
+
+
+def _groups_within(sizes: Sequence[int], limit: int) -> list[slice]:
+    """Cut `sizes`, from the end, into groups whose product is at most `limit`. A larger size stands alone."""
+    cuts = [len(sizes)]
+    for start in reversed(range(len(sizes))):
+        if start == 0 or math.prod(sizes[start - 1 : cuts[0]]) > limit:
+            cuts.insert(0, start)
+    return list(itertools.starmap(slice, itertools.pairwise(cuts)))
+
+
+def _tally(
+    block: _Block, slopes: np.ndarray, saplings: Sequence[_Sapling], sizes: Sequence[int], row_fraction: float
+) -> Iterator[np.ndarray]:
+    """Several trees' histograms, as the margins of one tally by the combination of their leaves."""
+    bins, draw = block.bins[:, : block.fit_rows], block.draw[: block.fit_rows]
+    first_cell = np.zeros(block.fit_rows, np.intp)
+    for sapling, size in zip(saplings, sizes):
+        drawn = draw * np.uint32(sapling.salt) <= row_fraction * 2**32
+        first_cell = first_cell * size + np.where(drawn, leaves_of(sapling.splits, bins), size - 1)
+    first_cell *= block.bin_count
+    features = sorted({feature for sapling in saplings for feature in sapling.features})
+    joint = np.empty((3, len(features), math.prod(sizes) * block.bin_count))
+    for index, feature in enumerate(features):
+        cells, sums = first_cell + bins[feature], np.zeros(joint.shape[2], complex)
+        np.add.at(sums, cells, slopes)
+        joint[:, index] = sums.real, sums.imag, np.bincount(cells, minlength=len(sums))
+    for sapling, size in zip(saplings, sizes):
+        joint = joint.reshape(3, len(features), size, -1, block.bin_count)
+        yield joint.sum(axis=3)[:, np.searchsorted(features, sapling.features), : len(sapling.splits) + 1]
+        joint = joint.sum(axis=2)
 
 
 def _quantized(values: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import tempfile
 import threading
 import uuid
@@ -11,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,3 +151,16 @@ def concurrently(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+class TaskCode:
+    """A function that many short jobs send to their tasks, where it arrives as the function itself.
+
+    It is serialized once. Doing so for every job would take longer than a small job runs.
+    """
+
+    def __init__(self, function: Callable) -> None:
+        self._serialized = cloudpickle.dumps(function)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._serialized,)

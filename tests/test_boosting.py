@@ -66,6 +66,14 @@ def test_the_model_is_the_same_however_rows_are_partitioned(rows, booster, monke
     assert structure(fit(rows.repartition(7))) == structure(booster)
 
 
+@pytest.mark.parametrize("row_fraction", [0.7, 1.0])
+def test_trees_that_share_a_tally_grow_as_they_would_alone(rows, monkeypatch, row_fraction):
+    settings = replace(SETTINGS, max_trees=8, max_bins=8, feature_fraction=0.6, row_fraction=row_fraction)
+    together = structure(fit(rows, settings))
+    monkeypatch.setattr(boosting, "_MAX_JOINT_CELLS", 0)
+    assert structure(fit(rows, settings)) == together
+
+
 def test_training_survives_the_loss_of_all_cached_blocks(spark, rows, booster, monkeypatch):
     one_pass = boosting._one_pass
 
