@@ -24,9 +24,14 @@ def readable_text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
+def fold(passage: str) -> str:
+    """A passage in Unicode form NFKC, case-folded."""
+    return unicodedata.normalize("NFKC", passage).casefold()
+
+
 def normalize(passage: str) -> str:
-    """A passage in Unicode form NFKC, case-folded, with single blanks between its words."""
-    return " ".join(unicodedata.normalize("NFKC", passage).casefold().split())
+    """A passage after `fold`, with single blanks between its words."""
+    return " ".join(fold(passage).split())
 
 
 def split_units(text: str, unit: str) -> Iterator[tuple[int, int, str]]:

@@ -8,31 +8,59 @@ giving digests only to the runs whose anchor occurs more than once.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbflow.llm.spans import normalize
+from kerbflow.llm.spans import fold, normalize
 from kerbflow.runtime import materialize_as_table
 
-# A word with the blanks that follow it on its line.
-_WORD = re.compile(r"\S+[^\S\n]*")
+# By code point; none after U+3000 is white space.
+_IN_WORD = np.array([not chr(point).isspace() for point in range(0x3002)])
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ROWS_PER_BATCH = 1 << 16
 
 _Columns = tuple[np.ndarray, ...]
 
 
+class _Words(NamedTuple):
+    """A text, its code points, and where its words start and end."""
+
+    text: str
+    points: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, text: str) -> _Words:
+        """The words of `str.split`."""
+        padded = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
+        in_word = _IN_WORD.take(padded, mode="clip")
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+        return cls(text, padded[1:-1], edges[::2], edges[1::2])
+
+    @classmethod
+    def normalized(cls, text: str, count: int) -> _Words:
+        """The `count` words of a text, normalised. The few that this splits stay one, joined by null characters."""
+        words = cls.of(fold(text))
+        if len(words.starts) == count:
+            return words
+        return cls.of(" ".join(normalize(word).replace(" ", "\0") for word in text.split()))
+
+    def rough_hashes(self) -> np.ndarray:
+        """A number that equal words share. Others may too, which costs some needless digests and no more."""
+        first, middle, last = self.points[[self.starts, (self.starts + self.ends) >> 1, self.ends - 1]].astype(np.int64)
+        return (first << 45 ^ middle << 27 ^ last << 9 ^ (self.ends - self.starts)).view(np.uint64)
+
+
 def run_digests(texts: DataFrame, cut: DataFrame, run_words: int) -> DataFrame:
     """The `key`, `rank`, `start`, `end` and `digest` of runs of `run_words` words, among them all that two texts share.
 
@@ -83,43 +111,47 @@ def _rows_per_text(texts: DataFrame, find: Callable[[str, np.ndarray], _Columns
 
 def _anchors(run_words: int, text: str, cut: np.ndarray) -> _Columns | None:
     """The ranges of neighbouring runs that share an anchor, with that anchor. A run is numbered by its first word."""
-    words = _word_hashes(text)
-    if len(words) < run_words:
+    starts = _Words.of(text).starts
+    if len(starts) < run_words:
         return None
     stretch_words = (run_words + 1) // 2
-    stretches = sliding_window_view(words, stretch_words) @ np.cumprod(np.full(stretch_words, _MULTIPLIER))
-    anchor = sliding_window_view(stretches, run_words - stretch_words + 1).min(axis=1).view(np.int64)
-    gone = np.zeros(len(anchor), bool)
-    if len(cut):
-        cut_words = _covered(np.searchsorted(_word_spans(text)[:, 0], cut), len(words))
-        gone = sliding_window_view(cut_words, run_words).all(axis=1)
+    multipliers = np.cumprod(np.full(stretch_words, _MULTIPLIER))
+    stretches = np.correlate(_Words.normalized(text, len(starts)).rough_hashes(), multipliers)
+    anchor = _sliding_minimum(stretches, run_words - stretch_words + 1).view(np.int64)
+    gone = _sliding_minimum(_covered(np.searchsorted(starts, cut), len(starts)), run_words)
     changes = np.flatnonzero((anchor[1:] != anchor[:-1]) | (gone[1:] != gone[:-1])) + 1
-    first, stop = np.append(0, changes), np.append(changes, len(anchor))
-    left = ~gone[first]
-    return first[left], stop[left], anchor[first[left]]
+    bounds = np.concatenate([[0], changes, [len(anchor)]])
+    left = np.flatnonzero(~gone[bounds[:-1]])
+    return bounds[left], bounds[left + 1], anchor[bounds[left]]
 
 
 def _digests(run_words: int, text: str, suspects: np.ndarray) -> _Columns:
-    """The span and 128-bit digest of each run in the ranges of `suspects`."""
-    words, spans = _word_hashes(text), _word_spans(text)
-    runs = np.flatnonzero(_covered(suspects, len(words)))
-    digests = [xxhash.xxh3_128_digest(words[run : run + run_words]) for run in runs.tolist()]
-    return spans[runs, 0], spans[runs + run_words - 1, 1], np.array(digests, object)
-
-
-def _word_hashes(text: str) -> np.ndarray:
-    words, normal = text.split(), normalize(text).split()
-    # Normalising the whole text is faster, but it turns a few characters into several words.
-    if len(normal) != len(words):
-        normal = map(normalize, words)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, normal)), "<u8", len(words))
-
-
-def _word_spans(text: str) -> np.ndarray:
-    return np.fromiter(chain.from_iterable(map(re.Match.span, _WORD.finditer(text))), np.int32).reshape(-1, 2)
+    """The span and 128-bit digest of each run in the ranges of `suspects`. A span ends after its trailing blanks."""
+    words = _Words.of(text)
+    first = np.flatnonzero(_covered(suspects, len(words.starts)))
+    last = first + run_words - 1
+    line_ends = np.append(np.flatnonzero(words.points == ord("\n")), len(text))
+    next_starts = np.append(words.starts[1:], len(text))
+    ends = np.minimum(next_starts[last], line_ends[np.searchsorted(line_ends, words.ends[last])])
+    normal = _Words.normalized(text, len(words.starts))
+    joined = " ".join(normal.text.split()).encode()
+    blanks = np.concatenate([[-1], np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" ")), [len(joined)]])
+    runs = map(slice, (blanks[first] + 1).tolist(), blanks[last + 1].tolist())
+    return words.starts[first], ends, np.array([xxhash.xxh3_128_digest(joined[run]) for run in runs], object)
+
+
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest of every `width` neighbouring values, by doubling the reach."""
+    reach = 1
+    while step := min(reach, width - reach):
+        values = np.minimum(values[:-step], values[step:])
+        reach += step
+    return values
 
 
 def _covered(ranges: np.ndarray, size: int) -> np.ndarray:
     """Whether each of `size` places lies in one of the half-open `ranges`."""
-    opened, closed = (np.bincount(bounds, minlength=size + 1) for bounds in ranges.T)
-    return np.cumsum(opened - closed)[:size] > 0
+    covered = np.zeros(size, bool)
+    for start, end in ranges.tolist():
+        covered[start:end] = True
+    return covered

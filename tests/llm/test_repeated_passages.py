@@ -1,6 +1,7 @@
 """Removing repeated lines, paragraphs and runs of words."""
 
 import re
+import sys
 from collections import Counter
 from random import Random
 
@@ -87,6 +88,18 @@ def test_a_passage_inside_a_line_goes_only_if_it_is_long_enough(corpus):
     assert dict(result.select("doc_id", "text").collect()) == {**texts, 1: "first end"}
 
 
+def test_runs_differ_by_any_letter_but_by_no_kind_of_white_space(corpus):
+    gaps = [chr(point) for point in range(sys.maxunicode + 1) if chr(point).isspace()]
+    words = [f"paragraph{n}" for n in range(len(gaps))]
+    texts = {
+        1: " ".join(words),
+        2: "own " + "".join(word + gap for word, gap in zip(words, gaps)) + "words",
+        3: " ".join(words).replace("para", "pura", 1),
+    }
+    result = remove_repeated_passages(corpus([(*row, "web") for row in texts.items()]), run_words=len(words))
+    assert dict(result.select("doc_id", "text").collect()) == {**texts, 2: "own words"}
+
+
 @pytest.mark.parametrize("run_words", [None, 50])
 def test_odd_rows(odd_documents, many_partitions, run_words):
     result = remove_repeated_passages(odd_documents, run_words=run_words)
