@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 # A byte translation that lower-cases A-Z and turns all ASCII but letters and digits into blanks.
 LETTERS_AND_DIGITS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
+_BASE = 0x9E3779B97F4A7C15
+
 
 class Words(NamedTuple):
     """Several texts as one sequence of `codes` into their distinct `terms`, with the `counts` of words per text."""
@@ -76,3 +78,16 @@ def starts_of_runs(values: np.ndarray) -> np.ndarray:
 def as_lists(values: np.ndarray | pa.Array, lengths: Sequence[int] | np.ndarray) -> pa.ListArray:
     """Consecutive runs of `values` as a list column."""
     return pa.ListArray.from_arrays(pa.array(boundaries(lengths), pa.int32()), values)
+
+
+def range_hasher(text: str) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Gives the polynomial hash of any ranges of a text's characters, from one pass of prefix sums."""
+    codes = np.frombuffer(f"\0{text}".encode("utf-32-le"), "<u4")
+    powers, inverses = (np.full(len(codes), base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+    sums = (codes * powers).cumsum()
+
+    def hash_of(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        hashes = (sums[stops] - sums[starts]) * inverses[starts]
+        return (hashes ^ hashes >> 32).view(np.int64)
+
+    return hash_of

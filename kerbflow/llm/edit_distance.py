@@ -11,6 +11,7 @@ from kerbflow.llm.batches import boundaries
 MAX_EDITS = 31
 
 _COLUMNS_AT_ONCE = 32
+_ROWS_AT_ONCE = 4096
 # No character has this code, so the cells before a string's start never match.
 _PADDING = 0xFFFFFFFF
 
@@ -69,3 +70,28 @@ class BandedVerifier:
         for bit in range(2 * self._max_edits + 1):
             matches |= (down[:, bit : bit + _COLUMNS_AT_ONCE] == across).astype(self._word) << bit
         return np.ascontiguousarray(matches.T)
+
+
+def sequence_distance(first: Sequence[str], second: Sequence[str]) -> int:
+    """Levenshtein distance of any size, bit-parallel over one block of the table's rows at a time (Myers 1999)."""
+    for _ in range(2):
+        unequal = (at for at, (one, other) in enumerate(zip(first, second)) if one != other)
+        shared = next(unequal, min(len(first), len(second)))
+        first, second = first[shared:][::-1], second[shared:][::-1]
+    # How each cell of the last finished row differs from its left neighbour.
+    steps = [1] * len(second)
+    for start in range(0, len(first), _ROWS_AT_ONCE):
+        block, places = first[start : start + _ROWS_AT_ONCE], {}
+        for row, item in enumerate(block):
+            places[item] = places.get(item, 0) | 1 << row
+        last, rows = len(block) - 1, (1 << len(block)) - 1
+        rises, falls = rows, 0
+        for column, item in enumerate(second):
+            step = steps[column]
+            match = places.get(item, 0) | (step < 0)
+            level = ((((match & rises) + rises) ^ rises) | match | falls) & rows
+            across_up, across_down = falls | (level | rises) ^ rows, level & rises
+            steps[column] = (across_up >> last) - (across_down >> last)
+            across_up, across_down = across_up << 1 | (step > 0), across_down << 1 | (step < 0)
+            rises, falls = (across_down | ~(level | across_up)) & rows, level & across_up
+    return len(first) + sum(steps)

@@ -44,7 +44,7 @@ def bounded_groups(
             (F.bool_or("indexed") & (F.count("*") > 1)).alias("has_pairs"),
         )
         sizes = materialize_as_table(summary.filter("has_pairs").drop("has_pairs"))
-        settled.append(_tiles(members.join(sizes.filter("NOT crowded").drop("crowded"), "group")))
+        settled.append(tiles(members.join(sizes.filter("NOT crowded").drop("crowded"), "group")))
         crowded = sizes.filter("crowded").select("group")
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled)
@@ -86,7 +86,8 @@ def class_minimum(items: DataFrame, classes: DataFrame, column: str) -> DataFram
     return rooted.join(shared, "root", "left").withColumn(column, F.coalesce("lowest", column)).select(items.columns)
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def tiles(members: DataFrame) -> DataFrame:
+    """Cut each group into its number of `slices`, and make a group of each two of them."""
     own = F.pmod(F.xxhash64("node"), "slices")
     other = F.pmod(own + F.col("step"), "slices")
     copies = members.withColumn("step", F.explode(F.sequence(F.lit(1), F.greatest(F.col("slices") - 1, F.lit(1)))))

@@ -30,6 +30,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
 PASSAGE_WORDS = 50
+WORDS_PER_EDIT = 8
 QUALITY_THRESHOLD = 0.7
 TOXICITY_THRESHOLD = 0.3
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -156,7 +157,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that small edits connect to an earlier one, with the class of each."""
-    return similar_lines.remove_similar_lines(read(spark, data_dir, "documents")).select(*_CUT_COLUMNS)
+    documents = read(spark, data_dir, "documents")
+    return similar_lines.remove_similar_lines(documents, words_per_edit=WORDS_PER_EDIT).select(*_CUT_COLUMNS)
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

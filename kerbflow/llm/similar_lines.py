@@ -8,12 +8,14 @@ that meet in an index bucket are verified by banded bit-parallel edit distance.
 Two things keep this affordable. A first pass exchanges only hashes of the substrings, so the text of a line
 that meets no other takes no part in the join. And a crowded bucket, as a common template makes, is joined in
 the same way again on what is left of its lines without the part that they share.
+
+A few characters do not cover a replaced word, so `word_edits` adds links under a limit that grows with the line.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -21,8 +23,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm import linking
-from kerbflow.llm.batches import as_lists, boundaries, bounded_slices, expand_ranges, starts_of_runs, text_pieces
+from kerbflow.llm import linking, word_edits
+from kerbflow.llm.batches import (
+    as_lists,
+    boundaries,
+    bounded_slices,
+    expand_ranges,
+    range_hasher,
+    starts_of_runs,
+    text_pieces,
+)
 from kerbflow.llm.corpus import KEY_TYPE, document_key
 from kerbflow.llm.edit_distance import MAX_EDITS, BandedVerifier
 from kerbflow.llm.spans import cut_repeats, place_in_corpus, readable_text, split_units
@@ -32,22 +42,30 @@ from kerbflow.runtime import materialize_as_table, shuffle_partitions
 # only sends a few more lines on to the exact join.
 _LINE_MASK = (1 << 12) - 1
 _HASHES_PER_SHARD = 1_000_000
+_BYTES_PER_WORD = 6
 _SHARDS_PER_TASK = 16
 _PAIRS_AT_ONCE = 1 << 15
 _PIECE_BYTES = 1 << 19
-_BASE = 0x9E3779B97F4A7C15
 
 
-def remove_similar_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 10) -> DataFrame:
+def remove_similar_lines(
+    documents: DataFrame, max_edits: int = 2, min_chars: int = 10, words_per_edit: int | None = None
+) -> DataFrame:
     """Keep the earliest line of each class of `similar_lines` and cut out the others.
 
     Every row is returned, with the columns that `spans.cut_repeats` describes; a removed line's class is
     named by the `keep_doc_id` and `keep_start` of its span.
     """
-    return cut_repeats(documents, similar_lines(documents, max_edits, min_chars))
+    return cut_repeats(documents, similar_lines(documents, max_edits, min_chars, words_per_edit=words_per_edit))
 
 
-def similar_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 10, slice_rows: int = 256) -> DataFrame:
+def similar_lines(
+    documents: DataFrame,
+    max_edits: int = 2,
+    min_chars: int = 10,
+    slice_rows: int = 256,
+    words_per_edit: int | None = None,
+) -> DataFrame:
     """Each line (`key`, `start`, `end`) that is not the earliest of its class, with the place of that `original`.
 
     Lines are trimmed, and blank ones are ignored. Two lines are linked if they are equal, or if both have at
@@ -55,15 +73,23 @@ def similar_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 10,
     shorter lines are all that close without being alike. A class is whatever links connect. Earliest means the
     lowest `doc_id`, null last, then the lowest offset. Wholly repeated rows are one document.
 
+    With `words_per_edit`, lines of `min_chars` are also linked if inserting, deleting or replacing whole words turns
+    one into the other, in at most one edit for every so many words of the one with fewer. That limit has no ceiling.
+
     `slice_rows` bounds the buckets that tasks verify; it has no effect on the result.
     """
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}")
-    lines = _lines_that_meet(documents, max_edits, min_chars)
+    if words_per_edit is not None and words_per_edit < 2:
+        raise ValueError("words_per_edit must be at least 2")
+    lines = _lines_that_meet(documents, max_edits, min_chars, words_per_edit)
     lines = materialize_as_table(lines.withColumn("digest", F.unhex(F.sha2("line", 256))))
     distinct = lines.groupBy("digest").agg(F.min(place_in_corpus()).alias("original"), F.first("line").alias("line"))
     distinct = materialize_as_table(distinct.withColumn("node", F.monotonically_increasing_id()))
-    links = link_strings(distinct.filter(F.length("line") >= min_chars).select("node", "line"), max_edits, slice_rows)
+    strings = distinct.filter(F.length("line") >= min_chars).select("node", "line")
+    links = link_strings(strings, max_edits, slice_rows)
+    if words_per_edit is not None:
+        links = word_edits.add_word_links(strings, materialize_as_table(links), words_per_edit, slice_rows)
     originals = linking.class_minimum(distinct.drop("line"), linking.connected_classes(links), "original")
     classed = lines.drop("line").join(materialize_as_table(originals.drop("node")), "digest")
     return classed.filter(place_in_corpus() != F.col("original")).drop("digest")
@@ -103,15 +129,18 @@ def probes(max_edits: int, surplus: int) -> list[tuple[int, int]]:
     ]
 
 
-def _lines_that_meet(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _lines_that_meet(documents: DataFrame, max_edits: int, min_chars: int, words_per_edit: int | None) -> DataFrame:
     """The `key`, `start`, `end` and `line` of all lines that have an index bucket in common with another line."""
 
     def hash_substrings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, tags = _thin_out(*np.hstack(list(_substring_hashes(batch, max_edits, min_chars))))
-            order = np.argsort(hashes % shards)
+            hashes, tags = _thin_out(*np.hstack(list(_substring_hashes(batch, max_edits, min_chars, words_per_edit))))
+            # A stable order keeps a document's tags together, where they compress well.
+            order = np.argsort((hashes % shards).astype(np.min_scalar_type(shards)), kind="stable")
             numbers, sizes = np.unique(hashes % shards, return_counts=True)
-            columns = {"hashes": as_lists(hashes[order], sizes), "tags": as_lists(tags[order], sizes)}
+            # Within one shard, half of a hash tells nearly all of them apart.
+            halves = (hashes >> 32).astype(np.int32)
+            columns = {"hashes": as_lists(halves[order], sizes), "tags": as_lists(tags[order], sizes)}
             yield pa.record_batch({"shard": numbers, **columns})
 
     def shared_hashes(shard: pa.Table) -> pa.Table:
@@ -134,17 +163,22 @@ def _lines_that_meet(documents: DataFrame, max_edits: int, min_chars: int) -> Da
 
     texts = documents.select(document_key().alias("key"), readable_text().alias("text"))
     texts = texts.withColumn("tag", F.xxhash64("key").bitwiseAND(~_LINE_MASK))
-    lines = documents.agg(F.sum(F.array_size(F.split(F.col("text").cast("string"), "\n")))).first()[0] or 0
-    hashes = lines * sum(len(probes(max_edits, surplus)) for surplus in range(max_edits + 1))
+    whole = F.col("text").cast("string")
+    lines, size = documents.agg(F.sum(F.array_size(F.split(whole, "\n"))), F.sum(F.octet_length(whole))).first()
+    hashes = (lines or 0) * sum(len(probes(max_edits, surplus)) for surplus in range(max_edits + 1))
+    if words_per_edit is not None:
+        hashes += (size or 0) // _BYTES_PER_WORD
     even_load = _SHARDS_PER_TASK * shuffle_partitions(documents.sparkSession)
     shards = max(even_load, math.ceil(hashes / _HASHES_PER_SHARD))
-    packed = texts.drop("key").mapInArrow(hash_substrings, "shard long, hashes array<bigint>, tags array<bigint>")
+    packed = texts.drop("key").mapInArrow(hash_substrings, "shard long, hashes array<int>, tags array<bigint>")
     met = packed.groupBy("shard").applyInArrow(shared_hashes, "tag long, number long").distinct()
     wanted = materialize_as_table(met.groupBy("tag").agg(F.collect_list("number").alias("numbers")))
     return texts.join(wanted, "tag").mapInArrow(pick_lines, f"key {KEY_TYPE}, start int, end int, line string")
 
 
-def _substring_hashes(batch: pa.RecordBatch, max_edits: int, min_chars: int) -> Iterator[np.ndarray]:
+def _substring_hashes(
+    batch: pa.RecordBatch, max_edits: int, min_chars: int, words_per_edit: int | None
+) -> Iterator[np.ndarray]:
     """Hashes of the buckets that each line indexes or probes, above the lines' tags. A short line has just one."""
     segments = max_edits + 1
     for rows, texts in text_pieces(batch["text"], _PIECE_BYTES):
@@ -154,7 +188,7 @@ def _substring_hashes(batch: pa.RecordBatch, max_edits: int, min_chars: int) ->
             for number, (_, _, line) in enumerate(split_units(text.decode(), "line"))
         ]
         tags, lengths = np.array([(tag, len(line)) for tag, line in tagged], np.int64).reshape(-1, 2).T
-        offsets, hash_of = boundaries(lengths)[:-1], _range_hasher("".join(line for _, line in tagged))
+        offsets, hash_of = boundaries(lengths)[:-1], range_hasher("".join(line for _, line in tagged))
         short = lengths < min_chars
         yield np.stack([hash_of(offsets[short], (offsets + lengths)[short]), tags[short]])
         for surplus in range(segments):
@@ -163,19 +197,10 @@ def _substring_hashes(batch: pa.RecordBatch, max_edits: int, min_chars: int) ->
                 fits = ~short & (lengths >= surplus) & (start >= 0) & (stop <= lengths)
                 index = (lengths[fits] - surplus) * segments + segment
                 yield np.stack([hash_of((offsets + start)[fits], (offsets + stop)[fits]) + index, tags[fits]])
-
-
-def _range_hasher(text: str) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """Gives the polynomial hash of any ranges of a text's characters, from one pass of prefix sums."""
-    codes = np.frombuffer(f"\0{text}".encode("utf-32-le"), "<u4")
-    powers, inverses = (np.full(len(codes), base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 1 << 64)))
-    sums = (codes * powers).cumsum()
-
-    def hash_of(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        hashes = (sums[stops] - sums[starts]) * inverses[starts]
-        return (hashes ^ hashes >> 32).view(np.int64)
-
-    return hash_of
+        if words_per_edit is not None:
+            long_enough = [line for _, line in tagged if len(line) >= min_chars]
+            hashes, owners, _ = word_edits.segment_hashes(long_enough, words_per_edit)
+            yield np.stack([hashes, tags[~short][owners]])
 
 
 def _tags_that_meet(hashes: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -191,6 +216,7 @@ def _thin_out(hashes: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndar
     A line that has met another already sends its own tag twice as a hash, and so meets itself in a shard.
     """
     met, distinct = _tags_that_meet(hashes, tags)
+    distinct.sort()
     return np.concatenate([hashes[distinct], met, met]), np.concatenate([tags[distinct], met, met])
 
 

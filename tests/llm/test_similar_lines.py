@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from kerbflow.llm import linking, queries, similar_lines
+from kerbflow.llm import edit_distance, linking, queries, similar_lines, word_edits
 from kerbflow.llm.edit_distance import BandedVerifier
 from tests.llm.corpora import ODD_ROWS, assert_columns_pass_through, classes_of, rows_of, stored_rows
 
@@ -27,16 +27,36 @@ def mutate(draw, text, edits, letters):
     return text
 
 
-def expected_repeats(rows, max_edits=2, min_chars=10):
+def distance(first, second):
+    """Levenshtein's whole table."""
+    row = list(range(len(second) + 1))
+    for one in first:
+        above, row = row, [row[0] + 1]
+        for at, other in enumerate(second):
+            row.append(min(row[at] + 1, above[at + 1] + 1, above[at] + (one != other)))
+    return row[-1]
+
+
+def within_words(first, second, words_per_edit):
+    limit = min(len(first), len(second)) // words_per_edit
+    if abs(len(first) - len(second)) > limit or len(set(first).difference(second)) > limit:
+        return False
+    return limit > 0 and distance(first, second) <= limit
+
+
+def expected_repeats(rows, max_edits=2, min_chars=10, words_per_edit=None):
     places = []
     for doc_id, text in sorted(rows):
         start = 0
         for line in text.split("\n"):
             places += [(doc_id, start, line.strip())] * bool(line.strip())
             start += len(line) + 1
-    root = classes_of(
-        (line for _, _, line in places), lambda a, b: min(len(a), len(b)) >= min_chars and within(a, b, max_edits)
-    )
+    words = {line: line.split() for _, _, line in places}
+
+    def close(a, b):
+        return within(a, b, max_edits) or (words_per_edit and within_words(words[a], words[b], words_per_edit))
+
+    root = classes_of(words, lambda a, b: min(len(a), len(b)) >= min_chars and close(a, b))
     first = {}
     originals = {(doc_id, start): first.setdefault(root[line], (doc_id, start)) for doc_id, start, line in places}
     return {place: original for place, original in originals.items() if place != original}
@@ -85,17 +105,63 @@ def test_the_query_equals_all_pairs_of_its_table(spark, data_root):
     rows = stored_rows(data_root / "sf0.001", "documents", "doc_id", "text")
     result = queries.documents_without_similar_lines(spark, str(data_root / "sf0.001")).collect()
     found = {(row.doc_id, cut.start): (cut.keep_doc_id, cut.keep_start) for row in result for cut in row.removed_spans}
-    assert found == expected_repeats(rows) and len(result) == len(rows)
-
-
-def test_odd_rows_and_a_very_long_line(corpus):
+    assert found == expected_repeats(rows, words_per_edit=queries.WORDS_PER_EDIT) and len(result) == len(rows)
+
+
+def test_the_query_allows_more_replaced_words_in_longer_lines(spark, corpus, tmp_path):
+    def line(name, words, replaced):
+        return " ".join("unquestionably" if at in range(0, 7 * replaced, 7) else f"{name}{at}" for at in range(words))
+
+    # Made-up lines, each followed by a copy with some words replaced.
+    cases = [("a", 7, 1), ("b", 8, 1), ("c", 15, 2), ("d", 16, 2), ("e", 800, 101), ("f", 800, 100)]
+    texts = [f"{line(name, words, 0)}\n{line(name, words, replaced)}" for name, words, replaced in cases]
+    unspaced = "".join(map(chr, range(0x4E00, 0x4E28)))
+    texts.append(f"{unspaced}\n{unspaced[:10]}{unspaced[14:]}")
+    corpus(list(enumerate(texts))).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.documents_without_similar_lines(spark, str(tmp_path))
+    assert [row.n_removed for row in sorted(result.collect())] == [0, 1, 0, 1, 0, 1, 1]
+
+
+@pytest.mark.parametrize("block_rows", [1, 7, 4096])
+def test_the_unbounded_distance_agrees_with_the_table(monkeypatch, block_rows):
+    monkeypatch.setattr(edit_distance, "_ROWS_AT_ONCE", block_rows)
+    draw = random.Random(block_rows)
+    for _ in range(500):
+        first, second = (draw.choices("abc", k=draw.randrange(40)) for _ in range(2))
+        assert edit_distance.sequence_distance(first, second) == distance(first, second)
+
+
+@pytest.mark.parametrize("words_per_edit", [2, 3, 8])
+def test_a_line_probes_a_segment_of_every_shorter_one_within_the_limit(words_per_edit):
+    draw, letters = random.Random(words_per_edit), "abcdefghijklmnopqrstuvwxyz"
+    for _ in range(1000):
+        base = "".join(draw.choices(letters, k=draw.randrange(1, 9 * words_per_edit)))
+        pair = sorted((base, mutate(draw, base, len(base) // words_per_edit + 1, letters)), key=len)
+        if within_words(*pair, words_per_edit):
+            hashes, line, indexed = word_edits.segment_hashes([" ".join(text) for text in pair], words_per_edit)
+            assert set(hashes[(line == 0) & indexed]) & set(hashes[line == 1])
+
+
+def test_classes_by_words_equal_those_of_all_pairs(corpus, small_batches):
+    draw = random.Random(0)
+    bases = ["".join(draw.choices("abé🌟", k=length)) for length in (8, 17, 25, 58)]
+    lines = [mutate(draw, draw.choice(bases), draw.randrange(12), "abé🌟") for _ in range(240)]
+    lines = [" ".join(letter * 4 for letter in line) for line in lines]
+    rows = [(doc_id, "\n".join(lines[doc_id::60])) for doc_id in range(60)]
+    repeats = similar_lines.similar_lines(corpus(rows), slice_rows=16, words_per_edit=8)
+    assert found_repeats(repeats) == expected_repeats(rows, words_per_edit=8) != expected_repeats(rows)
+
+
+@pytest.mark.parametrize("words_per_edit", [None, 8])
+def test_odd_rows_and_a_very_long_line(corpus, words_per_edit):
     long_line = "".join(random.Random(0).choices("abcdefgh", k=60_000))
     rows = [*ODD_ROWS, (20, long_line), (21, f"x{long_line[:-1]}"), (22, f"yy{long_line}zz")]
-    result = similar_lines.remove_similar_lines(corpus(rows))
+    result = similar_lines.remove_similar_lines(corpus(rows), words_per_edit=words_per_edit)
     changed = {rows[1]: "the SAME text.\n", rows[6]: "", rows[11]: "", rows[-2]: ""}
     assert rows_of(result, "doc_id", "text") == Counter((row[0], changed.get(row, row[1])) for row in rows)
     assert_columns_pass_through(result, corpus(rows))
 
 
-def test_no_documents(corpus):
-    assert similar_lines.remove_similar_lines(corpus([])).isEmpty()
+@pytest.mark.parametrize("words_per_edit", [None, 8])
+def test_no_documents(corpus, words_per_edit):
+    assert similar_lines.remove_similar_lines(corpus([]), words_per_edit=words_per_edit).isEmpty()
