@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+import operator
+import pickle
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +19,8 @@ from kerbflow.llm.spans import readable_text
 
 PIECE_BYTES = 1 << 20
 
+_QUANTUM = 2.0**-36
+
 Parameters = Sequence[np.ndarray]
 
 
@@ -22,6 +29,37 @@ def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(*rows.columns)).limit(max_rows)
 
 
+def summable(values: np.ndarray, quantum: float = _QUANTUM) -> np.ndarray:
+    """Round to multiples of a power of two, which add up alike in any order while the sum is under 2**53 of them."""
+    return np.rint(values / quantum) * quantum
+
+
+@contextmanager
+def repeated_sums(
+    table: DataFrame, prepare: Callable[[pa.Table], object], size: int, max_collected: int
+) -> Iterator[Callable[..., np.ndarray]]:
+    """Gives `total(term, *arguments)`, the sum of `term(prepare(rows), *arguments)` over all rows of a stored table.
+
+    A table whose `size` is within `max_collected` is summed on the driver, which spares a job for each call.
+    A larger one stays on the executors, in tasks of about that size.
+    """
+    if size <= max_collected:
+        whole = prepare(table.toArrow())
+        yield lambda term, *arguments: term(whole, *arguments)
+        return
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"rows": [pickle.dumps(pa.table(batch))]})
+
+    packed = table.repartition(math.ceil(size / max_collected)).mapInArrow(pack, "rows binary")
+    blocks = packed.rdd.map(lambda row: prepare(pickle.loads(row.rows))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield lambda term, *arguments: blocks.map(lambda block: term(block, *arguments)).treeReduce(operator.add)
+    finally:
+        blocks.unpersist()
+
+
 def minimize(gradients: Callable[..., Parameters], start: Parameters, steps: int, rate: float) -> list[np.ndarray]:
     """Adam (Kingma and Ba 2015), with a rate that falls evenly to zero."""
     values = [np.array(value, float) for value in start]

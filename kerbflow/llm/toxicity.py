@@ -10,8 +10,9 @@ So only n-grams whose frequency goes with the label get a vector of their own; a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.batches import LETTERS_AND_DIGITS, as_lists, boundaries, expand_ranges, split_words, text_pieces
-from kerbflow.llm.learning import PIECE_BYTES, bounded_sample, minimize, score_column
+from kerbflow.llm.learning import PIECE_BYTES, bounded_sample, minimize, repeated_sums, score_column, summable
 from kerbflow.llm.spans import readable_text
 from kerbflow.runtime import materialize_as_table
 
@@ -33,16 +34,18 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 class ToxicitySettings:
     """The model's shape and training.
 
-    It is fitted on at most `max_rows` labelled documents, which are collected only as counts of at
-    most `max_subwords` n-grams each. To get a vector, an n-gram needs a chi-squared statistic (the number of texts
-    times its squared correlation with the label) of `min_evidence`. Every bag also holds `padding` neutral
+    It is fitted on at most `max_rows` labelled documents, which are collected only as counts of the
+    n-grams that have a vector. Every n-gram gets one whose chi-squared statistic (the number of texts times
+    its squared correlation with the label) reaches `min_evidence`. Every bag also holds `padding` neutral
     subwords, so that one chance n-gram cannot decide a tiny text. `ngram_sizes` count the marks around a word;
     n-grams under five characters occur in too many harmless words.
+
+    If the bags have over `max_collected` entries in all, they stay on the executors, which then sum the gradients.
     """
 
     max_rows: int = 20_000
     ngram_sizes: tuple[int, ...] = (5, 6)
-    max_subwords: int = 2048
+    max_collected: int = 8_000_000
     min_evidence: float = 15.0
     padding: int = 200
     dimensions: int = 8
@@ -62,11 +65,13 @@ class Bags(NamedTuple):
 
     def average(self, vectors: np.ndarray) -> np.ndarray:
         """Each text's mean of the subwords' `vectors`."""
-        return _weighted_sums(vectors, self.subword, self.share, self.text, self.texts)
+        terms = (self.share * column.take(self.subword) for column in vectors.T)
+        return np.column_stack([np.bincount(self.text, term, self.texts) for term in terms])
 
     def spread(self, by_text: np.ndarray, subwords: int) -> np.ndarray:
         """The transpose of `average`, which hands gradients back to the subwords."""
-        return _weighted_sums(by_text, self.text, self.share, self.subword, subwords)
+        terms = (summable(self.share * column.take(self.text)) for column in by_text.T)
+        return np.column_stack([np.bincount(self.subword, term, subwords) for term in terms])
 
 
 @dataclass(frozen=True)
@@ -91,29 +96,32 @@ class ToxicityModel:
         """
         examples = _examples(documents, labels, settings.max_rows)
         subwords = _telling_subwords(examples, settings)
-        return cls.from_bags(*_collect_bags(examples, subwords, settings), subwords, settings)
+        encoded = _encoded_bags(examples, subwords, settings)
+        counts = F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)
+        *labelled, entries = encoded.agg(*counts, F.sum(F.size("subwords"))).first()
+        with repeated_sums(encoded, _labelled_bags, entries or 0, settings.max_collected) as total:
+            return cls.from_errors(partial(total, _errors), np.array(labelled), subwords, settings)
 
     @classmethod
-    def from_bags(
-        cls, bags: Bags, toxic: np.ndarray, subwords: np.ndarray, settings: ToxicitySettings
+    def from_errors(
+        cls, errors: Callable[..., np.ndarray], labelled: np.ndarray, subwords: np.ndarray, settings: ToxicitySettings
     ) -> ToxicityModel:
-        """Minimise the cross-entropy in the vectors and the softmax at once."""
-        wanted = np.eye(2)[toxic]
+        """Minimise the cross-entropy in the vectors and the softmax at once, on so many clean and toxic texts."""
 
         def gradients(vectors: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
             # Averaging and the linear layer commute, and two columns are cheaper to average than all dimensions.
-            error = (_softmax(bags.average(vectors @ weights) + bias) - wanted) / max(bags.texts, 1)
-            by_subword = bags.spread(error, len(subwords))
+            error = errors(vectors @ weights, bias) / max(labelled.sum(), 1)
+            by_subword = error[:-1]
             return [
                 by_subword @ weights.T + settings.weight_decay * vectors,
                 vectors.T @ by_subword + settings.weight_decay * weights,
-                error.sum(axis=0),
+                error[-1],
             ]
 
         start = (
             np.zeros((len(subwords), settings.dimensions)),
             np.random.default_rng(settings.seed).normal(size=(settings.dimensions, 2)),
-            np.log(wanted.sum(axis=0) + [1e-3, 1e-6]),
+            np.log(labelled + [1e-3, 1e-6]),
         )
         return cls(settings, subwords, *minimize(gradients, start, settings.steps, settings.learning_rate))
 
@@ -195,11 +203,11 @@ def _telling_subwords(examples: DataFrame, settings: ToxicitySettings) -> np.nda
     variances = (F.sum("squares") - roots * roots / texts) * toxic_rate * (1 - toxic_rate)
     sums = examples.mapInArrow(add_up_shares, "bucket long, roots long, squares long, in_toxic long")
     tested = sums.groupBy("bucket").agg(F.try_divide(covariance * covariance, variances).alias("evidence"))
-    best = tested.filter(F.col("evidence") >= settings.min_evidence).orderBy(F.desc("evidence"), "bucket")
-    return np.sort(np.array([row.bucket for row in best.take(settings.max_subwords)], np.int32))
+    telling = tested.filter(F.col("evidence") >= settings.min_evidence).select("bucket")
+    return np.sort(telling.toArrow()["bucket"].to_numpy()).astype(np.int32)
 
 
-def _collect_bags(examples: DataFrame, subwords: np.ndarray, settings: ToxicitySettings) -> tuple[Bags, np.ndarray]:
+def _encoded_bags(examples: DataFrame, subwords: np.ndarray, settings: ToxicitySettings) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_pieces(batch["text"], PIECE_BYTES):
@@ -209,16 +217,23 @@ def _collect_bags(examples: DataFrame, subwords: np.ndarray, settings: ToxicityS
                 yield pa.record_batch([batch["toxic"][rows], *lists], ["toxic", "subwords", "shares"])
 
     encoded = examples.mapInArrow(encode, "toxic int, subwords array<int>, shares array<float>")
-    table = bounded_sample(encoded, settings.max_rows).toArrow()
+    # Only texts that share an id can make the examples more than the labels that were drawn.
+    if examples.count() > settings.max_rows:
+        encoded = bounded_sample(encoded, settings.max_rows)
+    return materialize_as_table(encoded)
+
+
+def _labelled_bags(table: pa.Table) -> tuple[Bags, np.ndarray]:
     owners = np.repeat(np.arange(len(table)), pc.list_value_length(table["subwords"]).to_numpy())
     places, shares = (pc.list_flatten(table[name]).to_numpy() for name in ("subwords", "shares"))
     return Bags(len(table), owners, places.astype(np.intp), shares), table["toxic"].to_numpy()
 
 
-def _weighted_sums(
-    values: np.ndarray, source: np.ndarray, weight: np.ndarray, target: np.ndarray, targets: int
-) -> np.ndarray:
-    return np.column_stack([np.bincount(target, weight * column.take(source), targets) for column in values.T])
+def _errors(examples: tuple[Bags, np.ndarray], logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """The slope of the summed cross-entropy in each subword's `logits`, followed by that in the `bias`."""
+    bags, toxic = examples
+    error = _softmax(bags.average(logits) + bias) - np.eye(2)[toxic]
+    return np.vstack([bags.spread(error, len(logits)), summable(error).sum(axis=0)])
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

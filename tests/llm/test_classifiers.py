@@ -67,6 +67,24 @@ def test_the_training_sample_is_bounded(spark, data_root):
     assert len(model.subwords) == 0
 
 
+def test_every_word_of_a_large_lexicon_is_learned_wherever_the_gradients_are_summed(spark, corpus):
+    # Made-up words stand in for a lexicon of insults.
+    draw = np.random.default_rng(0)
+    lexicon = ["".join(draw.choice(list("bcdfghjklmnpqrstvwxz"), 9)) for _ in range(600)]
+    texts = [" ".join(lexicon[n % 6 :: 6]) if n < 180 else "calm and friendly words" for n in range(360)]
+    documents = corpus([(n, f"{text} {n}") for n, text in enumerate(texts)])
+    labels = small_table(spark, [(n, int(n < 180)) for n in range(360)], "doc_id long, toxic int")
+    model = toxicity.ToxicityModel.fit(documents, labels)
+    words = [word.encode() for word in lexicon]
+    assert np.isin(toxicity.bags_of(words, None, model.settings).subword, model.subwords).all()
+    assert model.probabilities(words).min() > model.probabilities([b""])[0]
+    collected, spread = (
+        toxicity.ToxicityModel.fit(documents, labels, toxicity.ToxicitySettings(steps=3, max_collected=entries))
+        for entries in (10**6, 10**5)
+    )
+    assert np.array_equal(collected.vectors, spread.vectors) and np.array_equal(collected.bias, spread.bias)
+
+
 @pytest.mark.parametrize("good_share", [0.4, 0.8])
 def test_the_prior_and_the_bad_texts_are_found_without_negative_labels(corpus, good_share):
     draw = np.random.default_rng(0)
