@@ -275,9 +275,14 @@ def _quantized(values: np.ndarray) -> np.ndarray:
     return np.rint(values / _QUANTUM) * _QUANTUM
 
 
+def _shrunk(gradient: np.ndarray, l1: float) -> np.ndarray:
+    """What is left of a summed gradient after the L1 penalty."""
+    return gradient - np.clip(gradient, -l1, l1)
+
+
 def _strength(sums: np.ndarray, settings: BoostSettings) -> np.ndarray:
     """How far one Newton step would lower the loss of rows with these (gradient, curvature, rows)."""
-    return sums[0] ** 2 / (sums[1] + settings.l2 + _QUANTUM) / 2
+    return _shrunk(sums[0], settings.l1) ** 2 / (sums[1] + settings.l2 + _QUANTUM) / 2
 
 
 def _deepen(sapling: _Sapling, histogram: np.ndarray, settings: BoostSettings) -> _Sapling:
@@ -304,7 +309,7 @@ def _finish(sapling: _Sapling, loss: Loss, settings: BoostSettings) -> Tree:
     """Give each leaf its capped step, and each split the gain that it has under the same gradients."""
     splits, totals = sapling.splits, sapling.totals
     gradient, curvature, rows = totals.T
-    steps = loss.step(gradient, curvature + settings.l2 + _QUANTUM)
+    steps = loss.step(_shrunk(gradient, settings.l1), curvature + settings.l2 + _QUANTUM)
     values = settings.learning_rate * np.clip(steps, -_MAX_STEP, _MAX_STEP)
     merged, gains = totals.copy(), np.zeros(len(splits))
     for index, split in reversed(list(enumerate(splits))):

@@ -118,6 +118,7 @@ class BoostSettings:
     max_trees: int = 400
     patience: int = 50
     seed: int = SEED
+    l1: float = 0.0
 
     def __post_init__(self) -> None:
         if not (2 <= self.max_leaves <= 255 and 2 <= self.max_bins <= 256):

@@ -10,7 +10,7 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from kerbflow.models import boosting
+from kerbflow.models import boosting, count_forecaster, validation_classifier
 from kerbflow.models.binning import bin_edges
 from kerbflow.models.boosting import fit_boosters
 from kerbflow.models.explain import gain_importance, shapley_importance, shapley_values
@@ -176,3 +176,15 @@ def test_trials_are_repeatable_distinct_and_in_range():
     assert trials == draw_trials(SETTINGS, space) and len(set(trials)) == 10
     assert {trial.max_depth for trial in trials} == {4, 5, 6, 7, 8}
     assert all(low <= getattr(trial, name) <= high for trial in trials for name, (low, high) in space.items())
+
+
+@pytest.mark.parametrize("model", [count_forecaster, validation_classifier])
+def test_trials_vary_the_leaves_and_both_penalties(model):
+    trials = draw_trials(BoostSettings(), model.SEARCH_SPACE)
+    assert all(len({getattr(trial, name) for trial in trials}) > 5 for name in ("max_leaves", "l1", "l2"))
+
+
+def test_the_l1_penalty_shrinks_leaf_values_down_to_zero(rows):
+    stump = replace(SETTINGS, max_depth=1, max_trees=1)
+    free, shrunk, flat = (fit(rows, replace(stump, l1=l1), stopping="false").trees[0].values for l1 in (0, 50, 1e9))
+    assert (np.abs(shrunk) < np.abs(free)).all() and shrunk.all() and not flat.any()
