@@ -37,8 +37,8 @@ def remove_repeated_passages(
     repeats within a document go as well. Blank units, and those under `min_chars` when normalised, stay.
 
     A passage that was pasted into the middle of a line is no such unit. With `run_words`, every run of that many
-    words that is not wholly cut already is a unit too, and goes from all documents but the earliest that has it.
-    Cuts that overlap are reported as one.
+    words that is not wholly cut already is a unit too, and goes wherever it recurs without overlapping its earliest
+    occurrence, also in the same document. Cuts that overlap are reported as one.
 
     Every row is returned, with the columns that `spans.cut_repeats` describes. Wholly repeated rows are one
     document and do not count as repeats of each other. Units are grouped as 128-bit digests, without text.
@@ -52,19 +52,21 @@ def remove_repeated_passages(
     repeats = _later_occurrences(_unit_digests(texts, unit, min_chars))
     if run_words is not None:
         repeats = materialize_as_table(repeats)
-        runs = _later_occurrences(run_digests(texts, repeats, run_words)).filter(F.col("key") != F.col("original.key"))
+        runs = _later_occurrences(run_digests(texts, repeats, run_words))
         repeats = materialize_as_table(merge_overlaps(repeats.unionByName(runs)))
     return cut_repeats(documents, repeats)
 
 
 def _later_occurrences(digests: DataFrame) -> DataFrame:
-    """The `key`, `start` and `end` of each unit but the earliest of its digest, with the place of that `original`."""
+    """The `key`, `start` and `end` of each unit after the earliest of its digest, with that `original`'s place."""
     units = materialize_as_table(digests)
     place = place_in_corpus(F.col("rank").isNull().alias("unranked"), F.col("rank"))
-    groups = units.groupBy("digest").agg(F.min(place).alias("original"), F.count("*").alias("occurrences"))
+    earliest = F.min(place.withField("end", F.col("end"))).alias("original")
+    groups = units.groupBy("digest").agg(earliest, F.count("*").alias("occurrences"))
     # Both sides of the join are stored tables, which lets adaptive execution split a very common passage.
     originals = materialize_as_table(groups.filter(F.col("occurrences") > 1).drop("occurrences"))
-    return units.join(originals, "digest").filter(place != F.col("original")).select("key", "start", "end", "original")
+    apart = (F.col("key") != F.col("original.key")) | (F.col("start") >= F.col("original.end"))
+    return units.join(originals, "digest").filter(apart).select("key", "start", "end", "original")
 
 
 def _unit_digests(texts: DataFrame, unit: str, min_chars: int) -> DataFrame:

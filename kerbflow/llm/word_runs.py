@@ -62,7 +62,7 @@ class _Words(NamedTuple):
 
 
 def run_digests(texts: DataFrame, cut: DataFrame, run_words: int) -> DataFrame:
-    """The `key`, `rank`, `start`, `end` and `digest` of runs of `run_words` words, among them all that two texts share.
+    """The `key`, `rank`, `start`, `end` and `digest` of runs of `run_words` words, among them all that recur apart.
 
     `texts` has `key`, `rank` and `text`. Runs that lie wholly in the spans of `cut` (`key`, `start`, `end`) take no
     part, so the copies of a document cost nothing here.
@@ -71,7 +71,10 @@ def run_digests(texts: DataFrame, cut: DataFrame, run_words: int) -> DataFrame:
     anchors = materialize_as_table(
         _rows_per_text(with_cuts, partial(_anchors, run_words), "start int, end int, anchor bigint")
     )
-    repeated = materialize_as_table(anchors.groupBy("anchor").count().filter(F.col("count") > 1).drop("count"))
+    # A text with a short period keeps one anchor throughout, so a long range can hold a repeat all by itself.
+    recurs = (F.count("*") > 1) | (F.max(F.col("end") - F.col("start")) > run_words)
+    repeated = anchors.groupBy("anchor").agg(recurs.alias("recurs")).filter("recurs").drop("recurs")
+    repeated = materialize_as_table(repeated)
     suspects = materialize_as_table(_ranges_by_key(anchors.join(repeated, "anchor", "semi")))
     return _rows_per_text(
         texts.join(suspects, "key"), partial(_digests, run_words), "start int, end int, digest binary"

@@ -30,8 +30,8 @@ def cuts_in_one_pass(texts, run_words):
         for first in range(len(words) - run_words + 1) if run_words else ():
             run = slice(first, first + run_words)
             if not all(gone[run]):
-                original = first_run.setdefault(tuple(normal[run]), (doc_id, words[first].start()))
-                if original[0] != doc_id:
+                original, stop = first_run.setdefault(tuple(normal[run]), ((doc_id, words[first].start()), run.stop))
+                if original[0] != doc_id or first >= stop:
                     spans.append((words[first].start(), original, words[run][-1].end()))
         merged = cuts[doc_id] = []
         for start, original, end in sorted(spans):
@@ -88,6 +88,15 @@ def test_a_passage_inside_a_line_goes_only_if_it_is_long_enough(corpus):
     assert dict(result.select("doc_id", "text").collect()) == {**texts, 1: "first end"}
 
 
+def test_a_passage_repeated_in_its_own_document_stays_once(corpus):
+    # Made-up texts, of which the last two imitate spam.
+    passage = " ".join(f"w{n}" for n in range(50))
+    texts = {1: f"first {passage} again {passage} end", 2: "buy now " * 80, 3: "spam " * 99}
+    result = remove_repeated_passages(corpus([(*row, "web") for row in texts.items()]), run_words=50)
+    expected = {1: f"first {passage} again end", 2: "buy now " * 25, 3: texts[3]}
+    assert dict(result.select("doc_id", "text").collect()) == expected
+
+
 def test_runs_differ_by_any_letter_but_by_no_kind_of_white_space(corpus):
     gaps = [chr(point) for point in range(sys.maxunicode + 1) if chr(point).isspace()]
     words = [f"paragraph{n}" for n in range(len(gaps))]
