@@ -11,6 +11,7 @@ all texts are good, so the corpus's share there over the trusted share there is
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.batches import as_lists, split_words, starts_of_runs, text_pieces
-from kerbflow.llm.learning import PIECE_BYTES, bounded_sample, minimize, score_column
+from kerbflow.llm.learning import PIECE_BYTES, bounded_sample, minimize, repeated_sums, score_column, summable
 from kerbflow.llm.spans import readable_text
 from kerbflow.runtime import materialize_as_table
 
@@ -38,14 +39,20 @@ SIGNALS = (*CHARACTER_KINDS, "letterless_words", "stuttered_words", "repeated_pa
 
 _KIND_OF_BYTE = np.array([[chr(byte) in kind for kind in CHARACTER_KINDS.values()] for byte in range(256)], np.int64)
 _SCORE_BINS = 1000
+# Products of such multiples add up without rounding, so the sums do not depend on partitioning.
+_FEATURE_QUANTUM = 2.0**-10
+_SCORE_QUANTUM = 2.0**-20
+
+# From weights, the mean of some term over all unlabelled rows.
+CorpusMean = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class QualitySettings:
     """How the model is trained.
 
-    Weights are fitted on at most `max_rows` trusted and `max_rows` unlabelled documents. The class prior is
-    estimated from all documents, unless `prior` gives it.
+    Weights are fitted on at most `max_rows` trusted documents and on all unlabelled ones, which stay on the
+    executors if they are more than that. The class prior is estimated from all documents, unless `prior` gives it.
     """
 
     max_rows: int = 50_000
@@ -72,37 +79,41 @@ class QualityModel:
         Repeated rows count each time. If either table is empty, every text with words scores the prior, which
         is 1 unless it is given. The same rows give the same model however they are partitioned.
         """
-        good, mixed = (_sample(table, settings.max_rows) for table in (trusted, unlabelled))
-        prior = settings.prior
-        if prior is None and len(good) and len(mixed):
-            ranker = cls.telling_apart(good, mixed, settings)
-            prior = estimate_prior(ranker._histogram(trusted), ranker._histogram(unlabelled))
-        return cls.from_signals(good, mixed, 1.0 if prior is None else prior, settings)
+        good, rows, prior = _sample(trusted, settings.max_rows), unlabelled.count(), settings.prior
+        if not (len(good) and rows):
+            return cls._constant(np.zeros((1, len(SIGNALS))), 1.0 if prior is None else prior)
+        start = cls._constant(good, 0.5)
+
+        def features(table: pa.Table) -> np.ndarray:
+            return summable(start._deviations(_as_matrix(table["signals"])), _FEATURE_QUANTUM)
+
+        with repeated_sums(unlabelled.select("signals"), features, rows, settings.max_rows) as total:
+            if prior is None:
+                ranker = cls.telling_apart(good, lambda weights: total(_logistic_slope, weights) / rows, settings)
+                prior = estimate_prior(ranker._histogram(trusted), ranker._histogram(unlabelled))
+            return cls.from_signals(good, lambda weights: total(_acceptance, weights) / rows, prior, settings)
 
     @classmethod
-    def telling_apart(cls, good: np.ndarray, mixed: np.ndarray, settings: QualitySettings) -> QualityModel:
+    def telling_apart(cls, good: np.ndarray, mixed_slope: CorpusMean, settings: QualitySettings) -> QualityModel:
         """A logistic model of trusted against unlabelled, which ranks texts by quality but is not calibrated."""
         model = cls._constant(good, 0.5)
-        trusted, unlabelled = model._deviations(good), model._deviations(mixed)
+        trusted = model._deviations(good)
 
         def gradients(weights: np.ndarray) -> list[np.ndarray]:
             as_good = (_sigmoid(trusted @ weights) - 1) @ trusted / len(trusted)
-            as_mixed = _sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled)
-            return [as_good + as_mixed + _decay(weights, settings)]
+            return [as_good + mixed_slope(weights) + _decay(weights, settings)]
 
         (weights,) = minimize(gradients, [model.weights], settings.steps, settings.learning_rate)
         return replace(model, weights=weights)
 
     @classmethod
-    def from_signals(cls, good: np.ndarray, mixed: np.ndarray, prior: float, settings: QualitySettings) -> QualityModel:
+    def from_signals(cls, good: np.ndarray, mixed: CorpusMean, prior: float, settings: QualitySettings) -> QualityModel:
         """Minimise the non-negative risk under the sigmoid loss."""
-        if not (len(good) and len(mixed)):
-            return cls._constant(np.zeros((1, len(SIGNALS))), prior)
         model = cls._constant(good, prior)
-        trusted, unlabelled = model._deviations(good), model._deviations(mixed)
+        trusted = model._deviations(good)
 
         def gradients(weights: np.ndarray) -> list[np.ndarray]:
-            return [non_negative_risk(weights, trusted, unlabelled, prior)[1] + _decay(weights, settings)]
+            return [non_negative_risk(weights, trusted, mixed, prior)[1] + _decay(weights, settings)]
 
         (weights,) = minimize(gradients, [model.weights], settings.steps, settings.learning_rate)
         return replace(model, weights=weights)
@@ -169,16 +180,20 @@ def text_signals(texts: list[bytes]) -> np.ndarray:
 
 
 def non_negative_risk(
-    weights: np.ndarray, trusted: np.ndarray, unlabelled: np.ndarray, prior: float
+    weights: np.ndarray, trusted: np.ndarray, unlabelled: np.ndarray | CorpusMean, prior: float
 ) -> tuple[float, np.ndarray]:
-    """The risk, and the gradient to descend: the risk's own, or one that lifts a negative estimate back to zero."""
+    """The risk, and the gradient to descend: the risk's own, or one that lifts a negative estimate back to zero.
+
+    `unlabelled` is the rows' features, or gives their mean score followed by its gradient.
+    """
 
-    def accepted(features: np.ndarray) -> tuple[float, np.ndarray]:
+    def accepted(features: np.ndarray) -> np.ndarray:
         scores = _sigmoid(features @ weights)
-        return scores.mean(), scores * (1 - scores) @ features / len(features)
+        return np.append(scores.mean(), scores * (1 - scores) @ features / len(features))
 
-    (good, good_slope), (mixed, mixed_slope) = accepted(trusted), accepted(unlabelled)
-    bad, bad_slope = mixed - prior * good, mixed_slope - prior * good_slope
+    of_good = accepted(trusted)
+    of_bad = (unlabelled(weights) if callable(unlabelled) else accepted(unlabelled)) - prior * of_good
+    good, good_slope, bad, bad_slope = of_good[0], of_good[1:], of_bad[0], of_bad[1:]
     return prior * (1 - good) + max(bad, 0), bad_slope - prior * good_slope if bad >= 0 else -bad_slope
 
 
@@ -191,6 +206,16 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(min(mixed[cut] / good[cut], 1.0))
 
 
+def _logistic_slope(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return summable(_sigmoid(features @ weights), _SCORE_QUANTUM) @ features
+
+
+def _acceptance(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The sum of the rows' scores, followed by its gradient."""
+    scores = summable(_sigmoid(features @ weights), _SCORE_QUANTUM)
+    return np.append(scores.sum(), summable(scores * (1 - scores), _SCORE_QUANTUM) @ features)
+
+
 def _sample(table: DataFrame, max_rows: int) -> np.ndarray:
     return _as_matrix(bounded_sample(table.select("doc_id", "signals"), max_rows).toArrow()["signals"])
 

@@ -100,6 +100,16 @@ def test_the_prior_and_the_bad_texts_are_found_without_negative_labels(corpus, g
     assert sorted(row.doc_id for row in accepted.collect()) == list(range(int(1000 * good_share)))
 
 
+def test_all_unlabelled_rows_count_beyond_the_bound_on_trusted_ones(corpus):
+    # Made-up texts, every third of them littered with symbols.
+    web = quality.with_signals(corpus([(n, "plain words " * (n + 1) + "#$ " * n * (n % 3 == 0)) for n in range(60)]))
+    trusted = web.filter("doc_id < 30 AND doc_id % 3 > 0")
+    bounded, whole = (
+        quality.QualityModel.fit(trusted, web, quality.QualitySettings(max_rows=rows, steps=5)) for rows in (20, 60)
+    )
+    assert bounded.prior == whole.prior and np.array_equal(bounded.weights, whole.weights)
+
+
 def test_the_risk_is_never_negative_and_has_the_stated_gradient():
     draw = np.random.default_rng(0)
     trusted, unlabelled, weights = draw.normal(1, size=(50, 3)), draw.normal(size=(80, 3)), np.full(3, 0.2)
