@@ -4,29 +4,32 @@ A line may take one edit for every `words_per_edit` of its words, and has one se
 segment stays whole. Segments have only a few widths and begin at multiples of theirs. A line therefore probes
 with about one run for each of its words, however many edits it may take.
 
-Near copies share many buckets. So each line is first compared with just one line of each of its buckets, and
-only the pairs that are still unconnected after that are looked at one by one.
+Near copies, and lines that quote one passage, share many buckets, so buckets with the same lines are pooled. Pairs
+exist only inside tasks, where a pair is verified only if it is still unconnected and has nearly the same words.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm import linking
 from kerbflow.llm.batches import boundaries, expand_ranges, range_hasher, starts_of_runs, text_pieces
 from kerbflow.llm.edit_distance import sequence_distance
-from kerbflow.runtime import materialize_as_table, shuffle_partitions
+from kerbflow.runtime import materialize_as_table
 
 # Thai, Lao, Myanmar, Khmer, kana and ideographs, which are written without blanks.
 _UNSPACED = re.compile(r"([฀-໿က-႟ក-៿぀-ヿ㐀-鿿\U00020000-\U0003ffff])")
-_SKETCH_LONGS = 4
+_SKETCH_BITS = 10
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+# Sketches are compared much faster than lines are, so a task can take larger slices.
+_SLICE_FACTOR = 8
 _PIECE_BYTES = 1 << 19
 
 
@@ -59,93 +62,104 @@ def segment_hashes(lines: Sequence[str], words_per_edit: int) -> tuple[np.ndarra
 
 
 def add_word_links(strings: DataFrame, links: DataFrame, words_per_edit: int, slice_rows: int = 256) -> DataFrame:
-    """Links that connect what `links` and all pairs within the limit would, in a stored table of `node` and `line`."""
+    """Links that connect what `links` and all pairs within the limit would, in a stored table of `node` and `line`.
+
+    A large pool is first linked slice by slice, with one line common to all. Only if that leaves it in several
+    classes does each slice meet the others.
+    """
+    find_links = partial(_close_lines, words_per_edit=words_per_edit)
+    members = _pools(strings, words_per_edit)
+    pools = members.groupBy("group").agg(F.count("*").alias("lines"), F.min("node").alias("leader")).filter("lines > 1")
+    pools = materialize_as_table(pools.withColumn("slices", F.ceil(F.col("lines") / (_SLICE_FACTOR * slice_rows))))
+    large = pools.filter("slices > 1")
+    own = members.join(pools, "group").select("group", "node", F.pmod(F.xxhash64("node"), "slices").alias("slice"))
+    leaders = large.select("group", "leader", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    sliced = own.union(leaders).select(F.xxhash64("group", "slice").alias("group"), "node", F.col("node").alias("root"))
+    links = links.unionByName(linking.links_within_groups(sliced.join(strings, "node"), find_links))
+    if large.isEmpty():
+        return links
+
+    classes = linking.connected_classes(links)
+    rooted = members.join(large.select("group", "slices"), "group").join(classes, "node", "left")
+    rooted = materialize_as_table(rooted.withColumn("root", F.coalesce("root", "node")))
+    mixed = rooted.groupBy("group").agg((F.min("root") != F.max("root")).alias("mixed")).filter("mixed")
+    tiles = linking.tiles(rooted.join(materialize_as_table(mixed.drop("mixed")), "group").join(strings, "node"))
+    return linking.links_within_groups(tiles, find_links).unionByName(classes.toDF("source", "target"))
+
+
+def _pools(strings: DataFrame, words_per_edit: int) -> DataFrame:
+    """A stored table of `group` and `node`, in which any two lines within the limit have a group in common.
+
+    Buckets are pooled if the lowest and the highest hash of their lines agree. That only adds pairs.
+    """
     entries = materialize_as_table(_bucket_entries(strings, words_per_edit))
-    leaders = entries.groupBy("group").agg(
-        F.min(F.when(F.col("indexed"), F.col("node"))).alias("leader"), F.count("*").alias("lines")
+    shared = entries.groupBy("group").agg((F.bool_or("indexed") & (F.count("*") > 1)).alias("has_pairs"))
+    shared = materialize_as_table(shared.filter("has_pairs").drop("has_pairs"))
+    members = materialize_as_table(entries.join(shared, "group"))
+    draw, indexed_words = F.xxhash64("node"), F.when(F.col("indexed"), F.col("words"))
+    buckets = members.groupBy("group").agg(
+        F.xxhash64(F.min(draw), F.max(draw)).alias("pool"),
+        F.min(indexed_words).alias("shortest"),
+        F.max(indexed_words + F.floor(indexed_words / words_per_edit)).alias("longest"),
     )
-    leaders = materialize_as_table(leaders.filter("leader IS NOT NULL AND lines > 1").drop("lines"))
-    members = materialize_as_table(entries.join(leaders, "group"))
-    outlines = materialize_as_table(_outlines(strings))
-
-    stars = members.filter("leader != node").select("leader", "node").toDF("source", "target").distinct()
-    stars = _with_both(stars, outlines).filter(_may_be_close(words_per_edit))
-    classes = linking.connected_classes(links.unionByName(_verified(stars, strings, words_per_edit)))
-
-    rooted = outlines.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    pairs = _unconnected_pairs(members.drop("leader"), materialize_as_table(rooted), slice_rows)
-    others = _verified(pairs.filter(_may_be_close(words_per_edit)), strings, words_per_edit)
-    return others.unionByName(classes.toDF("source", "target"))
+    in_reach = members.join(materialize_as_table(buckets), "group").filter("words BETWEEN shortest AND longest")
+    return materialize_as_table(in_reach.select(F.col("pool").alias("group"), "node").distinct())
 
 
 def _bucket_entries(strings: DataFrame, words_per_edit: int) -> DataFrame:
-    """One row for each line in each of its buckets, however often it repeats the run."""
+    """One row for each line in each of its buckets, however often it repeats the run, with its number of `words`."""
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_pieces(batch["line"], _PIECE_BYTES):
-                hashes, line, indexed = segment_hashes([text.decode() for text in texts], words_per_edit)
+                lines = [text.decode() for text in texts]
+                hashes, line, indexed = segment_hashes(lines, words_per_edit)
                 order = np.lexsort((~indexed, hashes, line))
                 kept = order[starts_of_runs(hashes[order]) | starts_of_runs(line[order])]
                 nodes = batch["node"][rows].take(line[kept])
-                yield pa.record_batch({"group": hashes[kept], "node": nodes, "indexed": indexed[kept]})
-
-    return strings.mapInArrow(enter, "group long, node long, indexed boolean")
-
-
-def _outlines(strings: DataFrame) -> DataFrame:
-    """Each line's number of `words`, and a `sketch` in which each of them has flipped one bit."""
-
-    def sketch(words: list[str]) -> np.ndarray:
-        bits = np.fromiter(map(zlib.crc32, map(str.encode, words)), np.int64) % (64 * _SKETCH_LONGS)
-        return np.packbits(np.bincount(bits, minlength=64 * _SKETCH_LONGS) & 1).view(np.int64)
-
-    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if found := [(len(words), sketch(words)) for words in map(words_of, batch["line"].to_pylist())]:
-                counts, sketches = map(list, zip(*found))
-                yield pa.record_batch({"node": batch["node"], "words": counts, "sketch": sketches})
-
-    return strings.mapInArrow(outline, "node long, words long, sketch array<bigint>")
-
-
-def _may_be_close(words_per_edit: int) -> Column:
-    """An edit changes the number of words by one at most, and the sketch in two bits at most."""
-    limit = F.floor(F.least("source_words", "target_words") / words_per_edit)
-    one, other = F.col("source_sketch"), F.col("target_sketch")
-    flipped = sum(F.bit_count(one[part].bitwiseXOR(other[part])) for part in range(_SKETCH_LONGS))
-    return (F.abs(F.col("source_words") - F.col("target_words")) <= limit) & (flipped <= 2 * limit)
-
-
-def _unconnected_pairs(members: DataFrame, outlines: DataFrame, slice_rows: int) -> DataFrame:
-    """Each indexed line with the lines of its bucket that are no shorter and have another `root`."""
-    roots = members.join(outlines.select("node", "root"), "node")
-    mixed = roots.groupBy("group").agg(
-        (F.min("root") != F.max("root")).alias("mixed"), F.ceil(F.count("*") / slice_rows).alias("slices")
-    )
-    sliced = members.join(materialize_as_table(mixed.filter("mixed").drop("mixed")), "group").join(outlines, "node")
-    tiles = linking.tiles(materialize_as_table(sliced))
-    pairs = _as_side(tiles.filter("indexed"), "source").join(_as_side(tiles, "target"), "group")
-    return pairs.filter("source_root != target_root AND source_words <= target_words")
-
-
-def _as_side(lines: DataFrame, side: str) -> DataFrame:
-    return lines.toDF(*({"node": side, "group": "group"}.get(name, f"{side}_{name}") for name in lines.columns))
-
-
-def _with_both(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    return pairs.join(_as_side(lines, "source"), "source").join(_as_side(lines, "target"), "target")
-
-
-def _verified(pairs: DataFrame, strings: DataFrame, words_per_edit: int) -> DataFrame:
-    def is_close(one: list[str], other: list[str]) -> bool:
-        return sequence_distance(one, other) <= min(len(one), len(other)) // words_per_edit
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = (map(words_of, batch[name].to_pylist()) for name in ("source_line", "target_line"))
-            yield batch.select(["source", "target"]).filter(pa.array(map(is_close, *sides), pa.bool_()))
-
-    texts = _with_both(materialize_as_table(pairs.select("source", "target").distinct()), strings)
-    dealt = texts.repartition(shuffle_partitions(strings.sparkSession), "source", "target")
-    return dealt.mapInArrow(verify, "source long, target long")
+                words = np.array([len(words_of(text)) for text in lines], np.int64)[line[kept]]
+                yield pa.record_batch({"group": hashes[kept], "node": nodes, "indexed": indexed[kept], "words": words})
+
+    return strings.mapInArrow(enter, "group long, node long, indexed boolean, words long")
+
+
+def _outlines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's number of words, and a sketch in which each of them has flipped one bit.
+
+    Every repeat of a word has a bit of its own. Sketches can be compared only within one process.
+    """
+    counts, sketches = np.zeros(len(lines), np.int64), np.zeros((len(lines), 1 << _SKETCH_BITS - 6), np.uint64)
+    for rows, texts in text_pieces(lines, _PIECE_BYTES):
+        bags = [np.sort(np.fromiter(map(hash, words_of(text.decode())), np.int64)) for text in texts]
+        counts[rows] = list(map(len, bags))
+        hashes, line = np.concatenate(bags), np.repeat(np.arange(len(bags)), counts[rows])
+        place = np.arange(len(hashes))
+        repeat = place - np.maximum.accumulate(place * (starts_of_runs(hashes) | starts_of_runs(line)))
+        mixed = (hashes + repeat).view(np.uint64) * _MIXER
+        bits = (mixed ^ mixed >> 32) * _MIXER >> 64 - _SKETCH_BITS
+        np.bitwise_xor.at(sketches[rows], (line, bits >> 6), np.uint64(1) << (bits & 63))
+    return counts, sketches
+
+
+def _close_lines(groups: pa.RecordBatch, words_per_edit: int) -> Iterator[linking.Links]:
+    """Link each line to the classes of the shorter lines in its group, trying the likeliest line first."""
+    counts, sketches = _outlines(groups["line"])
+    group = groups["group"].to_numpy()
+    order = np.lexsort((counts, group))
+    counts, sketches, lines = counts[order], sketches[order], groups["line"].take(order)
+    roots, limits = groups["root"].to_numpy()[order], counts // words_per_edit
+    offsets = np.cumsum(starts_of_runs(group)) << 32
+    first_in_reach = np.searchsorted(offsets + counts + limits, offsets + counts)
+    found = []
+    for row in np.flatnonzero(first_in_reach < np.arange(len(order))):
+        shorter = slice(first_in_reach[row], row)
+        # A replaced word flips two bits at most. Any other edit flips one, and changes the length by one.
+        changes = np.bitwise_count(sketches[shorter] ^ sketches[row]).sum(1, np.int64) + counts[row] - counts[shorter]
+        likely = np.flatnonzero((changes <= 2 * limits[shorter]) & (roots[shorter] != roots[row]))
+        words = words_of(lines[row].as_py()) if len(likely) else []
+        for other in shorter.start + likely[np.argsort(changes[likely])]:
+            if roots[other] != roots[row] and sequence_distance(words_of(lines[other].as_py()), words) <= limits[other]:
+                found.append((roots[row], roots[other]))
+                in_reach = roots[shorter.start : row + 1]
+                in_reach[in_reach == roots[row]] = roots[other]
+    yield tuple(np.array(found, np.int64).reshape(-1, 2).T)

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kerbflow.llm import edit_distance, linking, queries, similar_lines, word_edits
@@ -165,3 +166,29 @@ def test_odd_rows_and_a_very_long_line(corpus, words_per_edit):
 @pytest.mark.parametrize("words_per_edit", [None, 8])
 def test_no_documents(corpus, words_per_edit):
     assert similar_lines.remove_similar_lines(corpus([]), words_per_edit=words_per_edit).isEmpty()
+
+
+def test_lines_that_quote_one_passage_meet_once_and_not_in_each_of_its_buckets(spark):
+    passage = " ".join(f"shared{at}" for at in range(80))
+    lines = [(n, " ".join(f"own{n}x{at}" for at in range(20 + n % 7)) + f" {passage}") for n in range(100)]
+    pools = word_edits._pools(spark.createDataFrame(lines, "node long, line string"), 8)
+    assert pools.select("node").distinct().count() == 100 and pools.count() <= 300
+
+
+def test_a_crowded_group_takes_about_one_verification_for_each_line(monkeypatch):
+    # Made-up spam in which every word comes an even number of times, and made-up near copies.
+    spam = ["the " * 20 + f"buy{n} " * 40 for n in range(200)]
+    copies = ["the " * 20 + f"order {n}" for n in range(200)]
+    verified = []
+    monkeypatch.setattr(word_edits, "sequence_distance", lambda *pair: verified.append(pair) or distance(*pair))
+    lines = pa.record_batch({"group": [0] * 400, "root": list(range(400)), "line": spam + copies})
+    ((sources, targets),) = word_edits._close_lines(lines, 8)
+    assert {*sources, *targets} == set(range(200, 400)) and len(verified) == 199
+
+
+def test_lines_in_different_slices_of_a_pool_are_linked(corpus):
+    passage = " ".join(f"shared{at}" for at in range(14))
+    endings = [" ".join(f"own{n // 2}x{at}" for at in range(6)) + " " + "ab"[n % 2] * 9 for n in range(60)]
+    rows = [(n, f"{passage} {ending}") for n, ending in enumerate(endings)]
+    repeats = similar_lines.similar_lines(corpus(rows), max_edits=0, slice_rows=1, words_per_edit=8)
+    assert found_repeats(repeats) == {(n, 0): (n - 1, 0) for n in range(1, 60, 2)}
