@@ -112,7 +112,8 @@ def scan_documents(
         F.coalesce(F.sum("found").over(earlier), F.lit(0)).alias("documents_before"),
         F.coalesce(F.max("last").over(earlier), F.lit(-1)).alias("last_before"),
     )
-    ends = blocks.join(carries, ["file", "first"]).select(
+    # The lists of ends take far more memory than their files suggest, so they must not be broadcast.
+    ends = blocks.join(carries.hint("merge"), ["file", "first"]).select(
         "file",
         "file_tokens",
         "documents_before",
@@ -131,7 +132,8 @@ def count_tokens(manifest: DataFrame, vocabulary: Vocabulary, block_tokens: int
     """`scan_documents` for the files of `write_token_files`, with the `doc_id` of each."""
     ids = manifest.select("file", F.posexplode("doc_ids").alias("ordinal", "doc_id"))
     found = scan_documents(manifest, vocabulary.end_of_document, vocabulary.token_bytes, block_tokens)
-    return found.join(ids, ["file", "ordinal"])
+    # Spark takes exploded lists to be as small as their files, and would gather a row per document on the driver.
+    return found.join(ids.hint("merge"), ["file", "ordinal"])
 
 
 def _find_separators(files: DataFrame, end_of_document: int, token_bytes: int, block_tokens: int) -> DataFrame:

@@ -61,3 +61,10 @@ def test_a_file_that_ends_within_a_token_is_refused_by_name(spark, tmp_path):
 def test_no_documents(corpus, tmp_path, vocabulary):
     manifest = token_files.write_token_files(corpus([]), str(tmp_path), vocabulary)
     assert token_files.count_tokens(manifest, vocabulary).isEmpty()
+
+
+def test_documents_never_pass_through_the_driver(corpus, tmp_path, vocabulary, capsys):
+    manifest = token_files.write_token_files(corpus(ODD_ROWS), str(tmp_path), vocabulary)
+    token_files.count_tokens(manifest, vocabulary).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
