@@ -3,6 +3,7 @@ import math
 import pickle
 from dataclasses import replace
 from itertools import permutations
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from kerbflow.models.boosting import fit_boosters
 from kerbflow.models.explain import gain_importance, shapley_importance, shapley_values
 from kerbflow.models.search import draw_trials
 from kerbflow.models.trees import Booster, Logistic, Poisson, to_bins
+from kerbflow.runtime import shared_folder
 from kerbflow.settings import BoostSettings
 
 FEATURES = ["step", "slope", "noise"]
@@ -188,3 +190,30 @@ def test_the_l1_penalty_shrinks_leaf_values_down_to_zero(rows):
     stump = replace(SETTINGS, max_depth=1, max_trees=1)
     free, shrunk, flat = (fit(rows, replace(stump, l1=l1), stopping="false").trees[0].values for l1 in (0, 50, 1e9))
     assert (np.abs(shrunk) < np.abs(free)).all() and shrunk.all() and not flat.any()
+
+
+def test_more_trees_leave_no_more_files(spark, rows):
+    def written(trees):
+        folder = Path(shared_folder(spark).removeprefix("file:"))
+        before = set(folder.rglob("part-*"))
+        fit(rows, replace(SETTINGS, max_trees=trees), stopping="false")
+        return len(set(folder.rglob("part-*")) - before)
+
+    assert written(50) <= max(written(1), 1)
+
+
+def test_margins_that_are_derived_anew_give_the_same_trees(rows, monkeypatch):
+    settings = replace(SETTINGS, max_trees=26)
+    carried_on = structure(fit(rows, settings))
+    monkeypatch.setattr(boosting, "_TREES_PER_LINEAGE", 16)
+    assert structure(fit(rows, settings)) == carried_on
+
+
+@pytest.mark.parametrize("scale", [1, 10**6])
+def test_a_tally_is_exact_for_small_and_large_curvatures(scale):
+    random = np.random.default_rng(0)
+    bins = random.integers(0, 4, (1, 5000), np.uint8)
+    slopes = boosting._quantized(scale * (random.normal(size=5000) + 1j * random.random(5000)))
+    block = boosting._Block(5000, 4, bins, None, None, np.zeros(5000, np.uint32), None)
+    (tally,) = boosting._tally(block, slopes, [boosting._Sapling((0,), 1)], [1], 1.0)
+    assert np.array_equal(tally[:, 0, 0], [np.bincount(bins[0], terms) for terms in (slopes.real, slopes.imag, None)])

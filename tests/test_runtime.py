@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from kerbflow import runtime
 from kerbflow.operators.ranking import top_per_group
 from kerbflow.plans import dashboard, junctions
 from kerbflow.runtime import broadcast_if_small, concurrently, materialize_as_table, scratch_path, shared_folder
@@ -53,3 +54,7 @@ def test_concurrent_steps_keep_their_order_and_raise_errors(spark):
     assert concurrently(spark, [spark.range(n).count for n in range(4)]) == [0, 1, 2, 3]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, [lambda: 1, lambda: 1 / 0])
+
+
+def test_steps_that_fill_all_cores_run_one_after_another(spark):
+    assert [runtime.steps_at_once(spark, rows) for rows in (0, 1000, 10**10)] == [10, 10, 1]
