@@ -11,6 +11,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbflow.operators.screening import screen
+from kerbflow.runtime import session_options, stored_bytes
 from kerbflow.sources import files
 from kerbflow.sources.schemas import Layout, ddl
 from kerbflow.sources.tables import small_table
@@ -18,6 +20,9 @@ from kerbflow.sources.tables import small_table
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_-]+")
 _PART = "table_part"
 _MIN_PARTS = 16
+_MAX_OPEN_FILES = 64
+_BUFFERED_BYTES = 128 * 1024 * 1024
+_MAX_SHUFFLED_BYTES = 32 * 1024 * 1024
 
 
 def check_batch_name(batch: str) -> str:
@@ -86,15 +91,24 @@ class UpsertTable:
         touched = [f"{_PART}={part}" for (part,) in rows.select(self._part(contents)).distinct().collect()]
         return self._newest(contents, [part for part in touched if part in contents.folders])
 
-    def upsert(self, rows: DataFrame, batch: str) -> None:
-        """Add or replace `rows`, which hold each key once. A batch already applied changes nothing."""
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """Like `read_around`, but a large table gives few rows beyond those with the `part_by` values of `rows`."""
+        contents, around = self._contents(), self.read_around(rows)
+        is_small = stored_bytes(self._oldest(contents, list(contents.folders))) <= _MAX_SHUFFLED_BYTES
+        return around if is_small else screen(around, rows, self.part_by or self.keys)[0]
+
+    def upsert(self, rows: DataFrame, batch: str, bulk: bool = False) -> None:
+        """Add or replace `rows`, which hold each key once. A batch already applied changes nothing.
+
+        A `bulk` of rows is not shuffled: each task writes to all parts, unless those are very many.
+        """
         applied = self.applied_batches()
         if check_batch_name(batch) in applied:
             return
         parts = self.parts or max(_MIN_PARTS, self.spark.sparkContext.defaultParallelism)
         contents = self._contents() if applied else _Contents(dict(rows.dtypes), parts, {})
         folder = f"{len(applied):010d}.{batch}.{uuid.uuid4().hex[:8]}"
-        self._write(rows, contents, folder)
+        self._write(rows, contents, folder, bulk)
         for part in self._parts_in(folder):
             contents.folders.setdefault(part, []).append(folder)
         if scattered := [part for part, held in contents.folders.items() if len(held) > self.max_folders]:
@@ -122,16 +136,25 @@ class UpsertTable:
         values = (F.col(name).cast(contents.layout[name]) for name in self.part_by or self.keys)
         return F.pmod(F.xxhash64(*values), F.lit(contents.parts)).alias(_PART)
 
-    def _write(self, rows: DataFrame, contents: _Contents, folder: str) -> None:
-        by_part = rows.select(*contents.layout, self._part(contents)).hint("rebalance", _PART)
-        by_part.write.partitionBy(_PART).parquet(self._data_path(folder))
+    def _write(self, rows: DataFrame, contents: _Contents, folder: str, bulk: bool = False) -> None:
+        placed, path = rows.select(*contents.layout, self._part(contents)), self._data_path(folder)
+        if bulk and contents.parts < _MAX_OPEN_FILES:
+            # With a file open for every part, tasks need not sort. Small row groups bound what those files buffer.
+            with session_options(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_FILES)}):
+                writer = placed.write.option("parquet.block.size", _BUFFERED_BYTES // contents.parts)
+                writer.partitionBy(_PART).parquet(path)
+        else:
+            placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
 
     def _scan(self, contents: _Contents, paths: Sequence[str]) -> DataFrame:
         schema = ddl(contents.layout)
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
+    def _oldest(self, contents: _Contents, parts: Sequence[str]) -> DataFrame:
+        return self._scan(contents, [self._data_path(contents.folders[part][0], part) for part in parts])
+
     def _newest(self, contents: _Contents, parts: Sequence[str]) -> DataFrame:
-        oldest = self._scan(contents, [self._data_path(contents.folders[part][0], part) for part in parts])
+        oldest = self._oldest(contents, parts)
         later = [self._data_path(folder, part) for part in parts for folder in contents.folders[part][1:]]
         if not later:
             return oldest
@@ -143,4 +166,8 @@ class UpsertTable:
             .filter(F.col("_age") == 1)
             .select(*contents.layout)
         )
-        return oldest.join(changes, list(self.keys), "left_anti").select(*contents.layout).union(changes)
+        settled = changes
+        if stored_bytes(oldest) > _MAX_SHUFFLED_BYTES:
+            oldest, unchanged = screen(oldest, self._scan(contents, later), self.keys)
+            settled = unchanged.union(changes)
+        return oldest.join(changes, list(self.keys), "left_anti").select(*contents.layout).union(settled)
