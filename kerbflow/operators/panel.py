@@ -36,6 +36,8 @@ _WEEK = 168
 _DECAY = 5 / 7
 _DECAY_BLOCK = 512
 _NEGLIGIBLE = 1e-9
+# A task sorts its wide rows once for each kind of window, and holds several of those sorts at a time.
+_MAX_TASK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -110,7 +112,7 @@ class HourlyPanel:
         return hours.filter(F.col("slot") == slot).withColumns(_calendar_place(slot))
 
     def _partitions(self, rows: int) -> int:
-        return partitions_for(self.observed.sparkSession, rows, min_rows=10_000, max_rows=2_000_000)
+        return partitions_for(self.observed.sparkSession, rows, min_rows=10_000, max_rows=_MAX_TASK_ROWS)
 
     def _end_of_gap(self) -> Column:
         return F.lead("slot", 1, self.last_slot + 1).over(_by_junction()) - 1

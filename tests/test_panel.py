@@ -88,3 +88,9 @@ def test_training_ends_at_the_interpolated_quantile(sizes):
     days = {date(2026, 1, 1 + 3 * n): size for n, size in enumerate(sizes)}
     quantile = np.quantile(np.repeat([day.day for day in days], sizes), 0.8)
     assert features.last_training_day(days) == max(day for day in days if day.day <= quantile)
+
+
+def test_the_hours_of_one_task_do_not_grow_with_the_panel(spark):
+    for junctions in (10_000, 100_000):
+        panel = HourlyPanel(spark.range(1), 0, 3599, junctions, observed_hours=1000 * junctions)
+        assert panel.dense_rows / panel.recent_partitions <= 250_000
