@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,8 +35,6 @@ TICKET_VERSION = (
 )
 ALERT_COLUMNS = ("row_id", "junction_name", "vehicle_type", "cis", "anomaly_score")
 
-_LANES = 64
-
 
 def start_distinct_tickets(uploads: Feed, folder: OutputFolder) -> list[StreamingQuery]:
     """Append each new version of a ticket to `distinct_tickets`; quarantine rows without a number."""
@@ -94,8 +95,12 @@ def start_anomaly_alerts(uploads: Feed, folder: OutputFolder, settings: Settings
 def _first_copies(rows: DataFrame) -> DataFrame:
     """Drop rows seen before.
 
-    Streaming de-duplication sends every copy of a row to one task. Copies are therefore first thinned out in
-    several lanes, chosen by the input partition, and only each lane's first copy goes on.
+    Streaming de-duplication sends every copy of a row to one task. Copies are therefore first thinned out within
+    each run of rows that a task reads, which needs no state.
     """
-    in_lanes = rows.withColumn("_lane", F.spark_partition_id() % _LANES).dropDuplicates()
-    return in_lanes.drop("_lane").dropDuplicates()
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()

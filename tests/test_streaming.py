@@ -81,3 +81,9 @@ def test_alerts_are_the_records_that_the_batch_job_flags(spark, data_dir, folder
     alerts = spark.read.parquet(folder.path(events.ALERTS))
     assert alerts.count() > 0
     assert_same_rows(alerts.select(*events.ALERT_COLUMNS), flagged.select(*events.ALERT_COLUMNS))
+
+
+def test_each_ticket_version_is_held_in_one_state_store(data_dir, folder):
+    queries = events.start_distinct_tickets(Feed(f"{data_dir}/{{violations}}.parquet", state_partitions=2), folder)
+    await_all(queries)
+    assert len(queries[0].lastProgress["stateOperators"]) == 1
