@@ -7,6 +7,7 @@ import operator
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,13 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.batches import text_pieces
 from kerbflow.llm.spans import readable_text
+from kerbflow.runtime import TaskCode, exempt_libraries_from_gc
 
 PIECE_BYTES = 1 << 20
 
 _QUANTUM = 2.0**-36
+_TASK_FACTOR = 4
+_MAX_COLLECTED_SUMS = 32
 
 Parameters = Sequence[np.ndarray]
 
@@ -41,7 +45,8 @@ def repeated_sums(
     """Gives `total(term, *arguments)`, the sum of `term(prepare(rows), *arguments)` over all rows of a stored table.
 
     A table whose `size` is within `max_collected` is summed on the driver, which spares a job for each call.
-    A larger one stays on the executors, in tasks of about that size.
+    A larger one stays on the executors, in tasks of a few times that size, since starting a task costs as much as
+    summing that many rows.
     """
     if size <= max_collected:
         whole = prepare(table.toArrow())
@@ -52,14 +57,27 @@ def repeated_sums(
         for batch in batches:
             yield pa.record_batch({"rows": [pickle.dumps(pa.table(batch))]})
 
-    packed = table.repartition(math.ceil(size / max_collected)).mapInArrow(pack, "rows binary")
+    tasks = max(2, math.ceil(size / (_TASK_FACTOR * max_collected)))
+    packed = table.repartition(tasks).mapInArrow(pack, "rows binary")
     blocks = packed.rdd.map(lambda row: prepare(pickle.loads(row.rows))).persist(StorageLevel.MEMORY_AND_DISK)
+    code_of = cache(lambda term: TaskCode(partial(_sum_blocks, term)))
+
+    def total(term: Callable[..., np.ndarray], *arguments: object) -> np.ndarray:
+        sum_blocks = code_of(term)
+        sums = blocks.mapPartitions(lambda partition: [sum_blocks(arguments, partition)])
+        return sums.treeReduce(operator.add) if tasks > _MAX_COLLECTED_SUMS else sum(sums.collect())
+
     try:
-        yield lambda term, *arguments: blocks.map(lambda block: term(block, *arguments)).treeReduce(operator.add)
+        yield total
     finally:
         blocks.unpersist()
 
 
+def _sum_blocks(term: Callable[..., np.ndarray], arguments: Sequence, blocks: Iterator) -> np.ndarray:
+    exempt_libraries_from_gc()
+    return sum(term(block, *arguments) for block in blocks)
+
+
 def minimize(gradients: Callable[..., Parameters], start: Parameters, steps: int, rate: float) -> list[np.ndarray]:
     """Adam (Kingma and Ba 2015), with a rate that falls evenly to zero."""
     values = [np.array(value, float) for value in start]

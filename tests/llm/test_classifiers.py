@@ -1,12 +1,13 @@
 """The quality and toxicity classifiers."""
 
+import gc
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbflow.llm import quality, queries, toxicity
+from kerbflow.llm import learning, quality, queries, toxicity
 from kerbflow.sources.tables import small_table
 from tests.llm.corpora import ODD_ROWS, assert_columns_pass_through, rows_of
 
@@ -127,3 +128,12 @@ def test_quality_of_odd_rows_and_empty_tables(corpus, odd_documents):
         assert scores == rows_of(signals, "doc_id", model.score_signals()) and scores.total() == len(ODD_ROWS)
         assert all(score == 0 if doc_id in (3, 4, 5) else 0 <= score <= 1 for doc_id, score in scores)
     assert corpus([]).select(model.score()).isEmpty()
+
+
+def test_repeated_sums_cover_all_rows_in_few_and_cheap_tasks(spark):
+    def term(ids, factor):
+        return np.array([factor * ids.sum(), 1, len(gc.get_objects(generation=2))])
+
+    with learning.repeated_sums(spark.range(1600), lambda rows: rows["id"].to_numpy(), 1600, 100) as total:
+        summed, tasks, objects_to_collect = total(term, 3)
+    assert (summed, tasks) == (3 * sum(range(1600)), 4) and objects_to_collect < 15_000 * tasks
