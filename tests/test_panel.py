@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators import forecast_features as features
 from kerbflow.operators.panel import HourlyPanel, with_history
+from kerbflow.runtime import materialize_as_table
 from kerbflow.settings import DEFAULTS, override
 from tests.comparison import assert_same_rows
 from tests.samples import at, scored, town
@@ -94,3 +95,11 @@ def test_the_hours_of_one_task_do_not_grow_with_the_panel(spark):
     for junctions in (10_000, 100_000):
         panel = HourlyPanel(spark.range(1), 0, 3599, junctions, observed_hours=1000 * junctions)
         assert panel.dense_rows / panel.recent_partitions <= 250_000
+
+
+def test_stored_hours_get_their_features_without_a_shuffle_or_a_sort(spark, many_partitions, capsys):
+    panel = panel_of(spark, town(300, days=10))
+    hours = materialize_as_table(features.active_hours(panel))
+    features.feature_table(panel, hours, date.max).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning" not in plan and "Sort" not in plan
