@@ -103,3 +103,8 @@ def test_stored_hours_get_their_features_without_a_shuffle_or_a_sort(spark, many
     features.feature_table(panel, hours, date.max).explain()
     plan = capsys.readouterr().out
     assert "hashpartitioning" not in plan and "Sort" not in plan
+
+
+def test_observed_hours_are_kept_as_a_compressed_table(spark):
+    stored = panel_of(spark, [{}] * 3).observed.inputFiles()
+    assert stored and all(name.endswith(".zstd.parquet") for name in stored)
