@@ -1,4 +1,5 @@
 import json
+import time
 from pathlib import Path
 
 import pytest
@@ -122,3 +123,17 @@ def test_a_stopped_batch_is_invisible_and_can_be_rerun(spark, tmp_path):
 def test_a_batch_name_cannot_leave_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="batch name"):
         UpsertTable(spark, str(tmp_path), ["key"]).upsert(pairs(spark, a=1), "../elsewhere")
+
+
+def test_a_written_table_leaves_no_shuffle_files(spark, tmp_path):
+    local = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for top in local for path in Path(top).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    write_table(spark.range(1000).repartition(3, "id"), str(tmp_path / "table"))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before
