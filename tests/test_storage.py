@@ -137,3 +137,8 @@ def test_a_written_table_leaves_no_shuffle_files(spark, tmp_path):
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.05)
     assert not shuffle_files() - before
+
+
+def test_written_tables_are_compressed_with_zstandard(spark, tmp_path):
+    stored = write_table(spark.range(10), str(tmp_path / "table")).inputFiles()
+    assert stored and all(name.endswith(".zstd.parquet") for name in stored)
