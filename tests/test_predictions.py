@@ -12,7 +12,7 @@ from kerbflow.jobs import predictions, route_maps, stages, training
 from kerbflow.jobs.outputs import OutputFolder
 from kerbflow.models.count_forecaster import ForecastModel
 from kerbflow.models.validation_classifier import ValidationClassifier
-from kerbflow.operators import dashboard, forecast_features, routes
+from kerbflow.operators import dashboard, forecast_features, review_queue, routes
 from kerbflow.operators.panel import HourlyPanel
 from kerbflow.operators.priority import prioritize
 from kerbflow.operators.sampling import sample_rows
@@ -136,3 +136,17 @@ def test_a_sample_is_full_even_if_too_few_rows_pass_the_cut(spark, monkeypatch):
     expected = sample_rows(spark.range(1000), "id", 20).collect()
     monkeypatch.setattr("kerbflow.operators.sampling.generous_cut", lambda total, size: F.lit(-(2.0**63)))
     assert sample_rows(spark.range(1000), "id", 20).collect() == expected
+
+
+def test_tickets_of_reviewed_months_stay_out_of_the_queue_shuffle(spark, monkeypatch):
+    records = scored(spark, [{"month": 4}] * 20 + [{"month": 1}] * 980)
+    sorted_rows, latest = [], review_queue.latest_per_ticket
+
+    def watched(rows, order):
+        sorted_rows.append(rows.count())
+        return latest(rows, order)
+
+    monkeypatch.setattr(review_queue, "latest_per_ticket", watched)
+    probabilities = records.select("row_id", F.lit(0.5).alias("validation_proba"))
+    waiting = review_queue.waiting_tickets(records, probabilities, table(spark, "ticket_reviews", []))
+    assert values(waiting, "row_id") == list(range(20)) and sorted_rows[0] < 50
