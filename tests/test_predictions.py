@@ -16,9 +16,9 @@ from kerbflow.operators import dashboard, forecast_features, review_queue, route
 from kerbflow.operators.panel import HourlyPanel
 from kerbflow.operators.priority import prioritize
 from kerbflow.operators.sampling import sample_rows
-from kerbflow.runtime import materialize
+from kerbflow.runtime import materialize, shared_folder
 from tests.comparison import assert_same_rows
-from tests.samples import HEADER, at, export_line, mapping, raw, review, scored, table, town, values
+from tests.samples import HEADER, at, export_line, export_rows, mapping, raw, review, scored, table, town, values
 
 TOWN = town(2400, days=40)
 
@@ -150,3 +150,11 @@ def test_tickets_of_reviewed_months_stay_out_of_the_queue_shuffle(spark, monkeyp
     probabilities = records.select("row_id", F.lit(0.5).alias("validation_proba"))
     waiting = review_queue.waiting_tickets(records, probabilities, table(spark, "ticket_reviews", []))
     assert values(waiting, "row_id") == list(range(20)) and sorted_rows[0] < 50
+
+
+def test_predicting_lines_leaves_no_row_by_row_checkpoint(spark, trained, folder):
+    lines = table(spark, "export_lines", export_rows({"new.csv": [HEADER, export_line()]}))
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("rdd-*"))
+    assert predictions.predict_lines(trained.path(training.CLASSIFIER), lines, folder).count() == 1
+    assert set(shared.glob("rdd-*")) <= before
