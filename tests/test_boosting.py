@@ -217,3 +217,19 @@ def test_a_tally_is_exact_for_small_and_large_curvatures(scale):
     block = boosting._Block(5000, 4, bins, None, None, np.zeros(5000, np.uint32), None)
     (tally,) = boosting._tally(block, slopes, [boosting._Sapling((0,), 1)], [1], 1.0)
     assert np.array_equal(tally[:, 0, 0], [np.bincount(bins[0], terms) for terms in (slopes.real, slopes.imag, None)])
+
+
+@pytest.mark.parametrize("row_fraction", [0.7, 1.0])
+def test_features_that_go_together_share_a_tally_with_the_same_sums(row_fraction):
+    random, count = np.random.default_rng(0), 70_000
+    hour, flag, noise = (random.integers(0, bins, count, np.uint8) for bins in (24, 2, 256))
+    bins = np.stack([hour, noise, hour // 6, flag])
+    columns = [random.poisson(1 + flag).astype("f4"), np.ones(count, "f4"), random.integers(0, 2**32, count, np.uint32)]
+    plain = boosting._Block(60_000, 256, bins, *columns, np.zeros(count))
+    (bundled,) = boosting._blocks(256, 0.0, iter([[np.arange(count) >= 60_000, bins, *columns]]))
+    assert len(bundled.bins) == 2
+
+    growing = [boosting._Sapling((0, 1, 3), 3, ((0, 2, 1), (1, 1, 99))), boosting._Sapling((1, 2), 5, ((0, 3, 0),))]
+    settings = replace(SETTINGS, row_fraction=row_fraction)
+    sums = (boosting._sum_block(block, [], growing, Poisson, settings) for block in (bundled, plain))
+    assert all(np.array_equal(*pair) for pair in zip(*sums, strict=True))
