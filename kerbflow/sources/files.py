@@ -34,6 +34,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry[:-1] for entry in entries)
 
 
+def move_parts(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of a finished write into another table. Each is in one of the two at any time."""
+    file_system, table = _locate(spark, target)
+    file_system.mkdirs(table)
+    for name in list_names(spark, source):
+        paths = (_locate(spark, f"{folder}/{name}")[1] for folder in (source, target))
+        if name.startswith("part-") and not file_system.rename(*paths):
+            raise OSError(f"Could not move {name} from {source} to {target}")
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file, or replace its content."""
     file_system, location = _locate(spark, path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,9 @@ from kerbflow.jobs.outputs import OutputFolder
 from kerbflow.models.isolation import AnomalyModel
 from kerbflow.operators.cleaning import clean, is_dated
 from kerbflow.operators.scoring import with_cis, with_impact_factors
+from kerbflow.runtime import broadcast_if_small
 from kerbflow.settings import DEFAULTS, Settings
+from kerbflow.sources import files
 from kerbflow.sources.schemas import RAW_VIOLATIONS, TICKET_REVIEWS
 from kerbflow.sources.tables import write_table
 from kerbflow.streaming.feeds import Feed
@@ -35,6 +37,8 @@ TICKET_VERSION = (
 )
 ALERT_COLUMNS = ("row_id", "junction_name", "vehicle_type", "cis", "anomaly_score")
 
+_REVIEWED_RECORD = ("row_id", "ticket_id", "police_station", "created_at")
+
 
 def start_distinct_tickets(uploads: Feed, folder: OutputFolder) -> list[StreamingQuery]:
     """Append each new version of a ticket to `distinct_tickets`; quarantine rows without a number."""
@@ -46,34 +50,30 @@ def start_distinct_tickets(uploads: Feed, folder: OutputFolder) -> list[Streamin
     ]
 
 
-def start_review_delays(uploads: Feed, reviews: Feed, folder: OutputFolder, salts: int = 8) -> list[StreamingQuery]:
+def start_review_delays(uploads: Feed, reviews: Feed, folder: OutputFolder) -> list[StreamingQuery]:
     """Append to `review_delays` how long each verdict on a record took, whichever of the two comes first.
 
-    A stream join cannot split a hot ticket by itself, so each ticket's rows are dealt over `salts`
-    keys and its reviews, by far the smaller side, are copied to all of them. `salts` must not change
-    between runs on one folder.
+    No partner is ever too late, so every row waits for good. Rows therefore wait in Parquet tables, which take them
+    far faster than a state store does, and each batch is paired by ordinary joins, which can split a hot ticket.
     """
     records = (
         clean(uploads.read(folder.spark, RAW_VIOLATIONS))
         .filter(is_dated() & F.col("ticket_id").isNotNull())
-        .select("row_id", "ticket_id", "police_station", "created_at")
-        .withColumn("salt", F.pmod(F.hash("row_id"), F.lit(salts)))
+        .select(*_REVIEWED_RECORD)
     )
     complete = reviews.read(folder.spark, TICKET_REVIEWS).dropna(subset=["ticket_id", "reviewed_at"])
-    verdicts = _first_copies(complete).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    delays = (
-        records.join(verdicts, ["ticket_id", "salt"])
-        .filter(F.col("reviewed_at") >= F.col("created_at"))
-        .select(
-            "row_id",
-            "review_id",
-            "ticket_id",
-            "police_station",
-            hours_between(F.col("created_at"), F.col("reviewed_at")).alias("delay_hours"),
-            is_affirmative(F.col("outcome")).alias("upheld"),
-        )
-    )
-    return [uploads.append(delays, folder, REVIEW_DELAYS)]
+    state = folder.path(f"_state/{REVIEW_DELAYS}")
+
+    def append_pairs(arrivals: DataFrame, batch_id: int) -> None:
+        # A replayed batch whose pairs are complete only moves those that it has not moved yet.
+        pairs = f"{state}/pairs/{batch_id}"
+        if not files.exists(folder.spark, f"{pairs}/_complete"):
+            write_table(_new_delays(folder.spark, arrivals, f"{state}/arrivals", batch_id), pairs)
+            files.write_marker(folder.spark, f"{pairs}/_complete")
+        files.move_parts(folder.spark, pairs, folder.path(REVIEW_DELAYS))
+
+    both = records.unionByName(complete, allowMissingColumns=True)
+    return [uploads.start(both.writeStream.foreachBatch(append_pairs), folder, REVIEW_DELAYS)]
 
 
 def start_anomaly_alerts(uploads: Feed, folder: OutputFolder, settings: Settings = DEFAULTS) -> list[StreamingQuery]:
@@ -92,6 +92,40 @@ def start_anomaly_alerts(uploads: Feed, folder: OutputFolder, settings: Settings
     return [uploads.start(uploads.read(folder.spark, RAW_VIOLATIONS).writeStream.foreachBatch(alert), folder, ALERTS)]
 
 
+def _new_delays(spark: SparkSession, arrivals: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Add a batch's records and reviews to the table at `path`, and return the pairs that it completes."""
+    write_table(arrivals, f"{path}/batch={batch_id}")
+    new = spark.read.schema(arrivals.schema).parquet(f"{path}/batch={batch_id}")
+    is_record = F.col("created_at").isNotNull()
+    records, verdicts = new.filter(is_record), new.filter(~is_record).select(*TICKET_REVIEWS).distinct()
+    if batch_id == 0:
+        return _delays(records, verdicts)
+
+    # The range lets Parquet skip row groups, and only rows of the batch's own tickets go on to the joins.
+    in_range = F.col("ticket_id").between(*new.agg(F.min("ticket_id"), F.max("ticket_id")).first())
+    earlier = spark.read.schema(arrivals.schema).parquet(path).filter((F.col("batch") < batch_id) & in_range)
+    earlier = earlier.join(broadcast_if_small(new).select("ticket_id"), "ticket_id", "left_semi")
+    old_verdicts = earlier.filter(~is_record).select(*TICKET_REVIEWS).distinct()
+    new_verdicts = verdicts.subtract(old_verdicts)
+    return _delays(records, old_verdicts.union(new_verdicts)).union(_delays(earlier.filter(is_record), new_verdicts))
+
+
+def _delays(records: DataFrame, verdicts: DataFrame) -> DataFrame:
+    return (
+        records.select(*_REVIEWED_RECORD)
+        .join(verdicts, "ticket_id")
+        .filter(F.col("reviewed_at") >= F.col("created_at"))
+        .select(
+            "row_id",
+            "review_id",
+            "ticket_id",
+            "police_station",
+            hours_between(F.col("created_at"), F.col("reviewed_at")).alias("delay_hours"),
+            is_affirmative(F.col("outcome")).alias("upheld"),
+        )
+    )
+
+
 def _first_copies(rows: DataFrame) -> DataFrame:
     """Drop rows seen before.
 

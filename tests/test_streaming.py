@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from kerbflow.jobs.stages import write_anomalies
 from kerbflow.plans import inputs
+from kerbflow.sources import files
 from kerbflow.streaming import events, live_tables
 from kerbflow.streaming.feeds import Feed, await_all
 from tests import samples
@@ -87,3 +89,24 @@ def test_each_ticket_version_is_held_in_one_state_store(data_dir, folder):
     queries = events.start_distinct_tickets(Feed(f"{data_dir}/{{violations}}.parquet", state_partitions=2), folder)
     await_all(queries)
     assert len(queries[0].lastProgress["stateOperators"]) == 1
+
+
+def test_partners_wait_outside_the_state_store_and_pair_once_after_a_failure(spark, folder, tmp_path, monkeypatch):
+    def deliver(part, **rows_by_table):
+        for table, rows in rows_by_table.items():
+            (tmp_path / table).mkdir(exist_ok=True)
+            pq.write_table(samples.arrow_table(table, rows), tmp_path / table / f"{part}.parquet")
+        feeds = (Feed(str(tmp_path / table), state_partitions=2) for table in ("violations", "ticket_reviews"))
+        queries = events.start_review_delays(*feeds, folder)
+        await_all(queries)
+        return queries[0].lastProgress
+
+    early, late = samples.review(1, 1, 2, "1"), samples.review(2, 0, 5, None)
+    assert not deliver(0, violations=samples.tickets([{}]), ticket_reviews=[early])["stateOperators"]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(files, "move_parts", lambda *arguments: 1 / 0)
+        deliver(1, violations=samples.tickets([{}], first_id=1), ticket_reviews=[early, late, late])
+    deliver(2, ticket_reviews=[late])
+    deliver(3, ticket_reviews=[samples.review(3, None, 1, "1")])
+    delays = spark.read.parquet(folder.path(events.REVIEW_DELAYS))
+    assert sorted(delays.collect()) == [(0, 2, 0, "North", 5, None), (1, 1, 1, "North", 2, True)]
