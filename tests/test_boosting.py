@@ -16,7 +16,7 @@ from kerbflow.models.binning import bin_edges
 from kerbflow.models.boosting import fit_boosters
 from kerbflow.models.explain import gain_importance, shapley_importance, shapley_values
 from kerbflow.models.search import draw_trials
-from kerbflow.models.trees import Booster, Logistic, Poisson, to_bins
+from kerbflow.models.trees import Booster, Logistic, Poisson, feature_vector, to_bins
 from kerbflow.runtime import shared_folder
 from kerbflow.settings import BoostSettings
 
@@ -233,3 +233,11 @@ def test_features_that_go_together_share_a_tally_with_the_same_sums(row_fraction
     settings = replace(SETTINGS, row_fraction=row_fraction)
     sums = (boosting._sum_block(block, [], growing, Poisson, settings) for block in (bundled, plain))
     assert all(np.array_equal(*pair) for pair in zip(*sums, strict=True))
+
+
+def test_features_travel_as_one_array_and_a_missing_one_lies_above_all_edges(spark, booster):
+    schema = "step int, slope double, noise double"
+    rows = spark.createDataFrame([(None, None, 0.5), (99, math.nan, 0.5), (99, 99.0, 0.5), (0, 0.0, 0.5)], schema)
+    assert rows.select(feature_vector(FEATURES)).dtypes[0][1] == "array<float>"
+    missing, undefined, high, low = rows.select(booster.prediction()).collect()
+    assert missing == undefined == high != low
