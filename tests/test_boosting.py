@@ -7,11 +7,12 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from kerbflow.models import boosting, count_forecaster, validation_classifier
+from kerbflow.models import binning, boosting, count_forecaster, validation_classifier
 from kerbflow.models.binning import bin_edges
 from kerbflow.models.boosting import fit_boosters
 from kerbflow.models.explain import gain_importance, shapley_importance, shapley_values
@@ -241,3 +242,14 @@ def test_features_travel_as_one_array_and_a_missing_one_lies_above_all_edges(spa
     assert rows.select(feature_vector(FEATURES)).dtypes[0][1] == "array<float>"
     missing, undefined, high, low = rows.select(booster.prediction()).collect()
     assert missing == undefined == high != low
+
+
+def test_a_task_passes_on_each_value_of_a_feature_once():
+    batch = pa.record_batch({"values": [[n % 2, 7.0] for n in range(1000)]})
+    counts = pa.Table.from_batches(binning._value_counts(2, iter([batch] * 3)))
+    assert counts.to_pydict() == {"feature": [0, 0, 1], "value": [0, 1, 7], "rows": [1500, 1500, 3000]}
+
+
+def test_values_that_are_missing_or_not_finite_give_no_edges(spark):
+    values = [(value,) for value in (None, math.nan, math.inf, -math.inf, -0.0, 0.0, 1.0)]
+    assert bin_edges(spark.createDataFrame(values, "value double"), 8)[0].tolist() == [0.5]
