@@ -253,3 +253,11 @@ def test_a_task_passes_on_each_value_of_a_feature_once():
 def test_values_that_are_missing_or_not_finite_give_no_edges(spark):
     values = [(value,) for value in (None, math.nan, math.inf, -math.inf, -0.0, 0.0, 1.0)]
     assert bin_edges(spark.createDataFrame(values, "value double"), 8)[0].tolist() == [0.5]
+
+
+def test_binned_rows_are_dealt_out_compressed():
+    random, count = np.random.default_rng(0), 4000
+    columns = {"_stopping": np.zeros(count, bool), "_label": np.ones(count), "_weight": np.ones(count)}
+    drawn = {"_draw": random.integers(2**62, size=count), "_features": random.random((count, 12)).tolist()}
+    (packed,) = boosting._pack([np.array([0.25, 0.5, 0.75])] * 12, iter([pa.record_batch(columns | drawn)]))
+    assert packed.nbytes < 10 * count
