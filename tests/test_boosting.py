@@ -261,3 +261,10 @@ def test_binned_rows_are_dealt_out_compressed():
     drawn = {"_draw": random.integers(2**62, size=count), "_features": random.random((count, 12)).tolist()}
     (packed,) = boosting._pack([np.array([0.25, 0.5, 0.75])] * 12, iter([pa.record_batch(columns | drawn)]))
     assert packed.nbytes < 10 * count
+
+
+def test_explaining_rows_leaves_no_row_by_row_checkpoint(spark, rows, booster):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.glob("rdd-*"))
+    importance = shapley_importance(rows, booster)
+    assert {row.test_rows for row in importance.collect()} == {6000} and set(folder.glob("rdd-*")) <= before
