@@ -18,7 +18,7 @@ from kerbflow.models.boosting import fit_boosters
 from kerbflow.models.explain import gain_importance, shapley_importance, shapley_values
 from kerbflow.models.search import draw_trials
 from kerbflow.models.trees import Booster, Logistic, Poisson, feature_vector, to_bins
-from kerbflow.runtime import shared_folder
+from kerbflow.runtime import materialize, shared_folder
 from kerbflow.settings import BoostSettings
 
 FEATURES = ["step", "slope", "noise"]
@@ -268,3 +268,22 @@ def test_explaining_rows_leaves_no_row_by_row_checkpoint(spark, rows, booster):
     before = set(folder.glob("rdd-*"))
     importance = shapley_importance(rows, booster)
     assert {row.test_rows for row in importance.collect()} == {6000} and set(folder.glob("rdd-*")) <= before
+
+
+def test_training_holds_the_rows_once_beside_their_margins(spark, monkeypatch):
+    count, names = 40_000, [f"f{number}" for number in range(12)]
+    wide = materialize(spark.range(count).select("id", *(F.rand(seed).alias(name) for seed, name in enumerate(names))))
+    context, one_pass, held = spark.sparkContext._jsc.sc(), boosting._one_pass, []
+    earlier = {info.id() for info in context.getRDDStorageInfo()}
+
+    def watched(*arguments):
+        result = one_pass(*arguments)
+        context.listenerBus().waitUntilEmpty(30_000)
+        own = [info for info in context.getRDDStorageInfo() if info.id() not in earlier]
+        held.append(sum(info.memSize() + info.diskSize() for info in own) / count)
+        return result
+
+    monkeypatch.setattr(boosting, "_one_pass", watched)
+    settings, label = replace(SETTINGS, max_trees=18, row_fraction=1.0), F.col("f0") > F.col("f1")
+    fit_boosters(wide, names, Logistic, [settings], label=label, key=["id"], stopping=F.lit(False))
+    assert 0 < held[0] < len(names) + 4 and held[0] < max(held) < held[0] + 2 * 8 + 1
