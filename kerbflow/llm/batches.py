@@ -12,7 +12,10 @@ import pyarrow.compute as pc
 # A byte translation that lower-cases A-Z and turns all ASCII but letters and digits into blanks.
 LETTERS_AND_DIGITS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
+MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 _BASE = 0x9E3779B97F4A7C15
+_KEPT_POWERS = 1 << 18
 
 
 class Words(NamedTuple):
@@ -80,14 +83,33 @@ def as_lists(values: np.ndarray | pa.Array, lengths: Sequence[int] | np.ndarray)
     return pa.ListArray.from_arrays(pa.array(boundaries(lengths), pa.int32()), values)
 
 
-def range_hasher(text: str) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """Gives the polynomial hash of any ranges of a text's characters, from one pass of prefix sums."""
-    codes = np.frombuffer(f"\0{text}".encode("utf-32-le"), "<u4")
-    powers, inverses = (np.full(len(codes), base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 1 << 64)))
-    sums = (codes * powers).cumsum()
+def remembering(function: Callable) -> Callable:
+    """Like `functools.cache`, whose wrappers cannot be sent to executors that lack this package."""
+    results = {}
+
+    def recall(*arguments: int) -> object:
+        if arguments not in results:
+            results[arguments] = function(*arguments)
+        return results[arguments]
+
+    return recall
+
+
+def range_hasher(codes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Gives the polynomial hash of any ranges of 64-bit `codes`, from one pass of prefix sums."""
+    powers, inverses = _kept_powers(_KEPT_POWERS) if len(codes) < _KEPT_POWERS else _powers(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes.view(np.uint64) * powers[: len(codes)], out=sums[1:])
 
     def hash_of(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        hashes = (sums[stops] - sums[starts]) * inverses[starts]
+        hashes = (sums.take(stops) - sums.take(starts)) * inverses.take(starts) * MIXER
         return (hashes ^ hashes >> 32).view(np.int64)
 
     return hash_of
+
+
+def _powers(count: int) -> tuple[np.ndarray, ...]:
+    return tuple(np.full(count, base, np.uint64).cumprod() for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+
+
+_kept_powers = remembering(_powers)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from itertools import compress, count
 
 import numpy as np
 
@@ -75,9 +77,13 @@ class BandedVerifier:
 def sequence_distance(first: Sequence[str], second: Sequence[str]) -> int:
     """Levenshtein distance of any size, bit-parallel over one block of the table's rows at a time (Myers 1999)."""
     for _ in range(2):
-        unequal = (at for at, (one, other) in enumerate(zip(first, second)) if one != other)
-        shared = next(unequal, min(len(first), len(second)))
+        shared = next(compress(count(), map(operator.ne, first, second)), min(len(first), len(second)))
         first, second = first[shared:][::-1], second[shared:][::-1]
+    if len(first) == len(second):
+        unequal = list(map(operator.ne, first, second))
+        # An edit takes away one item at most, so if none that goes is needed elsewhere, replacing is the shortest way.
+        if set(compress(first, unequal)).isdisjoint(compress(second, unequal)):
+            return sum(unequal)
     # How each cell of the last finished row differs from its left neighbour.
     steps = [1] * len(second)
     for start in range(0, len(first), _ROWS_AT_ONCE):

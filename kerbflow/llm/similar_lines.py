@@ -5,16 +5,15 @@ indexed by the line's length and their number, and every line probes the indexes
 smaller lengths with the few substrings that could be such a segment (Li et al. 2011, "Pass-Join"). Lines
 that meet in an index bucket are verified by banded bit-parallel edit distance.
 
-Two things keep this affordable. A first pass exchanges only hashes of the substrings, so the text of a line
-that meets no other takes no part in the join. And a crowded bucket, as a common template makes, is joined in
-the same way again on what is left of its lines without the part that they share.
+Two things keep this affordable. A first pass exchanges only hashes of the substrings (`line_buckets`), so the
+text of a line that meets no other takes no part in the join. And a crowded bucket, as a common template makes, is
+joined in the same way again on what is left of its lines without the part that they share.
 
 A few characters do not cover a replaced word, so `word_edits` adds links under a limit that grows with the line.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -23,29 +22,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm import linking, word_edits
-from kerbflow.llm.batches import (
-    as_lists,
-    boundaries,
-    bounded_slices,
-    expand_ranges,
-    range_hasher,
-    starts_of_runs,
-    text_pieces,
-)
+from kerbflow.llm import line_buckets, linking, word_edits
+from kerbflow.llm.batches import bounded_slices, expand_ranges, text_pieces
 from kerbflow.llm.corpus import KEY_TYPE, document_key
 from kerbflow.llm.edit_distance import MAX_EDITS, BandedVerifier
+from kerbflow.llm.line_buckets import Entries, Index, Lines
 from kerbflow.llm.spans import cut_repeats, place_in_corpus, readable_text, split_units
-from kerbflow.runtime import materialize_as_table, shuffle_partitions
-
-# A line's tag is a hash of its document, with the line's number in these bits. Tags may collide, which
-# only sends a few more lines on to the exact join.
-_LINE_MASK = (1 << 12) - 1
-_HASHES_PER_SHARD = 1_000_000
-_BYTES_PER_WORD = 6
-_SHARDS_PER_TASK = 16
+from kerbflow.runtime import materialize_as_table
+
 _PAIRS_AT_ONCE = 1 << 15
-_PIECE_BYTES = 1 << 19
+_PIECE_BYTES = 1 << 21
 
 
 def remove_similar_lines(
@@ -87,7 +73,9 @@ def similar_lines(
     distinct = lines.groupBy("digest").agg(F.min(place_in_corpus()).alias("original"), F.first("line").alias("line"))
     distinct = materialize_as_table(distinct.withColumn("node", F.monotonically_increasing_id()))
     strings = distinct.filter(F.length("line") >= min_chars).select("node", "line")
-    links = link_strings(strings, max_edits, slice_rows)
+    # Most of these lines have met only their own copies, or have only some words in common with another.
+    near = line_buckets.lines_that_meet(strings, _index(max_edits, min_chars)).select(F.col("id").alias("node"))
+    links = link_strings(materialize_as_table(strings.join(materialize_as_table(near), "node")), max_edits, slice_rows)
     if words_per_edit is not None:
         links = word_edits.add_word_links(strings, materialize_as_table(links), words_per_edit, slice_rows)
     originals = linking.class_minimum(distinct.drop("line"), linking.connected_classes(links), "original")
@@ -132,92 +120,48 @@ def probes(max_edits: int, surplus: int) -> list[tuple[int, int]]:
 def _lines_that_meet(documents: DataFrame, max_edits: int, min_chars: int, words_per_edit: int | None) -> DataFrame:
     """The `key`, `start`, `end` and `line` of all lines that have an index bucket in common with another line."""
 
-    def hash_substrings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, tags = _thin_out(*np.hstack(list(_substring_hashes(batch, max_edits, min_chars, words_per_edit))))
-            # A stable order keeps a document's tags together, where they compress well.
-            order = np.argsort((hashes % shards).astype(np.min_scalar_type(shards)), kind="stable")
-            numbers, sizes = np.unique(hashes % shards, return_counts=True)
-            # Within one shard, half of a hash tells nearly all of them apart.
-            halves = (hashes >> 32).astype(np.int32)
-            columns = {"hashes": as_lists(halves[order], sizes), "tags": as_lists(tags[order], sizes)}
-            yield pa.record_batch({"shard": numbers, **columns})
-
-    def shared_hashes(shard: pa.Table) -> pa.Table:
-        hashes, tags = (shard[name].combine_chunks().flatten().to_numpy() for name in ("hashes", "tags"))
-        met = _tags_that_meet(hashes, tags)[0]
-        return pa.table({"tag": met & ~_LINE_MASK, "number": met & _LINE_MASK})
-
     def pick_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            picked = [
-                (row, *line)
-                for row, (text, numbers) in enumerate(zip(batch["text"], map(set, batch["numbers"].to_pylist())))
-                for number, line in enumerate(split_units(text.as_py(), "line"))
-                if number & _LINE_MASK in numbers
-            ]
-            if picked:
-                rows, starts, ends, contents = map(list, zip(*picked))
-                span = {"start": pa.array(starts, pa.int32()), "end": pa.array(ends, pa.int32())}
-                yield pa.record_batch({"key": batch["key"].take(rows), **span, "line": contents})
-
+            for piece, texts in text_pieces(batch["text"], _PIECE_BYTES):
+                picked = [
+                    (row, *line)
+                    for row, (text, numbers) in enumerate(zip(texts, map(set, batch["numbers"][piece].to_pylist())))
+                    for number, line in enumerate(split_units(text.decode(), "line"))
+                    if number in numbers
+                ]
+                if picked:
+                    rows, starts, ends, contents = map(list, zip(*picked))
+                    span = {"start": pa.array(starts, pa.int32()), "end": pa.array(ends, pa.int32())}
+                    yield pa.record_batch({"key": batch["key"][piece].take(rows), **span, "line": contents})
+
+    # Ids may collide, which only sends a few more lines on to the exact join.
     texts = documents.select(document_key().alias("key"), readable_text().alias("text"))
-    texts = texts.withColumn("tag", F.xxhash64("key").bitwiseAND(~_LINE_MASK))
-    whole = F.col("text").cast("string")
-    lines, size = documents.agg(F.sum(F.array_size(F.split(whole, "\n"))), F.sum(F.octet_length(whole))).first()
-    hashes = (lines or 0) * sum(len(probes(max_edits, surplus)) for surplus in range(max_edits + 1))
-    if words_per_edit is not None:
-        hashes += (size or 0) // _BYTES_PER_WORD
-    even_load = _SHARDS_PER_TASK * shuffle_partitions(documents.sparkSession)
-    shards = max(even_load, math.ceil(hashes / _HASHES_PER_SHARD))
-    packed = texts.drop("key").mapInArrow(hash_substrings, "shard long, hashes array<int>, tags array<bigint>")
-    met = packed.groupBy("shard").applyInArrow(shared_hashes, "tag long, number long").distinct()
-    wanted = materialize_as_table(met.groupBy("tag").agg(F.collect_list("number").alias("numbers")))
-    return texts.join(wanted, "tag").mapInArrow(pick_lines, f"key {KEY_TYPE}, start int, end int, line string")
-
-
-def _substring_hashes(
-    batch: pa.RecordBatch, max_edits: int, min_chars: int, words_per_edit: int | None
-) -> Iterator[np.ndarray]:
-    """Hashes of the buckets that each line indexes or probes, above the lines' tags. A short line has just one."""
-    segments = max_edits + 1
-    for rows, texts in text_pieces(batch["text"], _PIECE_BYTES):
-        tagged = [
-            (tag | number & _LINE_MASK, line)
-            for tag, text in zip(batch["tag"][rows].to_pylist(), texts)
-            for number, (_, _, line) in enumerate(split_units(text.decode(), "line"))
-        ]
-        tags, lengths = np.array([(tag, len(line)) for tag, line in tagged], np.int64).reshape(-1, 2).T
-        offsets, hash_of = boundaries(lengths)[:-1], range_hasher("".join(line for _, line in tagged))
-        short = lengths < min_chars
-        yield np.stack([hash_of(offsets[short], (offsets + lengths)[short]), tags[short]])
-        for surplus in range(segments):
-            for segment, shift in probes(max_edits, surplus):
-                start, stop = ((lengths - surplus) * edge // segments + shift for edge in (segment, segment + 1))
-                fits = ~short & (lengths >= surplus) & (start >= 0) & (stop <= lengths)
-                index = (lengths[fits] - surplus) * segments + segment
-                yield np.stack([hash_of((offsets + start)[fits], (offsets + stop)[fits]) + index, tags[fits]])
-        if words_per_edit is not None:
-            long_enough = [line for _, line in tagged if len(line) >= min_chars]
-            hashes, owners, _ = word_edits.segment_hashes(long_enough, words_per_edit)
-            yield np.stack([hashes, tags[~short][owners]])
-
-
-def _tags_that_meet(hashes: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The tags of all hashes that occur more than once, and the place of one entry for each distinct hash."""
-    order = np.argsort(hashes)
-    first = starts_of_runs(hashes[order])
-    return np.unique(tags[order[~(first & np.roll(first, -1))]]), order[first]
+    texts = texts.withColumn("id", F.xxhash64("key"))
+    met = line_buckets.lines_that_meet(texts.select("id", "text"), _index(max_edits, min_chars, words_per_edit))
+    wanted = materialize_as_table(met.groupBy("id").agg(F.collect_list("number").alias("numbers")))
+    return texts.join(wanted, "id").mapInArrow(pick_lines, f"key {KEY_TYPE}, start int, end int, line string")
 
 
-def _thin_out(hashes: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One entry per hash, so that a very common one cannot flood its shard.
+def _index(max_edits: int, min_chars: int, words_per_edit: int | None = None) -> Index:
+    """The buckets that lines index or probe by characters, and by words if asked. A short line has just one."""
+    segments = max_edits + 1
+    choices = [(surplus, *probe) for surplus in range(segments) for probe in probes(max_edits, surplus)]
+    surplus, segment, shift = np.array(choices).T[..., None]
+
+    def enter(lines: Lines) -> Entries:
+        lengths, short = lines.lengths, lines.lengths < min_chars
+        start, stop = ((lengths - surplus) * edge // segments + shift for edge in (segment, segment + 1))
+        fits = ~short & (lengths >= surplus) & (start >= 0) & (stop <= lengths)
+        choice, line = np.nonzero(fits)
+        hashes = lines.hash_of((lines.starts + start)[fits], (lines.starts + stop)[fits])
+        hashes += ((lengths - surplus) * segments + segment)[fits]
+        whole = lines.hash_of(lines.starts[short], (lines.starts + lengths)[short])
+        found = [(hashes, line, ((surplus == 0) & (shift == 0))[choice, 0]), (whole, short.nonzero()[0], short[short])]
+        if words_per_edit is not None:
+            found.append(word_edits.enter_runs(lines, words_per_edit)[:3])
+        return Entries(*map(np.concatenate, zip(*found)), lengths)
 
-    A line that has met another already sends its own tag twice as a hash, and so meets itself in a shard.
-    """
-    met, distinct = _tags_that_meet(hashes, tags)
-    distinct.sort()
-    return np.concatenate([hashes[distinct], met, met]), np.concatenate([tags[distinct], met, met])
+    return Index(enter, len(choices), int(words_per_edit is not None))
 
 
 def _bucket_entries(members: DataFrame, max_edits: int) -> DataFrame:

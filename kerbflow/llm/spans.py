@@ -45,6 +45,11 @@ def split_units(text: str, unit: str) -> Iterator[tuple[int, int, str]]:
         start = end
 
 
+def trimmed_lines(text: str) -> list[str]:
+    """The contents of the lines that `split_units` gives, without their spans."""
+    return list(filter(None, map(str.strip, text.split("\n"))))
+
+
 def place_in_corpus(*ranks: Column) -> Column:
     """Orders units, given by `key` and `start`: by `ranks`, then by document id with null last, then by offset."""
     return F.struct(*ranks, F.col("key.doc_id").isNull().alias("unnamed"), "key", "start")

@@ -19,18 +19,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm import linking
-from kerbflow.llm.batches import boundaries, expand_ranges, range_hasher, starts_of_runs, text_pieces
+from kerbflow.llm import line_buckets, linking
+from kerbflow.llm.batches import (
+    MIXER,
+    bounded_slices,
+    expand_ranges,
+    range_hasher,
+    remembering,
+    starts_of_runs,
+    text_pieces,
+)
 from kerbflow.llm.edit_distance import sequence_distance
+from kerbflow.llm.line_buckets import Entries, Index, Lines
 from kerbflow.runtime import materialize_as_table
 
 # Thai, Lao, Myanmar, Khmer, kana and ideographs, which are written without blanks.
 _UNSPACED = re.compile(r"([฀-໿က-႟ក-៿぀-ヿ㐀-鿿\U00020000-\U0003ffff])")
+_BLANK, _ALONE = 1, 2
+# From here on, no character is of either kind.
+_LAST_CODE = 0x40000
+_USUAL_WORDS = 1024
 _SKETCH_BITS = 10
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Sketches are compared much faster than lines are, so a task can take larger slices.
 _SLICE_FACTOR = 8
-_PIECE_BYTES = 1 << 19
+_PAIRS_AT_ONCE = 1 << 14
+_PIECE_BYTES = 1 << 17
 
 
 def words_of(line: str) -> list[str]:
@@ -40,25 +53,17 @@ def words_of(line: str) -> list[str]:
 
 def segment_hashes(lines: Sequence[str], words_per_edit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each run of words that a line probes with: its hash, the line's number, and whether it is a segment."""
-    words = list(map(words_of, lines))
-    counts = np.fromiter(map(len, words), np.int64, len(words))
-    text = "".join(f"{' '.join(line)} " for line in words if line)
-    blanks = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == ord(" "))
-    offsets, hash_of = np.append(0, blanks + 1), range_hasher(text)
-    line, place = expand_ranges(np.zeros_like(counts), counts)
-    # The edits that a line may take itself, and the fewest that a shorter line within reach of it may.
-    most, fewest = counts // words_per_edit, np.maximum(counts // (words_per_edit + 1), 1)
-    widest, narrowest = ((edits * words_per_edit // (edits + 1))[line] for edits in (most, fewest))
-    last_segment, left = most[line], counts[line] - place
-    found = []
-    for width in range(words_per_edit // 2, words_per_edit):
-        first = np.flatnonzero((narrowest <= width) & (width <= widest) & (width <= left))
-        # Some whole segment has no more edits before it than segments, and has moved no further than that.
-        segment = np.minimum(place[first] // max(width - 1, 1), last_segment[first])
-        first = first[place[first] <= segment * (width + 1)]
-        indexed = (widest[first] == width) & (place[first] % width == 0) & (place[first] <= last_segment[first] * width)
-        found.append((hash_of(offsets[first], offsets[first + width]), line[first], indexed))
-    return tuple(map(np.concatenate, zip(*found)))
+    return enter_runs(Lines.of(lines), words_per_edit)[:3]
+
+
+def enter_runs(lines: Lines, words_per_edit: int) -> Entries:
+    """An entry for each run of words that a line probes with. A line's size is its number of words."""
+    words, counts = _word_hashes(lines)
+    runs = [(_usual_runs if count < _USUAL_WORDS else _runs)(count, words_per_edit) for count in counts.tolist()]
+    line = np.repeat(np.arange(len(runs)), list(map(len, runs)))
+    start, stop, indexed = np.concatenate([np.empty((0, 3), np.int32), *runs]).T
+    first_word = (counts.cumsum() - counts).take(line)
+    return Entries(range_hasher(words)(first_word + start, first_word + stop), line, indexed > 0, counts)
 
 
 def add_word_links(strings: DataFrame, links: DataFrame, words_per_edit: int, slice_rows: int = 256) -> DataFrame:
@@ -92,10 +97,9 @@ def _pools(strings: DataFrame, words_per_edit: int) -> DataFrame:
 
     Buckets are pooled if the lowest and the highest hash of their lines agree. That only adds pairs.
     """
-    entries = materialize_as_table(_bucket_entries(strings, words_per_edit))
-    shared = entries.groupBy("group").agg((F.bool_or("indexed") & (F.count("*") > 1)).alias("has_pairs"))
-    shared = materialize_as_table(shared.filter("has_pairs").drop("has_pairs"))
-    members = materialize_as_table(entries.join(shared, "group"))
+    index = Index(partial(enter_runs, words_per_edit=words_per_edit), entries_per_word=1)
+    shared = line_buckets.shared_entries(strings.select("node", "line"), index)
+    members = materialize_as_table(shared.selectExpr("`group`", "id AS node", "indexed", "size AS words"))
     draw, indexed_words = F.xxhash64("node"), F.when(F.col("indexed"), F.col("words"))
     buckets = members.groupBy("group").agg(
         F.xxhash64(F.min(draw), F.max(draw)).alias("pool"),
@@ -106,41 +110,85 @@ def _pools(strings: DataFrame, words_per_edit: int) -> DataFrame:
     return materialize_as_table(in_reach.select(F.col("pool").alias("group"), "node").distinct())
 
 
-def _bucket_entries(strings: DataFrame, words_per_edit: int) -> DataFrame:
-    """One row for each line in each of its buckets, however often it repeats the run, with its number of `words`."""
+def _runs(count: int, words_per_edit: int) -> np.ndarray:
+    """A row for each run that a line of `count` words probes with: its start, its end, and 1 if it is a segment."""
+    # The edits that a line may take itself, and the fewest that a shorter line within reach of it may.
+    most, fewest = count // words_per_edit, max(count // (words_per_edit + 1), 1)
+    widest, narrowest = (edits * words_per_edit // (edits + 1) for edits in (most, fewest))
+    found = [np.empty((0, 3), np.int32)]
+    for width in range(narrowest, widest + 1):
+        place = np.arange(count - width + 1, dtype=np.int32)
+        # Some whole segment has no more edits before it than segments, and has moved no further than that.
+        place = place[place <= np.minimum(place // max(width - 1, 1), most) * (width + 1)]
+        indexed = (width == widest) & (place % width == 0) & (place <= most * width)
+        found.append(np.column_stack([place, place + width, indexed]))
+    return np.concatenate(found)
+
 
-    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, texts in text_pieces(batch["line"], _PIECE_BYTES):
-                lines = [text.decode() for text in texts]
-                hashes, line, indexed = segment_hashes(lines, words_per_edit)
-                order = np.lexsort((~indexed, hashes, line))
-                kept = order[starts_of_runs(hashes[order]) | starts_of_runs(line[order])]
-                nodes = batch["node"][rows].take(line[kept])
-                words = np.array([len(words_of(text)) for text in lines], np.int64)[line[kept]]
-                yield pa.record_batch({"group": hashes[kept], "node": nodes, "indexed": indexed[kept], "words": words})
+def _character_kinds() -> np.ndarray:
+    """For each code point: whether it is blank, is a word all alone, or neither."""
+    characters = np.arange(_LAST_CODE + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    kinds = np.zeros(len(characters), np.uint8)
+    for kind, pattern in ((_BLANK, r"\s"), (_ALONE, _UNSPACED.pattern.strip("()"))):
+        for run in re.finditer(f"{pattern}+", characters):
+            kinds[slice(*run.span())] = kind
+    return kinds
 
-    return strings.mapInArrow(enter, "group long, node long, indexed boolean, words long")
+
+_usual_runs, _kept_kinds = remembering(_runs), remembering(_character_kinds)
+
+
+def _word_hashes(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each of the `words_of` all lines, and each line's number of them."""
+    kinds = _kept_kinds().take(lines.codes, mode="clip")
+    parted = np.ones(len(kinds) + 1, bool)
+    parted[1:-1] = kinds[1:] | kinds[:-1] > 0
+    filled = kinds != _BLANK
+    starts, stops = np.flatnonzero(filled & parted[:-1]), np.flatnonzero(filled & parted[1:]) + 1
+    return lines.hash_of(starts, stops), np.diff(np.searchsorted(starts, lines.starts), append=len(starts))
 
 
 def _outlines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each line's number of words, and a sketch in which each of them has flipped one bit.
 
-    Every repeat of a word has a bit of its own. Sketches can be compared only within one process.
+    Every repeat of a word has a bit of its own.
     """
     counts, sketches = np.zeros(len(lines), np.int64), np.zeros((len(lines), 1 << _SKETCH_BITS - 6), np.uint64)
     for rows, texts in text_pieces(lines, _PIECE_BYTES):
-        bags = [np.sort(np.fromiter(map(hash, words_of(text.decode())), np.int64)) for text in texts]
-        counts[rows] = list(map(len, bags))
-        hashes, line = np.concatenate(bags), np.repeat(np.arange(len(bags)), counts[rows])
-        place = np.arange(len(hashes))
-        repeat = place - np.maximum.accumulate(place * (starts_of_runs(hashes) | starts_of_runs(line)))
-        mixed = (hashes + repeat).view(np.uint64) * _MIXER
-        bits = (mixed ^ mixed >> 32) * _MIXER >> 64 - _SKETCH_BITS
-        np.bitwise_xor.at(sketches[rows], (line, bits >> 6), np.uint64(1) << (bits & 63))
+        hashes, counts[rows] = _word_hashes(Lines.of([text.decode() for text in texts]))
+        line = np.repeat(np.arange(len(texts)), counts[rows])
+        bags, place = np.sort(line << 32 | hashes & 0xFFFFFFFF), np.arange(len(hashes))
+        repeat = place - np.maximum.accumulate(place * starts_of_runs(bags))
+        mixed = (bags << 32 | repeat).view(np.uint64) * MIXER
+        bits = (mixed ^ mixed >> 32) * MIXER >> 64 - _SKETCH_BITS
+        cells = line * sketches.shape[1] + (bits >> 6).view(np.int64)
+        np.bitwise_xor.at(sketches[rows].reshape(-1), cells, np.uint64(1) << (bits & 63))
     return counts, sketches
 
 
+def _likely_partners(
+    counts: np.ndarray, sketches: np.ndarray, limits: np.ndarray, first_in_reach: np.ndarray, roots: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Lines in order, each with the earlier ones of other classes that the sketches allow, the likeliest first."""
+    # Folding a sketch can only hide changes, so a quarter of the work rules out most pairs.
+    folded = np.bitwise_xor.reduce(sketches.reshape(len(sketches), -1, 4), axis=1).T.copy()
+    partners = np.arange(len(counts)) - first_in_reach
+    for rows in bounded_slices(partners, _PAIRS_AT_ONCE):
+        row, other = expand_ranges(first_in_reach[rows], partners[rows])
+        row += rows.start
+        # A replaced word flips two bits at most. Any other edit flips one, and changes the length by one.
+        surplus, allowed = counts[row] - counts[other], 2 * limits[other]
+        least = sum((np.bitwise_count(part.take(row) ^ part.take(other)) for part in folded), surplus)
+        left = np.flatnonzero((least <= allowed) & (roots[row] != roots[other]))
+        row, other = row[left], other[left]
+        changes = np.bitwise_count(sketches.take(row, 0) ^ sketches.take(other, 0)).sum(1, np.int64) + surplus[left]
+        likely = np.flatnonzero(changes <= allowed[left])
+        likely = likely[np.argsort(row[likely] << 32 | changes[likely], kind="stable")]
+        row, other = row[likely], other[likely]
+        starts = np.flatnonzero(starts_of_runs(row)).tolist()
+        yield from zip(row[starts].tolist(), (other[start:stop] for start, stop in zip(starts, [*starts[1:], None])))
+
+
 def _close_lines(groups: pa.RecordBatch, words_per_edit: int) -> Iterator[linking.Links]:
     """Link each line to the classes of the shorter lines in its group, trying the likeliest line first."""
     counts, sketches = _outlines(groups["line"])
@@ -151,15 +199,12 @@ def _close_lines(groups: pa.RecordBatch, words_per_edit: int) -> Iterator[linkin
     offsets = np.cumsum(starts_of_runs(group)) << 32
     first_in_reach = np.searchsorted(offsets + counts + limits, offsets + counts)
     found = []
-    for row in np.flatnonzero(first_in_reach < np.arange(len(order))):
-        shorter = slice(first_in_reach[row], row)
-        # A replaced word flips two bits at most. Any other edit flips one, and changes the length by one.
-        changes = np.bitwise_count(sketches[shorter] ^ sketches[row]).sum(1, np.int64) + counts[row] - counts[shorter]
-        likely = np.flatnonzero((changes <= 2 * limits[shorter]) & (roots[shorter] != roots[row]))
-        words = words_of(lines[row].as_py()) if len(likely) else []
-        for other in shorter.start + likely[np.argsort(changes[likely])]:
+    for row, others in _likely_partners(counts, sketches, limits, first_in_reach, roots):
+        words, in_reach = words_of(lines[row].as_py()), roots[first_in_reach[row] : row + 1]
+        while len(others):
+            other, others = others[0], others[1:]
             if roots[other] != roots[row] and sequence_distance(words_of(lines[other].as_py()), words) <= limits[other]:
                 found.append((roots[row], roots[other]))
-                in_reach = roots[shorter.start : row + 1]
                 in_reach[in_reach == roots[row]] = roots[other]
+                others = others[roots[others] != roots[row]]
     yield tuple(np.array(found, np.int64).reshape(-1, 2).T)
