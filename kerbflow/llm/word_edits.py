@@ -145,7 +145,9 @@ def _word_hashes(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
     parted[1:-1] = kinds[1:] | kinds[:-1] > 0
     filled = kinds != _BLANK
     starts, stops = np.flatnonzero(filled & parted[:-1]), np.flatnonzero(filled & parted[1:]) + 1
-    return lines.hash_of(starts, stops), np.diff(np.searchsorted(starts, lines.starts), append=len(starts))
+    # The length tells apart words that differ only in trailing NUL characters, which add nothing to a polynomial.
+    hashes = lines.hash_of(starts, stops) + (stops - starts)
+    return hashes, np.diff(np.searchsorted(starts, lines.starts), append=len(starts))
 
 
 def _outlines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
